@@ -1,0 +1,51 @@
+"""The training jobs with small networks and few epochs, for trying out a data set or a cluster.
+
+They read and train on all the data, like the full-size jobs, and already beat a constant prediction.
+"""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from closecast.model.lstm import Widths
+from closecast.model.settings import TrainingSettings
+from closecast.plans import nightly, shared_model, training
+
+# A symbol has only some twenty batches per epoch, so its own network needs more width and epochs than a shared one.
+PER_SYMBOL = TrainingSettings(units_1=16, units_2=8, max_epochs=3)
+SHARED = TrainingSettings(units_1=8, units_2=4, max_epochs=2)
+SHARED_WIDTHS = (Widths(8, 4), Widths(4, 2))
+CONTINUED = TrainingSettings(max_epochs=2)
+
+
+def train_symbol_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train a small network per symbol."""
+    return training.train_symbol_models(spark, data_dir, settings=PER_SYMBOL)
+
+
+def train_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Go from raw downloads to the test errors of a small network per symbol."""
+    return training.train_end_to_end(spark, data_dir, settings=PER_SYMBOL)
+
+
+def retrain_stored_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train the stored models for a few more epochs."""
+    return training.retrain_stored_models(spark, data_dir, settings=CONTINUED)
+
+
+def train_pooled_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train a small network on all symbols."""
+    return shared_model.train_pooled_model(spark, data_dir, settings=SHARED)
+
+
+def tune_pooled_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare two small shared networks, with and without dropout."""
+    return shared_model.tune_pooled_model(spark, data_dir, settings=SHARED, widths=SHARED_WIDTHS)
+
+
+def walk_forward_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validate a small shared network quarter by quarter."""
+    return shared_model.walk_forward_validation(spark, data_dir, settings=SHARED)
+
+
+def nightly_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the daily cycle with small challenger networks."""
+    return nightly.nightly_refresh(spark, data_dir, settings=PER_SYMBOL)
