@@ -12,9 +12,8 @@ def as_column(value: Column | str) -> Column:
 
 
 def is_finite(value: Column | str) -> Column:
-    """False for null, NaN and both infinities. Spark sorts NaN above infinity, so the upper test excludes it."""
-    value = as_column(value)
-    return value.isNotNull() & (value > -math.inf) & (value < math.inf)
+    """False for NaN, which Spark sorts above infinity, and for both infinities. Null for null."""
+    return F.abs(value) < math.inf
 
 
 def finite_or_null(value: Column | str) -> Column:

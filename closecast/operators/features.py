@@ -1,14 +1,11 @@
 """The ten features that the network reads. All windows share one shuffle and one sort."""
 
 from collections.abc import Callable
-from functools import reduce
-from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from closecast.constants import BAR_KEY, FEATURES
-from closecast.functions.numeric import is_finite
 from closecast.operators.bars import by_date, fill_gaps
 
 # Bars in the short and the long moving average. The volatility spans as many returns as the long one.
@@ -37,8 +34,8 @@ def _over_full_span(aggregate: Callable[[str], Column], column: str, span: int)
 
 
 def is_complete() -> Column:
-    """Whether a row has all ten features."""
-    return reduce(and_, map(is_finite, FEATURES))
+    """Whether a row has all ten features, and none of them overflowed."""
+    return F.expr(" AND ".join(f"abs(double({name})) < double('inf')" for name in FEATURES)).eqNullSafe(True)
 
 
 def serving_features(bars: DataFrame) -> DataFrame:

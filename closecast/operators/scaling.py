@@ -6,8 +6,9 @@ MLlib's scaler cannot be fitted per key, and maps a constant column to 0.5 where
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from closecast.constants import CLOSE_INDEX, FEATURES, N_FEATURES, SCALED_FEATURES
-from closecast.functions.numeric import holds_finite, percent
+from closecast.constants import BAR_KEY, CLOSE_INDEX, FEATURES, N_FEATURES, SCALED_FEATURES
+from closecast.functions.metrics import share_of
+from closecast.functions.numeric import holds_finite
 
 # A scaled value this close to a bound still counts as inside.
 DRIFT_TOLERANCE = 1e-9
@@ -24,16 +25,15 @@ def fit_bounds(features: DataFrame) -> DataFrame:
 
 def bounds_by_feature(scalers: DataFrame) -> DataFrame:
     """Fitted scalers as one row per symbol and feature."""
-    bounds = (
-        F.struct(
-            F.lit(index + 1).alias("feature_no"),
-            F.lit(name).alias("feature_name"),
-            F.col("feature_min")[index].alias("min_value"),
-            F.col("feature_max")[index].alias("max_value"),
-        )
-        for index, name in enumerate(FEATURES)
+    index = F.col("index")
+    return scalers.select("*", F.posexplode(F.lit(list(FEATURES))).alias("index", "feature_name")).select(
+        "symbol",
+        (index + 1).alias("feature_no"),
+        "feature_name",
+        F.get("feature_min", index).alias("min_value"),
+        F.get("feature_max", index).alias("max_value"),
+        "n_rows",
     )
-    return scalers.select("symbol", F.inline(F.array(*bounds)), "n_rows")
 
 
 def scaler_is_usable() -> Column:
@@ -41,13 +41,8 @@ def scaler_is_usable() -> Column:
     return holds_finite("feature_min", N_FEATURES) & holds_finite("feature_max", N_FEATURES)
 
 
-def _lower_bound(index: int) -> Column:
-    return F.get("feature_min", index)
-
-
-def _range(index: int) -> Column:
-    width = F.get("feature_max", index) - _lower_bound(index)
-    return F.when(width == 0, 1.0).otherwise(width)
+def _range(index: int) -> str:
+    return f"coalesce(nullif(feature_max[{index}] - feature_min[{index}], 0), 1)"
 
 
 def scale(features: DataFrame, scalers: DataFrame, keep_unscaled: bool = False) -> DataFrame:
@@ -57,14 +52,12 @@ def scale(features: DataFrame, scalers: DataFrame, keep_unscaled: bool = False)
     nulls with ``keep_unscaled``.
     """
     usable = scalers.where(scaler_is_usable()).select("symbol", "feature_min", "feature_max")
-    scaled = {
-        scaled_name: (F.col(name) - _lower_bound(index)) / _range(index)
-        for index, (name, scaled_name) in enumerate(zip(FEATURES, SCALED_FEATURES))
-    }
-    return (
-        features.join(usable, "symbol", "left" if keep_unscaled else "inner")
-        .withColumns({**scaled, "close_min": _lower_bound(CLOSE_INDEX), "close_range": _range(CLOSE_INDEX)})
-        .drop("feature_min", "feature_max")
+    scaled = (
+        f"({name} - feature_min[{index}]) / {_range(index)} AS {SCALED_FEATURES[index]}"
+        for index, name in enumerate(FEATURES)
+    )
+    return features.join(usable, "symbol", "left" if keep_unscaled else "inner").selectExpr(
+        *features.columns, *scaled, f"feature_min[{CLOSE_INDEX}] AS close_min", f"{_range(CLOSE_INDEX)} AS close_range"
     )
 
 
@@ -80,17 +73,18 @@ def is_outside(scaled_value: Column) -> Column:
 
 def drift_by_feature(scaled: DataFrame) -> DataFrame:
     """Per symbol and feature: how often, how far and since when its values lie outside the scaler's range."""
-    figures = (
-        F.struct(
-            F.lit(name).alias("feature_name"),
+    named = [F.col(scaled_name).alias(name) for name, scaled_name in zip(FEATURES, SCALED_FEATURES)]
+    value = F.col("value")
+    return (
+        scaled.unpivot(list(BAR_KEY), named, "feature_name", "value")
+        .groupBy("symbol", "feature_name")
+        .agg(
             F.count("*").alias("n_rows"),
             F.count_if(value < -DRIFT_TOLERANCE).alias("n_below"),
             F.count_if(value > 1 + DRIFT_TOLERANCE).alias("n_above"),
-            percent(F.count_if(is_outside(value)), F.count("*")).alias("outside_pct"),
+            share_of(is_outside(value)).alias("outside_pct"),
             F.min(value).alias("min_scaled"),
             F.max(value).alias("max_scaled"),
             F.min(F.when(is_outside(value), F.col("trade_date"))).alias("first_outside"),
         )
-        for name, value in zip(FEATURES, map(F.col, SCALED_FEATURES))
     )
-    return scaled.groupBy("symbol").agg(F.array(*figures).alias("figures")).select("symbol", F.inline("figures"))

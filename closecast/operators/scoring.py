@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from closecast.constants import CLOSE_INDEX, N_FEATURES, WINDOW_ROWS
+from closecast.model.arrays import arrow_lists, numpy_lists
 from closecast.model.lstm import Widths, predict
 from closecast.operators.models import NETWORK_COLUMNS
 from closecast.operators.scaling import to_price
@@ -21,17 +22,6 @@ Scorer = Callable[[Column], Column]
 MAX_SHARED_WEIGHTS = 2**24
 
 
-def numpy_lists(lists: pa.ListArray) -> list[np.ndarray]:
-    """Views of the lists in an Arrow array, a null list being empty."""
-    lengths = lists.value_lengths().fill_null(0).to_numpy()
-    return np.split(lists.flatten().to_numpy(zero_copy_only=False), np.cumsum(lengths))[:-1]
-
-
-def arrow_lists(arrays: Sequence[np.ndarray], element: pa.DataType = pa.float64()) -> pa.ListArray:
-    """The arrays, flattened, as an Arrow array of lists."""
-    return pa.array([array.ravel() for array in arrays], pa.list_(element))
-
-
 def own_network(starts: Column, steps: Column | int = 1) -> Column:
     """The scorer for series that carry their own network: ``steps`` recursive predictions for each start in turn."""
 
@@ -122,7 +112,7 @@ def predict_horizons(series: DataFrame, horizons: Sequence[int]) -> DataFrame:
     """
     steps = max(horizons)
     paths = own_network(positions(target_count() - min(horizons)), steps)
-    numbered = series.select("*", paths.alias("paths"), F.explode(F.lit(list(horizons))).alias("days_ahead"))
+    numbered = series.withColumn("paths", paths).withColumn("days_ahead", F.explode(F.lit(list(horizons))))
     start, ahead = F.col("start"), F.col("days_ahead")
     methods = F.create_map(F.lit("one_step"), F.lit(0), F.lit("recursive"), ahead - 1)
     return (

@@ -7,8 +7,7 @@ A series has at most one entry per day of the job's date range: about 350 KB for
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from closecast.constants import CLOSE_INDEX, N_FEATURES, SCALED_FEATURES, WINDOW_ROWS
-from closecast.functions.numeric import array_sum
+from closecast.constants import CLOSE_INDEX, SCALED_FEATURES, WINDOW_ROWS
 
 SERIES_SCHEMA = (
     "symbol string, close_min double, close_range double, "
@@ -52,25 +51,6 @@ def slice_series(series: DataFrame, first_target: Column, n_targets: Column) ->
     return series.withColumns({name: F.slice(name, first_target + 1, n_targets + WINDOW_ROWS) for name in arrays})
 
 
-def cut_windows(series: DataFrame) -> DataFrame:
-    """One row per target, with its whole window ``x`` of 60 by 10 values, oldest row first, and scaled close ``y``."""
-    start = F.col("start")
-    return series.withColumn("start", F.explode(positions(target_count()))).select(
-        "symbol",
-        F.get("dates", start + WINDOW_ROWS).alias("target_date"),
-        F.get("dates", start).alias("window_start"),
-        F.get("dates", start + WINDOW_ROWS - 1).alias("window_end"),
-        F.slice("inputs", start + 1, WINDOW_ROWS).alias("x"),
-        F.get("inputs", start + WINDOW_ROWS)[CLOSE_INDEX].alias("y"),
-    )
-
-
-def window_checksum(window: Column | str) -> Column:
-    """The sum of a window's values, each times its row and feature number, so that any reordering shows."""
-    weighted_rows = F.transform(window, lambda row, i: (i + 1) * sum(row[j] * (j + 1) for j in range(N_FEATURES)))
-    return array_sum(weighted_rows)
-
-
 def newest_window_rows(scaled: DataFrame) -> DataFrame:
     """The newest 60 rows of each symbol that has as many, numbered from the oldest."""
     newest_first = Window.partitionBy("symbol").orderBy(F.desc("trade_date"))

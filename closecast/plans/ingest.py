@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from closecast.constants import BAR_FIELDS, BAR_KEY, HISTORY_START, RUN_DATE
 from closecast.execution import run_together
-from closecast.operators import upkeep
 from closecast.operators.bars import history
+from closecast.plans import upkeep
 from closecast.sources.files import save_csv, save_parquet
 from closecast.sources.folders import output_folder
 from closecast.sources.stored_table import KeyedTable
 from closecast.sources.tables import read_table
-from closecast.sources.vendor_csv import accepted_bars, rejected_input
+from closecast.sources.vendor_csv import accepted_bars, read_vendor_folder, rejected_input
 
 
 def read_history(spark: SparkSession, data_dir: str, start: date, run_date: date) -> DataFrame:
@@ -28,10 +28,15 @@ def collect_bars(
     return save_csv(read_history(spark, data_dir, start, run_date), f"{out_dir}/raw_bars")
 
 
-def import_vendor_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Parse the vendor's CSV files into typed bars in ``imported``. Bad files and lines go to ``rejected``."""
+def import_vendor_files(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, files_dir: str | None = None
+) -> DataFrame:
+    """Parse the vendor's CSV files into typed bars in ``imported``. Bad files and lines go to ``rejected``.
+
+    The files are the rows of the table ``vendor_files``, or those that lie in ``files_dir``.
+    """
     out_dir = output_folder(spark, out_dir, "import_vendor_files")
-    files = read_table(spark, data_dir, "vendor_files")
+    files = read_vendor_folder(spark, files_dir) if files_dir else read_table(spark, data_dir, "vendor_files")
     imported, _ = run_together(
         spark,
         lambda: save_parquet(accepted_bars(files), f"{out_dir}/imported"),

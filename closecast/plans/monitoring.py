@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from closecast.execution import cached, run_together
 from closecast.operators import probes, service_reports
-from closecast.operators.upkeep import catch_up_totals
+from closecast.plans.upkeep import catch_up_totals
 from closecast.sources import monitor_log
 from closecast.sources.files import save_parquet
 from closecast.sources.folders import output_folder
@@ -50,7 +50,10 @@ def read_probe_log(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 
 
 def probe_report(spark: SparkSession, data_dir: str, log_path: str | None = None) -> DataFrame:
-    """Report each service's period, latency, resource use and availability. An absent log gives an empty report."""
+    """Report each service's period, latency, resource use and availability. An absent log gives an empty report.
+
+    The log is the table ``probe_log``, or whatever lies at ``log_path``.
+    """
     return service_reports.service_summary(monitor_log.logged_samples(_log_lines(spark, data_dir, log_path)))
 
 

@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from closecast.constants import BAR_KEY, HISTORY_START, RUN_DATE, SCALED_FEATURES
 from closecast.execution import cached, run_together, spread_by_symbol
 from closecast.operators import profile
-from closecast.operators.bars import fill_and_count
+from closecast.operators.bars import fill_and_count, first_rows
 from closecast.operators.features import training_features
 from closecast.operators.scaling import bounds_by_feature, fit_bounds, scale
-from closecast.operators.series import SERIES_SCHEMA, cut_windows, pack_series, window_checksum
+from closecast.operators.series import SERIES_SCHEMA, pack_series
 from closecast.operators.splits import SPLITS, TRAIN, in_split, split_summary, with_split
+from closecast.operators.windows import cut_windows, window_checksum
 from closecast.plans.ingest import read_history
 from closecast.sources.files import read_csv, save_csv, save_parquet
 from closecast.sources.folders import output_folder
@@ -46,6 +47,15 @@ def fit_scalers(
     return bounds_by_feature(save_parquet(scalers, f"{out_dir}/scalers"))
 
 
+def first_scaled_rows(
+    spark: SparkSession, data_dir: str, count: int = 5, start: date = HISTORY_START, run_date: date = RUN_DATE
+) -> DataFrame:
+    """Preview what the network will be fed: each symbol's first ``count`` feature rows under a freshly fitted scaler."""
+    features = read_features(spark, data_dir, start, run_date)
+    scaled = scale(first_rows(features, count), fit_bounds(features))
+    return scaled.select("symbol", "row_no", "trade_date", *SCALED_FEATURES)
+
+
 def train_only_scaling(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, start: date = HISTORY_START, run_date: date = RUN_DATE
 ) -> DataFrame:
@@ -113,7 +123,8 @@ def store_windows(spark: SparkSession, features_dir: str, out_dir: str) -> DataF
 
     # A single partitioned write would sort the windows by split, and they are sixty times the size of the series.
     def store_split(name: str) -> None:
-        save_parquet(cut_windows(spread_by_symbol(series.where(in_split(name)))), f"{out_dir}/windows/split_name={name}")
+        windows = cut_windows(spread_by_symbol(series.where(in_split(name))))
+        windows.write.parquet(f"{out_dir}/windows/split_name={name}", mode="overwrite", compression="zstd")
 
     run_together(spark, *(partial(store_split, name) for name in SPLITS))
     return spark.read.parquet(f"{out_dir}/windows")

@@ -51,6 +51,13 @@ FROM (
 
 TRAIN_SCALED_FEATURES = _scaled("split_name = 'train'")
 
+FIRST_SCALED_ROWS = f"""
+SELECT symbol, row_number() OVER (PARTITION BY symbol ORDER BY trade_date)::INT AS row_no,
+       * EXCLUDE (symbol, split_name)
+FROM ({_scaled("true")})
+QUALIFY row_no <= 5
+"""
+
 SPLIT_SUMMARY = f"""
 SELECT symbol, split_name, n_bars, count(trade_date) AS n_rows, greatest(count(trade_date) - 60, 0) AS n_windows,
        min(trade_date) AS first_date, max(trade_date) AS last_date, avg(close_scaled) AS mean_close_scaled

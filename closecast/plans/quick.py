@@ -11,9 +11,13 @@ from closecast.plans import nightly, shared_model, training
 
 # A symbol has only some twenty batches per epoch, so its own network needs more width and epochs than a shared one.
 PER_SYMBOL = TrainingSettings(units_1=16, units_2=8, max_epochs=3)
-SHARED = TrainingSettings(units_1=8, units_2=4, max_epochs=2)
-SHARED_WIDTHS = (Widths(8, 4), Widths(4, 2))
 CONTINUED = TrainingSettings(max_epochs=2)
+SHARED = TrainingSettings(units_1=8, units_2=4, max_epochs=2)
+
+# Jobs that train several shared networks give each about the same number of steps, whatever the size of the data:
+# many epochs over a few symbols, or a single one over a whole market.
+COMPARED = TrainingSettings(units_1=8, units_2=4, max_epochs=20, enough_steps=128)
+COMPARED_WIDTHS = (Widths(8, 4), Widths(4, 2))
 
 
 def train_symbol_models(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,12 +42,12 @@ def train_pooled_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tune_pooled_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare two small shared networks, with and without dropout."""
-    return shared_model.tune_pooled_model(spark, data_dir, settings=SHARED, widths=SHARED_WIDTHS)
+    return shared_model.tune_pooled_model(spark, data_dir, settings=COMPARED, widths=COMPARED_WIDTHS)
 
 
 def walk_forward_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate a small shared network quarter by quarter."""
-    return shared_model.walk_forward_validation(spark, data_dir, settings=SHARED)
+    return shared_model.walk_forward_validation(spark, data_dir, settings=COMPARED)
 
 
 def nightly_refresh(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,8 +3,8 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from closecast.functions.cells import date_cell
-from closecast.functions.numeric import finite_or_null
+from closecast.functions.cells import date_cell, parsed_once
+from closecast.functions.numeric import is_finite
 
 DOCUMENT_SCHEMA = (
     "symbol string, current_price double, predicted_prices array<double>, prediction_dates array<date>, "
@@ -12,14 +12,11 @@ DOCUMENT_SCHEMA = (
 )
 DOCUMENT_KEYS = ("symbol", "current_price", "predicted_prices", "prediction_dates", "confidence_interval")
 
-# The same shape with variants, which keep each value's JSON type where Spark would quietly convert it.
-_UNTYPED_BAND = "struct<lower: variant, upper: variant>"
-_UNTYPED_DOCUMENT = (
-    "symbol variant, current_price variant, predicted_prices variant, prediction_dates variant, "
-    f"confidence_interval {_UNTYPED_BAND}"
-)
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+# A JSON string, with everything after its opening quote as the first group.
+_JSON_STRING = r'"((?:[^"\\]++|\\.)*+"?)'
+
 
 def as_json(*leading_keys: str) -> Column:
     """The document of a row that has the columns in ``DOCUMENT_KEYS``. An unknown price is written as null."""
@@ -43,60 +40,55 @@ def parse_responses(responses: DataFrame) -> DataFrame:
     Nothing is coerced. A quoted number, a null element or text after the object rejects the whole response.
     Only rejected rows keep their ``body``.
     """
-    once = responses.dropDuplicates(["response_id"])
-    untyped = once.withColumns(
-        {
-            "document": F.from_json("body", _UNTYPED_DOCUMENT, _STANDARD_JSON),
-            "whole": _sole_object(F.col("body")),
-        }
+    read = responses.dropDuplicates(["response_id"]).select("*", parsed_once(members=_members(F.col("body"))))
+    band = F.from_json("members._confidence_interval", "_lower string, _upper string")
+    fields = parsed_once(
+        symbol=_text(F.col("members._symbol")),
+        current_price=F.col("members._current_price").try_cast("double"),
+        predicted_prices=_numbers(F.col("members._predicted_prices")),
+        prediction_dates=_dates(F.col("members._prediction_dates")),
+        confidence_interval=F.struct(_numbers(band["_lower"]).alias("lower"), _numbers(band["_upper"]).alias("upper")),
     )
-    document = F.col("document")
-    # Of repeated keys the last counts, but Spark keeps an earlier object if the last value is of another type.
-    band = F.when(F.col("whole.confidence_interval").startswith("{"), document["confidence_interval"])
-    fields = {
-        "symbol": _text(document["symbol"]),
-        "current_price": _number(document["current_price"]),
-        "predicted_prices": _list_of(document["predicted_prices"], _number),
-        "prediction_dates": _list_of(document["prediction_dates"], lambda value: date_cell(_text(value))),
-        "lower": _list_of(band["lower"], _number),
-        "upper": _list_of(band["upper"], _number),
-    }
-    lists = list(fields)[2:]
-    reason = F.coalesce(
-        F.when(~F.col("status_code").eqNullSafe(200), "failed_request"),
-        F.when(F.col("whole").isNull(), "malformed_json"),
-        *(F.when(F.col(name).isNull(), f"bad_{name}") for name in fields),
-        *(F.when(F.exists(name, F.isnull), f"bad_{name}") for name in lists),
+    lists = ("predicted_prices", "confidence_interval.lower", "confidence_interval.upper")
+    fits_schema = (
+        F.col("symbol").isNotNull()
+        & F.forall(F.concat(F.array("current_price"), *lists), is_finite)
+        & F.forall("prediction_dates", F.isnotnull)
     )
-    typed = untyped.withColumns(fields).withColumn("reason", reason)
-    rejected_body = F.when(F.col("reason").isNotNull(), F.col("body")).alias("body")
-    return typed.withColumn("confidence_interval", F.struct("lower", "upper")).select(
-        "response_id", "served_at", "status_code", *DOCUMENT_KEYS, "reason", rejected_body
+    reason = (
+        F.when(~F.col("status_code").eqNullSafe(200), "failed_request")
+        .when(F.col("members").isNull(), "malformed_json")
+        .when(~fits_schema.eqNullSafe(True), "schema_mismatch")
     )
+    rejected_body = F.when(F.col("reason").isNotNull(), F.col("body")).alias("body")
+    checked = read.select("*", fields).withColumn("reason", reason)
+    return checked.select("response_id", "served_at", "status_code", *DOCUMENT_KEYS, "reason", rejected_body)
 
 
-def _sole_object(body: Column) -> Column:
-    """Null unless ``body`` is exactly one JSON object; else a struct with the text of its ``confidence_interval``.
+def _members(body: Column) -> Column:
+    """The document's members as text, the last of repeated keys counting. Null unless ``body`` is one JSON object.
 
-    Spark's parser stops after the first value. So the body is parsed as the first element of a list, and is whole
-    if the second and last element is a marker that the body cannot itself contain: its own digest.
+    Spark's parser is too lenient in two ways. Read as text, the string "7" and the number 7 look alike, so every
+    string, keys included, first gets a leading underscore. And it ignores whatever follows the first value, so the
+    body is parsed as the first element of a list whose second is something no body can contain: its own digest.
     """
-    digest = F.md5(body)
-    listed = F.concat(F.lit("["), body, F.lit(',{"end_of_body":"'), digest, F.lit('"}]'))
-    items = F.from_json(listed, "array<struct<confidence_interval: string, end_of_body: string>>", _STANDARD_JSON)
-    return F.transform(
-        F.array(items), lambda pair: F.when((F.array_size(pair) == 2) & (F.get(pair, 1).end_of_body == digest), pair[0])
-    )[0]
+    marked, digest = F.regexp_replace(body, _JSON_STRING, '"_$1'), F.md5(body)
+    listed = F.concat(F.lit("["), marked, F.lit(',{"digest":"'), digest, F.lit('"}]'))
+    schema = f"array<struct<digest: string, {', '.join(f'_{key}: string' for key in DOCUMENT_KEYS)}>>"
+
+    def if_whole(items: Column) -> Column:
+        return F.when(F.get(items, 1)["digest"] == digest, items[0])
+
+    return F.transform(F.array(F.from_json(listed, schema, _STANDARD_JSON)), if_whole)[0]
 
 
 def _text(value: Column) -> Column:
-    return F.when(F.schema_of_variant(value) == "STRING", value.try_cast("string"))
+    return F.when(value.startswith("_"), F.substr(value, F.lit(2)))
 
 
-def _number(value: Column) -> Column:
-    return F.when(~F.schema_of_variant(value).isin("STRING", "BOOLEAN"), finite_or_null(value.try_cast("double")))
+def _numbers(value: Column) -> Column:
+    return F.from_json(value, "array<double>", _STANDARD_JSON)
 
 
-def _list_of(value: Column, read_element) -> Column:
-    """The list with each element read, null where one is of another type; null if the value is no list."""
-    return F.transform(value.try_cast("array<variant>"), read_element)
+def _dates(value: Column) -> Column:
+    return F.transform(F.from_json(value, "array<string>"), lambda element: date_cell(_text(element)))

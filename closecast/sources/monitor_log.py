@@ -6,7 +6,7 @@ from operator import and_
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from closecast.functions.cells import decimal_cell, timestamp_cell
+from closecast.functions.cells import decimal_cell, parsed_once, timestamp_cell
 from closecast.sources.files import read_csv, write_csv
 from closecast.sources.folders import exists
 from closecast.sources.tables import SCHEMAS, no_rows
@@ -31,17 +31,24 @@ SAMPLE_FIELDS = (
 
 
 def read_log_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The table of raw log lines at ``path``; no rows if nothing has been logged there yet."""
+    """The raw log lines at ``path``; none if nothing has been logged there yet.
+
+    A path that ends in ``.parquet`` is a table of numbered lines. Any other is one monitor's CSV file or a tree of
+    them, in which each file belongs to the service that its folder is named after.
+    """
     if not exists(spark, path):
         return no_rows(spark, SCHEMAS["probe_log"])
-    return spark.read.schema(SCHEMAS["probe_log"]).parquet(path)
+    if path.endswith(".parquet"):
+        return spark.read.schema(SCHEMAS["probe_log"]).parquet(path)
+    folder = F.element_at(F.split("_metadata.file_path", "/"), -2)
+    service = F.url_decode(F.replace(folder, F.lit("+"), F.lit("%2B")))
+    return spark.read.text(path, recursiveFileLookup=True).select(service.alias("service"), F.col("value").alias("line_text"))
 
 
 def classify_lines(lines: DataFrame) -> DataFrame:
     """Add ``line_kind`` (blank, header, sample or rejected) and, for samples, the typed cells."""
     text = {name: F.get("cells", position) for position, name in enumerate(SAMPLE_FIELDS)}
-    # inline() keeps Catalyst from parsing a cell again for every filter and column that uses it.
-    cells = F.inline(F.array(F.struct(*(_typed(name, cell).alias(name) for name, cell in text.items()))))
+    cells = parsed_once(**{name: _typed(name, cell) for name, cell in text.items()})
     typed = lines.withColumn("cells", F.split("line_text", ",")).select("*", cells)
     is_sample = reduce(
         and_,

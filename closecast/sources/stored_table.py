@@ -129,7 +129,7 @@ class KeyedTable(AppendTable):
 
     def upsert(self, rows: DataFrame, revision: int, delete_if: Column | None = None) -> None:
         """Store ``rows``, one per key, as change number ``revision``. Those meeting ``delete_if`` remove their key."""
-        self._apply(rows, revision, F.lit(False) if delete_if is None else delete_if)
+        self._apply(rows, revision, F.lit(False) if delete_if is None else delete_if.eqNullSafe(True))
 
     def _newest(self, stored: DataFrame) -> DataFrame:
         return latest_versions(stored, self.keys, "revision")

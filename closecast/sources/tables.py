@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from closecast.sources.files import save_parquet
+
 BAR_SCHEMA = (
     "symbol string, trade_date date, "
     "open_price double, high_price double, low_price double, close_price double, volume bigint"
@@ -45,6 +47,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+def save_table(rows: DataFrame, data_dir: str, name: str) -> None:
+    """Write those columns of ``rows`` that the input table ``name`` has, where ``read_table`` will find them."""
+    save_parquet(rows.select(StructType.fromDDL(SCHEMAS[name]).names), table_path(data_dir, name))
+
+
 def read_serving_tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     """What every job with stored models reads: the bar downloads, the symbols' models and their scalers."""
     return tuple(read_table(spark, data_dir, name) for name in ("daily_bars", "symbol_models", "scalers"))

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from closecast.constants import BAR_FIELDS, BAR_KEY, FORECAST_LOOKBACK_DAYS, HISTORY_START
 from closecast.functions.dates import weekday_after
-from closecast.operators import upkeep
 from closecast.operators.bars import current_bars
 from closecast.operators.forecasting import forecast_prices
 from closecast.operators.models import usable_pairs
+from closecast.plans import upkeep
 from closecast.sources.folders import checkpointed, output_folder
 from closecast.sources.stored_table import KeyedTable
 from closecast.sources.tables import SCHEMAS, read_table

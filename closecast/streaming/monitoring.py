@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from closecast.execution import cached
 from closecast.operators import probes, service_reports
-from closecast.operators.upkeep import catch_up_totals
+from closecast.plans.upkeep import catch_up_totals
 from closecast.sources import monitor_log
 from closecast.sources.folders import output_folder
 from closecast.sources.stored_table import AppendTable, KeyedTable

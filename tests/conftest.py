@@ -55,7 +55,7 @@ def odd_dir(spark, tmp_path_factory):
     return folder
 
 
-@pytest.fixture(scope="session", params=["data_dir", "odd_dir"])
+@pytest.fixture(scope="session", params=["small_data_dir", "odd_dir"])
 def each_dir(request):
-    """The sample tables, and then the hand-made ones."""
+    """The smallest sample tables, and then the hand-made ones."""
     return request.getfixturevalue(request.param)

@@ -1,11 +1,12 @@
 """Building small input tables, and comparing results."""
 
 import inspect
+import io
 import math
 import os
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import date, datetime, timedelta
 from unittest import mock
 
@@ -24,14 +25,17 @@ from closecast.sources.tables import SCHEMAS, table_path
 FETCHED = datetime(2024, 12, 31, 22)
 
 
+def arrow_table(rows: Iterable[dict], schema: str) -> pa.Table:
+    return pa.Table.from_pylist(list(rows), to_arrow_schema(StructType.fromDDL(schema)))
+
+
 def add_rows(data_dir: str, name: str, rows: Iterable[dict]) -> None:
     """Add one file to an input table. Columns that a row leaves out are null."""
     folder = table_path(data_dir, name)
     os.makedirs(folder, exist_ok=True)
-    schema = to_arrow_schema(StructType.fromDDL(SCHEMAS[name]))
     file_name = f"{uuid.uuid4().hex}.parquet"
     # Written under a hidden name first, so that a running stream never sees half a file.
-    pq.write_table(pa.Table.from_pylist(list(rows), schema), f"{folder}/.{file_name}")
+    pq.write_table(arrow_table(rows, SCHEMAS[name]), f"{folder}/.{file_name}")
     os.rename(f"{folder}/.{file_name}", f"{folder}/{file_name}")
 
 
@@ -91,6 +95,12 @@ def session_conf(spark: SparkSession, settings: dict[str, object]) -> Iterator[N
             spark.conf.set(name, value)
 
 
+def plan_of(result: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as text:
+        result.explain("formatted")
+    return text.getvalue()
+
+
 def rows_of(result: DataFrame | Iterable[dict]) -> list[dict]:
     return result.toArrow().to_pylist() if isinstance(result, DataFrame) else list(result)
 

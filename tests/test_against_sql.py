@@ -39,6 +39,7 @@ CASES = [
     (preparation.filled_bars, preparation_sql.FILLED_BARS, "symbol trade_date"),
     (preparation.feature_table, preparation_sql.TRAINING_FEATURES, "symbol trade_date"),
     (preparation.fit_scalers, preparation_sql.SCALER_BOUNDS, "symbol feature_no"),
+    (preparation.first_scaled_rows, preparation_sql.FIRST_SCALED_ROWS, "symbol row_no"),
     (preparation.train_only_scaling, preparation_sql.TRAIN_SCALED_FEATURES, "symbol trade_date"),
     (preparation.collect_and_preprocess, preparation_sql.SPLIT_SUMMARY, "symbol split_name"),
     (preparation.training_windows, preparation_sql.WINDOW_CHECKSUMS, "symbol target_date"),
@@ -77,6 +78,7 @@ CASES = [
 
 
 @pytest.mark.parametrize(("job", "sql", "keys"), CASES, ids=[case[0].__name__ for case in CASES])
+@pytest.mark.parametrize("each_dir", ["data_dir", "odd_dir"], indirect=True)
 def test_job_matches_sql(spark, each_dir, out_dir, job, sql, keys):
     expected = sql_rows(each_dir, sql)
     result = run_job(job, spark, each_dir, out_dir)
