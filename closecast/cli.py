@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 from closecast.jobs import JOBS
 from closecast.model.lstm import Widths
 from closecast.model.settings import TrainingSettings
-from closecast.sources.files import save_parquet
 from closecast.streaming.runner import Follow
 
 
@@ -39,7 +38,7 @@ def _flag(name: str) -> str:
 
 def _add_job(parser: argparse.ArgumentParser, job: Callable[..., DataFrame]) -> None:
     parser.add_argument("data_dir", help="the folder of input tables")
-    parser.add_argument("--save-as", help="write the result to this path as Parquet instead of showing its first rows")
+    parser.add_argument("--save-as", help="write the result as Parquet to this new path instead of showing it")
     for name, parameter in inspect.signature(job).parameters.items():
         if name in _OPTIONS:
             parser.add_argument(_flag(name), default=parameter.default, **_OPTIONS[name])
@@ -79,6 +78,6 @@ def main(argv: Sequence[str] | None = None) -> None:
     spark = SparkSession.builder.appName(f"closecast {arguments.job}").getOrCreate()
     result = JOBS[arguments.job](spark, arguments.data_dir, **job_options(arguments))
     if arguments.save_as:
-        save_parquet(result, arguments.save_as)
+        result.write.parquet(arguments.save_as)
     else:
         result.show()

@@ -1,16 +1,15 @@
-"""The arithmetic that Spark tasks run on their share of the windows: two LSTM layers and a linear output.
+"""The network's shape and weights: two LSTM layers and a linear output.
 
 Weights are one flat vector. Each layer stores W, U and b row by row, which makes them a single matrix over the
 stacked vector (input, state, 1), with gates in the order input, forget, candidate, output (Hochreiter and
 Schmidhuber 1997; Gers et al. 2000).
 """
 
-import math
 from typing import NamedTuple
 
 import numpy as np
 
-from closecast.constants import CLOSE_INDEX, N_FEATURES, WINDOW_ROWS
+from closecast.constants import N_FEATURES
 
 # Gate values computed at a time. Enough to hide NumPy's cost per call, few enough to stay in the CPU cache.
 GATE_BUDGET = 65536
@@ -42,74 +41,3 @@ def initial_weights(widths: Widths, rng: np.random.Generator) -> np.ndarray:
         parts += [glorot(n_inputs, 4 * units), (basis * np.sign(triangle.diagonal())).T, np.repeat([0, 1, 0, 0], units)]
     parts += [glorot(widths.units_2, 1), np.zeros(1)]
     return np.concatenate([part.ravel() for part in parts]).astype(np.float32)
-
-
-def predict(widths: Widths, weights: np.ndarray, rows: np.ndarray, starts: np.ndarray, steps: int = 1) -> np.ndarray:
-    """The next ``steps`` scaled closes after each window ``rows[start:start + 60]``, in double precision.
-
-    Beyond the first step the window slides over copies of its newest row that carry the predicted closes.
-    """
-    network, inputs = _Network(widths, weights), np.ascontiguousarray(rows.T, np.float64)
-    chunk_size = max(2 * steps, GATE_BUDGET // (4 * max(widths) * steps))
-    chunks = np.array_split(starts, len(starts) // chunk_size + 1)
-    with np.errstate(over="ignore", invalid="ignore"):
-        return np.concatenate([_unroll(network, inputs, chunk, steps) for chunk in chunks])
-
-
-class _Network:
-    """Both layers, applied to a ``memory`` with one column per window: 1, input, both states, 1, both cells."""
-
-    def __init__(self, widths: Widths, weights: np.ndarray):
-        first, second, self._dense = widths.layers(weights.astype(np.float64))
-        # With these factors one power of 2 gives both sigmoid(x) = 1 / (1 + exp(-x)) and tanh(x) = 2 sigmoid(2x) - 1.
-        factors = np.array([-1, -1, -2, -1]) / math.log(2)
-        self._first = (np.roll(first, 1, axis=0) * factors.repeat(widths.units_1)).T
-        self._second = (second * factors.repeat(widths.units_2)).T
-        self._edges = np.cumsum([1 + N_FEATURES, *widths, 1, *widths]).tolist()
-
-    def blank_memory(self, n_windows: int) -> np.ndarray:
-        memory = np.zeros((self._edges[-1], n_windows))
-        memory[[0, self._edges[2]]] = 1
-        return memory
-
-    def read_row(self, memory: np.ndarray, row: np.ndarray) -> None:
-        state_1, state_2, one, cell_1, cell_2, _ = self._edges
-        memory[1:state_1] = row
-        _advance(self._first @ memory[:state_2], memory[cell_1:cell_2], memory[state_1:state_2])
-        _advance(self._second @ memory[state_1:cell_1], memory[cell_2:], memory[state_2:one])
-
-    def output(self, memory: np.ndarray) -> np.ndarray:
-        return self._dense[:, 0] @ memory[self._edges[1] : self._edges[3]]
-
-
-def _advance(exponents: np.ndarray, cell: np.ndarray, state: np.ndarray) -> None:
-    """Move one layer's cell and state on by a row, in place. Gates are held as 1 / sigmoid, hence the divisions."""
-    np.exp2(exponents, out=exponents)
-    exponents += 1.0
-    admit, forget, candidate, emit = exponents.reshape(4, *cell.shape)
-    cell /= forget
-    cell += (2.0 / candidate - 1.0) / admit
-    np.divide(np.tanh(cell), emit, out=state)
-
-
-def _unroll(network: _Network, inputs: np.ndarray, starts: np.ndarray, steps: int) -> np.ndarray:
-    """Run the windows of all steps side by side.
-
-    The window of step k, from 0, is the 60 - k real rows from ``start + k`` and then k predicted ones. Windows that
-    begin at the same row pass through the same states, so the real rows are read once for all of them.
-    """
-    n = len(starts)
-    beginnings, owner = np.unique(starts + np.arange(steps)[:, None], return_inverse=True)
-    shared, after_real_rows = network.blank_memory(len(beginnings)), []
-    for offset, n_left in enumerate(reversed(range(WINDOW_ROWS))):
-        network.read_row(shared, inputs.take(beginnings + offset, axis=1, mode="clip"))
-        if n_left < steps:
-            after_real_rows.insert(0, shared.take(owner[n_left], axis=1))
-
-    memory, newest = np.hstack(after_real_rows), inputs.take(starts + WINDOW_ROWS - 1, axis=1)
-    closes = [network.output(memory[:, :n])]
-    for n_open in reversed(range(1, steps)):
-        memory, newest[CLOSE_INDEX] = memory[:, n:].copy(), closes[-1]
-        network.read_row(memory, np.tile(newest, n_open))
-        closes.append(network.output(memory[:, :n]))
-    return np.transpose(closes)

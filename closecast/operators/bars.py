@@ -57,7 +57,8 @@ def fill_gaps(bars: DataFrame) -> DataFrame:
 def fill_and_count(bars: DataFrame) -> DataFrame:
     """``fill_gaps``, with each bar's number of values that were filled and that are still missing."""
     filled = fill_gaps(bars.withColumn("n_gaps", missing_count()))
-    return filled.withColumns({"n_filled": F.col("n_gaps") - missing_count(), "n_missing": missing_count()}).drop("n_gaps")
+    counts = {"n_filled": F.col("n_gaps") - missing_count(), "n_missing": missing_count()}
+    return filled.withColumns(counts).drop("n_gaps")
 
 
 def first_rows(rows: DataFrame, count: int) -> DataFrame:

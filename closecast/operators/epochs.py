@@ -82,7 +82,6 @@ def rate_schedule(epoch_log: DataFrame) -> DataFrame:
 
     cut = ((F.col("wait") > 0) & (F.col("wait") % RATE_PATIENCE == 0)).cast("int")
     n_cuts = F.sum(cut).over(up_to_here(_by_epoch()))
-    rates = stalled.select(
-        "run_id", "epoch", "symbol", rate_after(n_cuts - cut).alias("learning_rate"), rate_after(n_cuts).alias("next_rate")
-    )
+    entering, leaving = rate_after(n_cuts - cut).alias("learning_rate"), rate_after(n_cuts).alias("next_rate")
+    rates = stalled.select("run_id", "epoch", "symbol", entering, leaving)
     return rates.withColumn("reduced", F.col("next_rate") < F.col("learning_rate"))

@@ -83,7 +83,10 @@ def scorecard(predictions: DataFrame) -> DataFrame:
         "grade",
         "mae",
         "mape",
-        *(tn, fp, fn, tp),
+        "tn",
+        "fp",
+        "fn",
+        "tp",
         *_class_scores("up", right=tp, claimed=fp, missed=fn),
         *_class_scores("down", right=tn, claimed=fn, missed=fp),
         percent(tp + fp, "n_total").alias("share_up"),
@@ -199,7 +202,7 @@ def error_range_by_month(predictions: DataFrame) -> DataFrame:
 
 def served_accuracy(steps: DataFrame, bars: DataFrame) -> DataFrame:
     """Per symbol and step of served forecasts: their errors, direction accuracy and how often the band held."""
-    closes = bars.select("symbol", F.col("trade_date").alias("forecast_date"), F.col("close_price").alias("actual_price"))
+    closes = bars.selectExpr("symbol", "trade_date AS forecast_date", "close_price AS actual_price")
     settled = lookup(steps, closes, ["symbol", "forecast_date"], spread_by="response_id")
     n_settled = F.count("actual_price")
     in_band = F.col("actual_price").between(F.col("lower_price"), F.col("upper_price"))

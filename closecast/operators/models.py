@@ -45,7 +45,8 @@ def inventory(downloads: DataFrame, models: DataFrame, scalers: DataFrame) -> Da
         .unionByName(scalers.select("symbol", scaler_is_usable().alias("scaler_usable")), allowMissingColumns=True)
     )
     per_symbol = facts.groupBy("symbol").agg(*(F.max(name).alias(name) for name in facts.columns[1:]))
-    return per_symbol.withColumns({f"has_{part}": F.col(f"{part}_usable").eqNullSafe(True) for part in ("model", "scaler")})
+    flags = {f"has_{part}": F.col(f"{part}_usable").eqNullSafe(True) for part in ("model", "scaler")}
+    return per_symbol.withColumns(flags)
 
 
 def unserved_symbols(downloads: DataFrame, models: DataFrame, scalers: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from closecast.execution import checkpointed
 from closecast.functions.numeric import interpolate
 
 # Values are cut into slices of equal width on a logarithmic scale, 1,024 to each doubling. Doubles span fewer than
@@ -22,46 +23,63 @@ def _slice_of(value: Column) -> Column:
     return F.when(value > 0, magnitude).when(value < 0, -magnitude).otherwise(0)
 
 
-def value_positions(rows: DataFrame, keys: Sequence[str], value: Column) -> DataFrame:
-    """Per group and distinct non-null ``value``: ``n_equal``, ``n_below`` and the group's ``n_values``.
+def _value_counts(rows: DataFrame, keys: Sequence[str], value: Column) -> DataFrame:
+    """Per group and distinct ``value``, its ``n_equal`` rows and its ``slice``. Ties collapse before the shuffle."""
+    counts = rows.groupBy(*keys, value.alias("value")).agg(F.count("*").alias("n_equal"))
+    return counts.withColumn("slice", _slice_of(F.col("value")))
 
-    Equal values collapse before the shuffle, and each slice is sorted by its own task. Only the slices' sizes
-    are added up across the group.
-    """
-    counts = rows.where(value.isNotNull()).groupBy(*keys, value.alias("value")).agg(F.count("*").alias("n_equal"))
-    sliced = counts.withColumn("slice", _slice_of(F.col("value"))).repartition(*keys, "slice")
+
+def _slice_offsets(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per slice: its ``size``, the ``offset`` of its first value in the group, and the group's ``n_values``."""
     group = Window.partitionBy(*keys)
-    offsets = (
-        sliced.groupBy(*keys, "slice")
-        .agg(F.sum("n_equal").alias("size"))
-        .withColumn("offset", F.sum("size").over(group.orderBy("slice")) - F.col("size"))
-        .withColumn("n_values", F.sum("size").over(group))
-    )
+    sizes = counts.groupBy(*keys, "slice").agg(F.sum("n_equal").alias("size"))
+    offset = F.sum("size").over(group.orderBy("slice")) - F.col("size")
+    return sizes.withColumns({"offset": offset, "n_values": F.sum("size").over(group)})
+
+
+def _with_position(counts: DataFrame, slices: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The values in ``slices``, each with the number ``n_below`` it in its group. Every slice is sorted on its own."""
     within_slice = F.sum("n_equal").over(Window.partitionBy(*keys, "slice").orderBy("value")) - F.col("n_equal")
-    return sliced.join(offsets, [*keys, "slice"]).select(
-        *keys, "value", "n_equal", (F.col("offset") + within_slice).alias("n_below"), "n_values"
-    )
+    return counts.join(slices, [*keys, "slice"]).withColumn("n_below", F.col("offset") + within_slice)
 
 
 def with_rank(rows: DataFrame, name: str, value: Column, keys: Sequence[str] = ()) -> DataFrame:
-    """Add each row's rank by ascending ``value``. Ties share the best rank, and a null value has none.
-
-    ``rows`` is read twice, so checkpoint it if it is costly.
-    """
-    ranks = value_positions(rows, keys, value).select(*keys, "value", (F.col("n_below") + 1).alias(name))
+    """Add each row's rank by ascending ``value``. Ties share the best rank, and a null value has none."""
+    rows = checkpointed(rows)
+    counts = _value_counts(rows.where(value.isNotNull()), keys, value)
+    positions = _with_position(counts, _slice_offsets(counts, keys), keys)
+    ranks = positions.select(*keys, "value", (F.col("n_below") + 1).alias(name))
     return rows.withColumn("value", value).join(ranks, [*keys, "value"], "left").select(*rows.columns, name)
 
 
-def exact_percentiles(rows: DataFrame, keys: Sequence[str], value: Column, fractions: Mapping[str, float]) -> DataFrame:
-    """One linearly interpolated percentile per entry of ``fractions``, for each group that has a value."""
+def exact_distribution(
+    rows: DataFrame, keys: Sequence[str], value: Column, fractions: Mapping[str, float]
+) -> DataFrame:
+    """Per group: ``n_rows`` and, of its non-null values, ``n_values``, ``mean``, ``min`` and ``max``.
+
+    Each entry of ``fractions`` adds a linearly interpolated percentile. Only the slices that hold one are sorted.
+    """
+    counts, number, n_equal = checkpointed(_value_counts(rows, keys, value)), F.col("value"), F.col("n_equal")
+    n_values = F.sum(F.when(number.isNotNull(), n_equal).otherwise(0))
+    totals = counts.groupBy(*keys).agg(
+        F.sum(n_equal).alias("n_rows"),
+        n_values.alias("n_values"),
+        F.try_divide(F.sum(number * n_equal), n_values).alias("mean"),
+        F.min(number).alias("min"),
+        F.max(number).alias("max"),
+    )
 
-    def percentile(fraction: float) -> Column:
-        position = (F.col("n_values") - 1) * fraction
-        low, high = (F.max(F.when(F.col("n_below") <= to(position), F.col("value"))) for to in (F.floor, F.ceil))
+    def percentile(position: Column) -> Column:
+        low, high = (F.max(F.when(F.col("n_below") <= whole(position), number)) for whole in (F.floor, F.ceil))
         return interpolate(low, high, F.max(position))
 
-    columns = (percentile(fraction).alias(name) for name, fraction in fractions.items())
-    return value_positions(rows, keys, value).groupBy(*keys).agg(*columns)
+    present = counts.where(number.isNotNull())
+    positions = {name: (F.col("n_values") - 1) * fraction for name, fraction in fractions.items()}
+    start, end = F.col("offset"), F.col("offset") + F.col("size")
+    holds_one = F.exists(F.array(*positions.values()), lambda position: (position > start - 1) & (position < end))
+    placed = _with_position(present, _slice_offsets(present, keys).where(holds_one), keys)
+    percentiles = placed.groupBy(*keys).agg(*(percentile(at).alias(name) for name, at in positions.items()))
+    return totals.join(percentiles, list(keys), "left")
 
 
 def sketched_percentiles(value: Column, fractions: Mapping[str, float]) -> list[Column]:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from closecast.functions.dates import period_start, seconds_between
 from closecast.functions.numeric import finite_or_null, percent
-from closecast.operators.ordering import exact_percentiles, sketched_percentiles
+from closecast.operators.ordering import exact_distribution, sketched_percentiles
 
 HEALTH, PREDICTION, SYSTEM = KINDS = ("health", "prediction", "system")
 SAMPLE_KEY = ("service", "sampled_at")
@@ -108,16 +108,9 @@ def outcomes_by_code(readings: DataFrame) -> DataFrame:
 
 def latency_of_successes(readings: DataFrame) -> DataFrame:
     """Per endpoint, exact statistics of the response times of successful probes."""
-    probes, latency = endpoint_probes(readings), _successful_latency()
-    totals = probes.groupBy(*ENDPOINT_KEY).agg(
-        F.count("*").alias("n_readings"),
-        F.count(latency).alias("n_timed"),
-        F.avg(latency).alias("mean_ms"),
-        F.min(latency).alias("min_ms"),
-        F.max(latency).alias("max_ms"),
-    )
-    percentiles = exact_percentiles(probes, ENDPOINT_KEY, latency, LATENCY_PERCENTILES)
-    return totals.join(percentiles, list(ENDPOINT_KEY), "left").select(
+    figures = exact_distribution(endpoint_probes(readings), ENDPOINT_KEY, _successful_latency(), LATENCY_PERCENTILES)
+    names = {"n_rows": "n_readings", "n_values": "n_timed", "mean": "mean_ms", "min": "min_ms", "max": "max_ms"}
+    return figures.withColumnsRenamed(names).select(
         *ENDPOINT_KEY, "n_readings", "n_timed", "mean_ms", "min_ms", *LATENCY_PERCENTILES, "max_ms"
     )
 

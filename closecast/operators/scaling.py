@@ -73,12 +73,12 @@ def is_outside(scaled_value: Column) -> Column:
 
 def drift_by_feature(scaled: DataFrame) -> DataFrame:
     """Per symbol and feature: how often, how far and since when its values lie outside the scaler's range."""
-    named = [F.col(scaled_name).alias(name) for name, scaled_name in zip(FEATURES, SCALED_FEATURES)]
     value = F.col("value")
     return (
-        scaled.unpivot(list(BAR_KEY), named, "feature_name", "value")
-        .groupBy("symbol", "feature_name")
+        scaled.select(*BAR_KEY, F.posexplode(F.array(*SCALED_FEATURES)).alias("index", "value"))
+        .groupBy("symbol", "index")
         .agg(
+            F.get(F.lit(list(FEATURES)), "index").alias("feature_name"),
             F.count("*").alias("n_rows"),
             F.count_if(value < -DRIFT_TOLERANCE).alias("n_below"),
             F.count_if(value > 1 + DRIFT_TOLERANCE).alias("n_above"),
@@ -87,4 +87,5 @@ def drift_by_feature(scaled: DataFrame) -> DataFrame:
             F.max(value).alias("max_scaled"),
             F.min(F.when(is_outside(value), F.col("trade_date"))).alias("first_outside"),
         )
+        .drop("index")
     )

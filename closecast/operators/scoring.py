@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from closecast.constants import CLOSE_INDEX, N_FEATURES, WINDOW_ROWS
 from closecast.model.arrays import arrow_lists, numpy_lists
-from closecast.model.lstm import Widths, predict
+from closecast.model.inference import Workload, predict
+from closecast.model.lstm import Widths
 from closecast.operators.models import NETWORK_COLUMNS
 from closecast.operators.scaling import to_price
 from closecast.operators.series import positions, target_count
@@ -29,13 +30,9 @@ def own_network(starts: Column, steps: Column | int = 1) -> Column:
         units_1: pa.Array, units_2: pa.Array, weights: pa.Array, inputs: pa.Array, starts: pa.Array, steps: pa.Array
     ) -> pa.Array:
         widths = map(Widths, units_1.to_pylist(), units_2.to_pylist())
-        series = zip(widths, numpy_lists(weights), numpy_lists(inputs), numpy_lists(starts), steps.to_pylist())
-        return arrow_lists(
-            [
-                predict(shape, vector, rows.reshape(-1, N_FEATURES), firsts, count) if len(firsts) else np.empty(0)
-                for shape, vector, rows, firsts, count in series
-            ]
-        )
+        rows = (values.reshape(-1, N_FEATURES) for values in numpy_lists(inputs))
+        workloads = map(Workload, widths, numpy_lists(weights), rows, numpy_lists(starts), steps.to_pylist())
+        return arrow_lists(predict(list(workloads)))
 
     return F.arrow_udf(score, "array<double>")(*NETWORK_COLUMNS, F.flatten("inputs"), starts, F.lit(steps))
 
@@ -56,7 +53,8 @@ def shared_network(spark: SparkSession, widths: Widths, weights: np.ndarray) ->
         stretches, firsts = numpy_lists(inputs), numpy_lists(starts)
         offsets = np.cumsum([0] + [len(stretch) // N_FEATURES for stretch in stretches])
         rows = np.concatenate(stretches).reshape(-1, N_FEATURES)
-        closes = predict(widths, broadcast.value, rows, np.concatenate(list(map(np.add, firsts, offsets))))
+        all_starts = np.concatenate([own + offset for own, offset in zip(firsts, offsets)])
+        (closes,) = predict([Workload(widths, broadcast.value, rows, all_starts)])
         return arrow_lists(np.split(closes, np.cumsum(list(map(len, firsts))))[:-1])
 
     try:

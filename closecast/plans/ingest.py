@@ -21,7 +21,11 @@ def read_history(spark: SparkSession, data_dir: str, start: date, run_date: date
 
 
 def collect_bars(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, start: date = HISTORY_START, run_date: date = RUN_DATE
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    start: date = HISTORY_START,
+    run_date: date = RUN_DATE,
 ) -> DataFrame:
     """Reduce overlapping downloads to one raw bar per symbol and day, and save the history as CSV in ``raw_bars``."""
     out_dir = output_folder(spark, out_dir, "collect_bars")
@@ -72,7 +76,8 @@ def merge_downloads(spark: SparkSession, data_dir: str, out_dir: str | None = No
     New days are inserted and later versions replace stored ones, so merging the same files again changes nothing.
     """
     bars = load_and_merge(spark, data_dir, output_folder(spark, out_dir, "merge_downloads"))
-    return bars.read().select(*BAR_KEY, *BAR_FIELDS, "fetched_at", upkeep.merge_action(bars.revision).alias("merge_action"))
+    action = upkeep.merge_action(bars.revision).alias("merge_action")
+    return bars.read().select(*BAR_KEY, *BAR_FIELDS, "fetched_at", action)
 
 
 def refresh_features(

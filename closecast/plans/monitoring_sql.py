@@ -3,7 +3,8 @@
 READINGS = """
 SELECT DISTINCT service, sampled_at, kind, status_code, error_text, coalesce(status_code = 200, false) AS ok,
        CASE WHEN status_code IS NULL THEN 0 WHEN isfinite(response_time_ms) THEN response_time_ms END AS ms,
-       if(isfinite(cpu_percent), cpu_percent, NULL) AS cpu, if(isfinite(memory_percent), memory_percent, NULL) AS memory,
+       if(isfinite(cpu_percent), cpu_percent, NULL) AS cpu,
+       if(isfinite(memory_percent), memory_percent, NULL) AS memory,
        if(isfinite(disk_percent), disk_percent, NULL) AS disk
 FROM probe_readings
 """

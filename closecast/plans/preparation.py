@@ -25,13 +25,19 @@ def read_features(spark: SparkSession, data_dir: str, start: date, run_date: dat
     return training_features(spread_by_symbol(read_history(spark, data_dir, start, run_date)))
 
 
-def filled_bars(spark: SparkSession, data_dir: str, start: date = HISTORY_START, run_date: date = RUN_DATE) -> DataFrame:
+def filled_bars(
+    spark: SparkSession, data_dir: str, start: date = HISTORY_START, run_date: date = RUN_DATE
+) -> DataFrame:
     """Carry prices and volume forward over gaps, and show how many values of each bar that repaired."""
     return fill_and_count(read_history(spark, data_dir, start, run_date))
 
 
 def feature_table(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, start: date = HISTORY_START, run_date: date = RUN_DATE
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    start: date = HISTORY_START,
+    run_date: date = RUN_DATE,
 ) -> DataFrame:
     """Fill gaps, derive the ten features of every symbol and day, and save them unscaled as CSV in ``features``."""
     out_dir = output_folder(spark, out_dir, "feature_table")
@@ -39,7 +45,11 @@ def feature_table(
 
 
 def fit_scalers(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, start: date = HISTORY_START, run_date: date = RUN_DATE
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    start: date = HISTORY_START,
+    run_date: date = RUN_DATE,
 ) -> DataFrame:
     """Fit each symbol's scaler on all its feature rows, store it in ``scalers``, and list the bounds by feature."""
     out_dir = output_folder(spark, out_dir, "fit_scalers")
@@ -50,14 +60,18 @@ def fit_scalers(
 def first_scaled_rows(
     spark: SparkSession, data_dir: str, count: int = 5, start: date = HISTORY_START, run_date: date = RUN_DATE
 ) -> DataFrame:
-    """Preview what the network will be fed: each symbol's first ``count`` feature rows under a freshly fitted scaler."""
+    """Preview what the network will be fed: each symbol's first ``count`` feature rows, freshly scaled."""
     features = read_features(spark, data_dir, start, run_date)
     scaled = scale(first_rows(features, count), fit_bounds(features))
     return scaled.select("symbol", "row_no", "trade_date", *SCALED_FEATURES)
 
 
 def train_only_scaling(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, start: date = HISTORY_START, run_date: date = RUN_DATE
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    start: date = HISTORY_START,
+    run_date: date = RUN_DATE,
 ) -> DataFrame:
     """Split the features and scale them by the training rows' bounds alone, so no later extreme leaks into training.
 
@@ -70,7 +84,11 @@ def train_only_scaling(
 
 
 def collect_and_preprocess(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, start: date = HISTORY_START, run_date: date = RUN_DATE
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    start: date = HISTORY_START,
+    run_date: date = RUN_DATE,
 ) -> DataFrame:
     """Run the whole data preparation on one read of the downloads, and summarise each symbol's three splits.
 
@@ -131,11 +149,15 @@ def store_windows(spark: SparkSession, features_dir: str, out_dir: str) -> DataF
 
 
 def training_windows(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, start: date = HISTORY_START, run_date: date = RUN_DATE
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    start: date = HISTORY_START,
+    run_date: date = RUN_DATE,
 ) -> DataFrame:
     """Save the features, store all 60-row windows with their targets, and list the stored windows with a checksum."""
     out_dir = output_folder(spark, out_dir, "training_windows")
     feature_table(spark, data_dir, out_dir, start, run_date)
-    return store_windows(spark, f"{out_dir}/features", out_dir).select(
-        "symbol", "target_date", "split_name", "window_start", "window_end", "y", window_checksum("x").alias("x_checksum")
-    )
+    windows = store_windows(spark, f"{out_dir}/features", out_dir)
+    checksum = window_checksum("x").alias("x_checksum")
+    return windows.select("symbol", "target_date", "split_name", "window_start", "window_end", "y", checksum)

@@ -12,7 +12,8 @@ def _scaled(fitted_rows: str) -> str:
     """The split feature rows, scaled by the bounds of those rows that meet the condition ``fitted_rows``."""
     bound = f"FILTER ({fitted_rows}) OVER (PARTITION BY symbol)"
     columns = ", ".join(
-        f"({name} - min({name}) {bound}) / coalesce(nullif(max({name}) {bound} - min({name}) {bound}, 0), 1) AS {scaled}"
+        f"({name} - min({name}) {bound})"
+        f" / coalesce(nullif(max({name}) {bound} - min({name}) {bound}, 0), 1) AS {scaled}"
         for name, scaled in zip(FEATURES, SCALED_FEATURES)
     )
     return f"SELECT symbol, trade_date, split_name, {columns} FROM ({SPLIT_FEATURES}) QUALIFY count(*) {bound} > 0"

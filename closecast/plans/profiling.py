@@ -29,7 +29,9 @@ def first_bars(
     return first_rows(read_history(spark, data_dir, start, run_date), count)
 
 
-def profile_bars(spark: SparkSession, data_dir: str, start: date = HISTORY_START, run_date: date = RUN_DATE) -> DataFrame:
+def profile_bars(
+    spark: SparkSession, data_dir: str, start: date = HISTORY_START, run_date: date = RUN_DATE
+) -> DataFrame:
     """Describe each symbol's prices and volume: coverage, missing values, mean, deviation and quartiles."""
     return profile.describe_bars(read_history(spark, data_dir, start, run_date))
 
@@ -48,7 +50,9 @@ def price_box_stats(
     return profile.box_statistics(read_history(spark, data_dir, start, run_date))
 
 
-def chart_series(spark: SparkSession, data_dir: str, start: date = HISTORY_START, run_date: date = RUN_DATE) -> DataFrame:
+def chart_series(
+    spark: SparkSession, data_dir: str, start: date = HISTORY_START, run_date: date = RUN_DATE
+) -> DataFrame:
     """List each symbol's close and volume by date, for price and volume charts."""
     return profile.chart_points(read_history(spark, data_dir, start, run_date))
 

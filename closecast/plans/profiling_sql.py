@@ -76,7 +76,10 @@ SELECT symbol, field_name, n_present AS n_values, q1, median_value, q3,
        least(min(x) FILTER (x >= low_fence), q1) AS whisker_low,
        greatest(max(x) FILTER (x <= high_fence), q3) AS whisker_high,
        count(*) FILTER (x < low_fence) AS n_low_outliers, count(*) FILTER (x > high_fence) AS n_high_outliers
-FROM (SELECT *, q1 - 1.5 * (q3 - q1) - 1e-9 AS low_fence, q3 + 1.5 * (q3 - q1) + 1e-9 AS high_fence FROM ({BAR_PROFILE}))
+FROM (
+    SELECT *, q1 - 1.5 * (q3 - q1) - 1e-9 AS low_fence, q3 + 1.5 * (q3 - q1) + 1e-9 AS high_fence
+    FROM ({BAR_PROFILE})
+)
 JOIN ({FIELD_VALUES}) USING (symbol, field_name)
 WHERE field_name <> 'volume' AND n_present > 0
 GROUP BY symbol, field_name, n_present, q1, median_value, q3

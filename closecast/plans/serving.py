@@ -26,7 +26,7 @@ from closecast.operators.scaling import drift_by_feature, scale
 from closecast.operators.series import newest_window_rows
 from closecast.sources.documents import read_documents, write_documents
 from closecast.sources.files import save_parquet
-from closecast.sources.folders import checkpointed, output_folder
+from closecast.sources.folders import output_folder
 from closecast.sources.tables import read_serving_tables, read_table
 
 
@@ -37,7 +37,8 @@ def _recent_scaled(spark: SparkSession, data_dir: str, run_date: date, days: int
 
 def _forecasts(spark: SparkSession, data_dir: str, run_date: date, days_ahead: int) -> DataFrame:
     downloads, models, scalers = read_serving_tables(spark, data_dir)
-    return forecasting.forecast_prices(trailing(downloads, run_date, FORECAST_LOOKBACK_DAYS), models, scalers, days_ahead)
+    recent_bars = trailing(downloads, run_date, FORECAST_LOOKBACK_DAYS)
+    return forecasting.forecast_prices(recent_bars, models, scalers, days_ahead)
 
 
 def model_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,7 +108,7 @@ def horizon_summary(
     spark: SparkSession, data_dir: str, run_date: date = RUN_DATE, horizons: Sequence[int] = REPORTED_HORIZONS
 ) -> DataFrame:
     """Give each symbol's expected change at several horizons, and rank the symbols by it, greatest first."""
-    outlooks = checkpointed(forecasting.outlooks(_forecasts(spark, data_dir, run_date, max(horizons)), horizons))
+    outlooks = forecasting.outlooks(_forecasts(spark, data_dir, run_date, max(horizons)), horizons)
     return with_rank(outlooks, "change_rank", -F.col("change_pct"), keys=["days_ahead"])
 
 

@@ -56,7 +56,8 @@ GROUP BY symbol, feature_name
 """
 
 NEWEST_WINDOWS = f"""
-SELECT symbol, (61 - row_number() OVER (PARTITION BY symbol ORDER BY trade_date DESC))::INT AS row_no, * EXCLUDE (symbol)
+SELECT symbol, (61 - row_number() OVER (PARTITION BY symbol ORDER BY trade_date DESC))::INT AS row_no,
+       * EXCLUDE (symbol)
 FROM ({_trailing_scaled(150)})
 QUALIFY row_no >= 1 AND count(*) OVER (PARTITION BY symbol) >= 60
 """

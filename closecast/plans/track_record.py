@@ -3,14 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from closecast.execution import cached, run_together
+from closecast.execution import cached, checkpointed, run_together
 from closecast.functions.numeric import percent_change
 from closecast.operators import evaluation
 from closecast.operators.bars import current_bars
 from closecast.operators.forecasting import outlook_columns, with_steps
-from closecast.sources.documents import parse_responses
+from closecast.sources.documents import DOCUMENT_KEYS, parse_responses
 from closecast.sources.files import save_parquet
-from closecast.sources.folders import checkpointed, output_folder
+from closecast.sources.folders import output_folder
 from closecast.sources.tables import read_table
 
 
@@ -71,7 +71,7 @@ def unpack_responses(spark: SparkSession, data_dir: str, out_dir: str | None = N
     """Parse served JSON forecasts into one row per step in ``steps``. The others go to ``rejected``, with a reason."""
     out_dir = output_folder(spark, out_dir, "unpack_responses")
     with cached(_responses(spark, data_dir)) as responses:
-        rejected = responses.dropna(subset=["reason"]).select("response_id", "served_at", "status_code", "reason", "body")
+        rejected = responses.where(F.col("reason").isNotNull()).drop(*DOCUMENT_KEYS)
         steps, _ = run_together(
             spark,
             lambda: save_parquet(_served_steps(responses), f"{out_dir}/steps"),

@@ -66,7 +66,7 @@ GROUP BY ALL
 
 def _member(json_object: str, key: str) -> str:
     """The last value of ``key`` in a JSON object. DuckDB's own lookup would take the first."""
-    return f"list_reverse(json_extract({json_object}, '$.*'))[list_position(list_reverse(json_keys({json_object})), '{key}')]"
+    return f"json_extract({json_object}, '$.*')[-list_position(list_reverse(json_keys({json_object})), '{key}')]"
 
 
 ACCEPTED_RESPONSES = rf"""

@@ -9,6 +9,7 @@ from closecast.sources.folders import exists
 _CSV_OPTIONS = {
     "header": True,
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
@@ -43,8 +44,8 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFr
     """
     if not exists(spark, path):
         raise FileNotFoundError(f"no CSV files at {path}: run the job that writes them first")
-    strict = {"mode": "FAILFAST", "enforceSchema": False}
-    rows = spark.read.schema(schema).options(**_CSV_OPTIONS, **strict, multiLine=True, recursiveFileLookup=True).csv(path)
+    reader = spark.read.schema(schema).options(**_CSV_OPTIONS)
+    rows = reader.csv(path, mode="FAILFAST", enforceSchema=False, multiLine=True, recursiveFileLookup=True)
     return rows.fillna("", [field.name for field in rows.schema if isinstance(field.dataType, StringType)])
 
 

@@ -1,27 +1,12 @@
 """Where jobs keep their files. Paths go through Hadoop's file system API, so any store that Spark reads will do."""
 
 import hashlib
-import tempfile
 import uuid
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
-
-def shared_folder(spark: SparkSession) -> str:
-    """The folder named by ``spark.checkpoint.dir``, which every executor can reach.
-
-    Only a local session may leave it unset. It then gets a temporary folder.
-    """
-    context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not folder:
-        if context.master.partition("[")[0] != "local":
-            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="closecast-")
-    if not context.getCheckpointDir():
-        context.setCheckpointDir(folder)
-    return folder.rstrip("/")
+from closecast.execution import shared_folder
 
 
 def output_folder(spark: SparkSession, out_dir: str | None, job: str) -> str:
@@ -29,12 +14,6 @@ def output_folder(spark: SparkSession, out_dir: str | None, job: str) -> str:
     return out_dir or f"{shared_folder(spark)}/closecast/{job}-{uuid.uuid4().hex}"
 
 
-def checkpointed(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into the shared folder, so that later steps neither repeat nor lose the work."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
-
-
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

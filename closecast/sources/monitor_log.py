@@ -1,12 +1,9 @@
 """Monitoring logs: the raw CSV lines that monitors write, and the log of samples that this package keeps."""
 
-from functools import reduce
-from operator import and_
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from closecast.functions.cells import decimal_cell, parsed_once, timestamp_cell
+from closecast.functions.cells import DECIMAL, TIMESTAMP, parsed_once
 from closecast.sources.files import read_csv, write_csv
 from closecast.sources.folders import exists
 from closecast.sources.tables import SCHEMAS, no_rows
@@ -29,6 +26,10 @@ SAMPLE_FIELDS = (
     "disk_percent",
 )
 
+# A sample's line. Statuses may be any text, and numbers may be left out.
+_STATUS, _NUMBER = "[^,]*", f"({DECIMAL})?"
+_SAMPLE = rf"\A{TIMESTAMP},{_STATUS},{_NUMBER},{_STATUS},{_NUMBER},{_NUMBER},{_NUMBER},{_NUMBER}\z"
+
 
 def read_log_lines(spark: SparkSession, path: str) -> DataFrame:
     """The raw log lines at ``path``; none if nothing has been logged there yet.
@@ -42,27 +43,23 @@ def read_log_lines(spark: SparkSession, path: str) -> DataFrame:
         return spark.read.schema(SCHEMAS["probe_log"]).parquet(path)
     folder = F.element_at(F.split("_metadata.file_path", "/"), -2)
     service = F.url_decode(F.replace(folder, F.lit("+"), F.lit("%2B")))
-    return spark.read.text(path, recursiveFileLookup=True).select(service.alias("service"), F.col("value").alias("line_text"))
+    lines = spark.read.text(path, recursiveFileLookup=True)
+    return lines.select(service.alias("service"), F.col("value").alias("line_text"))
 
 
 def classify_lines(lines: DataFrame) -> DataFrame:
     """Add ``line_kind`` (blank, header, sample or rejected) and, for samples, the typed cells."""
-    text = {name: F.get("cells", position) for position, name in enumerate(SAMPLE_FIELDS)}
-    cells = parsed_once(**{name: _typed(name, cell) for name, cell in text.items()})
-    typed = lines.withColumn("cells", F.split("line_text", ",")).select("*", cells)
-    is_sample = reduce(
-        and_,
-        ((cell == "") | F.col(name).isNotNull() for name, cell in text.items()),
-        (F.array_size("cells") == len(SAMPLE_FIELDS)) & F.col("sampled_at").isNotNull(),
-    )
+    text, first_cell = F.col("line_text"), F.substring_index("line_text", ",", 1)
     line_kind = (
-        F.when(F.col("line_text") == "", "blank")
-        .when(text["sampled_at"] == "timestamp", "header")
-        .when(is_sample, "sample")
+        F.when(text == "", "blank")
+        .when(first_cell == "timestamp", "header")
+        .when(F.col("sampled_at").isNotNull(), "sample")
         .otherwise("rejected")
     )
-    values = (F.when(F.col("line_kind") == "sample", F.col(name)).alias(name) for name in SAMPLE_FIELDS)
-    return typed.withColumn("line_kind", line_kind).select(*lines.columns, "line_kind", *values)
+    timed = lines.select("*", parsed_once(sampled_at=F.when(text.rlike(_SAMPLE), first_cell.try_cast("timestamp_ntz"))))
+    split = timed.withColumn("cells", F.when(F.col("sampled_at").isNotNull(), F.split(text, ",")))
+    values = (_typed(name, F.get("cells", position)).alias(name) for position, name in enumerate(SAMPLE_FIELDS[1:], 1))
+    return split.select(*lines.columns, line_kind.alias("line_kind"), "sampled_at", *values)
 
 
 def logged_samples(lines: DataFrame) -> DataFrame:
@@ -71,9 +68,7 @@ def logged_samples(lines: DataFrame) -> DataFrame:
 
 
 def _typed(name: str, cell: Column) -> Column:
-    if name == "sampled_at":
-        return timestamp_cell(cell)
-    return F.nullif(cell, F.lit("")) if name.endswith("_status") else decimal_cell(cell)
+    return F.nullif(cell, F.lit("")) if name.endswith("_status") else cell.try_cast("double")
 
 
 def append_samples(samples: DataFrame, log_dir: str, batch_id: int | None = None) -> None:

@@ -34,11 +34,13 @@ class _Span(NamedTuple):
 class AppendTable:
     """A table that only gains rows. Rows are read with the ``revision`` that wrote them.
 
-    ``time_column`` names the key by which files are ordered, so that lookups skip those of other periods.
+    ``ordered_by`` names a key that grows with time. Files are sorted by it, and lookups skip those out of range.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], time_column: str | None = None):
-        self._spark, self._path, self._time_column = spark, path, time_column
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], ordered_by: str | None = None
+    ):
+        self._spark, self._path, self._ordered_by = spark, path, ordered_by
         self._schema = StructType.fromDDL(f"{schema}, revision bigint, deleted boolean")
         self.keys = list(keys)
         self.columns = self._schema.names[:-2]
@@ -65,10 +67,10 @@ class AppendTable:
         """The stored rows that agree with one of ``rows`` in their key, or in the part of it named by ``on``."""
         on = list(on or self.keys)
         stored = self._scan(self._live)
-        if self._live and self._time_column in on:
-            time, time_type = F.col(self._time_column), self._schema[self._time_column].dataType
-            period = rows.agg(F.min(time).cast("string"), F.max(time).cast("string")).first()
-            stored = stored.where(time.between(*(F.lit(bound).cast(time_type) for bound in period)))
+        if self._live and self._ordered_by in on:
+            order, order_type = F.col(self._ordered_by), self._schema[self._ordered_by].dataType
+            bounds = rows.agg(F.min(order).cast("string"), F.max(order).cast("string")).first()
+            stored = stored.where(order.between(*(F.lit(bound).cast(order_type) for bound in bounds)))
         return self._settle(stored.join(rows.select(on).distinct(), on, "left_semi"))
 
     def unseen(self, rows: DataFrame) -> DataFrame:
@@ -99,7 +101,7 @@ class AppendTable:
         self._write(self._newest(self._scan(self._live[start:])), _Span(self._live[start].first, self.revision))
 
     def _write(self, stamped: DataFrame, span: _Span) -> None:
-        ordered = stamped.sortWithinPartitions(self._time_column) if self._time_column else stamped
+        ordered = stamped.sortWithinPartitions(self._ordered_by) if self._ordered_by else stamped
         save_parquet(ordered, self._folder(span))
         folders.mark_finished(self._spark, self._folder(span))
         self._live = [*(older for older in self._live if older.last < span.first), span]

@@ -6,14 +6,15 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from closecast.constants import BAR_FIELDS, BAR_KEY, FORECAST_LOOKBACK_DAYS, HISTORY_START
+from closecast.execution import checkpointed
 from closecast.functions.dates import weekday_after
 from closecast.operators.bars import current_bars
 from closecast.operators.forecasting import forecast_prices
 from closecast.operators.models import usable_pairs
 from closecast.plans import upkeep
-from closecast.sources.folders import checkpointed, output_folder
+from closecast.sources.folders import output_folder
 from closecast.sources.stored_table import KeyedTable
-from closecast.sources.tables import SCHEMAS, read_table
+from closecast.sources.tables import SCHEMAS, read_serving_tables
 from closecast.streaming.runner import Follow, read_stream, run_stream
 
 _RECENT_SCHEMA = f"symbol string, bars array<struct<{SCHEMAS['daily_bars']}>>"
@@ -60,7 +61,8 @@ def stream_forecast(
     Models and scalers are read once, at the start.
     """
     out_dir = output_folder(spark, out_dir, "stream_forecast")
-    pairs = checkpointed(usable_pairs(read_table(spark, data_dir, "symbol_models"), read_table(spark, data_dir, "scalers")))
+    _, models, scalers = read_serving_tables(spark, data_dir)
+    pairs = checkpointed(usable_pairs(models, scalers))
     recent = KeyedTable(spark, f"{out_dir}/recent", _RECENT_SCHEMA, ["symbol"])
     forecasts = KeyedTable(spark, f"{out_dir}/forecasts", _FORECAST_SCHEMA, ["symbol"])
 

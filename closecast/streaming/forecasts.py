@@ -3,14 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from closecast.functions.numeric import finite_or_null
+from closecast.execution import checkpointed
+from closecast.functions.numeric import is_finite
 from closecast.operators.bars import current_bars
-from closecast.operators.evaluation import PRICE_COLUMNS, direction_scores, with_previous_close
+from closecast.operators.evaluation import direction_scores, with_previous_close
 from closecast.operators.keyed import latest_versions
 from closecast.operators.models import usable_pairs
 from closecast.operators.requests import ANSWER_SCHEMA, answer, answer_rows
 from closecast.sources.files import save_parquet
-from closecast.sources.folders import checkpointed, output_folder, run_stage
+from closecast.sources.folders import output_folder, run_stage
 from closecast.sources.stored_table import AppendTable, KeyedTable
 from closecast.sources.tables import SCHEMAS, read_serving_tables, read_table
 from closecast.streaming.runner import Follow, read_stream, run_stream
@@ -58,17 +59,22 @@ def stream_direction_accuracy(
     def handle(batch: DataFrame, batch_id: int) -> None:
         versions = batch.unionByName(predictions.matching(batch).select(batch.columns))
         latest = latest_versions(versions, _PREDICTION_KEY, "scored_at")
-        settled = latest.withColumn("predicted_price", finite_or_null("predicted_price")).join(closes, _PREDICTION_KEY, "left")
-        predictions.upsert(settled, batch_id)
-
-        touched = predictions.changed_after(scores.revision).select("symbol").distinct()
-        recounted = direction_scores(predictions.matching(touched, on=["symbol"]).dropna(subset=PRICE_COLUMNS))
-        scores.upsert(touched.join(recounted, "symbol", "left"), predictions.revision, delete_if=F.col("n_total").isNull())
+        predictions.upsert(latest.join(closes, _PREDICTION_KEY, "left"), batch_id)
+        _catch_up_scores(scores, predictions)
 
     run_stream(read_stream(spark, data_dir, "prediction_log", out_dir, follow), handle, out_dir, follow)
     return scores.read().drop("revision")
 
 
+def _catch_up_scores(scores: KeyedTable, predictions: KeyedTable) -> None:
+    """Recount the symbols with changed predictions. One that has no settled prediction left loses its row."""
+    touched = predictions.changed_after(scores.revision).select("symbol").distinct()
+    theirs = predictions.matching(touched, on=["symbol"])
+    settled = theirs.where(is_finite("predicted_price") & F.col("actual_price").isNotNull())
+    recounted = touched.join(direction_scores(settled), "symbol", "left")
+    scores.upsert(recounted, predictions.revision, delete_if=F.col("n_total").isNull())
+
+
 def _outcomes(downloads: DataFrame) -> DataFrame:
     renamed = {"trade_date": "target_date", "close_price": "actual_price"}
     return with_previous_close(current_bars(downloads).select("symbol", *renamed).withColumnsRenamed(renamed))

@@ -9,13 +9,11 @@ from closecast.plans.upkeep import catch_up_totals
 from closecast.sources import monitor_log
 from closecast.sources.folders import output_folder
 from closecast.sources.stored_table import AppendTable, KeyedTable
-from closecast.sources.tables import SCHEMAS
 from closecast.streaming.runner import Follow, read_stream, run_stream
 
-
-def _open_readings(spark: SparkSession, out_dir: str) -> AppendTable:
-    """The readings seen so far, each once."""
-    return AppendTable(spark, f"{out_dir}/readings", SCHEMAS["probe_readings"], probes.READING_KEY, "sampled_at")
+# What is remembered of each reading seen so far.
+_PROBE_SCHEMA = "service string, sampled_at timestamp_ntz, kind string, status_code int, response_time_ms double"
+_READING_SCHEMA = f"{_PROBE_SCHEMA}, cpu_percent double, memory_percent double, disk_percent double"
 
 
 def stream_probe_log(
@@ -23,7 +21,7 @@ def stream_probe_log(
 ) -> DataFrame:
     """Append each sample to the CSV ``log`` exactly once, in the batch that brings the last of its three readings."""
     out_dir = output_folder(spark, out_dir, "stream_probe_log")
-    seen = _open_readings(spark, out_dir)
+    seen = AppendTable(spark, f"{out_dir}/readings", _READING_SCHEMA, probes.READING_KEY, ordered_by="sampled_at")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         seen.append(seen.unseen(batch), batch_id)
@@ -41,7 +39,7 @@ def stream_hourly_health(
 ) -> DataFrame:
     """Keep each endpoint's hourly availability and latency current in the table ``hourly``."""
     out_dir = output_folder(spark, out_dir, "stream_hourly_health")
-    seen = _open_readings(spark, out_dir)
+    seen = AppendTable(spark, f"{out_dir}/readings", _PROBE_SCHEMA, probes.READING_KEY, ordered_by="sampled_at")
     hourly = KeyedTable(
         spark, f"{out_dir}/hourly", service_reports.HOURLY_TOTALS_SCHEMA, service_reports.HOUR_KEY, "hour_start"
     )

@@ -29,12 +29,12 @@ def read_stream(spark: SparkSession, data_dir: str, name: str, out_dir: str, fol
     if not is_folder(spark, path):
         path = run_stage(spark, f"{out_dir}/arrivals", lambda to: _cut_up(read_table(spark, data_dir, name), to))
     n_files = sum(not child.startswith(("_", ".")) for child in child_names(spark, path))
-    per_batch = MAX_FILES_PER_BATCH if follow else min(MAX_FILES_PER_BATCH, max(1, n_files // BACKLOG_BATCHES))
+    per_batch = MAX_FILES_PER_BATCH if follow else min(MAX_FILES_PER_BATCH, math.ceil(n_files / BACKLOG_BATCHES) or 1)
     return spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", per_batch).parquet(path)
 
 
 def _cut_up(table: DataFrame, folder: str) -> None:
-    rows_per_file = math.ceil(table.count() / BACKLOG_BATCHES)
+    rows_per_file = math.ceil(table.count() / (2 * BACKLOG_BATCHES))
     table.write.option("maxRecordsPerFile", rows_per_file).parquet(folder, mode="overwrite")
 
 

@@ -75,16 +75,17 @@ def derive(bars: list[dict], fill: bool) -> tuple[list[date], np.ndarray]:
         returns.append(close / closes[-1] - 1 if closes and closes[-1] and close is not None else None)
         closes.append(close)
         if None not in values + returns[-21:]:
-            derived = [values[1] - values[2], sum(closes[-7:]) / 7, sum(closes[-21:]) / 21, np.std(returns[-21:], ddof=1)]
+            means = [sum(closes[-7:]) / 7, sum(closes[-21:]) / 21]
             dates.append(bar["trade_date"])
-            rows.append([*values, returns[-1], *derived])
+            rows.append([*values, returns[-1], values[1] - values[2], *means, np.std(returns[-21:], ddof=1)])
     return dates, np.array(rows).reshape(-1, 10)
 
 
 def split_targets(n_rows: int) -> dict[str, range]:
     """The positions of the rows that are targets, by split."""
-    n_train, n_val = int(n_rows * 0.7), int(n_rows * 0.15)
-    return {"train": range(60, n_train), "val": range(n_train + 60, n_train + n_val), "test": range(n_train + n_val + 60, n_rows)}
+    val_from = int(n_rows * 0.7)
+    test_from = val_from + int(n_rows * 0.15)
+    return {"train": range(60, val_from), "val": range(val_from + 60, test_from), "test": range(test_from + 60, n_rows)}
 
 
 def windows_before(rows: np.ndarray, targets) -> np.ndarray:

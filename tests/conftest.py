@@ -1,27 +1,14 @@
 import os
 
 import pytest
-from pyspark.sql import SparkSession
 
 from tests.odd_tables import write_odd_tables
+from tests.support import local_session
 
 
 @pytest.fixture(scope="session")
 def spark():
-    """A local session in a time zone with daylight saving, which no result may depend on."""
-    session = (
-        SparkSession.builder.master("local[*]")
-        .appName("closecast-tests")
-        .config("spark.sql.shuffle.partitions", "8")
-        .config("spark.sql.session.timeZone", "America/New_York")
-        .config("spark.driver.memory", "6g")
-        .config("spark.ui.enabled", "false")
-        .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
-        .getOrCreate()
-    )
-    session.sparkContext.setLogLevel("ERROR")
-    return session
+    return local_session()
 
 
 @pytest.fixture(scope="session")

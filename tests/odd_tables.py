@@ -100,7 +100,8 @@ def _models_and_scalers(symbols: list[str]) -> dict[str, list[dict]]:
         "BLANK": {"feature_max": [None, *HIGH_BOUNDS[1:]]},
         "FLAT": {"feature_min": [10.1] * 10, "feature_max": [10.1] * 10},
     }
-    scalers = [scaler(name, **special.get(name, {})) for name in [*symbols, "NOBARS", "ONLYSCALER"] if name != "NOSCALER"]
+    scaled = sorted({*symbols, "NOBARS", "ONLYSCALER"} - {"NOSCALER"})
+    scalers = [scaler(name, **special.get(name, {})) for name in scaled]
     shared = [
         {"model_name": "b", **network((3, 2), 1)},
         {"model_name": "B", **network((3, 2), 1)},
@@ -112,18 +113,20 @@ def _models_and_scalers(symbols: list[str]) -> dict[str, list[dict]]:
 
 def _vendor_files() -> list[dict]:
     flat = "Date,Open,High,Low,Close,Volume\n"
+    by_ticker = "\nPrice,Close,Close,Volume,Close,Other\nTicker,A,B,A,A,C\n"
     later = FETCHED + timedelta(days=2)
     files = [
-        ("CLEAN", later, flat + "2024-03-04,1,2,0.5,1.5,10\n2024-03-09,5,6,4,5.5,7\n2025-01-06,1,2,0.5,1.5,10\n2025-01-0"),
+        ("CLEAN", later, flat + "2024-03-04,1,2,0.5,1.5,10\n2024-03-09,5,6,4,5.5,7\n2025-01-06,1,2,1,2,10\n2025-01-0"),
         ("CLEAN", later, flat + "2024-03-04,9,9,9,9,9\r\n\r\n2024-06-03,1,2,1,0,5\r\n2024-06-04,1,2,1,3,5\r"),
         ("CLEAN", FETCHED, flat + "2024-08-05,1,1,1,1,1\n"),
         ("HOLES", FETCHED - timedelta(days=9), flat + "2024-08-05,1,1,1,1,1\n2014-08-05,1,1,1,1,1\n"),
         ("ZEROS", later, "Date,Close\n2023-06-05,77\n"),
         ("NOVOLUME", later, flat + "2024-08-01,1,2,1,100,500\n"),
-        ("NEW", later, flat + "2024-01-02,1,1,1,1,1\n2024-01-02,,,,,\n2024-01-03,1e3,+1,.5,5.,1.0\n2024-01-04, 1,NaN,n/a,-0.5,-3"),
-        ("NEW", later, flat + "2024-02-30,1,1,1,1,1\n2024-1-5,1,1,1,1,1\n0000-01-01,1,1,1,1,1\n2024-01-08,1,1,1,1,1,1\n"),
+        ("NEW", later, flat + "2024-01-02,1,1,1,1,1\n2024-01-02,,,,,\n"),
+        ("NEW", later, flat + "2024-01-03,1e3,+1,.5,5.,1.0\n2024-01-04, 1,NaN,n/a,-0.5,-3"),
+        ("NEW", later, flat + "2024-02-30,1,1,1,1,1\n2024-1-5,1,,,,\n0000-01-01,1,1,1,1,1\n2024-01-08,1,1,1,1,1,1\n"),
         ("NEW", later, "Date,Volume,Adj Close,Close,Close,close\n2024-01-09,9223372036854775808,1,2,3,4\n"),
-        ("IGNORED", later, "\nPrice,Close,Close,Volume,Close,Other\nTicker,A,B,A,A,C\n2024-01-01,9,9,9,9,9\n2024-01-02,1,,3,4,5"),
+        ("IGNORED", later, by_ticker + "2024-01-01,9,9,9,9,9\n2024-01-02,1,,3,4,5"),
         (None, later, "Price,Close,Open\nTicker,, B\nDate,,\n2024-01-02,1,2\n"),
         (None, later, "Price,Close,Close\nTicker,A\nDate,,\n2024-01-02,1,2\n"),
         (None, later, "Price,Close"),
@@ -193,7 +196,10 @@ def _responses() -> list[dict]:
         None,
     ]
     served = [(200, body) for body in bodies] + [(500, document()), (None, None)]
-    return [{"response_id": n, "served_at": FETCHED, "status_code": code, "body": body} for n, (code, body) in enumerate(served)]
+    return [
+        {"response_id": n, "served_at": FETCHED, "status_code": code, "body": body}
+        for n, (code, body) in enumerate(served)
+    ]
 
 
 def _predictions(rng: random.Random, downloads: list[dict]) -> list[dict]:
@@ -214,7 +220,8 @@ def _readings(rng: random.Random) -> list[dict]:
     # The readings run through the night on which clocks in New York skip an hour.
     start = datetime(2024, 3, 9, 23, 30, 0, 123456)
     rows = []
-    for service, failure_rate in {"steady": 0.05, "flaky": 0.5, "mostly down": 0.97, "down": 1, " é,\n": 0.3, "": 0}.items():
+    failure_rates = {"steady": 0.05, "flaky": 0.5, "mostly down": 0.97, "down": 1, " é,\n": 0.3, "": 0}
+    for service, failure_rate in failure_rates.items():
         for minute in range(300):
             moment = start + timedelta(minutes=minute, microseconds=rng.randrange(10**6) * (minute % 2))
             for kind in rng.sample(["health", "prediction", "system", "Health"], rng.choice([4, 4, 4, 2])):
@@ -254,7 +261,8 @@ def _log_lines() -> list[dict]:
         good[:40],
         good + "\n",
         *(good.replace("2024-03-10T02:30:00.5", time) for time in ("2024-02-30T00:00:00", "2024-03-10 02:30:00")),
-        *(good.replace("02:30:00.5", time) for time in ("24:00:00", "02:30:60", "02:30:00Z", "02:30:00.1234567", "02:30")),
+        *(good.replace("02:30:00.5", time) for time in ("24:00:00", "02:30:60", "02:30:00Z", "02:30")),
+        good.replace(".5,", ".1234567,"),
         *(good.replace("700", number) for number in ("7e2", "NaN", " 7", "+7", "7.", ".7", "٧")),
     ]
     logs = {1: ("steady", texts), 2: ("steady", texts[:3]), 3: ("Steady", texts[3:4]), 4: ("silent", texts[5:])}

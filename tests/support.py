@@ -25,6 +25,23 @@ from closecast.sources.tables import SCHEMAS, table_path
 FETCHED = datetime(2024, 12, 31, 22)
 
 
+def local_session() -> SparkSession:
+    """A local session in a time zone with daylight saving, which no result may depend on."""
+    session = (
+        SparkSession.builder.master("local[*]")
+        .appName("closecast-tests")
+        .config("spark.sql.shuffle.partitions", "8")
+        .config("spark.sql.session.timeZone", "America/New_York")
+        .config("spark.driver.memory", "6g")
+        .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .getOrCreate()
+    )
+    session.sparkContext.setLogLevel("ERROR")
+    return session
+
+
 def arrow_table(rows: Iterable[dict], schema: str) -> pa.Table:
     return pa.Table.from_pylist(list(rows), to_arrow_schema(StructType.fromDDL(schema)))
 
@@ -52,8 +69,9 @@ def weekdays(count: int, last: date = date(2024, 12, 30)) -> list[date]:
 def bar(symbol: str, day: date, close: float | None, **overrides) -> dict:
     """A download whose other values follow from its close."""
     base = 100.0 if close is None or not math.isfinite(close) else close
-    values = {"open_price": base - 0.5, "high_price": base * 1.01, "low_price": base - 1, "volume": 1000 + int(7 * base)}
-    return {"symbol": symbol, "trade_date": day, "close_price": close, "fetched_at": FETCHED, **values, **overrides}
+    prices = {"open_price": base - 0.5, "high_price": base * 1.01, "low_price": base - 1, "close_price": close}
+    volume = 1000 + int(7 * base)
+    return {"symbol": symbol, "trade_date": day, **prices, "volume": volume, "fetched_at": FETCHED, **overrides}
 
 
 def wave(symbol: str, count: int, last: date = date(2024, 12, 30), seed: int = 0) -> list[dict]:
@@ -63,10 +81,9 @@ def wave(symbol: str, count: int, last: date = date(2024, 12, 30), seed: int = 0
     return [bar(symbol, day, round(float(close), 2)) for day, close in zip(weekdays(count, last), closes)]
 
 
-def run_job(job: Callable[..., DataFrame], spark: SparkSession, data_dir: str, out_dir: str, **options) -> DataFrame:
-    """Run a job with those of ``out_dir`` and the other options that it takes."""
-    accepted = inspect.signature(job).parameters
-    return job(spark, data_dir, **{name: value for name, value in {"out_dir": out_dir, **options}.items() if name in accepted})
+def run_job(job: Callable[..., DataFrame], spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
+    """Run a job, passing ``out_dir`` if it writes files."""
+    return job(spark, data_dir, out_dir) if "out_dir" in inspect.signature(job).parameters else job(spark, data_dir)
 
 
 @contextmanager
@@ -79,7 +96,10 @@ def stopped_at(folder_suffix: str) -> Iterator[None]:
             raise RuntimeError("stopped by the test")
         mark_finished(spark, folder)
 
-    with mock.patch.object(folders, "mark_finished", crash_or_mark), pytest.raises(Exception, match="stopped by the test"):
+    with (
+        mock.patch.object(folders, "mark_finished", crash_or_mark),
+        pytest.raises(Exception, match="stopped by the test"),
+    ):
         yield
 
 

@@ -8,6 +8,7 @@ from types import SimpleNamespace
 
 import pytest
 
+from closecast.execution import shared_folder
 from closecast.plans import ingest, monitoring, preparation
 from closecast.sources import folders
 from closecast.sources.files import read_csv, save_csv
@@ -17,7 +18,7 @@ from tests.support import add_rows, arrow_table, bar, by_key
 
 def test_csv_loses_no_digit_and_no_character(spark, out_dir):
     rng = random.Random(0)
-    names = [*AWKWARD_NAMES, *("".join(chars) for n in (1, 2, 3) for chars in product('a \t\r\n",\\#\0\ufeff', repeat=n))]
+    spellings = ["".join(chars) for n in (1, 2, 3) for chars in product('a \t\r\n",\\#\0\ufeff', repeat=n)]
     rows = [
         {
             "name": name,
@@ -26,7 +27,7 @@ def test_csv_loses_no_digit_and_no_character(spark, out_dir):
             "day": rng.choice([date.min, date(1582, 10, 10), date.max]),
             "moment": rng.choice([datetime.min, datetime(2024, 3, 10, 2, 30), datetime.max]),
         }
-        for name in names
+        for name in AWKWARD_NAMES + spellings
     ]
     schema = "name string, price double, volume bigint, day date, moment timestamp_ntz"
     frame = spark.createDataFrame(arrow_table(rows, schema), schema)
@@ -86,6 +87,6 @@ def test_each_run_gets_its_own_folder_under_the_shared_one():
 
 
 def test_only_a_local_session_may_lack_a_shared_folder():
-    assert os.path.isdir(folders.shared_folder(session_with("local[2]", {})[0]))
+    assert os.path.isdir(shared_folder(session_with("local[2]", {})[0]))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        folders.shared_folder(session_with("yarn", {})[0])
+        shared_folder(session_with("yarn", {})[0])

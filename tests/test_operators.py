@@ -11,7 +11,7 @@ from closecast.functions.labels import grade
 from closecast.operators import evaluation, profile
 from closecast.operators.features import serving_features, training_features
 from closecast.operators.keyed import lookup
-from closecast.operators.ordering import exact_percentiles, with_rank
+from closecast.operators.ordering import exact_distribution, with_rank
 from closecast.operators.splits import with_split
 from closecast.operators.windows import window_rows
 from closecast.plans.preparation import training_windows
@@ -66,7 +66,8 @@ def test_stored_windows_hold_the_scaled_rows(spark, in_dir, out_dir):
 
 
 def test_scorecard(spark):
-    prices = [(100, 102, 101), (101, 103, 100), (100, 99, 98), (98, 97, 99), (99, 99, 99), (99, 100, 104), (104, 103, 105)]
+    prices = [(100, 102, 101), (101, 103, 100), (100, 99, 98), (98, 97, 99)]
+    prices += [(99, 99, 99), (99, 100, 104), (104, 103, 105)]
     card = evaluation.scorecard(predictions(spark, prices)).first()
     assert (card.tp, card.fp, card.tn, card.fn, card.grade) == (2, 1, 2, 2, "GOOD")
     assert (card.mae, card.mape) == pytest.approx((1.857143, 1.825946))
@@ -114,8 +115,9 @@ def test_ranks_across_slices(spark, awkward_values):
 def test_exact_percentiles_across_slices(spark, awkward_values):
     frame = spark.createDataFrame([("many", x) for x in awkward_values] + [("one", 3.0), ("none", None)], ["key", "x"])
     fractions = {f"p{percent}": percent / 100 for percent in (0, 10, 33, 50, 95, 100)}
-    result = {key: values for key, *values in exact_percentiles(frame, ["key"], F.col("x"), fractions).collect()}
-    assert result == {"many": pytest.approx(np.quantile(awkward_values, list(fractions.values()))), "one": [3.0] * 6}
+    figures = exact_distribution(frame, ["key"], F.col("x"), fractions).select("key", *fractions)
+    many = pytest.approx(np.quantile(awkward_values, list(fractions.values())), rel=1e-9, abs=0)
+    assert {key: values for key, *values in figures.collect()} == {"many": many, "one": [3.0] * 6, "none": [None] * 6}
 
 
 def test_lookup_equals_a_left_join(spark):

@@ -78,7 +78,8 @@ BODIES = {
 
 def test_responses_are_accepted_only_if_they_fit_the_schema_exactly(spark, in_dir, out_dir):
     expected = {body: reason for reason, bodies in BODIES.items() for body in bodies}
-    rows = [{"response_id": n, "served_at": FETCHED, "status_code": 200, "body": body} for n, body in enumerate(expected)]
+    served = {"served_at": FETCHED, "status_code": 200}
+    rows = [{"response_id": n, **served, "body": body} for n, body in enumerate(expected)]
     add_rows(in_dir, "forecast_responses", rows)
     steps = by_key(track_record.unpack_responses(spark, in_dir, out_dir), "response_id", "step")
 
@@ -112,6 +113,7 @@ def test_rejected_log_lines_keep_their_text(spark, odd_dir, out_dir):
 
 def test_every_request_is_either_accepted_or_rejected(spark, odd_dir, out_dir):
     serving.validate_requests(spark, odd_dir, out_dir)
-    accepted, rejected = (by_key(spark.read.parquet(f"{out_dir}/{name}"), "request_id") for name in ("accepted", "rejected"))
+    accepted = by_key(spark.read.parquet(f"{out_dir}/accepted"), "request_id")
+    rejected = by_key(spark.read.parquet(f"{out_dir}/rejected"), "request_id")
     assert accepted.keys() ^ rejected.keys() == {row["request_id"] for row in table_rows(odd_dir, "forecast_requests")}
     assert {row["status"] for row in rejected.values()} == {"bad_horizon", "unknown_symbol"}

@@ -78,7 +78,8 @@ def test_the_sample_log_keeps_earlier_lines_and_skips_empty_batches(spark, tmp_p
         assert monitoring.log_probe_samples(spark, str(tmp_path / name), out_dir).count() == n_logged
         assert Path(out_dir, "log").exists() == bool(n_logged)
     assert spark.read.parquet(f"{out_dir}/incomplete").count() == 2
-    assert "front,2024-01-02T03:01:00.000000,up" in "".join(path.read_text() for path in Path(out_dir).glob("log/*.csv"))
+    text = "".join(path.read_text() for path in Path(out_dir).glob("log/*.csv"))
+    assert "front,2024-01-02T03:01:00.000000,up" in text
 
 
 STREAMS = [
@@ -138,7 +139,8 @@ def test_a_later_scoring_without_a_price_withdraws_the_prediction(spark, in_dir,
     bars = wave("A", 2)
     prediction = {"symbol": "A", "target_date": bars[1]["trade_date"], "predicted_price": 500.0, "scored_at": FETCHED}
     add_rows(in_dir, "daily_bars", bars)
-    for row, n_scores in ((prediction, 1), ({**prediction, "predicted_price": None, "scored_at": LATER}, 0), (prediction, 0)):
+    withdrawal = {**prediction, "predicted_price": None, "scored_at": LATER}
+    for row, n_scores in ((prediction, 1), (withdrawal, 0), (prediction, 0)):
         add_rows(in_dir, "prediction_log", [row])
         assert stream_direction_accuracy(spark, in_dir, out_dir).count() == n_scores
 
