@@ -11,10 +11,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 T = TypeVar("T")
 
+# Compressed input that is worth a task of its own in a compute-heavy stage: some 300,000 bars.
+_BYTES_PER_TASK = 4 * 2**20
 
-def task_count(spark: SparkSession) -> int:
-    """The number of tasks for a compute-heavy stage: the configured shuffle width, and at least one per core."""
-    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+
+def task_count(rows: DataFrame) -> int:
+    """How many tasks should work on ``rows``: one per core, and up to the shuffle width as their input files grow."""
+    spark = rows.sparkSession
+    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
+    n_bytes = sum(int(str(sources.apply(index).stats().sizeInBytes())) for index in range(sources.size()))
+    widest = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(spark.sparkContext.defaultParallelism, min(widest, n_bytes // _BYTES_PER_TASK))
 
 
 def spread_by_symbol(rows: DataFrame) -> DataFrame:
@@ -22,7 +29,12 @@ def spread_by_symbol(rows: DataFrame) -> DataFrame:
 
     Adaptive execution sizes partitions by their bytes. That would put hours of network arithmetic into a few tasks.
     """
-    return rows.repartition(task_count(rows.sparkSession), "symbol")
+    return rows.repartition(task_count(rows), "symbol")
+
+
+def compacted(rows: DataFrame) -> DataFrame:
+    """Merge needlessly small partitions before caching, where adaptive execution does not do so."""
+    return rows.coalesce(task_count(rows))
 
 
 @contextmanager

@@ -21,9 +21,12 @@ def model_is_usable() -> Column:
     return holds_finite("weights", n_weights) & (p > 0) & (q > 0)
 
 
-def with_network(rows: DataFrame, models: DataFrame, how: str = "inner") -> DataFrame:
-    """Attach each symbol's usable network. Weights are large, so ``rows`` should have one row per symbol."""
-    return rows.join(models.where(model_is_usable()).select("symbol", *NETWORK_COLUMNS), "symbol", how)
+def with_network(rows: DataFrame, models: DataFrame) -> DataFrame:
+    """Attach each symbol's usable network to its one row, and drop the symbols without one.
+
+    Weights are large. A merge join streams them, and leaves rows that are partitioned by symbol where they are.
+    """
+    return rows.join(models.where(model_is_usable()).select("symbol", *NETWORK_COLUMNS).hint("merge"), "symbol")
 
 
 def usable_pairs(models: DataFrame, scalers: DataFrame) -> DataFrame:

@@ -1,13 +1,14 @@
 """Checking and answering forecast requests, each as of the day on which it was made.
 
-However many requests there are, the network runs once per symbol and day, and features are derived once per symbol.
+The operators take one row per request. However many there are, features are derived once per symbol and the
+network runs once per symbol and day.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from closecast.constants import FORECAST_LOOKBACK_DAYS, MAX_DAYS_AHEAD, WINDOW_ROWS
-from closecast.execution import spread_by_symbol
+from closecast.execution import task_count
 from closecast.operators.bars import by_date, current_bars, up_to_here
 from closecast.operators.features import WARM_UP_BARS, is_complete, with_features
 from closecast.operators.forecasting import OK, forecast_status, with_dates_and_band, with_steps
@@ -26,10 +27,10 @@ ANSWER_SCHEMA = (
 )
 
 
-def distinct_requests(requests: DataFrame) -> DataFrame:
-    """Each request once, with the default horizon where it gave none."""
+def with_default_horizon(requests: DataFrame) -> DataFrame:
+    """Give requests without a horizon the default one, and mark them as ``defaulted``."""
     days_ahead = F.col("days_ahead")
-    return requests.dropDuplicates(["request_id"]).select(
+    return requests.select(
         "request_id",
         "symbol",
         "requested_at",
@@ -44,15 +45,15 @@ def _horizon_is_valid() -> Column:
 
 def check_requests(requests: DataFrame, downloads: DataFrame) -> DataFrame:
     """Mark each request ``accepted``, ``bad_horizon`` or ``unknown_symbol``. Nothing is trimmed or clamped."""
-    once = distinct_requests(requests)
+    asked = with_default_horizon(requests)
     symbols = downloads.select("symbol").distinct().withColumn("known", F.lit(True))
     status = F.when(~_horizon_is_valid(), "bad_horizon").when(F.col("known"), ACCEPTED).otherwise("unknown_symbol")
-    return lookup(once, symbols, ["symbol"], spread_by="request_id").select(*once.columns, status.alias("status"))
+    return lookup(asked, symbols, ["symbol"], spread_by="request_id").select(*asked.columns, status.alias("status"))
 
 
 def answer(requests: DataFrame, downloads: DataFrame, models: DataFrame, scalers: DataFrame) -> DataFrame:
     """One row per request with its ``status`` and, if that is ``ok``, the columns of the client's document."""
-    dated = distinct_requests(requests).withColumn("run_date", F.col("requested_at").cast("date"))
+    dated = with_default_horizon(requests).withColumn("run_date", F.col("requested_at").cast("date"))
     days = dated.where(_horizon_is_valid()).groupBy("symbol", "run_date").agg(F.max("days_ahead").alias("steps"))
     forecasts = _forecast_days(days, _bars_behind(requests, downloads), models, scalers)
     answered = lookup(dated, forecasts, ["symbol", "run_date"], spread_by="request_id")
@@ -106,6 +107,7 @@ def _timeline(days: DataFrame, bars: DataFrame) -> DataFrame:
     before it depends on no older bar.
     """
     depends_from = F.when(is_complete(), F.lag("trade_date", WARM_UP_BARS).over(by_date()))
+    bars, days = (side.repartition(task_count(bars), "symbol") for side in (bars, days))
     rows = with_features(bars).withColumn("depends_from", depends_from)
     merged = rows.unionByName(days.withColumn("trade_date", F.col("run_date")), allowMissingColumns=True)
 
@@ -122,7 +124,7 @@ def _timeline(days: DataFrame, bars: DataFrame) -> DataFrame:
         newest_bar["close_price"].alias("current_price"),
         (F.count("depends_from").over(up_to_here(order)) - WINDOW_ROWS).alias("start"),
     )
-    return spread_by_symbol(merged).withColumn("day", F.when(is_day, day))
+    return merged.withColumn("day", F.when(is_day, day))
 
 
 def _forecast_days(days: DataFrame, bars: DataFrame, models: DataFrame, scalers: DataFrame) -> DataFrame:

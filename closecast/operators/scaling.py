@@ -49,9 +49,9 @@ def scale(features: DataFrame, scalers: DataFrame, keep_unscaled: bool = False)
     """Add the ten scaled features, and ``close_min`` and ``close_range`` with which ``to_price`` undoes them.
 
     Nothing is clipped, and a range of zero divides by 1. Symbols without a usable scaler are dropped, or given
-    nulls with ``keep_unscaled``.
+    nulls with ``keep_unscaled``. Scalers grow with the data, so they go to their symbol's partition, not to all.
     """
-    usable = scalers.where(scaler_is_usable()).select("symbol", "feature_min", "feature_max")
+    usable = scalers.where(scaler_is_usable()).select("symbol", "feature_min", "feature_max").hint("shuffle_hash")
     scaled = (
         f"({name} - feature_min[{index}]) / {_range(index)} AS {SCALED_FEATURES[index]}"
         for index, name in enumerate(FEATURES)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from closecast.execution import cached, run_together
+from closecast.execution import cached, compacted, run_together
 from closecast.operators import probes, service_reports
 from closecast.plans.upkeep import catch_up_totals
 from closecast.sources import monitor_log
@@ -28,7 +28,7 @@ def log_probe_samples(spark: SparkSession, data_dir: str, out_dir: str | None =
     """
     out_dir = output_folder(spark, out_dir, "log_probe_samples")
     readings = _readings(spark, data_dir)
-    with cached(probes.gather_samples(readings)) as gathered:
+    with cached(compacted(probes.gather_samples(readings))) as gathered:
         run_together(
             spark,
             lambda: monitor_log.append_samples(probes.complete_samples(gathered), f"{out_dir}/log"),

@@ -11,9 +11,11 @@ from closecast.plans import nightly, shared_model, training
 
 # A symbol has only some twenty batches per epoch, so its own network needs more width and epochs than a shared one.
 PER_SYMBOL = TrainingSettings(units_1=16, units_2=8, max_epochs=3)
-CONTINUED = TrainingSettings(max_epochs=2)
 SHARED = TrainingSettings(units_1=8, units_2=4, max_epochs=2)
 
+# Stored networks can be as narrow as two units, and dropout sets those back further than two epochs can repair.
+CONTINUED = TrainingSettings(max_epochs=2, dropout=0.0)
+
 # Jobs that train several shared networks give each about the same number of steps, whatever the size of the data:
 # many epochs over a few symbols, or a single one over a whole market.
 COMPARED = TrainingSettings(units_1=8, units_2=4, max_epochs=20, enough_steps=128)

@@ -15,7 +15,7 @@ from closecast.constants import (
     RUN_DATE,
     SCALED_FEATURES,
 )
-from closecast.execution import cached, run_together
+from closecast.execution import cached, checkpointed, compacted, run_together
 from closecast.operators import forecasting
 from closecast.operators.bars import trailing
 from closecast.operators.features import serving_features
@@ -112,11 +112,15 @@ def horizon_summary(
     return with_rank(outlooks, "change_rank", -F.col("change_pct"), keys=["days_ahead"])
 
 
+def _distinct_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    return checkpointed(read_table(spark, data_dir, "forecast_requests").dropDuplicates(["request_id"]))
+
+
 def validate_requests(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Apply the default horizon to each request, and sort the requests into ``accepted`` and ``rejected``."""
     out_dir = output_folder(spark, out_dir, "validate_requests")
-    requests, downloads = read_table(spark, data_dir, "forecast_requests"), read_table(spark, data_dir, "daily_bars")
-    with cached(check_requests(requests, downloads)) as checked:
+    requests, downloads = _distinct_requests(spark, data_dir), read_table(spark, data_dir, "daily_bars")
+    with cached(compacted(check_requests(requests, downloads))) as checked:
         accepted, rejected = run_together(
             spark,
             lambda: save_parquet(checked.where(F.col("status") == ACCEPTED), f"{out_dir}/accepted"),
@@ -131,7 +135,7 @@ def answer_requests(spark: SparkSession, data_dir: str, out_dir: str | None = No
     All outcomes go to ``answers``, the clients' JSON to ``documents``, and refusals with their reason to ``refused``.
     """
     out_dir = output_folder(spark, out_dir, "answer_requests")
-    requests = read_table(spark, data_dir, "forecast_requests")
+    requests = _distinct_requests(spark, data_dir)
     answers = save_parquet(answer(requests, *read_serving_tables(spark, data_dir)), f"{out_dir}/answers")
     is_ok = F.col("status") == forecasting.OK
     refused = answers.where(~is_ok).select("request_id", "symbol", "days_ahead", "status")

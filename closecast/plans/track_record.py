@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from closecast.execution import cached, checkpointed, run_together
+from closecast.execution import cached, checkpointed, compacted, run_together
 from closecast.functions.numeric import percent_change
 from closecast.operators import evaluation
 from closecast.operators.bars import current_bars
@@ -70,7 +70,7 @@ def _served_steps(responses: DataFrame) -> DataFrame:
 def unpack_responses(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Parse served JSON forecasts into one row per step in ``steps``. The others go to ``rejected``, with a reason."""
     out_dir = output_folder(spark, out_dir, "unpack_responses")
-    with cached(_responses(spark, data_dir)) as responses:
+    with cached(compacted(_responses(spark, data_dir))) as responses:
         rejected = responses.where(F.col("reason").isNotNull()).drop(*DOCUMENT_KEYS)
         steps, _ = run_together(
             spark,

@@ -56,12 +56,12 @@ class AppendTable:
 
     def read(self) -> DataFrame:
         """The whole table."""
-        return self._settle(self._scan(self._live))
+        return self._settle(self._scan(self._live), len(self._live))
 
     def changed_after(self, revision: int) -> DataFrame:
         """The rows written since ``revision``, for a table that is derived from this one to catch up with."""
-        stored = self._scan([span for span in self._live if span.last > revision])
-        return self._settle(stored.where(F.col("revision") > revision))
+        later = [span for span in self._live if span.last > revision]
+        return self._settle(self._scan(later).where(F.col("revision") > revision), len(later))
 
     def matching(self, rows: DataFrame, on: Sequence[str] = ()) -> DataFrame:
         """The stored rows that agree with one of ``rows`` in their key, or in the part of it named by ``on``."""
@@ -71,7 +71,7 @@ class AppendTable:
             order, order_type = F.col(self._ordered_by), self._schema[self._ordered_by].dataType
             bounds = rows.agg(F.min(order).cast("string"), F.max(order).cast("string")).first()
             stored = stored.where(order.between(*(F.lit(bound).cast(order_type) for bound in bounds)))
-        return self._settle(stored.join(rows.select(on).distinct(), on, "left_semi"))
+        return self._settle(stored.join(rows.select(on).distinct(), on, "left_semi"), len(self._live))
 
     def unseen(self, rows: DataFrame) -> DataFrame:
         """One of ``rows`` for each key that is not stored yet."""
@@ -114,8 +114,8 @@ class AppendTable:
     def _newest(self, stored: DataFrame) -> DataFrame:
         return stored
 
-    def _settle(self, stored: DataFrame) -> DataFrame:
-        current = self._newest(stored) if len(self._live) > 1 else stored
+    def _settle(self, stored: DataFrame, n_folders: int) -> DataFrame:
+        current = self._newest(stored) if n_folders > 1 else stored
         return current.where(~F.col("deleted")).select(*self.columns, "revision")
 
     def _spans(self) -> list[_Span]:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from closecast.execution import cached
+from closecast.execution import cached, compacted
 from closecast.operators import probes, service_reports
 from closecast.plans.upkeep import catch_up_totals
 from closecast.sources import monitor_log
@@ -26,7 +26,7 @@ def stream_probe_log(
     def handle(batch: DataFrame, batch_id: int) -> None:
         seen.append(seen.unseen(batch), batch_id)
         grown = seen.matching(seen.changed_after(batch_id - 1), on=probes.SAMPLE_KEY)
-        with cached(probes.complete_samples(probes.gather_samples(grown))) as completed:
+        with cached(compacted(probes.complete_samples(probes.gather_samples(grown)))) as completed:
             monitor_log.append_samples(completed, f"{out_dir}/log", batch_id)
 
     readings = read_stream(spark, data_dir, "probe_readings", out_dir, follow)
