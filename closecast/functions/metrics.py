@@ -55,8 +55,8 @@ def direction_accuracy() -> Column:
     return share_of(is_hit())
 
 
-def confusion_cells() -> list[Column]:
+def confusion_cells(weight: Column | int = 1) -> list[Column]:
     """The counts ``tn``, ``fp``, ``fn`` and ``tp``, with a rise as the positive class."""
     predicted, actual = _rises("predicted_price"), _rises("actual_price")
     cells = {"tn": ~predicted & ~actual, "fp": predicted & ~actual, "fn": ~predicted & actual, "tp": predicted & actual}
-    return [F.count_if(condition).alias(name) for name, condition in cells.items()]
+    return [F.sum(F.when(condition, weight).otherwise(0)).alias(name) for name, condition in cells.items()]

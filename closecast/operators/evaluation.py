@@ -65,17 +65,20 @@ def with_outcomes(predictions: DataFrame) -> DataFrame:
     )
 
 
-def direction_scores(predictions: DataFrame, *more: Column) -> DataFrame:
-    """Per symbol: the confusion matrix, direction accuracy and grade, and any ``more`` aggregates."""
-    cells = predictions.groupBy("symbol").agg(F.count("*").alias("n_total"), *metrics.confusion_cells(), *more)
-    n_correct, n_total = F.col("tp") + F.col("tn"), F.col("n_total")
-    return cells.withColumns({"direction_accuracy": percent(n_correct, n_total), "grade": grade(n_correct, n_total)})
+def with_grade(cells: DataFrame) -> DataFrame:
+    """Add ``n_total``, ``direction_accuracy`` and ``grade`` to rows that hold a confusion matrix."""
+    n_correct = F.col("tp") + F.col("tn")
+    n_total = n_correct + F.col("fp") + F.col("fn")
+    return cells.withColumns(
+        {"n_total": n_total, "direction_accuracy": percent(n_correct, n_total), "grade": grade(n_correct, n_total)}
+    )
 
 
 def scorecard(predictions: DataFrame) -> DataFrame:
-    """``direction_scores`` with the price errors, and each direction's precision, recall, F1 and share."""
+    """Per symbol: accuracy and grade, price errors, the confusion matrix, and each direction's scores and share."""
     tn, fp, fn, tp = map(F.col, ("tn", "fp", "fn", "tp"))
-    return direction_scores(predictions, metrics.mae().alias("mae"), metrics.mape().alias("mape")).select(
+    errors = metrics.mae().alias("mae"), metrics.mape().alias("mape")
+    return with_grade(predictions.groupBy("symbol").agg(*metrics.confusion_cells(), *errors)).select(
         "symbol",
         "n_total",
         (tp + tn).alias("n_correct"),

@@ -1,4 +1,4 @@
-"""Picking and attaching rows by key, when one key may hold a large part of the rows."""
+"""Picking, attaching and adding up rows by key, when one key may hold a large part of the rows."""
 
 from collections.abc import Sequence
 
@@ -27,3 +27,9 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: st
     salted = rows.withColumn("salt", F.pmod(F.xxhash64(spread_by), F.lit(SALTS)))
     repeated = salted.select(*keys, "salt").distinct().join(table, list(keys))
     return salted.join(repeated, [*keys, "salt"], "left").drop("salt")
+
+
+def add_totals(new: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Combine two sets of totals by key. Columns ending in ``_max`` keep the greater value; the others add up."""
+    combined = ((F.max if name.endswith("_max") else F.sum)(name).alias(name) for name in new.drop(*keys).columns)
+    return new.unionByName(stored.select(new.columns)).groupBy(*keys).agg(*combined)

@@ -54,8 +54,9 @@ def check_requests(requests: DataFrame, downloads: DataFrame) -> DataFrame:
 def answer(requests: DataFrame, downloads: DataFrame, models: DataFrame, scalers: DataFrame) -> DataFrame:
     """One row per request with its ``status`` and, if that is ``ok``, the columns of the client's document."""
     dated = with_default_horizon(requests).withColumn("run_date", F.col("requested_at").cast("date"))
-    days = dated.where(_horizon_is_valid()).groupBy("symbol", "run_date").agg(F.max("days_ahead").alias("steps"))
-    forecasts = _forecast_days(days, _bars_behind(requests, downloads), models, scalers)
+    valid = dated.where(_horizon_is_valid())
+    days = valid.groupBy("symbol", "run_date").agg(F.max("days_ahead").alias("steps"))
+    forecasts = _forecast_days(days, _bars_behind(valid, downloads), models, scalers)
     answered = lookup(dated, forecasts, ["symbol", "run_date"], spread_by="request_id")
 
     has_model = F.col("has_bars").isNotNull()
@@ -93,7 +94,7 @@ def answer_rows(answers: DataFrame) -> DataFrame:
 
 def _bars_behind(requests: DataFrame, downloads: DataFrame) -> DataFrame:
     """The current bars that any request can need. Their period is looked up first, so that it reaches the scan."""
-    day = F.unix_date(F.col("requested_at").cast("date"))
+    day = F.unix_date("run_date")
     period = requests.agg(F.min(day) - FORECAST_LOOKBACK_DAYS, F.max(day)).first()
     in_period = F.col("trade_date").between(*(F.date_from_unix_date(F.lit(bound)) for bound in period))
     return current_bars(downloads.where(in_period)).join(requests.select("symbol").distinct(), "symbol", "left_semi")
@@ -141,9 +142,9 @@ def _forecast_days(days: DataFrame, bars: DataFrame, models: DataFrame, scalers:
     # The days with a window sort first, so the n-th day owns the n-th run of predictions.
     starts = F.filter("days", lambda day: day["has_window"])["start"]
     scored = with_network(series, models).withColumn("paths", own_network(starts, F.col("steps")))
-    path = F.slice("paths", F.col("position") * F.col("steps") + 1, F.col("steps"))
-    return (
-        scored.select("*", F.posexplode("days").alias("position", "day"))
-        .select("symbol", "day.*", F.transform(path, to_price).alias("prices"))
-        .drop("start")
-    )
+
+    def with_prices(day: Column, position: Column) -> Column:
+        path = F.slice("paths", position * F.col("steps") + 1, F.col("steps"))
+        return day.withField("prices", F.transform(path, to_price))
+
+    return scored.select("symbol", F.inline(F.transform("days", with_prices))).drop("start")

@@ -1,7 +1,5 @@
 """Latency, resource and availability figures per service."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -117,9 +115,3 @@ def hourly_figures(totals: DataFrame) -> DataFrame:
         F.try_divide("sum_ms", "n_timed").alias("mean_ms"),
         F.col("latency_max").alias("max_ms"),
     )
-
-
-def add_totals(new: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Combine two sets of totals by key. Columns ending in ``_max`` keep the greater value; the others add up."""
-    combined = ((F.max if name.endswith("_max") else F.sum)(name).alias(name) for name in new.drop(*keys).columns)
-    return new.unionByName(stored.select(new.columns)).groupBy(*keys).agg(*combined)

@@ -68,11 +68,16 @@ class AppendTable:
         on = list(on or self.keys)
         stored = self._scan(self._live)
         if self._live and self._ordered_by in on:
-            order, order_type = F.col(self._ordered_by), self._schema[self._ordered_by].dataType
-            bounds = rows.agg(F.min(order).cast("string"), F.max(order).cast("string")).first()
-            stored = stored.where(order.between(*(F.lit(bound).cast(order_type) for bound in bounds)))
+            stored = stored.where(F.col(self._ordered_by).between(*self._bounds(rows)))
         return self._settle(stored.join(rows.select(on).distinct(), on, "left_semi"), len(self._live))
 
+    def since(self, starts: DataFrame) -> DataFrame:
+        """The rows from given keys on. ``starts`` has one key for each value of those besides ``ordered_by``."""
+        order, groups = F.col(self._ordered_by), [key for key in self.keys if key != self._ordered_by]
+        stored = self._scan(self._live).where(order >= self._bounds(starts)[0])
+        paired = stored.join(starts.select(*groups, order.alias("since")), groups)
+        return self._settle(paired.where(order >= F.col("since")), len(self._live))
+
     def unseen(self, rows: DataFrame) -> DataFrame:
         """One of ``rows`` for each key that is not stored yet."""
         return rows.dropDuplicates(self.keys).join(self.matching(rows), self.keys, "left_anti")
@@ -111,7 +116,13 @@ class AppendTable:
             return no_rows(self._spark, self._schema)
         return self._spark.read.schema(self._schema).parquet(*map(self._folder, spans))
 
+    def _bounds(self, rows: DataFrame) -> list[Column]:
+        """The least and greatest ``ordered_by`` of ``rows`` as literals, which unlike a join reach the Parquet scan."""
+        extremes = rows.agg(*(extreme(self._ordered_by).cast("string") for extreme in (F.min, F.max))).first()
+        return [F.lit(text).cast(self._schema[self._ordered_by].dataType) for text in extremes]
+
     def _newest(self, stored: DataFrame) -> DataFrame:
+        """Each key's last version. Here no key has a second one."""
         return stored
 
     def _settle(self, stored: DataFrame, n_folders: int) -> DataFrame:

@@ -4,20 +4,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from closecast.execution import checkpointed
+from closecast.functions.metrics import confusion_cells
 from closecast.functions.numeric import is_finite
 from closecast.operators.bars import current_bars
-from closecast.operators.evaluation import direction_scores, with_previous_close
-from closecast.operators.keyed import latest_versions
+from closecast.operators.evaluation import with_grade, with_previous_close
+from closecast.operators.keyed import add_totals, latest_versions
 from closecast.operators.models import usable_pairs
 from closecast.operators.requests import ANSWER_SCHEMA, answer, answer_rows
-from closecast.sources.files import save_parquet
-from closecast.sources.folders import output_folder, run_stage
+from closecast.sources.folders import output_folder
 from closecast.sources.stored_table import AppendTable, KeyedTable
 from closecast.sources.tables import SCHEMAS, read_serving_tables, read_table
 from closecast.streaming.runner import Follow, read_stream, run_stream
 
-_PREDICTION_KEY = ["symbol", "target_date"]
-_PREDICTION_SCHEMA = f"{SCHEMAS['prediction_log']}, current_price double, actual_price double"
+_DAY_KEY = ["symbol", "target_date"]
+_CLOSE_SCHEMA = "symbol string, target_date date, current_price double, actual_price double"
+_PREDICTION_SCHEMA = f"{SCHEMAS['prediction_log']}, withdrawn_price double"
 _SCORE_SCHEMA = (
     "symbol string, n_total bigint, tn bigint, fp bigint, fn bigint, tp bigint, direction_accuracy double, grade string"
 )
@@ -51,28 +52,34 @@ def stream_direction_accuracy(
     when the stream first starts.
     """
     out_dir = output_folder(spark, out_dir, "stream_direction_accuracy")
-    outcomes = _outcomes(read_table(spark, data_dir, "daily_bars"))
-    closes = spark.read.parquet(run_stage(spark, f"{out_dir}/closes", lambda to: save_parquet(outcomes, to)))
-    predictions = KeyedTable(spark, f"{out_dir}/predictions", _PREDICTION_SCHEMA, _PREDICTION_KEY, "target_date")
+    closes = AppendTable(spark, f"{out_dir}/closes", _CLOSE_SCHEMA, _DAY_KEY, ordered_by="target_date")
+    predictions = KeyedTable(spark, f"{out_dir}/predictions", _PREDICTION_SCHEMA, _DAY_KEY, ordered_by="target_date")
     scores = KeyedTable(spark, f"{out_dir}/scores", _SCORE_SCHEMA, ["symbol"])
+    closes.append(_outcomes(read_table(spark, data_dir, "daily_bars")), revision=0)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        versions = batch.unionByName(predictions.matching(batch).select(batch.columns))
-        latest = latest_versions(versions, _PREDICTION_KEY, "scored_at")
-        predictions.upsert(latest.join(closes, _PREDICTION_KEY, "left"), batch_id)
-        _catch_up_scores(scores, predictions)
+        predictions.upsert(_replacements(batch, predictions.matching(batch)), batch_id)
+        changes = predictions.changed_after(scores.revision)
+        differences = _cell_differences(changes.join(closes.matching(changes), _DAY_KEY))
+        totals = with_grade(add_totals(differences, scores.matching(changes), ["symbol"]))
+        scores.upsert(totals, predictions.revision, delete_if=F.col("n_total") == 0)
 
     run_stream(read_stream(spark, data_dir, "prediction_log", out_dir, follow), handle, out_dir, follow)
     return scores.read().drop("revision")
 
 
-def _catch_up_scores(scores: KeyedTable, predictions: KeyedTable) -> None:
-    """Recount the symbols with changed predictions. One that has no settled prediction left loses its row."""
-    touched = predictions.changed_after(scores.revision).select("symbol").distinct()
-    theirs = predictions.matching(touched, on=["symbol"])
-    settled = theirs.where(is_finite("predicted_price") & F.col("actual_price").isNotNull())
-    recounted = touched.join(direction_scores(settled), "symbol", "left")
-    scores.upsert(recounted, predictions.revision, delete_if=F.col("n_total").isNull())
+def _replacements(batch: DataFrame, stored: DataFrame) -> DataFrame:
+    """The batch's predictions that are newer than the stored ones, each with the ``withdrawn_price`` of that."""
+    earlier = stored.selectExpr(*_DAY_KEY, "scored_at AS withdrawn_at", "predicted_price AS withdrawn_price")
+    paired = latest_versions(batch, _DAY_KEY, "scored_at").join(earlier, _DAY_KEY, "left")
+    return paired.where(F.col("withdrawn_at").isNull() | (F.col("scored_at") > F.col("withdrawn_at")))
+
+
+def _cell_differences(changes: DataFrame) -> DataFrame:
+    """How each symbol's confusion matrix moves: a new prediction counts once, and a withdrawn one minus once."""
+    both = F.stack(F.lit(2), "predicted_price", F.lit(1), "withdrawn_price", F.lit(-1))
+    weighted = changes.select("symbol", "current_price", "actual_price", both.alias("predicted_price", "weight"))
+    return weighted.where(is_finite("predicted_price")).groupBy("symbol").agg(*confusion_cells(F.col("weight")))
 
 
 def _outcomes(downloads: DataFrame) -> DataFrame:

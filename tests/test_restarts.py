@@ -62,6 +62,17 @@ def test_a_refresh_rewrites_only_the_rows_that_a_revision_reaches(spark, in_dir,
     assert rewritten.keys() == {("REVISED", row["trade_date"]) for row in bars[100 : 140 + 21]}
 
 
+def test_a_new_bar_is_filled_and_warmed_up_from_any_distance(spark, in_dir, out_dir):
+    long_gap = [row if at < 30 else {**row, "volume": None} for at, row in enumerate(wave("GAP", 300))]
+    histories = [wave("DENSE", 300), wave("SPARSE", 300)[::10], long_gap]
+    add_rows(in_dir, "daily_bars", [row for bars in histories for row in bars[:-1]])
+    stream_features(spark, in_dir, out_dir)
+    add_rows(in_dir, "daily_bars", [bars[-1] for bars in histories])
+    expected = sql_rows(in_dir, final_tables_sql.OPEN_ENDED_FEATURES)
+    assert_same_rows(stream_features(spark, in_dir, out_dir), expected, BAR_KEY)
+    assert upkeep.open_features(spark, out_dir).changed_after(0).count() == 3
+
+
 def test_the_daily_report_takes_each_sample_once(spark, in_dir, out_dir):
     line = {"log_id": 1, "line_no": 1, "service": "front", "line_text": "2024-01-02T03:01:00,down,4,error,8,1,2,3"}
     add_rows(in_dir, "probe_log", [line])
