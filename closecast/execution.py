@@ -32,6 +32,11 @@ def spread_by_symbol(rows: DataFrame) -> DataFrame:
     return rows.repartition(task_count(rows), "symbol")
 
 
+def spread_evenly(rows: DataFrame) -> DataFrame:
+    """Deal rows out in turn, for work that is so costly per row that an even load matters more than a shuffle."""
+    return rows.repartition(task_count(rows))
+
+
 def compacted(rows: DataFrame) -> DataFrame:
     """Merge needlessly small partitions before caching, where adaptive execution does not do so."""
     return rows.coalesce(task_count(rows))

@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# The number of tasks over which one hot key's rows are spread.
-SALTS = 1024
+# With several salts for each shuffle partition, one hot key's rows fill all partitions about evenly.
+_SALTS_PER_PARTITION = 8
 
 
 def latest_versions(rows: DataFrame, keys: Sequence[str], version: str) -> DataFrame:
@@ -24,7 +24,8 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: st
     Rows are salted by ``spread_by``, and a row of ``table`` is repeated only for the salts that occur with its key.
     Adaptive skew handling is no substitute: it does not apply when ``table`` comes straight from an aggregate.
     """
-    salted = rows.withColumn("salt", F.pmod(F.xxhash64(spread_by), F.lit(SALTS)))
+    n_salts = _SALTS_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salted = rows.withColumn("salt", F.pmod(F.xxhash64(spread_by), F.lit(n_salts)))
     repeated = salted.select(*keys, "salt").distinct().join(table, list(keys))
     return salted.join(repeated, [*keys, "salt"], "left").drop("salt")
 

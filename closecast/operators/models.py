@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from closecast.constants import N_FEATURES, WINDOW_ROWS
+from closecast.execution import task_count
 from closecast.functions.numeric import finite_or_null, holds_finite
 from closecast.operators.scaling import scaler_is_usable
 
@@ -29,6 +30,13 @@ def with_network(rows: DataFrame, models: DataFrame) -> DataFrame:
     return rows.join(models.where(model_is_usable()).select("symbol", *NETWORK_COLUMNS).hint("merge"), "symbol")
 
 
+def with_same_network(rows: DataFrame, model: DataFrame) -> DataFrame:
+    """Attach the one row of ``model`` to every symbol's row, by shuffling a copy of it to each task."""
+    n_copies = task_count(rows)
+    copies = model.withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(n_copies - 1))))
+    return rows.withColumn("copy", F.pmod(F.hash("symbol"), F.lit(n_copies))).join(copies.hint("merge"), "copy")
+
+
 def usable_pairs(models: DataFrame, scalers: DataFrame) -> DataFrame:
     """The symbols whose model and scaler are both usable. The rows can stand in for either table."""
     return with_network(scalers.where(scaler_is_usable()), models)

@@ -41,23 +41,23 @@ def scaler_is_usable() -> Column:
     return holds_finite("feature_min", N_FEATURES) & holds_finite("feature_max", N_FEATURES)
 
 
-def _range(index: int) -> str:
-    return f"coalesce(nullif(feature_max[{index}] - feature_min[{index}], 0), 1)"
-
-
 def scale(features: DataFrame, scalers: DataFrame, keep_unscaled: bool = False) -> DataFrame:
     """Add the ten scaled features, and ``close_min`` and ``close_range`` with which ``to_price`` undoes them.
 
     Nothing is clipped, and a range of zero divides by 1. Symbols without a usable scaler are dropped, or given
     nulls with ``keep_unscaled``. Scalers grow with the data, so they go to their symbol's partition, not to all.
     """
-    usable = scalers.where(scaler_is_usable()).select("symbol", "feature_min", "feature_max").hint("shuffle_hash")
-    scaled = (
-        f"({name} - feature_min[{index}]) / {_range(index)} AS {SCALED_FEATURES[index]}"
-        for index, name in enumerate(FEATURES)
-    )
-    return features.join(usable, "symbol", "left" if keep_unscaled else "inner").selectExpr(
-        *features.columns, *scaled, f"feature_min[{CLOSE_INDEX}] AS close_min", f"{_range(CLOSE_INDEX)} AS close_range"
+    ranges = F.zip_with("feature_min", "feature_max", lambda low, high: F.when(high == low, 1.0).otherwise(high - low))
+    usable = scalers.where(scaler_is_usable()).select("symbol", "feature_min", ranges.alias("feature_range"))
+    bounded = features.join(usable.hint("shuffle_hash"), "symbol", "left" if keep_unscaled else "inner")
+    return bounded.selectExpr(
+        *features.columns,
+        *(
+            f"({name} - feature_min[{index}]) / feature_range[{index}] AS {SCALED_FEATURES[index]}"
+            for index, name in enumerate(FEATURES)
+        ),
+        f"feature_min[{CLOSE_INDEX}] AS close_min",
+        f"feature_range[{CLOSE_INDEX}] AS close_range",
     )
 
 
