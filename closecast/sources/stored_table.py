@@ -63,6 +63,11 @@ class AppendTable:
         later = [span for span in self._live if span.last > revision]
         return self._settle(self._scan(later).where(F.col("revision") > revision), len(later))
 
+    def share_changed_after(self, revision: int) -> float:
+        """The part of the table's bytes that ``changed_after`` would read."""
+        sizes = self._sizes()
+        return sum(size for span, size in zip(self._live, sizes) if span.last > revision) / max(1, sum(sizes))
+
     def matching(self, rows: DataFrame, on: Sequence[str] = ()) -> DataFrame:
         """The stored rows that agree with one of ``rows`` in their key, or in the part of it named by ``on``."""
         on = list(on or self.keys)
@@ -101,7 +106,7 @@ class AppendTable:
 
     def _compact(self) -> None:
         """Merge the newest folders. One that is larger than all later ones together is not rewritten."""
-        sizes = [folders.size_in_bytes(self._spark, self._folder(span)) for span in self._live]
+        sizes = self._sizes()
         start = next((i for i, size in enumerate(sizes[:-2]) if size <= sum(sizes[i + 1 :])), len(sizes) - 2)
         self._write(self._newest(self._scan(self._live[start:])), _Span(self._live[start].first, self.revision))
 
@@ -129,6 +134,9 @@ class AppendTable:
         current = self._newest(stored) if n_folders > 1 else stored
         return current.where(~F.col("deleted")).select(*self.columns, "revision")
 
+    def _sizes(self) -> list[int]:
+        return [folders.size_in_bytes(self._spark, self._folder(span)) for span in self._live]
+
     def _spans(self) -> list[_Span]:
         matches = (re.fullmatch(r"(\d+)-(\d+)", name) for name in folders.child_names(self._spark, self._path))
         return [_Span(int(match[1]), int(match[2])) for match in matches if match]

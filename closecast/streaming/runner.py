@@ -1,11 +1,13 @@
 """Reading an input table as a stream, and running a stream with a checkpoint."""
 
 import math
+import time
 from collections.abc import Callable
 from contextlib import suppress
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from closecast.sources.folders import child_names, is_folder, run_stage
 from closecast.sources.tables import SCHEMAS, read_table, table_path
@@ -47,15 +49,25 @@ def run_stream(
 ) -> None:
     """Pass each batch and its number to ``handle_batch``, which after a failure may be given the same one again.
 
-    However following ends, a last pass handles everything that has arrived, including a batch that was cut short.
+    When following ends, by time or by Ctrl+C, a last pass handles everything that has arrived, including a batch
+    that was cut short.
     """
     writer = rows.writeStream.outputMode(output_mode).foreachBatch(handle_batch)
     writer = writer.option("checkpointLocation", f"{out_dir}/checkpoint")
     if follow:
         query = writer.trigger(processingTime=f"{round(follow.interval * 1000)} milliseconds").start()
         try:
-            with suppress(KeyboardInterrupt):
-                query.awaitTermination(follow.duration)
+            _wait(query, follow.duration)
         finally:
             query.stop()
     writer.trigger(availableNow=True).start().awaitTermination()
+
+
+def _wait(query: StreamingQuery, duration: float | None) -> None:
+    """Wait for the time to pass, for Ctrl+C or for a failure. ``awaitTermination`` would turn Ctrl+C into an error."""
+    deadline = math.inf if duration is None else time.monotonic() + duration
+    with suppress(KeyboardInterrupt):
+        while query.isActive and (left := deadline - time.monotonic()) > 0:
+            time.sleep(min(left, 1))
+    if failure := query.exception():
+        raise failure

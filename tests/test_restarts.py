@@ -1,13 +1,15 @@
 """Jobs that keep tables give the same result when they are repeated, or stopped midway and run again."""
 
+import time
 from datetime import date, datetime, timedelta
 from pathlib import Path
 from threading import Timer
+from types import SimpleNamespace
 
 import pytest
 
 from closecast.plans import ingest, ingest_sql, monitoring, monitoring_sql, serving, upkeep
-from closecast.streaming import final_tables_sql
+from closecast.streaming import final_tables_sql, runner
 from closecast.streaming.bars import stream_features, stream_forecast, stream_merge_bars
 from closecast.streaming.forecasts import stream_direction_accuracy, stream_requests
 from closecast.streaming.monitoring import stream_hourly_health, stream_probe_log, stream_probe_report
@@ -36,6 +38,11 @@ def forget_last_batch(out_dir: str) -> None:
         (commits / name).unlink()
 
 
+@pytest.fixture(params=[0.0, 1.0], ids=["reading_all_bars", "reading_needed_bars"])
+def each_refresh_method(request, monkeypatch):
+    monkeypatch.setattr(upkeep, "FULL_READ_SHARE", request.param)
+
+
 def test_a_refresh_stopped_between_bars_and_features_can_be_rerun(spark, odd_dir, out_dir):
     for table in ("bars", "features"):
         with stopped_at(f"{table}/00000001-00000001"):
@@ -48,6 +55,7 @@ def test_a_refresh_stopped_between_bars_and_features_can_be_rerun(spark, odd_dir
     assert upkeep.open_bars(spark, out_dir).changed_after(1).count() == 0
 
 
+@pytest.mark.usefixtures("each_refresh_method")
 def test_a_refresh_rewrites_only_the_rows_that_a_revision_reaches(spark, in_dir, out_dir):
     bars = wave("REVISED", 200)
     for row in bars[101:140]:
@@ -62,6 +70,7 @@ def test_a_refresh_rewrites_only_the_rows_that_a_revision_reaches(spark, in_dir,
     assert rewritten.keys() == {("REVISED", row["trade_date"]) for row in bars[100 : 140 + 21]}
 
 
+@pytest.mark.usefixtures("each_refresh_method")
 def test_a_new_bar_is_filled_and_warmed_up_from_any_distance(spark, in_dir, out_dir):
     long_gap = [row if at < 30 else {**row, "volume": None} for at, row in enumerate(wave("GAP", 300))]
     histories = [wave("DENSE", 300), wave("SPARSE", 300)[::10], long_gap]
@@ -122,6 +131,7 @@ def test_no_request_is_answered_twice_after_a_crash(spark, small_data_dir, out_d
     assert_same_rows(result, serving.answer_requests(spark, small_data_dir, f"{out_dir}/batch"), ["request_id", "step"])
 
 
+@pytest.mark.usefixtures("each_refresh_method")
 def test_a_late_revision_removes_the_feature_rows_that_it_voids(spark, in_dir, out_dir):
     bars = wave("A", 100)
     add_rows(in_dir, "daily_bars", bars)
@@ -163,3 +173,19 @@ def test_following_logs_what_arrived_since_the_last_interval_before_it_stops(spa
     log = stream_probe_log(spark, in_dir, out_dir, Follow(interval=3600, duration=5))
     arrival.join()
     assert sorted(row.sampled_at.minute for row in log.collect()) == [1, 2]
+
+
+def test_an_interrupted_stream_still_logs_what_has_arrived(spark, in_dir, out_dir, monkeypatch):
+    def arrive_and_interrupt(seconds: float) -> None:
+        add_rows(in_dir, "probe_readings", sample(2))
+        raise KeyboardInterrupt
+
+    add_rows(in_dir, "probe_readings", sample(1))
+    monkeypatch.setattr(runner, "time", SimpleNamespace(monotonic=time.monotonic, sleep=arrive_and_interrupt))
+    assert stream_probe_log(spark, in_dir, out_dir, Follow()).count() == 2
+
+
+def test_a_failure_ends_following(spark, in_dir, out_dir):
+    add_rows(in_dir, "probe_readings", sample(1))
+    with stopped_at("readings/00000000-00000000"):
+        stream_probe_log(spark, in_dir, out_dir, Follow(duration=600))
