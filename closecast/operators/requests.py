@@ -59,6 +59,7 @@ def answer(requests: DataFrame, downloads: DataFrame, models: DataFrame, scalers
     forecasts = _forecast_days(days, _bars_behind(valid, downloads), models, scalers)
     answered = lookup(dated, forecasts, ["symbol", "run_date"], spread_by="request_id")
 
+    # Every requested day of a symbol with a model and a scaler finds a row, with or without bars.
     has_model = F.col("has_bars").isNotNull()
     status = forecast_status(has_model, F.col("has_bars"), F.col("has_window"))
     marked = answered.withColumn("status", F.when(_horizon_is_valid(), status).otherwise("bad_horizon"))
@@ -108,9 +109,10 @@ def _timeline(days: DataFrame, bars: DataFrame) -> DataFrame:
     before it depends on no older bar.
     """
     depends_from = F.when(is_complete(), F.lag("trade_date", WARM_UP_BARS).over(by_date()))
-    bars, days = (side.repartition(task_count(bars), "symbol") for side in (bars, days))
-    rows = with_features(bars).withColumn("depends_from", depends_from)
-    merged = rows.unionByName(days.withColumn("trade_date", F.col("run_date")), allowMissingColumns=True)
+    n_tasks = task_count(bars)
+    rows = with_features(bars.repartition(n_tasks, "symbol")).withColumn("depends_from", depends_from)
+    asked = days.repartition(n_tasks, "symbol").withColumn("trade_date", F.col("run_date"))
+    merged = rows.unionByName(asked, allowMissingColumns=True)
 
     is_day = F.col("run_date").isNotNull()
     order = Window.partitionBy("symbol").orderBy("trade_date", F.asc_nulls_first("run_date"))

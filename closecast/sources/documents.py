@@ -68,18 +68,24 @@ def parse_responses(responses: DataFrame) -> DataFrame:
 def _members(body: Column) -> Column:
     """The document's members as text, the last of repeated keys counting. Null unless ``body`` is one JSON object.
 
-    Spark's parser is too lenient in two ways. Read as text, the string "7" and the number 7 look alike, so every
-    string, keys included, first gets a leading underscore. And it ignores whatever follows the first value, so the
-    body is parsed as the first element of a list whose second is something no body can contain: its own digest.
+    Spark's parser is too lenient in three ways:
+
+    - Read as text, the string "7" and the number 7 look alike. So every string, keys too, gets a leading underscore.
+    - It ignores what follows the first value. So the body is parsed as the first item of a list, whose second must
+      be something that no body can contain: its own digest.
+    - It carries on after an error inside a member, and tells of that only in the corrupt-record column.
     """
     marked, digest = F.regexp_replace(body, _JSON_STRING, '"_$1'), F.md5(body)
-    listed = F.concat(F.lit("["), marked, F.lit(',{"digest":"'), digest, F.lit('"}]'))
-    schema = f"array<struct<digest: string, {', '.join(f'_{key}: string' for key in DOCUMENT_KEYS)}>>"
+    wrapped = F.concat(F.lit('{"items":['), marked, F.lit(',{"digest":"'), digest, F.lit('"}]}'))
+    members = ", ".join(f"_{key}: string" for key in DOCUMENT_KEYS)
+    schema = f"items array<struct<digest: string, {members}>>, damage string"
+    parsed = F.from_json(wrapped, schema, {**_STANDARD_JSON, "columnNameOfCorruptRecord": "damage"})
 
-    def if_whole(items: Column) -> Column:
-        return F.when(F.get(items, 1)["digest"] == digest, items[0])
+    def if_whole(result: Column) -> Column:
+        items = result["items"]
+        return F.when(result["damage"].isNull() & (F.get(items, 1)["digest"] == digest), items[0])
 
-    return F.transform(F.array(F.from_json(listed, schema, _STANDARD_JSON)), if_whole)[0]
+    return F.transform(F.array(parsed), if_whole)[0]
 
 
 def _text(value: Column) -> Column:

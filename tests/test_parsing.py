@@ -1,10 +1,14 @@
 """Bad input is set aside with its reason. All bodies and files are made up for the tests."""
 
+import json
+import math
+import random
 from collections import Counter
+from datetime import date
 
-from closecast.plans import ingest, monitoring, serving, track_record
+from closecast.plans import ingest, ingest_sql, monitoring, monitoring_sql, serving, track_record
 from tests.odd_tables import document
-from tests.support import FETCHED, add_rows, by_key, rows_of, table_rows
+from tests.support import FETCHED, add_rows, assert_same_rows, by_key, rows_of, sql_rows, table_rows
 
 
 def first(member: str) -> str:
@@ -89,6 +93,60 @@ def test_responses_are_accepted_only_if_they_fit_the_schema_exactly(spark, in_di
     assert (steps[1, 1]["symbol"], steps[2, 1]["symbol"]) == ("", '"\\' * 20_000)
 
 
+def damaged(originals: list[str], scraps: list[str], count: int) -> list[str]:
+    """Copies of the texts in which a few short stretches are replaced by scraps."""
+    rng, copies = random.Random(0), []
+    for _ in range(count):
+        text = rng.choice(originals)
+        for _ in range(rng.randint(1, 2)):
+            at = rng.randrange(len(text) + 1)
+            text = text[:at] + rng.choice(["", *scraps]) + text[at + rng.choice([0, 0, 1, 3]) :]
+        copies.append(text)
+    return copies
+
+
+def strictly_read(body: str) -> list[tuple]:
+    """The steps of a document according to Python's own parser; none if anything is wrong with it."""
+    try:
+        content = json.loads(body, parse_constant=int)
+        band, texts = content["confidence_interval"], content["prediction_dates"]
+        prices = [content["predicted_prices"], band["lower"], band["upper"]]
+        numbers, days = sum(prices, [content["current_price"]]), [date.fromisoformat(text) for text in texts]
+        is_valid = isinstance(content["symbol"], str) and [day.isoformat() for day in days] == texts
+    except (ValueError, KeyError, TypeError):
+        return []
+    is_valid &= all(type(number) in (int, float) and math.isfinite(number) for number in numbers)
+    return [(content["symbol"], content["current_price"], *step) for step in zip(days, *prices) if is_valid]
+
+
+def test_damaged_responses_are_read_as_python_reads_them(spark, in_dir, out_dir):
+    scraps = [*'"\\,:[]{}-.e01 \n\t\0é', "null", "true", "NaN", "\\u0041", '"x":1,']
+    bodies = damaged([document(), last('"more": [{"a": "b"}, 2]'), first('"predicted_prices": [1, 2]')], scraps, 20_000)
+    served = {"served_at": FETCHED, "status_code": 200}
+    add_rows(in_dir, "forecast_responses", [{"response_id": n, **served, "body": x} for n, x in enumerate(bodies)])
+    steps = rows_of(track_record.unpack_responses(spark, in_dir, out_dir).drop("change_pct"))
+    expected = {(n, step, *row) for n, body in enumerate(bodies) for step, row in enumerate(strictly_read(body), 1)}
+    assert [bodies[n] for n, *_ in expected ^ {tuple(step.values()) for step in steps}] == []
+
+
+def test_damaged_vendor_files_are_read_as_sql_reads_them(spark, in_dir, out_dir):
+    lines = "2024-02-28,1.5,2,30\r\n2024-02-29,-1,,7\n2024-02-29,4,5,6\n"
+    headers = ["Date,Open,Close,Volume\n", "Price,Close,Close,Volume\nTicker,A,B,A\nDate,,,\n"]
+    bodies = damaged([header + lines for header in headers], [*',\n\r-.09 "', "\r\n", "Close"], 3000)
+    files = [{"file_id": n, "symbol": "S", "fetched_at": FETCHED, "body": body} for n, body in enumerate(bodies)]
+    add_rows(in_dir, "vendor_files", files)
+    result = ingest.import_vendor_files(spark, in_dir, out_dir)
+    assert_same_rows(result, sql_rows(in_dir, ingest_sql.IMPORTED_BARS), ["file_id", "symbol", "trade_date"])
+
+
+def test_damaged_log_lines_are_read_as_sql_reads_them(spark, in_dir, out_dir):
+    texts = damaged(["2024-02-29T23:59:50.123,up,4.1,error,0,,48,79.2"], [*",\n-.:T0369 "], 5000)
+    lines = [{"log_id": 1, "line_no": n, "service": "s", "line_text": text} for n, text in enumerate(texts)]
+    add_rows(in_dir, "probe_log", lines)
+    result = monitoring.read_probe_log(spark, in_dir, out_dir)
+    assert_same_rows(result, sql_rows(in_dir, monitoring_sql.CLASSIFIED_LINES), ["line_no"])
+
+
 def test_rejected_vendor_input_is_kept_with_its_reason(spark, odd_dir, out_dir):
     ingest.import_vendor_files(spark, odd_dir, out_dir)
     rejected = by_key(spark.read.parquet(f"{out_dir}/rejected"), "file_id", "line_no")
