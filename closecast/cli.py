@@ -29,6 +29,7 @@ _OPTIONS = {
     "max_outside_pct": {"type": float, "help": "recent closes outside the scaler's range that call for retraining"},
     "files_dir": {"help": "a folder of vendor CSV files to read instead of the table vendor_files"},
     "log_path": {"help": "the monitors' CSV files, or a .parquet table of their lines, instead of the table probe_log"},
+    "sample_log": {"help": "a log written by log_probe_samples or stream_probe_log, to include as well"},
 }
 
 

@@ -49,12 +49,18 @@ def read_probe_log(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     return save_parquet(lines.withColumn("line_text", rejected_text), f"{out_dir}/lines", "line_kind").drop("line_text")
 
 
-def probe_report(spark: SparkSession, data_dir: str, log_path: str | None = None) -> DataFrame:
+def probe_report(
+    spark: SparkSession, data_dir: str, log_path: str | None = None, sample_log: str | None = None
+) -> DataFrame:
     """Report each service's period, latency, resource use and availability. An absent log gives an empty report.
 
-    The log is the table ``probe_log``, or whatever lies at ``log_path``.
+    The monitors' log is the table ``probe_log``, or whatever lies at ``log_path``. ``sample_log`` adds the folder
+    ``log`` that ``log_probe_samples`` or ``stream_probe_log`` wrote.
     """
-    return service_reports.service_summary(monitor_log.logged_samples(_log_lines(spark, data_dir, log_path)))
+    samples = monitor_log.logged_samples(_log_lines(spark, data_dir, log_path))
+    if sample_log:
+        samples = samples.unionByName(monitor_log.read_samples(spark, sample_log))
+    return service_reports.service_summary(samples)
 
 
 def daily_service_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
