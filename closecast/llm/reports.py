@@ -8,10 +8,14 @@ from pyspark.sql import functions as F
 
 from closecast.llm.corpus import read_benchmark, read_documents
 from closecast.llm.decontamination import benchmark_hits
+from closecast.llm.jaccard_join import jaccard_components
 from closecast.llm.language_id import fit_language_model, identify_languages
 from closecast.llm.licenses import scan_licenses
+from closecast.llm.line_dedup import dedup_lines
 from closecast.llm.mixing import mix_plan
 from closecast.llm.pii import BASE_RECOGNIZERS, find_pii
+from closecast.llm.substring_dedup import dedup_passages
+from closecast.llm.suffix_dedup import dedup_bytes
 
 _FOLDS = 5
 
@@ -82,3 +86,33 @@ def languages(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % _FOLDS == 0, F.lit(True))
     model = fit_language_model(docs.where(~held_out))
     return identify_languages(docs, model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Name each document's group of near duplicates by its smallest id."""
+    return jaccard_components(read_documents(spark, data_dir))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count each document's words that lie in a passage of 20 words seen earlier, and digest the words that stay."""
+    kept_words = F.array_join(F.regexp_extract_all("text", F.lit(r"\S+"), 0), " ")
+    cleaned = dedup_passages(read_documents(spark, data_dir))
+    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256"))
+
+
+def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count each document's bytes that lie in 50 bytes of an earlier document, and digest the bytes that stay."""
+    return dedup_bytes(read_documents(spark, data_dir)).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        _count("spans").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each document's text without the lines that repeat an earlier line exactly or nearly, and their numbers."""
+    numbers = F.array_join(F.col("removed").cast("array<string>"), ",")
+    cleaned = dedup_lines(read_documents(spark, data_dir))
+    return cleaned.select("doc_id", _count("removed").alias("n_removed"), numbers.alias("removed_lines"), "text")
