@@ -144,7 +144,7 @@ class _Level:
 
         mirrored = np.subtract(self.size, bounds[::-1], out=disk_array(len(bounds), self.index))
         if prefixes:
-            common[bounds[bounds > 0]] = _UNKNOWN
+            common[bounds], common[0] = _UNKNOWN, 0
             common = common[::-1]
         self._sweep(_SuffixQueue(suffixes[::-1], common, mirrored[:-1:2], mirrored[1::2]), True, prefixes)
         return suffixes

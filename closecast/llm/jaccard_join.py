@@ -115,7 +115,7 @@ def _index(corpus: ShingledCorpus) -> DataFrame:
     return meet_by_hash(sets, records_of, fields, bucket_count(sets, _SIGNATURES_PER_TOKEN * n_tokens), findable, schema)
 
 
-def _cheapest_probes(index: DataFrame) -> DataFrame:
+def _cheapest_probes(index: DataFrame, scratch: Scratch) -> DataFrame:
     """The lists that each set looks up, after leaving out its ``spare`` most costly lookups.
 
     A segment's second lookup proves nothing without its first, so it is priced at least as high and goes first.
@@ -123,7 +123,8 @@ def _cheapest_probes(index: DataFrame) -> DataFrame:
     is_deletion = F.col("list").bitwiseAND(1) == 1
     entries = index.withColumn("signature", F.shiftright("list", 1))
     counts = F.count_if(~is_deletion).alias("n_subsets"), F.count_if(is_deletion).alias("n_deletions")
-    probing = entries.where(F.col("spare") != _NOT_PROBING).join(entries.groupBy("signature").agg(*counts), "signature")
+    lengths = scratch.table(entries.groupBy("signature").agg(*counts))
+    probing = entries.where(F.col("spare") != _NOT_PROBING).join(lengths, "signature")
 
     equal = F.struct(F.lit(1).alias("step"), "list", (F.col("n_subsets") - 1).alias("cost"))
     neighbours = F.struct(
@@ -147,7 +148,7 @@ def _classes(docs: DataFrame, width: int, min_pct: int) -> DataFrame:
     with Scratch(docs.sparkSession, "jaccard-join") as scratch:
         corpus = ShingledCorpus.of(docs, scratch.table(_suspects(docs, width, min_pct)), width, min_pct, scratch)
         index = scratch.table(_index(corpus))
-        return corpus.classes(scratch.table(_cheapest_probes(index)), index)
+        return corpus.classes(scratch.table(_cheapest_probes(index, scratch)), index)
 
 
 def jaccard_components(docs: DataFrame, width: int = SHINGLE_WORDS, min_pct: int = MIN_SIMILARITY_PCT) -> DataFrame:

@@ -67,11 +67,11 @@ def _lonely_lines(lines: DataFrame, width: int, min_pct: int) -> DataFrame:
     return unshared.where("is_lonely")
 
 
-def _prefixes(sets: DataFrame, min_pct: int) -> DataFrame:
+def _prefixes(sets: DataFrame, min_pct: int, scratch: Scratch) -> DataFrame:
     """The tokens of each line's prefix that another line has too. ``left`` counts the tokens from this one on."""
     sized = sets.withColumn("size", F.size("tokens").cast("long"))
     tokens = sized.select("line", "size", F.explode("tokens").alias("token"))
-    shared = tokens.join(tokens.groupBy("token").count().where("count > 1"), "token")
+    shared = tokens.join(scratch.table(tokens.groupBy("token").count().where("count > 1")), "token")
     left = F.row_number().over(Window.partitionBy("line").orderBy(F.desc("count"), F.desc("token")))
     prefixes = shared.withColumn("left", left).where(F.col("left") >= _least_overlap(F.col("size"), min_pct))
     return prefixes.join(sets.select("line", "place"), "line").select("token", "place", "line", "size", "left")
@@ -93,7 +93,7 @@ def _near_copies(sets: DataFrame, min_pct: int, scratch: Scratch) -> DataFrame:
     One partner is proof enough. Each line first tries the earliest holder of each token, and only those left over
     try all holders, so a large group of near copies is never paired with itself.
     """
-    prefixes = scratch.table(_prefixes(sets, min_pct))
+    prefixes = scratch.table(_prefixes(sets, min_pct, scratch))
     earliest = prefixes.groupBy("token").agg(F.min(F.struct("place", "line", "size", "left")).alias("holder"))
     settled = scratch.table(_matched(prefixes, earliest.select("token", "holder.*"), sets, min_pct))
     return settled.union(_matched(prefixes.join(settled, "line", "left_anti"), prefixes, sets, min_pct))
@@ -111,7 +111,7 @@ def _removed_lines(docs: DataFrame, width: int, min_pct: int) -> DataFrame:
 
         places = scratch.table(lines.drop("text"))
         firsts = places.groupBy(_LINE).agg(F.min("place").alias("first"), F.count("*").alias("n")).where("n > 1")
-        judged = places.join(firsts, _LINE, "left").join(near, "line", "left")
+        judged = places.join(scratch.table(firsts), _LINE, "left").join(near, "line", "left")
         removed = judged.where("place > first or is_near_copy").select("place.*").groupBy(_DOCUMENT)
         return lasting_table(removed.agg(F.sort_array(F.collect_set("number")).alias("removed")), "removed-lines")
 

@@ -75,10 +75,10 @@ def minhash_classes(docs: DataFrame, family: MinHash = MinHash(), min_pct: int =
     check_threshold(family.width, min_pct)
     with Scratch(docs.sparkSession, "minhash") as scratch:
         with Scratch(docs.sparkSession, "minhash-bands") as briefly:
-            printed = briefly.table(docs.select(text_holder(), family.fingerprint(whole_text()).alias("fingerprint")))
-            bands = printed.select("holder", F.explode(family.band_keys(F.col("fingerprint"))).alias("list"))
+            printed = docs.select(text_holder(), family.fingerprint(whole_text()).alias("print")).distinct()
+            bands = briefly.table(printed).select("holder", F.explode(family.band_keys(F.col("print"))).alias("list"))
             shared = bands.groupBy("list").agg((F.min("holder") != F.max("holder")).alias("shared")).where("shared")
-            met = scratch.table(bands.join(shared, "list", "left_semi").distinct())
+            met = scratch.table(bands.join(briefly.table(shared), "list", "left_semi"))
         suspects = met.select("holder", F.lit(LAST_ID).alias("max_size")).distinct()
         corpus = ShingledCorpus.of(docs, suspects, family.width, min_pct, scratch)
         entries = scratch.table(met.join(corpus.texts, "holder").select("list", "node", "size"))

@@ -74,7 +74,8 @@ class ShingledCorpus:
 
     def _components(self, probes: DataFrame, postings: DataFrame) -> DataFrame:
         """Compare each probe with the head of its list, and then with all in the list that are not yet connected."""
-        heads = postings.groupBy("list").agg(F.min("node").alias("other"), F.min_by("size", "node").alias("other_size"))
+        head = F.min("node").alias("other"), F.min_by("size", "node").alias("other_size")
+        heads = self.scratch.table(postings.groupBy("list").agg(*head))
         roots = connected_components(self.scratch.table(self._links(probes.join(heads, "list"))), self.scratch)
 
         def rooted(entries: DataFrame) -> DataFrame:
@@ -93,8 +94,8 @@ class ShingledCorpus:
         """
         members = self.texts.join(self._components(probes, postings), "node", "left")
         members = members.select("digest", "first", F.coalesce("root", "node").alias("root"))
-        firsts = members.drop("first").join(members.groupBy("root").agg(F.min("first").alias("first")), "root")
-        classes = self.rows.join(firsts, "digest", "left").select(
+        firsts = self.scratch.table(members.groupBy("root").agg(F.min("first").alias("first")))
+        classes = self.rows.join(members.drop("first").join(firsts, "root"), "digest", "left").select(
             "doc_id",
             "key",
             F.col("size").alias("n_shingles"),

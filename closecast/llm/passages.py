@@ -184,13 +184,13 @@ def _total_length(spans: DataFrame) -> int:
     return spans.agg(F.sum(F.col("end") - F.col("start"))).first()[0] or 0
 
 
-def _cut_excerpts(docs: DataFrame, ranges: DataFrame, shard_bytes: int) -> DataFrame:
+def _cut_excerpts(docs: DataFrame, ranges: DataFrame, shard_bytes: int, scratch: Scratch) -> DataFrame:
     """The text of each range, with a ``route`` that is the same for all of an owner unless that is too large."""
     length = F.col("end") - F.col("start")
     sizes = ranges.groupBy("owner").agg(F.ceil(2 * F.sum(length) / shard_bytes).alias("n_parts")).where("n_parts > 1")
     route = F.xxhash64("owner", F.pmod(F.xxhash64("key", "start"), F.col("n_parts"))).alias("route")
     wanted = F.collect_list(F.struct("start", "end", route, F.isnotnull("n_parts").alias("is_split")))
-    by_document = ranges.join(sizes, "owner", "left").groupBy("key").agg(wanted.alias("wanted"))
+    by_document = ranges.join(scratch.table(sizes), "owner", "left").groupBy("key").agg(wanted.alias("wanted"))
     texts = docs.withColumn("text", F.col("text").cast("binary")).join(by_document, "key")
     content = F.substring("text", (F.col("start") + 1).cast("int"), length.cast("int"))
     return texts.select(*_DOCUMENT, "text", F.inline("wanted")).withColumn("content", content).drop("text")
@@ -201,7 +201,7 @@ def with_repeated_spans(docs: DataFrame, matcher: Matcher, shard_bytes: int) ->
     docs = docs.select("doc_id", document_order().alias("order"), document_key().alias("key"), whole_text().alias("text"))
     with Scratch(docs.sparkSession, "passages") as scratch:
         ranges = scratch.table(_excerpt_ranges(docs, matcher))
-        excerpts = _cut_excerpts(docs, ranges, shard_bytes)
+        excerpts = _cut_excerpts(docs, ranges, shard_bytes, scratch)
         outcomes = scratch.table(_judge(excerpts, F.col("route"), _total_length(ranges), matcher, shard_bytes))
 
         windows = outcomes.where(F.isnotnull("content")).withColumn("is_split", F.lit(False))

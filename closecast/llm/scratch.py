@@ -42,7 +42,10 @@ class Scratch:
         self._n_tables = 0
 
     def table(self, rows: DataFrame) -> DataFrame:
-        """Compute ``rows`` once, and return them as read from their files."""
+        """Compute ``rows`` once, and return them as read from their files.
+
+        This also lets Spark split a hot key in a later join, which it does not do against a fresh aggregate.
+        """
         self._n_tables += 1
         return _write_and_read(rows, f"{self._folder}/{self._n_tables}")
 
