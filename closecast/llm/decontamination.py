@@ -160,7 +160,7 @@ def benchmark_hits(
         "row.doc_id",
         "n_words",
         F.sort_array("hit_words").alias("hit_words"),
-        F.sort_array(F.array_compact("item_ids")).alias("item_ids"),
+        F.sort_array(F.array_distinct(F.array_compact("item_ids"))).alias("item_ids"),
         _is_contaminated(max_hit_pct).alias("contaminated"),
     )
 
