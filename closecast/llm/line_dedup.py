@@ -15,63 +15,81 @@ from closecast.llm.similarity import check_threshold, is_similar, overlap_suffic
 _DOCUMENT = ["order", "key"]
 _LINE = ["line", "check"]
 
+# The token universe is counted in two parts. Where it is cut changes the work, never the result.
+_FIRST_EIGHTHS, _OTHER_EIGHTHS = range(3), range(3, 8)
+
+
+def _has_word(text: Column) -> Column:
+    return (F.ascii(text) > ord(" ")) | text.rlike(r"\S")
+
 
 def _lines(docs: DataFrame) -> DataFrame:
     """Each line that has a word, with its ``place`` in the corpus and 96 bits that stand for its text."""
     keyed = docs.select(document_order().alias("order"), document_key().alias("key"), F.col("text").cast("string"))
-    lines = keyed.select(*_DOCUMENT, F.posexplode(F.split("text", "\n")).alias("number", "text"))
-    return lines.where(F.col("text").rlike(r"\S")).select(
+    lines = keyed.select(*_DOCUMENT, F.posexplode_outer(F.split("text", "\n")).alias("number", "text"))
+    spaced = F.col("text")
+    for space in "\t\v\f\r":
+        spaced = F.replace(spaced, F.lit(space), F.lit(" "))
+    return lines.where(_has_word(F.col("text"))).select(
         F.xxhash64("text").alias("line"),
         F.crc32("text").alias("check"),
         F.struct(*_DOCUMENT, "number").alias("place"),
-        "text",
+        F.lit(0).alias("n_private"),
+        spaced.alias("text"),
     )
 
 
-def _with_tokens(lines: DataFrame, width: int) -> DataFrame:
-    """Replace ``text`` by ``tokens``, its distinct shingle hashes. A line of fewer words is one shingle."""
-    spaced = F.lower("text")
-    for space in "\t\v\f\r":
-        spaced = F.replace(spaced, F.lit(space), F.lit(" "))
-    # Generators keep the optimiser from copying these costly expressions into every place that uses them.
-    words = lines.select("*", F.explode(F.array(F.array_remove(F.split(spaced, " "), ""))).alias("words")).drop("text")
-    starts = F.sequence(F.lit(0), F.greatest(F.size("words") - width, F.lit(0)))
-    hashes = F.transform(starts, lambda start: F.xxhash64(*(F.get("words", start + step) for step in range(width))))
-    return words.select("*", F.explode(F.array(F.array_distinct(hashes))).alias("tokens")).drop("words")
+def _once(value: Column) -> Column:
+    """``value`` as a generator, which keeps the optimiser from copying it into every place that uses it."""
+    return F.explode_outer(F.array(value))
+
+
+def _with_words(lines: DataFrame) -> DataFrame:
+    return lines.withColumn("words", _once(F.array_remove(F.split(F.lower("text"), " "), ""))).drop("text")
+
+
+def _starts(width: int) -> Column:
+    """The numbers of the words at which shingles start. A line of fewer words is one shingle."""
+    return F.sequence(F.lit(0), F.greatest(F.size("words") - width, F.lit(0)))
+
+
+def _token(start: Column, width: int) -> Column:
+    return F.xxhash64(*(F.get("words", start + step) for step in range(width)))
 
 
 def _least_overlap(size: Column, min_pct: int) -> Column:
-    """How many tokens a line shares, at least, with any similar line. No similar line is smaller than that."""
+    """How many tokens a line shares, at least, with any similar line."""
     return F.ceil(size.cast("long") * min_pct / 100)
 
 
-def _lonely_lines(lines: DataFrame, width: int, min_pct: int) -> DataFrame:
-    """Lines that provably have no similar line, so that the rarity of their tokens need not be looked up.
+def _screen(lines: DataFrame, eighths: range, width: int, min_pct: int, scratch: Scratch) -> DataFrame:
+    """Count one part of the token universe, and blank the ``text`` of the lines that then cannot have a match.
 
-    The prefix filter is exact in any token order, so this one sorts by hash. Prefixes are a little longer than they
-    must be, and then have to share several tokens (Wang, Li and Feng 2012), which chance encounters do not.
+    Tokens that no other line has are the rarest of all, and ``n_private`` adds them up. In most lines they fill the
+    whole prefix, and a part of the universe is enough to show that.
     """
-
-    def demanded(size: Column) -> Column:
-        return F.least(size, 2 + F.shiftright(size, 6))
-
-    size = F.size("tokens")
-    overlap = _least_overlap(size, min_pct)
-    length = F.least(size, size - overlap + demanded(size)).cast("int")
-    prefixes = _with_tokens(lines.select("line", "text"), width).select(
-        "line", (length - demanded(overlap)).alias("spare"), F.slice(F.sort_array("tokens"), 1, length).alias("prefix")
-    )
-    holders = prefixes.select("line", "spare", F.explode_outer("prefix").alias("token")).groupBy("token")
-    holders = holders.agg(F.min("line").alias("line"), F.max("line").alias("last"), F.max("spare").alias("spare"))
-    unshared = holders.where("line = last").groupBy("line").agg((F.count("*") > F.max("spare")).alias("is_lonely"))
-    return unshared.where("is_lonely")
+    start = F.col("start")
+    eighth = F.hash(F.get("words", start), F.get("words", start + width // 2)).bitwiseAND(7)
+    starts = _with_words(lines.select("line", "text")).withColumn("start", F.explode_outer(_starts(width)))
+    holders = starts.where(eighth.isin(*eighths)).groupBy(_token(start, width))
+    private = holders.agg(F.min("line").alias("line"), F.max("line").alias("last")).where("line = last")
+    # A line's tokens lie in as many different tasks, so counting before the shuffle would gain nothing.
+    counts = scratch.table(private.select("line").repartition("line").groupBy("line").count())
+
+    n_private = F.col("n_private") + F.coalesce("count", F.lit(0))
+    n_spaces = F.octet_length("text") - F.octet_length(F.replace("text", F.lit(" ")))
+    most_tokens = F.greatest(n_spaces + 2 - width, F.lit(1))
+    text = F.when(n_private <= most_tokens - _least_overlap(most_tokens, min_pct), F.col("text"))
+    counted = lines.join(counts.hint("shuffle_hash"), "line", "left")
+    return counted.withColumns({"n_private": n_private, "text": text}).drop("count")
 
 
 def _prefixes(sets: DataFrame, min_pct: int, scratch: Scratch) -> DataFrame:
     """The tokens of each line's prefix that another line has too. ``left`` counts the tokens from this one on."""
     sized = sets.withColumn("size", F.size("tokens").cast("long"))
     tokens = sized.select("line", "size", F.explode("tokens").alias("token"))
-    shared = tokens.join(scratch.table(tokens.groupBy("token").count().where("count > 1")), "token")
+    counts = scratch.table(tokens.groupBy("token").count().where("count > 1"))
+    shared = tokens.join(counts.hint("shuffle_hash"), "token")
     left = F.row_number().over(Window.partitionBy("line").orderBy(F.desc("count"), F.desc("token")))
     prefixes = shared.withColumn("left", left).where(F.col("left") >= _least_overlap(F.col("size"), min_pct))
     return prefixes.join(sets.select("line", "place"), "line").select("token", "place", "line", "size", "left")
@@ -102,16 +120,19 @@ def _near_copies(sets: DataFrame, min_pct: int, scratch: Scratch) -> DataFrame:
 def _removed_lines(docs: DataFrame, width: int, min_pct: int) -> DataFrame:
     """For each document that loses lines, their numbers."""
     check_threshold(width, min_pct)
-    lines = _lines(docs)
     with Scratch(docs.sparkSession, "line-dedup") as scratch:
-        suspects = lines.join(scratch.table(_lonely_lines(lines, width, min_pct)), "line", "left_anti")
-        distinct = suspects.groupBy("line").agg(F.min(F.struct("place", "text")).alias("first"))
-        sets = scratch.table(_with_tokens(distinct.select("line", "first.*"), width))
+        lines = scratch.table(_screen(_lines(docs), _FIRST_EIGHTHS, width, min_pct, scratch))
+        firsts = (F.min(name).alias(name) for name in ("place", "n_private", "text"))
+        is_needed = (F.col("n") > 1) | F.isnotnull("text")
+        distinct = scratch.table(lines.groupBy(_LINE).agg(F.count("*").alias("n"), *firsts).where(is_needed))
+
+        suspects = _screen(distinct.dropna(subset="text"), _OTHER_EIGHTHS, width, min_pct, scratch).dropna(subset="text")
+        tokens = F.array_distinct(F.transform(_starts(width), lambda start: _token(start, width)))
+        sets = scratch.table(_with_words(suspects).select("line", "place", tokens.alias("tokens")))
         near = _near_copies(sets, min_pct, scratch).withColumn("is_near_copy", F.lit(True))
 
-        places = scratch.table(lines.drop("text"))
-        firsts = places.groupBy(_LINE).agg(F.min("place").alias("first"), F.count("*").alias("n")).where("n > 1")
-        judged = places.join(scratch.table(firsts), _LINE, "left").join(near, "line", "left")
+        verdicts = distinct.join(near, "line", "left").select(*_LINE, F.col("place").alias("first"), "is_near_copy")
+        judged = lines.join(verdicts.hint("shuffle_hash"), _LINE)
         removed = judged.where("place > first or is_near_copy").select("place.*").groupBy(_DOCUMENT)
         return lasting_table(removed.agg(F.sort_array(F.collect_set("number")).alias("removed")), "removed-lines")
 
@@ -145,8 +166,8 @@ def dedup_lines(docs: DataFrame, width: int = SHINGLE_WORDS, min_pct: int = MIN_
 def drop_repeated_lines(docs: DataFrame, width: int = SHINGLE_WORDS, min_pct: int = MIN_SIMILARITY_PCT) -> DataFrame:
     """The rows with the text that ``dedup_lines`` leaves, and any ``n_chars`` to match. Rows that lose all words go."""
     judged = _with_kept_text(docs, width, min_pct)
-    judged = judged.select("row", "removed", F.explode(F.array("kept")).alias("kept"))
-    rows = judged.where((F.size("removed") == 0) | F.col("kept").rlike(r"\S"))
+    judged = judged.select("row", "removed", _once(F.col("kept")).alias("kept"))
+    rows = judged.where((F.size("removed") == 0) | _has_word(F.col("kept")))
     cleaned = F.col("row").withField("text", F.col("kept"))
     if "n_chars" in docs.columns:
         n_chars = F.length("kept").cast(docs.schema["n_chars"].dataType)
