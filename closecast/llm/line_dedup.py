@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from closecast.llm.corpus import MIN_SIMILARITY_PCT, SHINGLE_WORDS, boxed, document_key, document_order
 from closecast.llm.scratch import Scratch, lasting_table
-from closecast.llm.similarity import check_threshold, is_similar, overlap_suffices, sizes_allow
+from closecast.llm.similarity import check_threshold, overlap_suffices, sizes_allow, verified
 
 _DOCUMENT = ["order", "key"]
 _LINE = ["line", "check"]
@@ -100,9 +100,7 @@ def _matched(probes: DataFrame, postings: DataFrame, sets: DataFrame, min_pct: i
     met = probes.join(postings.toDF("token", "other_place", "other", "other_size", "other_left"), "token")
     positions_allow = overlap_suffices(F.least("left", "other_left"), F.col("size") + F.col("other_size"), min_pct)
     pairs = met.where("other_place < place").where(sizes_allow(min_pct) & positions_allow).select("line", "other")
-    tokens = sets.select("line", "tokens")
-    both = pairs.distinct().join(tokens.toDF("other", "other_tokens"), "other").join(tokens, "line")
-    return both.where(is_similar(min_pct)).select("line").distinct()
+    return verified(pairs, sets.select("line", "tokens"), min_pct).select("line").distinct()
 
 
 def _near_copies(sets: DataFrame, min_pct: int, scratch: Scratch) -> DataFrame:

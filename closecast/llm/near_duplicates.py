@@ -15,7 +15,7 @@ from closecast.llm.arrays import bounds_of, struct_of
 from closecast.llm.components import connected_components
 from closecast.llm.corpus import boxed, document_key, document_order, text_digest, whole_text
 from closecast.llm.scratch import Scratch, lasting_table
-from closecast.llm.similarity import is_similar, sizes_allow
+from closecast.llm.similarity import sizes_allow, verified
 from closecast.llm.tokens import Texts, map_texts, shingle_sets
 
 
@@ -68,9 +68,7 @@ class ShingledCorpus:
         """Those pairs of ``node`` and ``other`` whose sets are similar."""
         ends = F.greatest("node", "other").alias("node"), F.least("node", "other").alias("other")
         pairs = candidates.where(F.col("node") != F.col("other")).where(sizes_allow(self.min_pct)).select(*ends)
-        sets = self.kept_sets()
-        both = pairs.distinct().join(sets.toDF("other", "other_tokens"), "other").join(sets, "node")
-        return both.where(is_similar(self.min_pct)).select("node", "other")
+        return verified(pairs, self.kept_sets(), self.min_pct)
 
     def _components(self, probes: DataFrame, postings: DataFrame) -> DataFrame:
         """Compare each probe with the head of its list, and then with all in the list that are not yet connected."""

@@ -1,9 +1,9 @@
 """Conditions on a pair of sets for a Jaccard similarity of ``min_pct`` percent, in exact integer arithmetic.
 
-The pair is one row, with the sets in ``tokens`` and ``other_tokens`` and their sizes in ``size`` and ``other_size``.
+The pair is one row, with the sizes of its sets in ``size`` and ``other_size``.
 """
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -22,7 +22,11 @@ def overlap_suffices(overlap: Column, total_size: Column, min_pct: int) -> Colum
     return (100 + min_pct) * overlap.cast("long") >= min_pct * total_size.cast("long")
 
 
-def is_similar(min_pct: int) -> Column:
-    """The exact check."""
-    overlap = F.size(F.array_intersect("tokens", "other_tokens"))
-    return overlap_suffices(overlap, F.size("tokens") + F.size("other_tokens"), min_pct)
+def verified(pairs: DataFrame, sets: DataFrame, min_pct: int) -> DataFrame:
+    """The distinct ``pairs`` of names whose sets are similar. ``sets`` has a name and an array of tokens."""
+    # Renaming both copies makes their plans equal, so that the sets are shuffled once.
+    ones, others = sets.toDF("one", "one_tokens"), sets.toDF("other", "other_tokens")
+    both = pairs.toDF("one", "other").distinct().join(others, "other").join(ones, "one")
+    overlap = F.size(F.array_intersect("one_tokens", "other_tokens"))
+    similar = both.where(overlap_suffices(overlap, F.size("one_tokens") + F.size("other_tokens"), min_pct))
+    return similar.select("one", "other").toDF(*pairs.columns)
