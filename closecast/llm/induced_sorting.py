@@ -13,7 +13,7 @@ from collections.abc import Iterator
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
-from closecast.llm.arrays import opens_run
+from closecast.llm.arrays import opens_run, run_bounds
 from closecast.llm.spill import chunks, disk_array
 
 _EMPTY = -1
@@ -56,9 +56,11 @@ class _SuffixQueue:
 
     def push(self, symbols: np.ndarray, suffixes: np.ndarray, prefixes: np.ndarray | int) -> None:
         """Append tuples that are sorted by symbol."""
-        slots = np.arange(len(symbols))
-        slots += self._tails[symbols] - np.maximum.accumulate(slots * opens_run(symbols))
-        np.maximum.at(self._tails, symbols, (slots + 1).astype(self._tails.dtype))
+        bounds = run_bounds(symbols)
+        distinct, counts = symbols[bounds[:-1]], bounds[1:] - bounds[:-1]
+        tails = self._tails[distinct]
+        self._tails[distinct] = tails + counts
+        slots = np.arange(len(symbols)) + (tails - bounds[:-1]).repeat(counts)
         self.suffixes[slots] = suffixes
         if self.prefixes is not None:
             self.prefixes[slots] = prefixes
@@ -101,8 +103,7 @@ class _Level:
         np.cumsum(self.bounds, dtype=self.index, out=self.bounds)
 
     def _seeds_among(self, suffixes: np.ndarray) -> np.ndarray:
-        small = suffixes[(self.codes[suffixes] & 1 == 1) & (suffixes > 0)]
-        return small[self.codes[small - 1] & 1 == 0]
+        return suffixes.compress(self.codes.take(suffixes) & 1 > self.codes.take(suffixes - 1, mode="clip") & 1)
 
     def _sweep(self, queue: _SuffixQueue, descending: bool, prefixes: _Prefixes | None) -> None:
         """Pop every suffix, and push the one that starts a symbol earlier if it is of the kind being induced.
@@ -154,7 +155,7 @@ class _Level:
         last = len(seeds) - 1
         differ = np.ones(len(ones), bool)
         rows = np.flatnonzero((ones < last) & (others < last))
-        left, right = seeds[ones[rows]], seeds[others[rows]]
+        left, right = seeds[ones[rows]].astype(np.intp), seeds[others[rows]].astype(np.intp)
         remaining = seeds[ones[rows] + 1] - left
         alike = np.flatnonzero(remaining == seeds[others[rows] + 1] - right)
         while len(alike):

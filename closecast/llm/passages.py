@@ -8,7 +8,7 @@ Searching every document in every shard would be quadratic. Instead:
 3. The other windows go to their anchor's *owner*, one of the documents that hold it. Neighbours mostly have the same
    owner, so they travel as long excerpts. A shard holds the excerpts of many owners.
 4. An owner with more text than a shard should hold is split over several. The windows that are first in their part
-   then meet once more, dealt by their own content.
+   go through the same steps once more, each as its own anchor.
 
 Hashes only decide where text goes. Whether two windows are equal is decided by the index, on the text itself.
 """
@@ -19,7 +19,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from closecast.llm.arrays import bounds_of, lists_by_owner, merge_spans, opens_run, struct_of
@@ -72,22 +72,18 @@ class Matcher(ABC):
     within_document: bool
 
     @abstractmethod
-    def units(self, texts: Texts) -> Units:
-        """Cut texts into units."""
-
-    @abstractmethod
-    def window_hash(self, content: Column) -> Column:
-        """A hash of one window's bytes that is the same for equal windows."""
+    def units(self, texts: Texts, gram: int) -> Units:
+        """Cut texts into units, and hash every ``gram`` of them in a row."""
 
     @abstractmethod
     def judge(self, shard: Shard) -> Iterator[Verdicts]:
         """Decide on every window of every excerpt."""
 
 
-def _anchor_runs(texts: Texts, holders: np.ndarray, matcher: Matcher) -> Records:
+def _anchor_runs(texts: Texts, holders: np.ndarray, matcher: Matcher, gram: int) -> Records:
     """One record for each run of windows that have the same anchor at the same place."""
-    units = matcher.units(texts)
-    least, reach, n_grams = units.grams, 1, matcher.window - matcher.gram + 1
+    units = matcher.units(texts, gram)
+    least, reach, n_grams = units.grams, 1, matcher.window - gram + 1
     while reach < n_grams:
         step = min(reach, n_grams - reach)
         least, reach = np.minimum(least[:-step], least[step:]), reach + step
@@ -115,26 +111,31 @@ def _join_claims(bucket: pa.Table) -> pa.Table:
     starts = claims["start"].astype(np.int64)
     groups = np.cumsum(opens_run(claims["holder"], claims["owner"], starts // _EXCERPT_BYTES))
     first, ends = merge_spans(groups, starts, starts + claims["length"])
-    return pa.table({"key": claims["holder"][first], "owner": claims["owner"][first], "start": starts[first], "end": ends})
+    columns = [claims["holder"][first], claims["owner"][first], starts[first], ends]
+    return pa.table(columns, ["holder", "owner", "start", "end"])
+
 
+def _excerpt_ranges(pieces: DataFrame, matcher: Matcher, is_last: bool) -> DataFrame:
+    """``holder``, ``owner``, ``start`` and ``end`` of the excerpts that hold all windows with a repeated anchor.
 
-def _excerpt_ranges(docs: DataFrame, matcher: Matcher) -> DataFrame:
-    """``key``, ``owner``, ``start`` and ``end`` of the excerpts that hold all windows with a repeated anchor."""
-    n_buckets = bucket_count(docs, 2 * text_bytes(docs) / matcher.unit_bytes / (matcher.window - matcher.gram + 2))
+    Very frequent anchors have no document as their owner. They share one, or in the last pass are each their own.
+    """
+    gram = matcher.window if is_last else matcher.gram
+    n_buckets = bucket_count(pieces, 2 * text_bytes(pieces) / matcher.unit_bytes / (matcher.window - gram + 2))
 
     def records_of(batch: pa.RecordBatch) -> Iterator[Records]:
         for rows, texts in Texts.of(batch["text"]).blocks(2**16 * matcher.unit_bytes):
-            yield _anchor_runs(texts, batch["holder"].to_numpy()[rows], matcher)
+            yield _anchor_runs(texts, batch["holder"].to_numpy()[rows], matcher, gram)
 
     def name_owners(records: Records, bounds: np.ndarray) -> pa.Table:
         kept = records["holder"] != CROWD if matcher.within_document else has_other_holder(records, bounds)
-        claims = select(records | {"owner": spread(np.minimum, records["holder"], bounds)}, kept)
+        owners = spread(np.minimum, records["holder"], bounds)
+        claims = select(records | {"owner": np.where(is_last & (owners == CROWD), records["tag"], owners)}, kept)
         return pa.table(_CLAIMS.pack(claims["holder"] % n_buckets, claims))
 
-    texts = docs.select(F.col("key").alias("holder"), "text")
     fields = {"start": np.int32, "length": np.int32}
-    claims = meet_by_hash(texts, records_of, fields, n_buckets, name_owners, _CLAIMS.schema)
-    return claims.groupBy("bucket").applyInArrow(_join_claims, "key long, owner long, start long, end long")
+    claims = meet_by_hash(pieces.select("holder", "text"), records_of, fields, n_buckets, name_owners, _CLAIMS.schema)
+    return claims.groupBy("bucket").applyInArrow(_join_claims, "holder long, owner long, start long, end long")
 
 
 def _spool(batches: Iterator[pa.RecordBatch]) -> tuple[Texts, pa.Table] | None:
@@ -152,7 +153,7 @@ def _spool(batches: Iterator[pa.RecordBatch]) -> tuple[Texts, pa.Table] | None:
 
 
 def _judge_shard(texts: Texts, excerpts: pa.Table, matcher: Matcher) -> Iterator[pa.RecordBatch]:
-    """The repeated spans, without ``content``, and the windows that need a second look, with it."""
+    """The repeated spans, without ``content``, and the runs of windows that need a second look, with it."""
     order, key, offsets, is_split = (excerpts[name].to_numpy() for name in (*_DOCUMENT, "start", "is_split"))
     tie = key * (matcher.within_document | (order == LAST_ID))
     by_rank, ranks = np.lexsort((tie, order)), np.empty_like(order)
@@ -166,49 +167,52 @@ def _judge_shard(texts: Texts, excerpts: pa.Table, matcher: Matcher) -> Iterator
         rows, starts, ends = (column[verdicts.repeated] for column in verdicts[:3])
         first, ends = merge_spans(rows, starts, ends)
         yield outcomes(rows[first], starts[first], ends, pa.nulls(len(first), pa.binary()))
-        rows, starts, ends = (column[is_split[verdicts.excerpts] & ~verdicts.repeated] for column in verdicts[:3])
+        undecided = is_split[verdicts.excerpts] & ~verdicts.repeated
+        opens = opens_run(verdicts.excerpts, undecided)
+        rows, starts = verdicts.excerpts[undecided & opens], verdicts.starts[undecided & opens]
+        ends = verdicts.ends[undecided & np.roll(opens, -1)]
         content = texts.pieces(texts.bounds[rows] + starts, texts.bounds[rows] + ends)
         yield outcomes(rows, starts, ends, content.to_arrow())
 
 
-def _judge(excerpts: DataFrame, route: Column, n_bytes: int, matcher: Matcher, shard_bytes: int) -> DataFrame:
+def _judge_pass(pieces: DataFrame, matcher: Matcher, shard_bytes: int, scratch: Scratch, is_last: bool) -> DataFrame:
+    """Deal pieces of documents into shards and judge those. The last pass splits no owner, so it decides everything."""
+
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if shard := _spool(batches):
             yield from _judge_shard(*shard, matcher)
 
-    shards = excerpts.repartition(n_bytes // shard_bytes + 1, route)
-    return shards.select(*_DOCUMENT, "start", "is_split", "content").mapInArrow(judge, _OUTCOMES)
-
-
-def _total_length(spans: DataFrame) -> int:
-    return spans.agg(F.sum(F.col("end") - F.col("start"))).first()[0] or 0
-
-
-def _cut_excerpts(docs: DataFrame, ranges: DataFrame, shard_bytes: int, scratch: Scratch) -> DataFrame:
-    """The text of each range, with a ``route`` that is the same for all of an owner unless that is too large."""
+    holder = F.xxhash64("key", "start", F.length("content")).alias("holder")
+    pieces = pieces.select(*_DOCUMENT, holder, F.col("start").alias("offset"), F.col("content").alias("text"))
+    ranges = scratch.table(_excerpt_ranges(pieces, matcher, is_last))
     length = F.col("end") - F.col("start")
-    sizes = ranges.groupBy("owner").agg(F.ceil(2 * F.sum(length) / shard_bytes).alias("n_parts")).where("n_parts > 1")
-    route = F.xxhash64("owner", F.pmod(F.xxhash64("key", "start"), F.col("n_parts"))).alias("route")
+    n_shards = (ranges.agg(F.sum(length)).first()[0] or 0) // shard_bytes + 1
+
+    sizes = ranges.groupBy("owner").agg(F.ceil(2 * F.sum(length) / shard_bytes).alias("n_parts"))
+    too_large = sizes.limit(0) if is_last else scratch.table(sizes.where("n_parts > 1"))
+    route = F.xxhash64("owner", F.pmod(F.xxhash64("holder", "start"), F.col("n_parts"))).alias("route")
     wanted = F.collect_list(F.struct("start", "end", route, F.isnotnull("n_parts").alias("is_split")))
-    by_document = ranges.join(scratch.table(sizes), "owner", "left").groupBy("key").agg(wanted.alias("wanted"))
-    texts = docs.withColumn("text", F.col("text").cast("binary")).join(by_document, "key")
-    content = F.substring("text", (F.col("start") + 1).cast("int"), length.cast("int"))
-    return texts.select(*_DOCUMENT, "text", F.inline("wanted")).withColumn("content", content).drop("text")
+    by_piece = ranges.join(too_large, "owner", "left").groupBy("holder").agg(wanted.alias("wanted"))
+
+    content = F.substring("text", (F.col("start") + 1).cast("int"), length.cast("int")).alias("content")
+    excerpts = pieces.join(by_piece, "holder").select("*", F.inline("wanted"))
+    excerpts = excerpts.select(*_DOCUMENT, (F.col("offset") + F.col("start")).alias("start"), "is_split", content, "route")
+    return excerpts.repartition(n_shards, "route").mapInArrow(judge, _OUTCOMES)
 
 
 def with_repeated_spans(docs: DataFrame, matcher: Matcher, shard_bytes: int) -> DataFrame:
     """``doc_id``, ``text`` and ``spans``: sorted byte ranges that cover the windows with an earlier copy, or null."""
-    docs = docs.select("doc_id", document_order().alias("order"), document_key().alias("key"), whole_text().alias("text"))
+    names = document_order().alias("order"), document_key().alias("key")
+    docs = docs.select("doc_id", *names, whole_text().alias("text"))
+    whole = docs.select(*_DOCUMENT, F.lit(0).cast("long").alias("start"), F.col("text").cast("binary").alias("content"))
     with Scratch(docs.sparkSession, "passages") as scratch:
-        ranges = scratch.table(_excerpt_ranges(docs, matcher))
-        excerpts = _cut_excerpts(docs, ranges, shard_bytes, scratch)
-        outcomes = scratch.table(_judge(excerpts, F.col("route"), _total_length(ranges), matcher, shard_bytes))
-
-        windows = outcomes.where(F.isnotnull("content")).withColumn("is_split", F.lit(False))
-        late = _judge(windows, matcher.window_hash(F.col("content")), _total_length(windows), matcher, shard_bytes)
-        found = outcomes.where(F.isnull("content")).union(late).groupBy(_DOCUMENT)
-        spans = lasting_table(found.agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans")), "spans")
-    return docs.join(spans, _DOCUMENT, "left").select("doc_id", "text", "spans")
+        outcomes = scratch.table(_judge_pass(whole, matcher, shard_bytes, scratch, is_last=False))
+        found, undecided = outcomes.where(F.isnull("content")), outcomes.where(F.isnotnull("content"))
+        if n_bytes := undecided.agg(F.sum(F.col("end") - F.col("start"))).first()[0]:
+            dealt = undecided.repartition(n_bytes // shard_bytes + 1, "key")
+            found = found.union(_judge_pass(dealt, matcher, shard_bytes, scratch, is_last=True))
+        spans = found.groupBy(_DOCUMENT).agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans"))
+        return docs.join(lasting_table(spans, "spans"), _DOCUMENT, "left").select("doc_id", "text", "spans")
 
 
 def cut_spans(texts: Texts, spans: pa.ListArray) -> tuple[Texts, pa.ListArray]:

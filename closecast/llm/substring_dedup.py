@@ -8,7 +8,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from closecast.llm.arrays import owners_of, struct_of
@@ -30,12 +30,9 @@ class _WordWindows(Matcher):
             raise ValueError("a window needs at least one word")
         self.window, self.gram = window, max(1, 2 * window // 5)
 
-    def units(self, texts: Texts) -> Units:
+    def units(self, texts: Texts, gram: int) -> Units:
         words = split_words(texts, SPACED)
-        return Units(words.starts, words.ends, gram_hashes(words.hashes(), self.gram), words.bounds)
-
-    def window_hash(self, content: Column) -> Column:
-        return F.xxhash64(F.split(content.cast("string"), r"\s+"))
+        return Units(words.starts, words.ends, gram_hashes(words.hashes(), gram), words.bounds)
 
     def judge(self, shard: Shard) -> Iterator[Verdicts]:
         words = split_words(shard.texts, SPACED)

@@ -4,14 +4,15 @@
 stand together in its suffix array, joined by common prefixes of at least the window's length.
 """
 
+import hashlib
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from closecast.llm.arrays import ranges, struct_of
+from closecast.llm.arrays import bounds_of, ranges, struct_of
 from closecast.llm.induced_sorting import sort_suffixes
 from closecast.llm.passages import SPANS, Matcher, Shard, Units, Verdicts, cut_spans, with_repeated_spans
 from closecast.llm.spill import CHUNK, chunks, disk_array
@@ -21,6 +22,8 @@ WINDOW_BYTES = 50
 SHARD_BYTES = 4 * 2**20
 
 _NO_WINDOW = 0
+# UTF-8 never has this byte. It ends runs of one symbol, which induction has to take one step at a time.
+_SEPARATOR = 0xFF
 
 
 def _later_copies(text: np.ndarray, ranks: np.ndarray, window: int) -> np.ndarray:
@@ -28,13 +31,15 @@ def _later_copies(text: np.ndarray, ranks: np.ndarray, window: int) -> np.ndarra
     suffixes, common = sort_suffixes(text, window)
 
     def copies() -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """The position and rank of each window, and a number that equal windows share."""
+        """The position and rank of each window that has a copy, and a number that equal windows share."""
         group = 0
         for part in chunks(len(text)):
-            groups = group + np.cumsum(common[part] < window)
-            group, own = groups[-1], ranks[suffixes[part]]
+            opens = np.append(common[part.start : part.stop + 1] < window, True)[: part.stop - part.start + 1]
+            paired = np.flatnonzero(~(opens[:-1] & opens[1:]))
+            positions, groups = suffixes[part][paired].astype(np.intp), group + np.cumsum(opens[paired])
+            group, own = group + opens[paired].sum(), ranks[positions]
             valid = np.flatnonzero(own != _NO_WINDOW)
-            yield suffixes[part][valid], own[valid], groups[valid]
+            yield positions[valid], own[valid], groups[valid]
 
     earliest, later = disk_array(len(text) + 1, ranks.dtype), disk_array(len(text), bool)
     earliest[:] = np.iinfo(ranks.dtype).max
@@ -52,35 +57,34 @@ class _ByteWindows(Matcher):
     def __init__(self, window: int) -> None:
         if not 8 <= window <= 2**14:
             raise ValueError("a window must have from 8 to 16384 bytes")
-        self.window, self.gram = window, 8 * max(1, window // 16)
+        self.window, self.gram = window, 8 * max(1, window // 12)
 
-    def units(self, texts: Texts) -> Units:
-        edges = np.arange(len(texts.data) + 1)
-        grams = gram_hashes(mix(eight_bytes_at(texts.data).copy()), self.gram // 8, step=8)
+    def units(self, texts: Texts, gram: int) -> Units:
+        octets, edges = mix(eight_bytes_at(texts.data).copy()), np.arange(len(texts.data) + 1)
+        grams = gram_hashes(octets, gram // 8, step=8)
+        if gram % 8:
+            grams[: 8 - gram] ^= octets[gram - 8 :]
         return Units(edges[:-1], edges[1:], grams, texts.bounds)
 
-    def window_hash(self, content: Column) -> Column:
-        return F.xxhash64(content)
-
-    def _windows(self, texts: Texts) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """Each window's excerpt, its start there, and its position in a text with one byte after each excerpt."""
-        for rows, block in texts.blocks(CHUNK):
-            counts = np.diff(block.bounds) - self.window + 1
-            excerpts, starts = np.repeat(np.arange(rows.start, rows.stop), counts), ranges(0 * counts, counts)
-            yield excerpts, starts, texts.bounds[excerpts] + excerpts + starts
-
     def judge(self, shard: Shard) -> Iterator[Verdicts]:
-        size = len(shard.texts.data) + shard.texts.n_texts
-        text, ranks = disk_array(size, np.uint8), disk_array(size, np.int32)
-        # A changing byte after each excerpt keeps runs of one symbol short, which induction takes one at a time.
+        """Equal excerpts are sorted as one, which has the rank of the earliest of them."""
+        data, bounds = shard.texts
+        by_rank = np.argsort(shard.ranks)
+        digests = [hashlib.sha256(data[bounds[row] : bounds[row + 1]]).digest() for row in by_rank]
+        _, first, kinds = np.unique(np.array(digests, "S32"), return_index=True, return_inverse=True)
+        distinct, kinds = by_rank[first], kinds[np.argsort(by_rank)]
+        slots = bounds_of(np.diff(bounds)[distinct] + 1)
+        text, ranks = disk_array(slots[-1], np.uint8), disk_array(slots[-1], np.int32)
+        for row, start, gap in zip(distinct, slots, slots[1:] - 1):
+            text[start:gap], text[gap] = data[bounds[row] : bounds[row + 1]], _SEPARATOR
+            ranks[start : gap - self.window + 1] = shard.ranks[row]
+
+        later, is_copy = _later_copies(text, ranks, self.window), shard.ranks > shard.ranks[distinct][kinds]
         for rows, block in shard.texts.blocks(CHUNK):
-            spaced = np.insert(block.data, block.bounds[1:], np.arange(rows.start, rows.stop).astype(np.uint8))
-            text[shard.texts.bounds[rows.start] + rows.start :][: len(spaced)] = spaced
-        for excerpts, _, positions in self._windows(shard.texts):
-            ranks[positions] = shard.ranks[excerpts]
-        later = _later_copies(text, ranks, self.window)
-        for excerpts, starts, positions in self._windows(shard.texts):
-            yield Verdicts(excerpts, starts, starts + self.window, later[positions])
+            counts = np.diff(block.bounds) - self.window + 1
+            excerpts, starts = np.repeat(np.arange(rows.start, rows.stop), counts), ranges(0 * counts, counts)
+            repeated = later[np.repeat(slots[kinds[rows]], counts) + starts] | np.repeat(is_copy[rows], counts)
+            yield Verdicts(excerpts, starts, starts + self.window, repeated)
 
 
 def _remainder(texts: Texts, spans: pa.ListArray) -> pa.Array:
