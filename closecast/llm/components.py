@@ -12,9 +12,8 @@ from closecast.llm.scratch import Scratch
 EDGES_PER_TASK = 2**20
 
 
-def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Replace a partition's edges by stars around the smallest node of each part that they connect."""
-    edges = np.hstack([np.empty((2, 0), np.int64), *(np.stack(batch.columns) for batch in batches)])
+def stars(edges: np.ndarray) -> pa.RecordBatch:
+    """Replace edges, one in each column, by stars around the smallest node of each part that they connect."""
     nodes, ends = np.unique(edges, return_inverse=True)
     parents = np.arange(len(nodes))
     while ends.size:
@@ -24,7 +23,11 @@ def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ends = parents[ends]
         ends = ends[:, ends[0] != ends[1]]
     is_leaf = nodes[parents] != nodes
-    yield pa.record_batch({"node": nodes[is_leaf], "root": nodes[parents][is_leaf]})
+    return pa.record_batch({"node": nodes[is_leaf], "root": nodes[parents][is_leaf]})
+
+
+def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    yield stars(np.hstack([np.empty((2, 0), np.int64), *(np.stack(batch.columns) for batch in batches)]))
 
 
 def connected_components(edges: DataFrame, scratch: Scratch, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
@@ -35,9 +38,9 @@ def connected_components(edges: DataFrame, scratch: Scratch, edges_per_task: int
     """
     edges = edges.select(F.greatest(*edges.columns).alias("node"), F.least(*edges.columns).alias("root"))
     while (n_tasks := -(-edges.count() // edges_per_task)) > 1:
-        stars = scratch.table(edges.repartition(n_tasks, "node").mapInArrow(_contract, "node long, root long"))
-        above = stars.groupBy(F.col("node").alias("root")).agg(F.min("root").alias("higher"))
-        lifted = stars.join(above, "root", "left").groupBy("node", F.coalesce("higher", "root").alias("root"))
+        local = scratch.table(edges.repartition(n_tasks, "node").mapInArrow(_contract, "node long, root long"))
+        above = local.groupBy(F.col("node").alias("root")).agg(F.min("root").alias("higher"))
+        lifted = local.join(above, "root", "left").groupBy("node", F.coalesce("higher", "root").alias("root"))
         jumped = scratch.table(lifted.agg(F.count("higher").alias("n_jumps")))
         edges = jumped.select("node", "root")
         per_node = jumped.groupBy("node").agg(F.sum(F.col("n_jumps") + 1).alias("n"))

@@ -16,22 +16,23 @@ from pyspark.sql import functions as F
 
 from closecast.llm.arrays import bounds_of, list_blocks, ranges
 from closecast.llm.corpus import MIN_SIMILARITY_PCT, SHINGLE_WORDS, text_bytes, whole_text
-from closecast.llm.exchange import Records, bucket_count, has_other_holder, meet_by_hash, select, spread
+from closecast.llm.exchange import Parcels, Records, bucket_count, has_other_holder, meet_by_hash, select, spread
 from closecast.llm.near_duplicates import ShingledCorpus, keep_first_of_each_class, text_holder
 from closecast.llm.scratch import Scratch
-from closecast.llm.similarity import check_threshold
+from closecast.llm.similarity import check_threshold, overlap_suffices
 from closecast.llm.tokens import Texts, mix, shingle_sets
 
 _BYTES_PER_SHINGLE = 6
 _SIGNATURES_PER_TOKEN = 2
 _BLOCK_TOKENS = 2**16
 _NOT_PROBING = -1
+_COUNTS = Parcels(holder=np.int64, count=np.int32)
 
 
 def _suspects(docs: DataFrame, width: int, min_pct: int) -> DataFrame:
-    """For each text, the largest set that its shingles found in other texts could make similar to one of those.
+    """For each text, at least as many as the shingles that it shares with other texts.
 
-    Most texts have a larger set than that. They can have no partner, and are not indexed.
+    Most texts share too few to have a partner, and are not indexed.
     """
 
     def records_of(batch: pa.RecordBatch) -> Iterator[Records]:
@@ -40,13 +41,16 @@ def _suspects(docs: DataFrame, width: int, min_pct: int) -> DataFrame:
             yield {"hash": hashes, "holder": np.repeat(batch["holder"].to_numpy()[rows], np.diff(bounds))}
 
     def count_shared(records: Records, bounds: np.ndarray) -> pa.Table:
-        holders = records["holder"][has_other_holder(records, bounds)]
-        return pa.table(np.unique(holders, return_counts=True), ["holder", "n_shared"])
+        holders, counts = np.unique(records["holder"][has_other_holder(records, bounds)], return_counts=True)
+        return pa.table(_COUNTS.pack(holders % n_buckets, {"holder": holders, "count": counts}))
+
+    def add_up(bucket: pa.Table) -> pa.Table:
+        return pa.table(_COUNTS.unpack(bucket)).group_by("holder", use_threads=False).aggregate([("count", "sum")])
 
     texts = docs.select(text_holder(), whole_text().alias("text"))
     n_buckets = bucket_count(docs, text_bytes(docs) / _BYTES_PER_SHINGLE)
-    counts = meet_by_hash(texts, records_of, {}, n_buckets, count_shared, "holder long, n_shared long")
-    return counts.groupBy("holder").agg(F.expr(f"sum(n_shared) * 100 div {min_pct}").alias("max_size"))
+    counts = meet_by_hash(texts, records_of, {}, n_buckets, count_shared, _COUNTS.schema)
+    return counts.groupBy("bucket").applyInArrow(add_up, "holder long, count_sum long").toDF("holder", "n_shared")
 
 
 def _proofs_needed(sizes: np.ndarray, min_pct: int) -> np.ndarray:
@@ -59,21 +63,24 @@ def _band(sizes: np.ndarray) -> np.ndarray:
     return np.frexp(sizes)[1].astype(np.int64)
 
 
-def _signatures(nodes: np.ndarray, tokens: np.ndarray, bounds: np.ndarray, min_pct: int) -> Records:
+def _signatures(batch: pa.RecordBatch, min_pct: int) -> Records:
     """The subsets and their deletions, for all bands of all sets. A subset's hash is a sum, so deleting subtracts.
 
     ``spare`` is how many of its two lookups per segment a set may leave out.
     """
-    sizes = np.diff(bounds)
+    nodes, probes = batch["holder"].to_numpy(), batch["probes"].to_numpy(zero_copy_only=False)
+    tokens = batch["tokens"].flatten().to_numpy().view(np.uint64)
+    sizes = batch["tokens"].value_lengths().to_numpy().astype(np.int64)
     lowest = _band(-(-sizes * min_pct // 100))
     n_bands = _band(sizes) - lowest + 1
     sets, bands = np.repeat(np.arange(len(sizes)), n_bands), ranges(lowest, n_bands)
-    sizes = sizes[sets]
+    starts, sizes = bounds_of(sizes)[sets], sizes[sets]
     n_segments = -(-3 * _proofs_needed(2**bands - 1, min_pct) // 4)
-    spare = np.where(bands == _band(sizes), 2 * n_segments - _proofs_needed(sizes, min_pct), _NOT_PROBING)
+    probing = probes[sets] & (bands == _band(sizes))
+    spare = np.where(probing, 2 * n_segments - _proofs_needed(sizes, min_pct), _NOT_PROBING)
 
     entry, segments = np.repeat(np.arange(len(sets)), n_segments), ranges(np.zeros_like(sets), n_segments)
-    tokens = tokens[ranges(bounds[sets], sizes)]
+    tokens = tokens[ranges(starts, sizes)]
     places = np.repeat(bounds_of(n_segments)[:-1], sizes) + (tokens >> 1).view(np.int64) % np.repeat(n_segments, sizes)
     subsets = mix((bands[entry] << 32 | segments).view(np.uint64))
     np.add.at(subsets, places, tokens)
@@ -97,9 +104,7 @@ def _index(corpus: ShingledCorpus) -> DataFrame:
 
     def records_of(batch: pa.RecordBatch) -> Iterator[Records]:
         for rows in list_blocks(batch["tokens"].offsets.to_numpy(), _BLOCK_TOKENS):
-            sets = batch["tokens"][rows]
-            tokens, bounds = sets.flatten().to_numpy().view(np.uint64), bounds_of(sets.value_lengths().to_numpy())
-            yield _signatures(batch["holder"].to_numpy()[rows], tokens, bounds, min_pct)
+            yield _signatures(batch[rows], min_pct)
 
     def findable(records: Records, bounds: np.ndarray) -> pa.Table:
         has_subset = spread(np.minimum, records["rest"] & 1, bounds) == 0
@@ -108,7 +113,9 @@ def _index(corpus: ShingledCorpus) -> DataFrame:
         columns = [lists, found["holder"], found["size"].astype(np.int64), found["segment"], found["spare"]]
         return pa.table(columns, ["list", "node", "size", "segment", "spare"])
 
-    sets = corpus.kept_sets().join(corpus.texts, "node", "left_semi").toDF("holder", "tokens")
+    # A set looks for partners no smaller than itself, so it need not probe unless it shares enough for an equal one.
+    probes = overlap_suffices(F.col("n_shared"), 2 * F.col("size"), min_pct).alias("probes")
+    sets = corpus.kept_sets().join(corpus.texts, "node").select(F.col("node").alias("holder"), "tokens", probes)
     n_tokens = corpus.kept_sets().agg(F.sum(F.size("tokens"))).first()[0] or 0
     fields = {"rest": np.uint32, "segment": np.int32, "size": np.int32, "spare": np.int32}
     schema = "list long, node long, size long, segment int, spare int"
@@ -148,7 +155,8 @@ def _classes(docs: DataFrame, width: int, min_pct: int) -> DataFrame:
     with Scratch(docs.sparkSession, "jaccard-join") as scratch:
         corpus = ShingledCorpus.of(docs, scratch.table(_suspects(docs, width, min_pct)), width, min_pct, scratch)
         index = scratch.table(_index(corpus))
-        return corpus.classes(scratch.table(_cheapest_probes(index, scratch)), index)
+        probes = scratch.table(_cheapest_probes(index, scratch)).withColumn("probes", F.lit(True))
+        return corpus.classes(probes.union(index.select("list", "node", "size", F.lit(False))))
 
 
 def jaccard_components(docs: DataFrame, width: int = SHINGLE_WORDS, min_pct: int = MIN_SIMILARITY_PCT) -> DataFrame:

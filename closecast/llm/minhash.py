@@ -7,13 +7,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from closecast.llm.corpus import LAST_ID, MIN_SIMILARITY_PCT, SHINGLE_WORDS, whole_text
+from closecast.llm.corpus import MIN_SIMILARITY_PCT, SHINGLE_WORDS, whole_text
 from closecast.llm.near_duplicates import ShingledCorpus, text_holder
 from closecast.llm.scratch import Scratch
 from closecast.llm.similarity import check_threshold
 from closecast.llm.tokens import Texts, map_texts, mix, shingles
 
 _VALUE = np.dtype("<u2")
+_ANY_NUMBER = 2**32
 
 
 @dataclass(frozen=True)
@@ -79,7 +80,7 @@ def minhash_classes(docs: DataFrame, family: MinHash = MinHash(), min_pct: int =
             bands = briefly.table(printed).select("holder", F.explode(family.band_keys(F.col("print"))).alias("list"))
             shared = bands.groupBy("list").agg((F.min("holder") != F.max("holder")).alias("shared")).where("shared")
             met = scratch.table(bands.join(briefly.table(shared), "list", "left_semi"))
-        suspects = met.select("holder", F.lit(LAST_ID).alias("max_size")).distinct()
+        suspects = met.select("holder", F.lit(_ANY_NUMBER).alias("n_shared")).distinct()
         corpus = ShingledCorpus.of(docs, suspects, family.width, min_pct, scratch)
         entries = scratch.table(met.join(corpus.texts, "holder").select("list", "node", "size"))
-        return corpus.classes(entries, entries)
+        return corpus.classes(entries.withColumn("probes", F.lit(True)))

@@ -1,7 +1,9 @@
 """From candidate lists to classes of near duplicates: exact Jaccard checks, and connected components.
 
-Equal texts form one node, and no two nodes are compared once they are known to be connected. A group of n near
-copies therefore costs about n comparisons, and the classes are still exactly those that all comparisons would give.
+Equal texts form one node. Each list is headed by its first probing node, and the lists with one head form a
+*neighbourhood*. All its members are compared with the head, which settles a group of close copies in linear time.
+Only the *strays*, which that leaves unconnected, are then compared with the other members, in tiles of bounded size
+that return a spanning forest and never the pairs. The classes are exactly those that all candidate pairs would give.
 """
 
 from dataclasses import dataclass
@@ -11,19 +13,71 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from closecast.llm.arrays import bounds_of, struct_of
-from closecast.llm.components import connected_components
+from closecast.llm.arrays import bounds_of, owners_of, struct_of
+from closecast.llm.components import connected_components, stars
 from closecast.llm.corpus import boxed, document_key, document_order, text_digest, whole_text
 from closecast.llm.scratch import Scratch, lasting_table
-from closecast.llm.similarity import sizes_allow, verified
+from closecast.llm.similarity import overlap_suffices, sizes_allow, verified
 from closecast.llm.tokens import Texts, map_texts, shingle_sets
 
+# Each side of a tile has about this many tokens. A small set counts as a larger one, which bounds the sets too.
+TILE_TOKENS = 2**18
+_LEAST_SET_WEIGHT = 256
+_MATRIX_COLUMNS = 2048
+
 
 def text_holder() -> Column:
     """A short name for a text. It only selects texts for a closer look, so a collision does no harm."""
     return F.xxhash64(whole_text()).alias("holder")
 
 
+def _overlaps(sets: pa.ListArray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """How many tokens each set marked ``left`` shares with each other set marked ``right``."""
+    owners = owners_of(bounds_of(sets.value_lengths().to_numpy()))
+    tokens = sets.flatten().dictionary_encode().indices.to_numpy()
+    useful = (np.bincount(tokens) > 1) & (np.bincount(tokens, left[owners]) * np.bincount(tokens, right[owners]) > 0)
+    owners, columns = owners[useful[tokens]], (np.cumsum(useful) - 1)[tokens[useful[tokens]]]
+    overlaps, n_columns = np.zeros((left.sum(), right.sum())), useful.sum()
+    for first in range(0, n_columns, _MATRIX_COLUMNS):
+        holds = np.zeros((len(sets), min(_MATRIX_COLUMNS, n_columns - first)), np.float32)
+        inside = (first <= columns) & (columns < first + _MATRIX_COLUMNS)
+        holds[owners[inside], columns[inside] - first] = 1
+        overlaps += holds[left] @ holds[right].T
+    return overlaps
+
+
+def _tile_links(tile: pa.Table, min_pct: int) -> pa.Table:
+    sets = tile["tokens"].combine_chunks()
+    roots, left, right = (tile[name].to_numpy() for name in ("root", "left", "right"))
+    sizes = sets.value_lengths().to_numpy().astype(np.int64)
+    ones, others = np.nonzero((100 + min_pct) * _overlaps(sets, left, right) >= min_pct * (sizes[left, None] + sizes[right]))
+    return pa.table(stars(np.stack([roots[left][ones], roots[right][others]])))
+
+
+def _tiles(members: DataFrame, scratch: Scratch) -> DataFrame:
+    """Deal members into tiles so that every stray meets every other member, if at least one of the two probes.
+
+    Probing strays meet all members. The other strays meet the probing members that are connected to the head.
+    """
+    probes, is_stray = F.col("probes"), F.col("is_stray")
+    roles = [(is_stray, probes, True), (F.lit(True), True, False), (probes & ~is_stray, False, False)]
+    seats = (F.when(plays, F.struct(F.lit(kind).alias("kind"), F.lit(left).alias("left"))) for plays, kind, left in roles)
+    seated = members.select("head", "node", "root", "size", F.inline(F.array_compact(F.array(*seats))))
+
+    left, weight = F.col("left"), F.greatest("size", F.lit(_LEAST_SET_WEIGHT)) / TILE_TOKENS
+    grids = seated.groupBy("head", "kind").agg(
+        F.ceil(F.sum(F.when(left, weight))).alias("n_left"),
+        F.ceil(F.sum(F.when(~left, weight))).alias("n_right"),
+        (F.min("root") != F.max("root")).alias("is_divided"),
+    )
+    placed = seated.join(scratch.table(grids.where("n_left > 0 and n_right > 0 and is_divided")), ["head", "kind"])
+    n_own, n_across = (F.when(side, F.col("n_left")).otherwise(F.col("n_right")) for side in (left, ~left))
+    own, across = F.pmod(F.xxhash64("node"), n_own), F.col("across")
+    tile = F.when(left, own * F.col("n_right") + across).otherwise(across * F.col("n_right") + own).alias("tile")
+    copies = placed.withColumn("across", F.explode(F.sequence(F.lit(0), n_across - 1)))
+    return copies.groupBy("head", "kind", tile, "node", "root").agg(F.max(left).alias("left"), F.max(~left).alias("right"))
+
+
 @dataclass(frozen=True)
 class ShingledCorpus:
     """``rows`` has one row per document, and ``texts`` one per distinct text with words. Both are stored."""
@@ -35,21 +89,25 @@ class ShingledCorpus:
 
     @classmethod
     def of(cls, docs: DataFrame, suspects: DataFrame, width: int, min_pct: int, scratch: Scratch) -> "ShingledCorpus":
-        """Measure every document's set. Keep it if ``suspects`` lists its ``holder`` with a ``max_size`` that fits."""
+        """Measure every document's set, and keep those that can have a partner.
+
+        ``suspects`` gives, by ``holder``, the most tokens that a text can share: ``n_shared``. Others share none.
+        """
 
-        def sets_of(texts: Texts, max_sizes: pa.Array) -> pa.Array:
+        def sets_of(texts: Texts, n_shared: pa.Array) -> pa.Array:
             hashes, bounds = shingle_sets(texts, width)
             sizes = np.diff(bounds)
-            kept = sizes <= max_sizes.fill_null(0).to_numpy()
+            kept = min_pct * sizes <= 100 * n_shared.fill_null(0).to_numpy()
             offsets = bounds_of(sizes * kept).astype(np.int32)
             tokens = pa.ListArray.from_arrays(offsets, hashes[np.repeat(kept, sizes)].view(np.int64))
             return struct_of(size=sizes, tokens=tokens)
 
         marked = docs.select("doc_id", "text", text_holder()).join(suspects, "holder", "left")
-        sets = map_texts(sets_of, "struct<size: long, tokens: array<long>>", whole_text(), F.col("max_size"))
+        sets = map_texts(sets_of, "struct<size: long, tokens: array<long>>", whole_text(), F.col("n_shared"))
         named = marked.withColumn("set", sets).select(
             "doc_id",
             "holder",
+            "n_shared",
             document_key().alias("key"),
             text_digest().alias("digest"),
             F.monotonically_increasing_id().alias("node"),
@@ -57,40 +115,41 @@ class ShingledCorpus:
         )
         rows = scratch.table(named)
         first = F.min(F.struct(document_order().alias("order"), "key", "doc_id")).alias("first")
-        texts = rows.where(F.col("size") > 0).groupBy("digest", "holder", "size").agg(F.min("node").alias("node"), first)
-        return cls(rows, scratch.table(texts), min_pct, scratch)
+        texts = rows.where(F.col("size") > 0).groupBy("digest", "holder", "size", "n_shared")
+        return cls(rows, scratch.table(texts.agg(F.min("node").alias("node"), first)), min_pct, scratch)
 
     def kept_sets(self) -> DataFrame:
         """``node`` and ``tokens`` of the sets that were kept."""
         return self.rows.where(F.size("tokens") > 0).select("node", "tokens")
 
-    def _links(self, candidates: DataFrame) -> DataFrame:
-        """Those pairs of ``node`` and ``other`` whose sets are similar."""
-        ends = F.greatest("node", "other").alias("node"), F.least("node", "other").alias("other")
-        pairs = candidates.where(F.col("node") != F.col("other")).where(sizes_allow(self.min_pct)).select(*ends)
-        return verified(pairs, self.kept_sets(), self.min_pct)
-
-    def _components(self, probes: DataFrame, postings: DataFrame) -> DataFrame:
-        """Compare each probe with the head of its list, and then with all in the list that are not yet connected."""
-        head = F.min("node").alias("other"), F.min_by("size", "node").alias("other_size")
-        heads = self.scratch.table(postings.groupBy("list").agg(*head))
-        roots = connected_components(self.scratch.table(self._links(probes.join(heads, "list"))), self.scratch)
-
-        def rooted(entries: DataFrame) -> DataFrame:
-            return entries.join(roots, "node", "left").select("list", "node", "size", F.coalesce("root", "node"))
-
-        asking = rooted(probes).toDF("list", "node", "size", "root")
-        listed = rooted(postings).toDF("list", "other", "other_size", "other_root")
-        outsiders = asking.select("list", "root").distinct().join(listed, "list").where("root != other_root")
-        more = self._links(asking.join(outsiders, ["list", "root"]))
-        return connected_components(self.scratch.table(more.union(roots)), self.scratch)
-
-    def classes(self, probes: DataFrame, postings: DataFrame) -> DataFrame:
+    def _neighbourhoods(self, entries: DataFrame) -> DataFrame:
+        """``head`` and ``node`` of each member that probes, or that shares enough to match a node that does."""
+        head = F.min("node").alias("head"), F.min_by("size", "node").alias("other_size"), F.min("size").alias("least")
+        headed = entries.join(self.scratch.table(entries.where("probes").groupBy("list").agg(*head)), "list")
+        members = headed.where("node != head").groupBy("head", "other_size", "node", "size")
+        members = members.agg(F.max("probes").alias("probes"), F.min("least").alias("least"))
+        shares_enough = overlap_suffices(F.col("n_shared"), F.col("size") + F.col("least"), self.min_pct)
+        return members.join(self.texts.select("node", "n_shared"), "node").where(F.col("probes") | shares_enough)
+
+    def _components(self, entries: DataFrame) -> DataFrame:
+        scratch, min_pct, sets = self.scratch, self.min_pct, self.kept_sets()
+        members = scratch.table(self._neighbourhoods(entries))
+        with_head = verified(members.where(sizes_allow(min_pct)).select("node", "head"), sets, min_pct)
+        roots = connected_components(scratch.table(with_head), scratch)
+
+        root = F.coalesce("root", "node")
+        rooted = members.join(roots, "node", "left").join(roots.toDF("head", "head_root"), "head", "left")
+        rooted = scratch.table(rooted.withColumns({"root": root, "is_stray": root != F.coalesce("head_root", "head")}))
+        tiles = _tiles(rooted, scratch).join(sets, "node").groupBy("head", "kind", "tile")
+        more = tiles.applyInArrow(lambda tile: _tile_links(tile, min_pct), "node long, root long")
+        return connected_components(scratch.table(more.union(roots)), scratch)
+
+    def classes(self, entries: DataFrame) -> DataFrame:
         """``doc_id``, ``key``, ``n_shingles``, ``class_id`` and ``is_first`` for each document, as a lasting table.
 
-        Both arguments have ``list``, ``node`` and ``size``. A probe's candidates are the postings of the same list.
+        ``entries`` has ``list``, ``node``, ``size`` and ``probes``. A probing entry's candidates are all in its list.
         """
-        members = self.texts.join(self._components(probes, postings), "node", "left")
+        members = self.texts.join(self._components(entries), "node", "left")
         members = members.select("digest", "first", F.coalesce("root", "node").alias("root"))
         firsts = self.scratch.table(members.groupBy("root").agg(F.min("first").alias("first")))
         classes = self.rows.join(members.drop("first").join(firsts, "root"), "digest", "left").select(

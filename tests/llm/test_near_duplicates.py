@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from closecast.llm import near_duplicates
 from closecast.llm.components import connected_components
 from closecast.llm.jaccard_join import drop_near_duplicates, jaccard_components
 from closecast.llm.minhash import MinHash, fingerprints, likeness, minhash_classes
@@ -14,7 +15,8 @@ from tests.llm import brute_force
 from tests.llm.corpora import bag, edited, frame, long_texts, odd_texts, words
 
 
-def test_join_on_odd_rows_and_a_large_group(spark):
+def test_join_on_odd_rows_and_a_large_group(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "TILE_TOKENS", 2**15)
     rng = random.Random(4)
     original = words(rng, 70)
     group = [(3000 + number, " ".join(edited(rng, original, 1 + number % 4))) for number in range(700)]
