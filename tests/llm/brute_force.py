@@ -18,7 +18,8 @@ def alphanumeric_words(text):
 
 
 def runs(items, width):
-    return [tuple(items[start : start + width]) for start in range(len(items) - width + 1)]
+    items = items if isinstance(items, bytes) else tuple(items)
+    return [items[start : start + width] for start in range(len(items) - width + 1)]
 
 
 def shingle_set(words, width):
