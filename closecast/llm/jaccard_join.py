@@ -119,7 +119,8 @@ def _index(corpus: ShingledCorpus) -> DataFrame:
     n_tokens = corpus.kept_sets().agg(F.sum(F.size("tokens"))).first()[0] or 0
     fields = {"rest": np.uint32, "segment": np.int32, "size": np.int32, "spare": np.int32}
     schema = "list long, node long, size long, segment int, spare int"
-    return meet_by_hash(sets, records_of, fields, bucket_count(sets, _SIGNATURES_PER_TOKEN * n_tokens), findable, schema)
+    n_buckets = bucket_count(sets, _SIGNATURES_PER_TOKEN * n_tokens)
+    return meet_by_hash(sets, records_of, fields, n_buckets, findable, schema)
 
 
 def _cheapest_probes(index: DataFrame, scratch: Scratch) -> DataFrame:

@@ -124,9 +124,9 @@ def _removed_lines(docs: DataFrame, width: int, min_pct: int) -> DataFrame:
         is_needed = (F.col("n") > 1) | F.isnotnull("text")
         distinct = scratch.table(lines.groupBy(_LINE).agg(F.count("*").alias("n"), *firsts).where(is_needed))
 
-        suspects = _screen(distinct.dropna(subset="text"), _OTHER_EIGHTHS, width, min_pct, scratch).dropna(subset="text")
+        suspects = _screen(distinct.dropna(subset="text"), _OTHER_EIGHTHS, width, min_pct, scratch)
         tokens = F.array_distinct(F.transform(_starts(width), lambda start: _token(start, width)))
-        sets = scratch.table(_with_words(suspects).select("line", "place", tokens.alias("tokens")))
+        sets = scratch.table(_with_words(suspects.dropna(subset="text")).select("line", "place", tokens.alias("tokens")))
         near = _near_copies(sets, min_pct, scratch).withColumn("is_near_copy", F.lit(True))
 
         verdicts = distinct.join(near, "line", "left").select(*_LINE, F.col("place").alias("first"), "is_near_copy")

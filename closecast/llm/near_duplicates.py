@@ -50,7 +50,8 @@ def _tile_links(tile: pa.Table, min_pct: int) -> pa.Table:
     sets = tile["tokens"].combine_chunks()
     roots, left, right = (tile[name].to_numpy() for name in ("root", "left", "right"))
     sizes = sets.value_lengths().to_numpy().astype(np.int64)
-    ones, others = np.nonzero((100 + min_pct) * _overlaps(sets, left, right) >= min_pct * (sizes[left, None] + sizes[right]))
+    total_sizes = sizes[left, None] + sizes[right]
+    ones, others = np.nonzero((100 + min_pct) * _overlaps(sets, left, right) >= min_pct * total_sizes)
     return pa.table(stars(np.stack([roots[left][ones], roots[right][others]])))
 
 
@@ -59,9 +60,16 @@ def _tiles(members: DataFrame, scratch: Scratch) -> DataFrame:
 
     Probing strays meet all members. The other strays meet the probing members that are connected to the head.
     """
+
+    def seat(strays_probe: Column | bool, left: bool) -> Column:
+        return F.struct(F.lit(strays_probe).alias("kind"), F.lit(left).alias("left"))
+
     probes, is_stray = F.col("probes"), F.col("is_stray")
-    roles = [(is_stray, probes, True), (F.lit(True), True, False), (probes & ~is_stray, False, False)]
-    seats = (F.when(plays, F.struct(F.lit(kind).alias("kind"), F.lit(left).alias("left"))) for plays, kind, left in roles)
+    seats = (
+        F.when(is_stray, seat(strays_probe=probes, left=True)),
+        seat(strays_probe=True, left=False),
+        F.when(probes & ~is_stray, seat(strays_probe=False, left=False)),
+    )
     seated = members.select("head", "node", "root", "size", F.inline(F.array_compact(F.array(*seats))))
 
     left, weight = F.col("left"), F.greatest("size", F.lit(_LEAST_SET_WEIGHT)) / TILE_TOKENS
@@ -75,7 +83,8 @@ def _tiles(members: DataFrame, scratch: Scratch) -> DataFrame:
     own, across = F.pmod(F.xxhash64("node"), n_own), F.col("across")
     tile = F.when(left, own * F.col("n_right") + across).otherwise(across * F.col("n_right") + own).alias("tile")
     copies = placed.withColumn("across", F.explode(F.sequence(F.lit(0), n_across - 1)))
-    return copies.groupBy("head", "kind", tile, "node", "root").agg(F.max(left).alias("left"), F.max(~left).alias("right"))
+    sides = F.max(left).alias("left"), F.max(~left).alias("right")
+    return copies.groupBy("head", "kind", tile, "node", "root").agg(*sides)
 
 
 @dataclass(frozen=True)

@@ -55,7 +55,7 @@ class Verdicts(NamedTuple):
 
 
 class Units(NamedTuple):
-    """The bytes or words of some texts: their byte ranges, the hash of the n-gram from each on, and the texts' bounds."""
+    """The bytes or words of some texts: their byte ranges, the hashes of their n-grams, and the texts' bounds."""
 
     starts: np.ndarray
     ends: np.ndarray
@@ -196,8 +196,9 @@ def _judge_pass(pieces: DataFrame, matcher: Matcher, shard_bytes: int, scratch:
 
     content = F.substring("text", (F.col("start") + 1).cast("int"), length.cast("int")).alias("content")
     excerpts = pieces.join(by_piece, "holder").select("*", F.inline("wanted"))
-    excerpts = excerpts.select(*_DOCUMENT, (F.col("offset") + F.col("start")).alias("start"), "is_split", content, "route")
-    return excerpts.repartition(n_shards, "route").mapInArrow(judge, _OUTCOMES)
+    start = (F.col("offset") + F.col("start")).alias("start")
+    shards = excerpts.select(*_DOCUMENT, start, "is_split", content, "route").repartition(n_shards, "route")
+    return shards.mapInArrow(judge, _OUTCOMES)
 
 
 def with_repeated_spans(docs: DataFrame, matcher: Matcher, shard_bytes: int) -> DataFrame:

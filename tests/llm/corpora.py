@@ -31,7 +31,8 @@ def odd_texts(seed=0):
     """Pairs of id and text: families of near copies, shared passages, and every kind of odd row."""
     rng = random.Random(seed)
     passage, footer = " ".join(words(rng, 60)), " ".join(words(rng, 12))
-    texts = [None, "", " \t\n\v\f\r ", "one", "ONE", "one two", "123 456", "É é 😀 \x00 x\xa0y", "la " * 300, "a" * 400]
+    texts = [None, "", " \t\n\v\f\r ", "one", "ONE", "one two", "123 456", "É é 😀 \x00 x\xa0y"]
+    texts += ["la " * 300, "a" * 400]
     for length in (4, 6, 9, 17, 19, 20, 21, 35, 36, 68, 130, 400):
         original = words(rng, length, rng.choice(list(SYLLABLES)))
         texts += [" ".join(edited(rng, original, edits)) for edits in (0, 0, 1, 1, 2, 3, 5, 9, 20)]
@@ -47,7 +48,7 @@ def long_texts():
     """Two texts of a few hundred kilobytes that differ in a few words, and a short one from their middle."""
     rng = random.Random(1)
     original = words(rng, 40_000)
-    return [(2000, " ".join(original)), (2001, " ".join(edited(rng, original, 30))), (2002, " ".join(original[900:990]))]
+    return list(enumerate(map(" ".join, [original, edited(rng, original, 30), original[900:990]]), 2000))
 
 
 def frame(spark, pairs, langs=None, sources=None):

@@ -36,7 +36,8 @@ def plain_spans(text):
 
 def test_base_kinds_equal_plain_regular_expressions(spark):
     rng = random.Random(0)
-    parts = ["a@b.c", "4111 1111 1111 1111", "+1 (555) 010-9999", "10.0.0.255", "0000000000001", "256", *"@._+- 0x\né😀"]
+    parts = ["a@b.c", "4111 1111 1111 1111", "+1 (555) 010-9999", "10.0.0.255", "0000000000001", "256"]
+    parts += "@._+- 0x\né😀"
     pairs = odd_texts() + [(1000 + number, "".join(rng.choices(parts, k=25))) for number in range(500)]
     found = find_pii(frame(spark, pairs), BASE_RECOGNIZERS).collect()
     assert bag((doc_id, [span[:3] for span in spans]) for doc_id, spans in found) == bag(
