@@ -8,6 +8,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from closecast.llm.arrays import opens_run, run_bounds
@@ -69,15 +70,25 @@ def _gathered(parts: Iterator[Records]) -> Iterator[Records]:
         yield _concatenate(held)
 
 
+def _frequent(hashes: np.ndarray) -> np.ndarray:
+    ordered = np.sort(hashes)
+    return np.unique(ordered[CROWD_SIZE:][ordered[CROWD_SIZE:] == ordered[:-CROWD_SIZE]])
+
+
+def _rows_among(hashes: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    return pc.indices_nonzero(pc.is_in(hashes, pa.array(wanted))).to_numpy()
+
+
 def _address(records: Records, n_buckets: int) -> tuple[np.ndarray, Records]:
-    """Choose each record's bucket. Records of a hash that crowds this batch go to a bucket of the batch's choice."""
+    """Choose each record's bucket. A hash with many holders in this batch goes to a bucket of the batch's choice."""
     hashes = records["hash"]
     buckets = (hashes & 0xFFFFFFFF) * n_buckets >> 32
-    ordered = np.sort(hashes)
-    crowded = np.unique(ordered[CROWD_SIZE:][ordered[CROWD_SIZE:] == ordered[:-CROWD_SIZE]])
+    rows = _rows_among(hashes, _frequent(hashes))
+    held = pa.table({"hash": hashes[rows], "holder": records["holder"][rows]})
+    crowded = _frequent(held.group_by(held.column_names, use_threads=False).aggregate([])["hash"].to_numpy())
     if len(crowded):
-        elsewhere = int(ordered.sum()) % n_buckets
-        buckets[crowded.take(np.searchsorted(crowded, hashes), mode="clip") == hashes] = elsewhere
+        elsewhere = int(hashes.sum()) % n_buckets
+        buckets[rows[_rows_among(hashes[rows], crowded)]] = elsewhere
         stand_ins = {name: np.zeros(2 * len(crowded), column.dtype) for name, column in records.items()}
         stand_ins |= {"hash": np.tile(crowded, 2), "holder": np.full(2 * len(crowded), CROWD)}
         records = _concatenate([records, stand_ins])

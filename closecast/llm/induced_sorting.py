@@ -8,11 +8,11 @@ same way, a text of at most half the length that names the substrings between th
 The text, the queues and everything else that grows with the text are disk arrays. Memory holds one chunk at a time.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
-from numpy.lib.stride_tricks import sliding_window_view
 
+from closecast.llm import spill
 from closecast.llm.arrays import opens_run, run_bounds
 from closecast.llm.spill import chunks, disk_array
 
@@ -29,17 +29,21 @@ class _Prefixes:
     """Common-prefix lengths up to ``limit``: the values that travel with the queues' tuples, and direct comparison."""
 
     def __init__(self, text: np.ndarray, limit: int) -> None:
-        padded = disk_array(len(text) + limit, text.dtype)
+        width = 8 * (limit // 8 + 1)
+        padded = disk_array(len(text) + width, np.uint8)
         padded[: len(text)] = text
-        self._windows = sliding_window_view(padded, limit)
+        self._heads = np.ndarray(len(text) + 1, f"V{width}", padded, strides=(1,))
         self.limit = limit
         self.values = disk_array(len(text) + 1, np.int16)
 
     def compare(self, ones: np.ndarray, others: np.ndarray) -> np.ndarray:
-        differs = self._windows[ones] != self._windows[others]
-        first = differs.argmax(axis=1)
-        first[~differs[np.arange(len(first)), first]] = self.limit
-        return np.minimum(first, len(self._windows) - 1 - np.maximum(ones, others))
+        """Compare suffixes eight bytes at a time."""
+        bits = (self._heads[ones].view("<i8") ^ self._heads[others].view("<i8")).reshape(-1, self._heads.itemsize // 8)
+        bits[:, -1] |= 1 << 8 * (self.limit % 8)
+        octets = (bits != 0).argmax(axis=1)
+        first = bits[np.arange(len(bits)), octets]
+        lengths = 8 * octets + (np.bitwise_count(~first & (first - 1)) >> 3)
+        return np.minimum(lengths, len(self._heads) - 1 - np.maximum(ones, others))
 
 
 class _SuffixQueue:
@@ -50,30 +54,35 @@ class _SuffixQueue:
     """
 
     def __init__(self, suffixes: np.ndarray, prefixes: np.ndarray | None, starts: np.ndarray, ends: np.ndarray) -> None:
-        self.suffixes, self.prefixes, self._ends = suffixes, prefixes, ends
-        self._tails = disk_array(len(starts), starts.dtype)
-        self._tails[:] = starts
+        self.suffixes, self.prefixes, self.starts, self._ends = suffixes, prefixes, starts, ends
+        self.tails = disk_array(len(starts), starts.dtype)
+        self.tails[:] = starts
 
     def push(self, symbols: np.ndarray, suffixes: np.ndarray, prefixes: np.ndarray | int) -> None:
         """Append tuples that are sorted by symbol."""
         bounds = run_bounds(symbols)
         distinct, counts = symbols[bounds[:-1]], bounds[1:] - bounds[:-1]
-        tails = self._tails[distinct]
-        self._tails[distinct] = tails + counts
+        tails = self.tails[distinct]
+        self.tails[distinct] = tails + counts
         slots = np.arange(len(symbols)) + (tails - bounds[:-1]).repeat(counts)
         self.suffixes[slots] = suffixes
         if self.prefixes is not None:
             self.prefixes[slots] = prefixes
 
-    def drain(self) -> Iterator[slice]:
-        """Pop in bulk: all tuples up to the first symbol that still waits for one are final."""
+    def drain(self, push_runs: Callable[["_SuffixQueue", int], None]) -> Iterator[slice]:
+        """Pop in bulk: all tuples before the first symbol that still waits for one are final.
+
+        Once nothing is left before that symbol, it waits only for its own runs, which ``push_runs`` must supply.
+        """
         head = symbol = 0
         while head < len(self.suffixes):
             ahead = slice(symbol, symbol + _LOOK_AHEAD)
-            waiting = self._tails[ahead] < self._ends[ahead]
+            waiting = self.tails[ahead] < self._ends[ahead]
             first = int(waiting.argmax())
             symbol += first if waiting[first] else len(waiting)
-            final = int(self._tails[symbol]) if symbol < len(self._tails) else len(self.suffixes)
+            final = int(self.starts[symbol]) if symbol < len(self.starts) else len(self.suffixes)
+            if waiting[first] and final == head:
+                push_runs(self, symbol)
             yield from chunks(final, head)
             head = final
 
@@ -105,19 +114,32 @@ class _Level:
     def _seeds_among(self, suffixes: np.ndarray) -> np.ndarray:
         return suffixes.compress(self.codes.take(suffixes) & 1 > self.codes.take(suffixes - 1, mode="clip") & 1)
 
+    def _push_runs(self, queue: _SuffixQueue, symbol: int) -> None:
+        """Push the suffixes that put more of ``symbol`` before its queued ones: fewest first, many steps at a time."""
+        first, stop, n_steps = int(queue.starts[symbol]), int(queue.tails[symbol]), 1
+        while first < stop:
+            n_steps, n_longest = max(1, min(4 * n_steps, spill.CHUNK // (stop - first))), 0
+            for part in chunks(stop, first):
+                longer = queue.suffixes[part] - np.arange(1, n_steps + 1)[:, None]
+                repeats = self.codes.take(longer, mode="clip") == self.codes[queue.suffixes[first]]
+                in_run = np.logical_and.accumulate(repeats & (longer >= 0))
+                queue.push(np.full(in_run.sum(), symbol), longer[in_run], _UNKNOWN)
+                n_longest += int(in_run[-1].sum())
+            stop = int(queue.tails[symbol])
+            first = stop - n_longest
+
     def _sweep(self, queue: _SuffixQueue, descending: bool, prefixes: _Prefixes | None) -> None:
         """Pop every suffix, and push the one that starts a symbol earlier if it is of the kind being induced.
 
         Two suffixes pushed in a row for one symbol share one more symbol than the least common prefix popped between
-        them. Only the first pushed from each bulk, and the seeds, are compared directly.
+        them. Only the first pushed from each bulk, the seeds and the runs are compared directly.
         """
         previous = self.size
-        for part in queue.drain():
+        for part in queue.drain(self._push_runs):
             suffixes = queue.suffixes[part].astype(np.intp)
             codes = self.codes.take(suffixes - 1, mode="clip")
-            codes = self.n_codes - 1 - codes if descending else codes
-            rows = np.flatnonzero((codes & 1 == 0) & (suffixes > 0))
-            symbols, rows = _by_symbol(codes[rows] >> 1, rows)
+            rows = np.flatnonzero((codes & 1 == descending) & (codes != self.codes.take(suffixes, mode="clip")))
+            symbols, rows = _by_symbol((self.n_codes - 1 - codes[rows] if descending else codes[rows]) >> 1, rows)
             induced = _UNKNOWN
             if prefixes:
                 common, held = queue.prefixes[part], np.flatnonzero(suffixes != _EMPTY)
@@ -150,26 +172,24 @@ class _Level:
         self._sweep(_SuffixQueue(suffixes[::-1], common, mirrored[:-1:2], mirrored[1::2]), True, prefixes)
         return suffixes
 
-    def _differ(self, seeds: np.ndarray, ones: np.ndarray, others: np.ndarray) -> np.ndarray:
-        """Whether the substrings from each of two seeds to its successor differ. The last one equals no other."""
-        last = len(seeds) - 1
-        differ = np.ones(len(ones), bool)
-        rows = np.flatnonzero((ones < last) & (others < last))
-        left, right = seeds[ones[rows]].astype(np.intp), seeds[others[rows]].astype(np.intp)
-        remaining = seeds[ones[rows] + 1] - left
-        alike = np.flatnonzero(remaining == seeds[others[rows] + 1] - right)
-        while len(alike):
-            rows, left, right, remaining = rows[alike], left[alike], right[alike], remaining[alike]
-            equal = self.codes[left + remaining] == self.codes[right + remaining]
-            differ[rows[equal & (remaining == 0)]] = False
-            alike, remaining = np.flatnonzero(equal & (remaining > 0)), remaining - 1
+    def _differ(self, seeds: np.ndarray, numbers: np.ndarray) -> np.ndarray:
+        """Whether each seed's substring, up to the next seed, differs from the one before. The last equals no other."""
+        starts = seeds.take(numbers).astype(np.intp)
+        lengths = seeds.take(numbers + 1, mode="clip") - starts
+        differ = lengths[1:] != lengths[:-1]
+        differ |= lengths[1:] == 0
+        rows, offset = np.flatnonzero(~differ), 0
+        while len(rows):
+            codes = self.codes[offset:]
+            differ[rows] = unequal = codes[starts[rows]] != codes[starts[1:][rows]]
+            rows, offset = rows.compress(~unequal & (lengths[rows] > offset)), offset + 1
         return differ
 
     def _sorted_seeds(self) -> np.ndarray:
         seeds, numbers, n_seeds = *(disk_array(self.size // 2 + 1, self.index) for _ in range(2)), 0
         for part in chunks(self.size):
             found = self._seeds_among(np.arange(part.start, part.stop))
-            seeds[n_seeds : n_seeds + len(found)], numbers[found // 2] = found, n_seeds + np.arange(len(found))
+            seeds[n_seeds : n_seeds + len(found)], numbers[found >> 1] = found, n_seeds + np.arange(len(found))
             n_seeds += len(found)
         seeds = seeds[:n_seeds]
         if n_seeds < 2:
@@ -178,8 +198,8 @@ class _Level:
         names, n_names, previous = disk_array(n_seeds, self.index), 0, n_seeds - 1
         roughly = self._induce(seeds)
         for part in chunks(self.size):
-            found = np.append(previous, numbers[self._seeds_among(roughly[part]) // 2])
-            is_new = self._differ(seeds, found[:-1], found[1:])
+            found = np.append(previous, numbers.take(self._seeds_among(roughly[part]) >> 1))
+            is_new = self._differ(seeds, found)
             names[found[1:]] = n_names + np.cumsum(is_new) - 1
             n_names, previous = n_names + int(is_new.sum()), found[-1]
         del roughly, numbers

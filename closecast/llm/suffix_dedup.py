@@ -22,7 +22,7 @@ WINDOW_BYTES = 50
 SHARD_BYTES = 4 * 2**20
 
 _NO_WINDOW = 0
-# UTF-8 never has this byte. It ends runs of one symbol, which induction has to take one step at a time.
+# UTF-8 never has this byte.
 _SEPARATOR = 0xFF
 
 
