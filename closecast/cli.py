@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from closecast.jobs import JOBS
 from closecast.model.lstm import Widths
-from closecast.model.settings import TrainingSettings
+from closecast.model.settings import TrainingSettings, Windowing
 from closecast.streaming.runner import Follow
 
 
@@ -22,6 +22,10 @@ _OPTIONS = {
     "out_dir": {"help": "where the job keeps its files; default: a new folder under spark.checkpoint.dir"},
     "start": {"type": date.fromisoformat, "help": "first day of the history"},
     "run_date": {"type": date.fromisoformat, "help": "the day that the job takes as today"},
+    "symbols": {"nargs": "+", "help": "the symbols to work on; default: all"},
+    "days": {"type": int, "help": "calendar days of bars to read"},
+    "train_share": {"type": float, "help": "the part of each history that trains"},
+    "val_share": {"type": float, "help": "the part of each history that validates"},
     "days_ahead": {"type": int, "help": "steps to forecast"},
     "horizons": {"type": int, "nargs": "+", "help": "steps to report"},
     "count": {"type": int, "help": "rows per symbol"},
@@ -32,6 +36,9 @@ _OPTIONS = {
     "sample_log": {"help": "a log written by log_probe_samples or stream_probe_log, to include as well"},
 }
 
+# Parameters whose fields each become an option.
+_GROUPS = {"settings": TrainingSettings, "windowing": Windowing}
+
 
 def _flag(name: str) -> str:
     return "--" + name.replace("_", "-")
@@ -43,8 +50,8 @@ def _add_job(parser: argparse.ArgumentParser, job: Callable[..., DataFrame]) ->
     for name, parameter in inspect.signature(job).parameters.items():
         if name in _OPTIONS:
             parser.add_argument(_flag(name), default=parameter.default, **_OPTIONS[name])
-        elif name == "settings":
-            for field in fields(TrainingSettings):
+        elif name in _GROUPS:
+            for field in fields(_GROUPS[name]):
                 kind = float if field.type is float else int
                 parser.add_argument(_flag(field.name), type=kind, default=field.default, help="default: %(default)s")
         elif name == "follow":
@@ -65,10 +72,10 @@ def parse_arguments(argv: Sequence[str] | None = None) -> argparse.Namespace:
 
 def job_options(arguments: argparse.Namespace) -> dict:
     """The keyword arguments for the chosen job."""
-    given = vars(arguments)
-    options = {name: given[name] for name in _OPTIONS if name in given}
-    if "max_epochs" in given:
-        options["settings"] = TrainingSettings(**{field.name: given[field.name] for field in fields(TrainingSettings)})
+    given, parameters = vars(arguments), inspect.signature(JOBS[arguments.job]).parameters
+    options = {name: given[name] for name in _OPTIONS if name in parameters}
+    for name in _GROUPS.keys() & parameters:
+        options[name] = _GROUPS[name](**{field.name: given[field.name] for field in fields(_GROUPS[name])})
     if given.get("follow") or given.get("duration"):
         options["follow"] = Follow(arguments.interval, arguments.duration)
     return options

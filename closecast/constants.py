@@ -23,8 +23,13 @@ SCALED_FEATURES = (
 N_FEATURES = len(FEATURES)
 CLOSE_INDEX = FEATURES.index("close_price")
 
-# Feature rows from which the network predicts the next close, and the most steps a client may ask for.
+# Feature rows from which a network predicts the next close, unless it was saved with another number.
 WINDOW_ROWS = 60
+
+# The shares of a symbol's rows that train and validate. The rest are for testing.
+TRAIN_SHARE, VAL_SHARE = 0.7, 0.15
+
+# The most steps a client may ask for.
 MAX_DAYS_AHEAD = 30
 
 # The steps at which outlooks and multi-step backtests are reported.

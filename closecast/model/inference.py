@@ -13,13 +13,14 @@ from closecast.model.lstm import GATE_BUDGET, Widths
 
 
 class Workload(NamedTuple):
-    """One network, and the windows ``rows[start:start + 60]`` from which it is to predict ``steps`` closes."""
+    """One network, and the windows of ``window_rows`` from each start, from which it is to predict ``steps`` closes."""
 
     widths: Widths
     weights: np.ndarray
     rows: np.ndarray
     starts: np.ndarray
     steps: int = 1
+    window_rows: int = WINDOW_ROWS
 
 
 def predict(workloads: Sequence[Workload]) -> list[np.ndarray]:
@@ -34,9 +35,9 @@ def predict(workloads: Sequence[Workload]) -> list[np.ndarray]:
         size = max(64, _capacity(load.widths) // load.steps // 16 * 16)
         for at in range(0, len(load.starts), size):
             piece = _Piece(load, load.starts[at : at + size], results[-1][at : at + size])
-            by_shape[load.widths, piece.owners.shape, len(piece.beginnings)].append(piece)
+            by_shape[load.widths, piece.owners.shape, len(piece.beginnings), load.window_rows].append(piece)
     with np.errstate(over="ignore", invalid="ignore"):
-        for (widths, (steps, n_windows), _), pieces in by_shape.items():
+        for (widths, (steps, n_windows), *_), pieces in by_shape.items():
             for stack in batched(pieces, max(1, _capacity(widths) // (steps * n_windows))):
                 _unroll(_Networks(widths, np.array([piece.weights for piece in stack], np.float64)), stack)
     return results
@@ -58,14 +59,14 @@ def _padded(positions: np.ndarray) -> np.ndarray:
 class _Piece:
     """Some windows of a workload, and where their predictions go.
 
-    The window of step k, from 0, is the 60 - k real rows from ``start + k`` and then k predicted ones. Windows with
+    The window of step k, from 0, is the real rows from ``start + k`` on and then up to k predicted ones. Windows with
     the same beginning pass through the same states, so their real rows are read only once. ``owners`` gives each
     step's and window's place among the distinct ``beginnings``.
     """
 
     def __init__(self, load: Workload, starts: np.ndarray, closes: np.ndarray):
-        self.weights, self.closes = load.weights, closes
-        self.rows = load.rows[starts.min() : starts.max() + WINDOW_ROWS]
+        self.weights, self.closes, self.window_rows = load.weights, closes, load.window_rows
+        self.rows = load.rows[starts.min() : starts.max() + load.window_rows]
         self.starts = _padded(starts - starts.min())
         beginnings, self.owners = np.unique(self.starts + np.arange(load.steps)[:, None], return_inverse=True)
         self.beginnings = _padded(beginnings)
@@ -110,23 +111,25 @@ def _advance(matrices: np.ndarray, stacked: np.ndarray, cell: np.ndarray, state:
 
 
 def _unroll(networks: _Networks, pieces: Sequence[_Piece]) -> None:
-    steps, n = pieces[0].owners.shape
+    (steps, n), window_rows = pieces[0].owners.shape, pieces[0].window_rows
     inputs = np.hstack([piece.rows.T for piece in pieces]).astype(np.float64, order="C")
     offsets = np.cumsum([0] + [len(piece.rows) for piece in pieces[:-1]])[:, None]
     beginnings = offsets + [piece.beginnings for piece in pieces]
     owners = np.stack([piece.owners + at * beginnings.shape[1] for at, piece in enumerate(pieces)], axis=1)
 
     shared, after_real_rows = networks.blank_memory(beginnings.shape[1]), []
-    for n_read, n_left in enumerate(reversed(range(WINDOW_ROWS))):
+    for n_read, n_left in enumerate(reversed(range(window_rows))):
         networks.read_row(shared, inputs.take(beginnings + n_read, axis=1, mode="clip"))
         if n_left < steps:
             after_real_rows.insert(0, shared.reshape(len(shared), -1).take(owners[n_left], axis=1))
 
-    memory = np.concatenate(after_real_rows, axis=2)
-    newest = inputs.take(offsets + [piece.starts for piece in pieces] + WINDOW_ROWS - 1, axis=1)
+    memory = np.concatenate([*after_real_rows, networks.blank_memory(n * max(steps - window_rows, 0))], axis=2)
+    newest = inputs.take(offsets + [piece.starts for piece in pieces] + window_rows - 1, axis=1)
     closes = [networks.output(memory[..., :n])]
     for n_open in reversed(range(1, steps)):
         memory, newest[CLOSE_INDEX] = memory[..., n:].copy(), closes[-1]
+        if n_open >= window_rows:
+            memory[..., (window_rows - 1) * n : window_rows * n] = networks.blank_memory(n)
         networks.read_row(memory, np.tile(newest, n_open))
         closes.append(networks.output(memory[..., :n]))
     for piece, own in zip(pieces, np.stack(closes, axis=2)):

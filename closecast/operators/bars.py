@@ -69,17 +69,19 @@ def first_rows(rows: DataFrame, count: int) -> DataFrame:
 
 def newest_bars(downloads: DataFrame, run_date: date) -> DataFrame:
     """Each symbol's last bar through ``run_date`` and its age. A missing close stays missing."""
-    newest = F.max(F.struct("trade_date", "fetched_at", "close_price")).alias("bar")
+    # One number orders by day and then by fetch. A struct would do the same, but only by sorting all rows.
+    fetched = F.expr("timestampdiff(MICROSECOND, TIMESTAMP_NTZ '1970-01-01 00:00:00', fetched_at)")
+    recency = F.unix_date("trade_date").cast("decimal(7)") * 10**18 + F.coalesce(fetched, F.lit(0))
     return (
         downloads.where(F.col("trade_date") <= run_date)
         .groupBy("symbol")
-        .agg(newest)
+        .agg(*(F.max_by(name, recency).alias(name) for name in ("trade_date", "fetched_at", "close_price")))
         .select(
             "symbol",
-            F.col("bar.trade_date").alias("last_date"),
-            finite_or_null("bar.close_price").alias("current_price"),
-            "bar.fetched_at",
-            F.datediff(F.lit(run_date), "bar.trade_date").alias("days_stale"),
+            F.col("trade_date").alias("last_date"),
+            finite_or_null("close_price").alias("current_price"),
+            "fetched_at",
+            F.datediff(F.lit(run_date), "trade_date").alias("days_stale"),
         )
     )
 

@@ -3,12 +3,13 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from closecast.constants import N_FEATURES, WINDOW_ROWS
+from closecast.constants import N_FEATURES
 from closecast.execution import task_count
 from closecast.functions.numeric import finite_or_null, holds_finite
 from closecast.operators.scaling import scaler_is_usable
+from closecast.operators.series import window_length
 
-NETWORK_COLUMNS = ("units_1", "units_2", "weights")
+NETWORK_COLUMNS = ("units_1", "units_2", "window_rows", "weights")
 METRIC_NAMES = ("mae", "rmse", "mape")
 
 # Two LSTM layers, each followed by dropout, and the output layer.
@@ -16,10 +17,10 @@ N_LAYERS = 5
 
 
 def model_is_usable() -> Column:
-    """Whether both widths are positive and the weights are exactly as many as they call for, all finite."""
+    """Whether widths and window are positive and the weights are exactly as many as the widths call for, all finite."""
     p, q = F.col("units_1").cast("double"), F.col("units_2").cast("double")
     n_weights = 4 * p * (N_FEATURES + p + 1) + 4 * q * (p + q + 1) + q + 1
-    return holds_finite("weights", n_weights) & (p > 0) & (q > 0)
+    return holds_finite("weights", n_weights) & (p > 0) & (q > 0) & (window_length() > 0)
 
 
 def with_network(rows: DataFrame, models: DataFrame) -> DataFrame:
@@ -27,14 +28,16 @@ def with_network(rows: DataFrame, models: DataFrame) -> DataFrame:
 
     Weights are large. A merge join streams them, and leaves rows that are partitioned by symbol where they are.
     """
-    return rows.join(models.where(model_is_usable()).select("symbol", *NETWORK_COLUMNS).hint("merge"), "symbol")
+    usable = models.where(model_is_usable()).select("symbol", *NETWORK_COLUMNS)
+    return rows.drop("window_rows").join(usable.withColumn("window_rows", window_length()).hint("merge"), "symbol")
 
 
 def with_same_network(rows: DataFrame, model: DataFrame) -> DataFrame:
     """Attach the one row of ``model`` to every symbol's row, by shuffling a copy of it to each task."""
     n_copies = task_count(rows)
     copies = model.withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(n_copies - 1))))
-    return rows.withColumn("copy", F.pmod(F.hash("symbol"), F.lit(n_copies))).join(copies.hint("merge"), "copy")
+    numbered = rows.drop("window_rows").withColumn("copy", F.pmod(F.hash("symbol"), F.lit(n_copies)))
+    return numbered.join(copies.hint("merge"), "copy")
 
 
 def usable_pairs(models: DataFrame, scalers: DataFrame) -> DataFrame:
@@ -47,6 +50,7 @@ def inventory(downloads: DataFrame, models: DataFrame, scalers: DataFrame) -> Da
     stored_models = models.select(
         "symbol",
         model_is_usable().alias("model_usable"),
+        window_length().alias("window_rows"),
         F.array_size("weights").cast("bigint").alias("total_params"),
         *(finite_or_null(f"metrics.{name}").alias(name) for name in METRIC_NAMES),
     )
@@ -78,7 +82,7 @@ def catalog(downloads: DataFrame, models: DataFrame, scalers: DataFrame) -> Data
         "symbol",
         loaded.alias("model_loaded"),
         F.when(loaded, "healthy").otherwise("unhealthy").alias("status"),
-        F.when(loaded, WINDOW_ROWS).alias("sequence_length"),
+        F.when(loaded, F.col("window_rows")).alias("sequence_length"),
         F.when(loaded, N_LAYERS).alias("n_layers"),
         *(F.when(loaded, F.col(name)).alias(name) for name in ("total_params", *METRIC_NAMES)),
     )

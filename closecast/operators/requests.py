@@ -7,7 +7,7 @@ network runs once per symbol and day.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from closecast.constants import FORECAST_LOOKBACK_DAYS, MAX_DAYS_AHEAD, WINDOW_ROWS
+from closecast.constants import FORECAST_LOOKBACK_DAYS, MAX_DAYS_AHEAD
 from closecast.execution import task_count
 from closecast.operators.bars import by_date, current_bars, up_to_here
 from closecast.operators.features import WARM_UP_BARS, is_complete, with_features
@@ -16,7 +16,7 @@ from closecast.operators.keyed import lookup
 from closecast.operators.models import with_network
 from closecast.operators.scaling import scale, to_price
 from closecast.operators.scoring import own_network
-from closecast.operators.series import series_columns
+from closecast.operators.series import series_columns, window_length
 
 ACCEPTED = "accepted"
 DEFAULT_DAYS_AHEAD = 1
@@ -105,8 +105,8 @@ def _timeline(days: DataFrame, bars: DataFrame) -> DataFrame:
     """A symbol's feature rows and requested days in one order, each day knowing what a forecast on it would see.
 
     A forecast may use only its last 150 days of bars. A feature row is the same whichever span it is derived from,
-    as long as the span holds the bars it depends on. So a day has a window exactly if the 60th newest complete row
-    before it depends on no older bar.
+    as long as the span holds the bars it depends on. So a day has a window exactly if the oldest complete row that
+    the window needs depends on no older bar.
     """
     depends_from = F.when(is_complete(), F.lag("trade_date", WARM_UP_BARS).over(by_date()))
     n_tasks = task_count(bars)
@@ -117,15 +117,13 @@ def _timeline(days: DataFrame, bars: DataFrame) -> DataFrame:
     is_day = F.col("run_date").isNotNull()
     order = Window.partitionBy("symbol").orderBy("trade_date", F.asc_nulls_first("run_date"))
     newest_bar = F.last(F.when(~is_day, F.struct("trade_date", "close_price")), True).over(up_to_here(order))
-    window_from = F.expr(f"lag(depends_from, {WINDOW_ROWS}) IGNORE NULLS").over(order)
     earliest = F.date_sub("run_date", FORECAST_LOOKBACK_DAYS)
     day = F.struct(
-        F.coalesce(window_from >= earliest, F.lit(False)).alias("has_window"),
         F.coalesce(newest_bar["trade_date"] >= earliest, F.lit(False)).alias("has_bars"),
         "run_date",
         newest_bar["trade_date"].alias("last_date"),
         newest_bar["close_price"].alias("current_price"),
-        (F.count("depends_from").over(up_to_here(order)) - WINDOW_ROWS).alias("start"),
+        F.count("depends_from").over(up_to_here(order)).cast("int").alias("n_rows"),
     )
     return merged.withColumn("day", F.when(is_day, day))
 
@@ -136,17 +134,26 @@ def _forecast_days(days: DataFrame, bars: DataFrame, models: DataFrame, scalers:
         scale(_timeline(days, bars), scalers)
         .groupBy("symbol", "close_min", "close_range")
         .agg(
-            F.sort_array(F.collect_list("day"), asc=False).alias("days"),
+            F.collect_list("day").alias("days"),
+            F.sort_array(F.collect_list("depends_from")).alias("oldest_bars"),
             F.max("steps").alias("steps"),
             *series_columns(include=F.col("depends_from").isNotNull()),
         )
     )
+
+    def with_window(day: Column) -> Column:
+        start = day["n_rows"] - window_length()
+        has_window = F.get("oldest_bars", start) >= F.date_sub(day["run_date"], FORECAST_LOOKBACK_DAYS)
+        return F.struct(has_window.eqNullSafe(True).alias("has_window"), start.alias("start"), day.alias("day"))
+
     # The days with a window sort first, so the n-th day owns the n-th run of predictions.
+    ordered = with_network(series, models).withColumn("days", F.sort_array(F.transform("days", with_window), asc=False))
     starts = F.filter("days", lambda day: day["has_window"])["start"]
-    scored = with_network(series, models).withColumn("paths", own_network(starts, F.col("steps")))
+    scored = ordered.withColumn("paths", own_network(starts, F.col("steps")))
 
     def with_prices(day: Column, position: Column) -> Column:
         path = F.slice("paths", position * F.col("steps") + 1, F.col("steps"))
         return day.withField("prices", F.transform(path, to_price))
 
-    return scored.select("symbol", F.inline(F.transform("days", with_prices))).drop("start")
+    priced = scored.select("symbol", F.inline(F.transform("days", with_prices)))
+    return priced.select("symbol", "has_window", "prices", "day.*")

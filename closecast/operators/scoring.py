@@ -8,13 +8,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from closecast.constants import CLOSE_INDEX, N_FEATURES, WINDOW_ROWS
+from closecast.constants import CLOSE_INDEX, N_FEATURES
 from closecast.model.arrays import arrow_lists, numpy_lists
 from closecast.model.inference import Workload, predict
 from closecast.model.lstm import Widths
-from closecast.operators.models import NETWORK_COLUMNS
 from closecast.operators.scaling import to_price
-from closecast.operators.series import positions, target_count
+from closecast.operators.series import positions, target_count, window_length
 
 # Given the starts of windows in a row's ``inputs``, the array of their scaled predictions.
 Scorer = Callable[[Column], Column]
@@ -26,15 +25,15 @@ MAX_SHARED_WEIGHTS = 2**24
 def own_network(starts: Column, steps: Column | int = 1) -> Column:
     """The scorer for series that carry their own network: ``steps`` recursive predictions for each start in turn."""
 
-    def score(
-        units_1: pa.Array, units_2: pa.Array, weights: pa.Array, inputs: pa.Array, starts: pa.Array, steps: pa.Array
-    ) -> pa.Array:
-        widths = map(Widths, units_1.to_pylist(), units_2.to_pylist())
+    def score(weights: pa.Array, inputs: pa.Array, starts: pa.Array, *numbers: pa.Array) -> pa.Array:
+        units_1, units_2, steps, window_rows = (column.to_pylist() for column in numbers)
+        widths = map(Widths, units_1, units_2)
         rows = (values.reshape(-1, N_FEATURES) for values in numpy_lists(inputs))
-        workloads = map(Workload, widths, numpy_lists(weights), rows, numpy_lists(starts), steps.to_pylist())
+        workloads = map(Workload, widths, numpy_lists(weights), rows, numpy_lists(starts), steps, window_rows)
         return arrow_lists(predict(list(workloads)))
 
-    return F.arrow_udf(score, "array<double>")(*NETWORK_COLUMNS, F.flatten("inputs"), starts, F.lit(steps))
+    numbers = "units_1", "units_2", F.lit(steps), window_length()
+    return F.arrow_udf(score, "array<double>")("weights", F.flatten("inputs"), starts, *numbers)
 
 
 def check_shareable(n_weights: int) -> None:
@@ -45,49 +44,51 @@ def check_shareable(n_weights: int) -> None:
 
 @contextmanager
 def shared_network(spark: SparkSession, widths: Widths, weights: np.ndarray) -> Iterator[Scorer]:
-    """A scorer that applies one broadcast network to every series, for the actions inside the block."""
+    """A scorer that applies one broadcast network to series of one window length, for the actions inside the block."""
     check_shareable(len(weights))
     broadcast = spark.sparkContext.broadcast(weights)
 
-    def score(inputs: pa.Array, starts: pa.Array) -> pa.Array:
+    def score(inputs: pa.Array, starts: pa.Array, window_rows: pa.Array) -> pa.Array:
         stretches, firsts = numpy_lists(inputs), numpy_lists(starts)
         offsets = np.cumsum([0] + [len(stretch) // N_FEATURES for stretch in stretches])
         rows = np.concatenate(stretches).reshape(-1, N_FEATURES)
         all_starts = np.concatenate([own + offset for own, offset in zip(firsts, offsets)])
-        (closes,) = predict([Workload(widths, broadcast.value, rows, all_starts)])
+        (closes,) = predict([Workload(widths, broadcast.value, rows, all_starts, 1, window_rows[0].as_py())])
         return arrow_lists(np.split(closes, np.cumsum(list(map(len, firsts))))[:-1])
 
     try:
-        yield lambda starts: F.arrow_udf(score, "array<double>")(F.flatten("inputs"), starts)
+        yield lambda starts: F.arrow_udf(score, "array<double>")(F.flatten("inputs"), starts, window_length())
     finally:
         broadcast.destroy()
 
 
 def score_all_windows(series: DataFrame, scorer: Scorer = own_network) -> DataFrame:
-    """One prediction for every 60 successive rows, dated by the last of them."""
-    predictions = scorer(positions(F.array_size("inputs") - WINDOW_ROWS + 1))
+    """One prediction for every window, dated by its last row."""
+    predictions = scorer(positions(F.array_size("inputs") - window_length() + 1))
     return series.select("*", F.posexplode(predictions).alias("start", "scaled_prediction")).select(
         "symbol",
-        F.get("dates", F.col("start") + WINDOW_ROWS - 1).alias("window_end"),
+        F.get("dates", F.col("start") + window_length() - 1).alias("window_end"),
         "scaled_prediction",
         to_price(F.col("scaled_prediction")).alias("predicted_price"),
     )
 
 
 def predict_targets(
-    series: DataFrame, scorer: Scorer = own_network, skip_newest: int = 0, keep: Sequence[str] = ()
+    series: DataFrame, scorer: Scorer = own_network, skip_newest: int = 0, keep: Sequence[str] = (), days_ahead: int = 1
 ) -> DataFrame:
-    """Predict every row that has a window before it, beside its own close and the close of the row before.
+    """Each window's prediction, beside its own last close and the close ``days_ahead`` rows after it.
 
     The last ``skip_newest`` rows are left out, and the series' columns in ``keep`` are passed on.
     """
-    predictions = scorer(positions(target_count() - skip_newest))
-    target = F.col("start") + WINDOW_ROWS
+    if days_ahead < 1:
+        raise ValueError(f"days_ahead must be at least 1, not {days_ahead}")
+    predictions = scorer(positions(target_count() - skip_newest - days_ahead + 1))
+    target = F.col("start") + window_length() + days_ahead - 1
     return series.select("*", F.posexplode(predictions).alias("start", "scaled_prediction")).select(
         "symbol",
         F.get("dates", target).alias("target_date"),
         (F.col("start") + 1).alias("sample_no"),
-        F.get("closes", target - 1).alias("current_price"),
+        F.get("closes", target - days_ahead).alias("current_price"),
         to_price(F.col("scaled_prediction")).alias("predicted_price"),
         F.get("closes", target).alias("actual_price"),
         *keep,
@@ -97,8 +98,8 @@ def predict_targets(
 def scaled_errors(series: DataFrame, scorer: Scorer = own_network) -> DataFrame:
     """Prediction minus scaled close for every target: the ``error`` that training minimises."""
     predictions = scorer(positions(target_count()))
-    scored = series.select("symbol", "inputs", F.posexplode(predictions).alias("start", "scaled_prediction"))
-    target = F.get("inputs", F.col("start") + WINDOW_ROWS)[CLOSE_INDEX]
+    scored = series.select("*", F.posexplode(predictions).alias("start", "scaled_prediction"))
+    target = F.get("inputs", F.col("start") + window_length())[CLOSE_INDEX]
     return scored.select("symbol", (F.col("scaled_prediction") - target).alias("error"))
 
 
@@ -114,14 +115,14 @@ def predict_horizons(series: DataFrame, horizons: Sequence[int]) -> DataFrame:
     start, ahead = F.col("start"), F.col("days_ahead")
     methods = F.create_map(F.lit("one_step"), F.lit(0), F.lit("recursive"), ahead - 1)
     return (
-        numbered.withColumn("start", F.explode(positions(F.array_size("closes") - WINDOW_ROWS - ahead)))
+        numbered.withColumn("start", F.explode(positions(F.array_size("closes") - window_length() - ahead)))
         .select("*", F.explode(methods).alias("method", "step"))
         .select(
             "symbol",
             "days_ahead",
             "method",
-            F.get("closes", start + WINDOW_ROWS - 1).alias("current_price"),
+            F.get("closes", start + window_length() - 1).alias("current_price"),
             to_price(F.get("paths", start * steps + F.col("step"))).alias("predicted_price"),
-            F.get("closes", start + WINDOW_ROWS + ahead - 1).alias("actual_price"),
+            F.get("closes", start + window_length() + ahead - 1).alias("actual_price"),
         )
     )

@@ -1,7 +1,8 @@
 """Series: a symbol's scaled rows packed into one row of arrays, from which its windows are cut where needed.
 
 Successive windows share 59 of their 60 rows, so moving series instead of windows moves a sixtieth of the data.
-A series has at most one entry per day of the job's date range: about 350 KB for ten years.
+A series has at most one entry per day of the job's date range: about 350 KB for ten years. Its column
+``window_rows`` says how long its windows are, and a stored network brings its own value.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from closecast.constants import CLOSE_INDEX, SCALED_FEATURES, WINDOW_ROWS
 
 SERIES_SCHEMA = (
-    "symbol string, close_min double, close_range double, "
+    "symbol string, close_min double, close_range double, window_rows int, "
     "dates array<date>, closes array<double>, inputs array<array<double>>"
 )
 
@@ -25,19 +26,25 @@ def series_columns(include: Column | None = None) -> list[Column]:
     return [rows["trade_date"].alias("dates"), rows["close_price"].alias("closes"), rows["scaled"].alias("inputs")]
 
 
-def pack_series(scaled: DataFrame, *within: str) -> DataFrame:
+def pack_series(scaled: DataFrame, *within: str, window_rows: int = WINDOW_ROWS) -> DataFrame:
     """One series per symbol, or per part of it named by ``within``. Rows partitioned by symbol need no shuffle."""
-    return scaled.groupBy("symbol", *within, "close_min", "close_range").agg(*series_columns())
+    series = scaled.groupBy("symbol", *within, "close_min", "close_range").agg(*series_columns())
+    return series.withColumn("window_rows", F.lit(window_rows))
+
+
+def window_length() -> Column:
+    """The rows in a window of this series or network. Networks that were saved without it have the default."""
+    return F.coalesce("window_rows", F.lit(WINDOW_ROWS))
 
 
 def target_count() -> Column:
     """How many rows of a series have a whole window before them."""
-    return F.greatest(F.array_size("inputs") - WINDOW_ROWS, F.lit(0))
+    return F.greatest(F.array_size("inputs") - window_length(), F.lit(0))
 
 
 def scaled_targets() -> Column:
     """The scaled closes of those rows."""
-    return F.transform(F.slice("inputs", WINDOW_ROWS + 1, target_count()), lambda row: row[CLOSE_INDEX])
+    return F.transform(F.slice("inputs", window_length() + 1, target_count()), lambda row: row[CLOSE_INDEX])
 
 
 def positions(count: Column, stride: int = 1) -> Column:
@@ -48,7 +55,7 @@ def positions(count: Column, stride: int = 1) -> Column:
 def slice_series(series: DataFrame, first_target: Column, n_targets: Column) -> DataFrame:
     """Cut each series down to ``n_targets`` targets from number ``first_target`` (from 0), with their windows."""
     arrays = [name for name in ("dates", "closes", "inputs") if name in series.columns]
-    return series.withColumns({name: F.slice(name, first_target + 1, n_targets + WINDOW_ROWS) for name in arrays})
+    return series.withColumns({name: F.slice(name, first_target + 1, n_targets + window_length()) for name in arrays})
 
 
 def newest_window_rows(scaled: DataFrame) -> DataFrame:

@@ -8,16 +8,17 @@ from closecast.constants import BAR_FIELDS, BAR_KEY, HISTORY_START, RUN_DATE
 from closecast.execution import run_together
 from closecast.operators.bars import history
 from closecast.plans import upkeep
+from closecast.sources.arrivals import consume_new_files
 from closecast.sources.files import save_csv, save_parquet
 from closecast.sources.folders import output_folder
 from closecast.sources.stored_table import KeyedTable
-from closecast.sources.tables import read_table
+from closecast.sources.tables import Symbols, read_table
 from closecast.sources.vendor_csv import accepted_bars, read_vendor_folder, rejected_input
 
 
-def read_history(spark: SparkSession, data_dir: str, start: date, run_date: date) -> DataFrame:
+def read_history(spark: SparkSession, data_dir: str, start: date, run_date: date, symbols: Symbols = None) -> DataFrame:
     """Every symbol's current bars from ``start`` to the day before ``run_date``."""
-    return history(read_table(spark, data_dir, "daily_bars"), start, run_date)
+    return history(read_table(spark, data_dir, "daily_bars", symbols), start, run_date)
 
 
 def collect_bars(
@@ -26,10 +27,11 @@ def collect_bars(
     out_dir: str | None = None,
     start: date = HISTORY_START,
     run_date: date = RUN_DATE,
+    symbols: Symbols = None,
 ) -> DataFrame:
     """Reduce overlapping downloads to one raw bar per symbol and day, and save the history as CSV in ``raw_bars``."""
     out_dir = output_folder(spark, out_dir, "collect_bars")
-    return save_csv(read_history(spark, data_dir, start, run_date), f"{out_dir}/raw_bars")
+    return save_csv(read_history(spark, data_dir, start, run_date, symbols), f"{out_dir}/raw_bars")
 
 
 def import_vendor_files(
@@ -50,23 +52,23 @@ def import_vendor_files(
 
 
 def load_and_merge(spark: SparkSession, data_dir: str, out_dir: str, features_from: date | None = None) -> KeyedTable:
-    """Merge the vendor files into the bar table, which the first call loads from the downloads.
+    """Merge the downloads that no earlier call has read into the bar table, and then the vendor files.
 
     With ``features_from``, the feature table is loaded and then refreshed along with it.
     """
     bars, features = upkeep.open_bars(spark, out_dir), upkeep.open_features(spark, out_dir)
 
-    def merge(downloads: DataFrame, revision: int) -> None:
-        upkeep.merge_bars(bars, downloads, revision)
+    def merge(downloads: DataFrame) -> None:
+        upkeep.merge_bars(bars, downloads, bars.revision + 1)
         if features_from:
             upkeep.catch_up_features(features, bars, features_from)
 
     imported, _ = run_together(
         spark,
         lambda: import_vendor_files(spark, data_dir, out_dir),
-        lambda: merge(read_table(spark, data_dir, "daily_bars"), revision=0),
+        lambda: consume_new_files(spark, data_dir, "daily_bars", f"{out_dir}/loaded_files", merge),
     )
-    merge(upkeep.newest_imports(imported), bars.revision + 1)
+    merge(upkeep.newest_imports(imported))
     return bars
 
 

@@ -8,7 +8,7 @@ from closecast.operators import probes, service_reports
 from closecast.plans.upkeep import catch_up_totals
 from closecast.sources import monitor_log
 from closecast.sources.files import save_parquet
-from closecast.sources.folders import output_folder
+from closecast.sources.folders import exists, output_folder
 from closecast.sources.stored_table import AppendTable, KeyedTable
 from closecast.sources.tables import read_table, table_path
 
@@ -24,17 +24,23 @@ def _log_lines(spark: SparkSession, data_dir: str, log_path: str | None = None)
 def log_probe_samples(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Join raw readings into samples, append those to the CSV ``log``, and return the whole log.
 
-    Readings whose sample lacks another are set aside in ``incomplete``.
+    Readings whose sample lacks another are set aside in ``incomplete``. Neither takes a row that it already has, so
+    a run can be repeated.
     """
     out_dir = output_folder(spark, out_dir, "log_probe_samples")
-    readings = _readings(spark, data_dir)
+    readings, log, incomplete = _readings(spark, data_dir), f"{out_dir}/log", f"{out_dir}/incomplete"
     with cached(compacted(probes.gather_samples(readings))) as gathered:
+        logged = monitor_log.read_samples(spark, log)
+        samples = probes.complete_samples(gathered).join(logged, list(probes.SAMPLE_KEY), "left_anti")
+        strays = probes.stray_readings(readings, gathered)
+        if exists(spark, incomplete):
+            strays = strays.subtract(spark.read.schema(strays.schema).parquet(incomplete))
         run_together(
             spark,
-            lambda: monitor_log.append_samples(probes.complete_samples(gathered), f"{out_dir}/log"),
-            lambda: probes.stray_readings(readings, gathered).write.parquet(f"{out_dir}/incomplete", mode="append"),
+            lambda: monitor_log.append_samples(samples, log),
+            lambda: strays.write.parquet(incomplete, mode="append"),
         )
-    return monitor_log.read_samples(spark, f"{out_dir}/log")
+    return monitor_log.read_samples(spark, log)
 
 
 def read_probe_log(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -54,30 +60,32 @@ def probe_report(
 ) -> DataFrame:
     """Report each service's period, latency, resource use and availability. An absent log gives an empty report.
 
-    The monitors' log is the table ``probe_log``, or whatever lies at ``log_path``. ``sample_log`` adds the folder
-    ``log`` that ``log_probe_samples`` or ``stream_probe_log`` wrote.
+    The log is the table ``probe_log``, or what lies at ``log_path``: the monitors' files, or the folder ``log`` that
+    ``log_probe_samples`` or ``stream_probe_log`` wrote. ``sample_log`` adds such a folder to the monitors' log.
     """
-    samples = monitor_log.logged_samples(_log_lines(spark, data_dir, log_path))
+    if log_path and monitor_log.is_sample_log(spark, log_path):
+        samples = monitor_log.read_samples(spark, log_path)
+    else:
+        samples = monitor_log.logged_samples(_log_lines(spark, data_dir, log_path))
     if sample_log:
         samples = samples.unionByName(monitor_log.read_samples(spark, sample_log))
     return service_reports.service_summary(samples)
 
 
 def daily_service_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Keep the table ``daily`` of availability, latency and resource peaks: start it from the log, then add readings.
+    """Keep the table ``daily`` of availability, latency and resource peaks current, from both log and readings.
 
-    The table ``merged_samples`` remembers which readings were added, so running the job again changes nothing.
+    The table ``merged_samples`` remembers which log lines and readings were added, so each run adds only new ones.
     """
     out_dir = output_folder(spark, out_dir, "daily_service_report")
     daily = KeyedTable(spark, f"{out_dir}/daily", service_reports.DAILY_TOTALS_SCHEMA, service_reports.DAY_KEY)
-    merged = AppendTable(spark, f"{out_dir}/merged_samples", monitor_log.SAMPLE_SCHEMA, probes.SAMPLE_KEY, "sampled_at")
-    logged = service_reports.daily_totals(monitor_log.logged_samples(_log_lines(spark, data_dir)))
+    schema, line_key = f"{monitor_log.SAMPLE_SCHEMA}, log_id bigint, line_no bigint", ("log_id", "line_no")
+    merged = AppendTable(spark, f"{out_dir}/merged_samples", schema, [*probes.SAMPLE_KEY, *line_key], "sampled_at")
+    logged = monitor_log.logged_samples(_log_lines(spark, data_dir), *line_key)
+    # Lines are numbered from 1, so samples made from readings can all stand as line 0.
     arrived = probes.complete_samples(probes.gather_samples(_readings(spark, data_dir)))
-    run_together(
-        spark,
-        lambda: daily.upsert(logged, revision=0),
-        lambda: merged.append(merged.unseen(arrived), max(merged.revision, 0) + 1),
-    )
+    samples = logged.unionByName(arrived.withColumns(dict.fromkeys(line_key, F.lit(0))))
+    merged.append(merged.unseen(samples), merged.revision + 1)
     catch_up_totals(daily, merged, service_reports.daily_totals)
     return service_reports.daily_figures(daily.read())
 

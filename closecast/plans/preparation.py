@@ -5,8 +5,9 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from closecast.constants import BAR_KEY, HISTORY_START, RUN_DATE, SCALED_FEATURES
+from closecast.constants import BAR_KEY, HISTORY_START, RUN_DATE, SCALED_FEATURES, TRAIN_SHARE, VAL_SHARE
 from closecast.execution import cached, run_together, spread_by_symbol
+from closecast.model.settings import Windowing
 from closecast.operators import profile
 from closecast.operators.bars import fill_and_count, first_rows
 from closecast.operators.features import training_features
@@ -17,12 +18,14 @@ from closecast.operators.windows import cut_windows, window_checksum
 from closecast.plans.ingest import read_history
 from closecast.sources.files import read_csv, save_csv, save_parquet
 from closecast.sources.folders import output_folder
-from closecast.sources.tables import FEATURE_SCHEMA
+from closecast.sources.tables import FEATURE_SCHEMA, Symbols
 
 
-def read_features(spark: SparkSession, data_dir: str, start: date, run_date: date) -> DataFrame:
+def read_features(
+    spark: SparkSession, data_dir: str, start: date, run_date: date, symbols: Symbols = None
+) -> DataFrame:
     """The training features of the whole history, partitioned by symbol."""
-    return training_features(spread_by_symbol(read_history(spark, data_dir, start, run_date)))
+    return training_features(spread_by_symbol(read_history(spark, data_dir, start, run_date, symbols)))
 
 
 def filled_bars(
@@ -38,10 +41,11 @@ def feature_table(
     out_dir: str | None = None,
     start: date = HISTORY_START,
     run_date: date = RUN_DATE,
+    symbols: Symbols = None,
 ) -> DataFrame:
     """Fill gaps, derive the ten features of every symbol and day, and save them unscaled as CSV in ``features``."""
     out_dir = output_folder(spark, out_dir, "feature_table")
-    return save_csv(read_features(spark, data_dir, start, run_date), f"{out_dir}/features")
+    return save_csv(read_features(spark, data_dir, start, run_date, symbols), f"{out_dir}/features")
 
 
 def fit_scalers(
@@ -72,13 +76,16 @@ def train_only_scaling(
     out_dir: str | None = None,
     start: date = HISTORY_START,
     run_date: date = RUN_DATE,
+    train_share: float = TRAIN_SHARE,
+    val_share: float = VAL_SHARE,
 ) -> DataFrame:
     """Split the features and scale them by the training rows' bounds alone, so no later extreme leaks into training.
 
     The split features are stored in ``features`` and the bounds in ``scalers``.
     """
     out_dir = output_folder(spark, out_dir, "train_only_scaling")
-    split = save_parquet(with_split(read_features(spark, data_dir, start, run_date)), f"{out_dir}/features")
+    features = read_features(spark, data_dir, start, run_date)
+    split = save_parquet(with_split(features, train_share, val_share), f"{out_dir}/features")
     scalers = save_parquet(fit_bounds(split.where(in_split(TRAIN))), f"{out_dir}/scalers")
     return scale(split, scalers).select(*BAR_KEY, "split_name", *SCALED_FEATURES)
 
@@ -89,6 +96,8 @@ def collect_and_preprocess(
     out_dir: str | None = None,
     start: date = HISTORY_START,
     run_date: date = RUN_DATE,
+    windowing: Windowing = Windowing(),
+    symbols: Symbols = None,
 ) -> DataFrame:
     """Run the whole data preparation on one read of the downloads, and summarise each symbol's three splits.
 
@@ -97,13 +106,13 @@ def collect_and_preprocess(
     """
     out_dir = output_folder(spark, out_dir, "collect_and_preprocess")
     with (
-        cached(spread_by_symbol(read_history(spark, data_dir, start, run_date))) as bars,
+        cached(spread_by_symbol(read_history(spark, data_dir, start, run_date, symbols))) as bars,
         cached(training_features(bars)) as features,
     ):
 
         def scale_and_split() -> DataFrame:
             scalers = save_parquet(fit_bounds(features), f"{out_dir}/scalers")
-            return save_parquet(split_summary(bars, scale(features, scalers)), f"{out_dir}/splits")
+            return save_parquet(split_summary(bars, scale(features, scalers), windowing), f"{out_dir}/splits")
 
         summary, *_ = run_together(
             spark,
@@ -118,16 +127,17 @@ def collect_and_preprocess(
     return summary
 
 
-def split_series(features: DataFrame, scalers: DataFrame) -> DataFrame:
+def split_series(features: DataFrame, scalers: DataFrame, windowing: Windowing = Windowing()) -> DataFrame:
     """One scaled series per symbol and split. Windows are cut within a series, so none crosses a split."""
-    return pack_series(scale(with_split(features), scalers), "split_name")
+    split = with_split(features, windowing.train_share, windowing.val_share)
+    return pack_series(scale(split, scalers), "split_name", window_rows=windowing.window_rows)
 
 
-def store_series(features: DataFrame, out_dir: str) -> DataFrame:
+def store_series(features: DataFrame, out_dir: str, windowing: Windowing = Windowing()) -> DataFrame:
     """Fit ``scalers`` on the features, and store the scaled ``series`` by split: the training data in compact form."""
     with cached(features):
         scalers = save_parquet(fit_bounds(features), f"{out_dir}/scalers")
-        return save_parquet(split_series(features, scalers), f"{out_dir}/series", "split_name")
+        return save_parquet(split_series(features, scalers, windowing), f"{out_dir}/series", "split_name")
 
 
 def read_series(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -135,9 +145,11 @@ def read_series(spark: SparkSession, out_dir: str) -> DataFrame:
     return spark.read.schema(f"{SERIES_SCHEMA}, split_name string").parquet(f"{out_dir}/series")
 
 
-def store_windows(spark: SparkSession, features_dir: str, out_dir: str) -> DataFrame:
+def store_windows(
+    spark: SparkSession, features_dir: str, out_dir: str, windowing: Windowing = Windowing()
+) -> DataFrame:
     """``store_series`` for a saved feature CSV, and then every window in full in ``windows``, by split."""
-    series = store_series(spread_by_symbol(read_csv(spark, features_dir, FEATURE_SCHEMA)), out_dir)
+    series = store_series(spread_by_symbol(read_csv(spark, features_dir, FEATURE_SCHEMA)), out_dir, windowing)
 
     # A single partitioned write would sort the windows by split, and they are sixty times the size of the series.
     def store_split(name: str) -> None:
@@ -154,10 +166,12 @@ def training_windows(
     out_dir: str | None = None,
     start: date = HISTORY_START,
     run_date: date = RUN_DATE,
+    windowing: Windowing = Windowing(),
+    symbols: Symbols = None,
 ) -> DataFrame:
-    """Save the features, store all 60-row windows with their targets, and list the stored windows with a checksum."""
+    """Save the features, store all windows with their targets, and list the stored windows with a checksum."""
     out_dir = output_folder(spark, out_dir, "training_windows")
-    feature_table(spark, data_dir, out_dir, start, run_date)
-    windows = store_windows(spark, f"{out_dir}/features", out_dir)
-    checksum = window_checksum("x").alias("x_checksum")
+    feature_table(spark, data_dir, out_dir, start, run_date, symbols)
+    windows = store_windows(spark, f"{out_dir}/features", out_dir, windowing)
+    checksum = window_checksum("x", windowing.window_rows).alias("x_checksum")
     return windows.select("symbol", "target_date", "split_name", "window_start", "window_end", "y", checksum)

@@ -27,7 +27,7 @@ from closecast.operators.series import newest_window_rows
 from closecast.sources.documents import read_documents, write_documents
 from closecast.sources.files import save_parquet
 from closecast.sources.folders import output_folder
-from closecast.sources.tables import read_serving_tables, read_table
+from closecast.sources.tables import Symbols, read_serving_tables, read_table
 
 
 def _recent_scaled(spark: SparkSession, data_dir: str, run_date: date, days: int) -> DataFrame:
@@ -35,10 +35,11 @@ def _recent_scaled(spark: SparkSession, data_dir: str, run_date: date, days: int
     return scale(serving_features(trailing(downloads, run_date, days)), scalers)
 
 
-def _forecasts(spark: SparkSession, data_dir: str, run_date: date, days_ahead: int) -> DataFrame:
-    downloads, models, scalers = read_serving_tables(spark, data_dir)
-    recent_bars = trailing(downloads, run_date, FORECAST_LOOKBACK_DAYS)
-    return forecasting.forecast_prices(recent_bars, models, scalers, days_ahead)
+def _forecasts(
+    spark: SparkSession, data_dir: str, run_date: date, days_ahead: int, days: int, symbols: Symbols
+) -> DataFrame:
+    downloads, models, scalers = read_serving_tables(spark, data_dir, symbols)
+    return forecasting.forecast_prices(trailing(downloads, run_date, days), models, scalers, days_ahead)
 
 
 def model_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,11 +62,16 @@ def latest_windows(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE
     return newest_window_rows(_recent_scaled(spark, data_dir, run_date, FORECAST_LOOKBACK_DAYS))
 
 
-def forecast_readiness(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+def forecast_readiness(
+    spark: SparkSession,
+    data_dir: str,
+    run_date: date = RUN_DATE,
+    days: int = FORECAST_LOOKBACK_DAYS,
+    symbols: Symbols = None,
+) -> DataFrame:
     """Tell for every known symbol whether it can be forecast on the run date, and if not, why."""
-    downloads, models, scalers = read_serving_tables(spark, data_dir)
-    recent_bars = trailing(downloads, run_date, FORECAST_LOOKBACK_DAYS)
-    return forecasting.readiness(inventory(downloads, models, scalers), recent_bars)
+    downloads, models, scalers = read_serving_tables(spark, data_dir, symbols)
+    return forecasting.readiness(inventory(downloads, models, scalers), trailing(downloads, run_date, days))
 
 
 def forecast_symbols(
@@ -74,10 +80,12 @@ def forecast_symbols(
     out_dir: str | None = None,
     run_date: date = RUN_DATE,
     days_ahead: int = MAX_DAYS_AHEAD,
+    days: int = FORECAST_LOOKBACK_DAYS,
+    symbols: Symbols = None,
 ) -> DataFrame:
     """Forecast every symbol's next closes, with dates and a band, into ``forecasts``. The rest go to ``refused``."""
-    rows = forecasting.forecast_rows(_forecasts(spark, data_dir, run_date, days_ahead))
-    refused = forecast_readiness(spark, data_dir, run_date).where(F.col("status") != forecasting.OK)
+    rows = forecasting.forecast_rows(_forecasts(spark, data_dir, run_date, days_ahead, days, symbols))
+    refused = forecast_readiness(spark, data_dir, run_date, days, symbols).where(F.col("status") != forecasting.OK)
     out_dir = output_folder(spark, out_dir, "forecast_symbols")
     forecasts, _ = run_together(
         spark,
@@ -88,11 +96,18 @@ def forecast_symbols(
 
 
 def forecast_documents(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, run_date: date = RUN_DATE, days_ahead: int = 5
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    run_date: date = RUN_DATE,
+    days_ahead: int = 5,
+    days: int = FORECAST_LOOKBACK_DAYS,
+    symbols: Symbols = None,
 ) -> DataFrame:
     """Publish each symbol's forecast as JSON in ``documents``, and return them with their last step as read back."""
     path = f"{output_folder(spark, out_dir, 'forecast_documents')}/documents"
-    write_documents(forecasting.with_dates_and_band(_forecasts(spark, data_dir, run_date, days_ahead)), path)
+    forecasts = _forecasts(spark, data_dir, run_date, days_ahead, days, symbols)
+    write_documents(forecasting.with_dates_and_band(forecasts), path)
     return read_documents(spark, path).select(
         "symbol",
         "document",
@@ -105,10 +120,15 @@ def forecast_documents(
 
 
 def horizon_summary(
-    spark: SparkSession, data_dir: str, run_date: date = RUN_DATE, horizons: Sequence[int] = REPORTED_HORIZONS
+    spark: SparkSession,
+    data_dir: str,
+    run_date: date = RUN_DATE,
+    horizons: Sequence[int] = REPORTED_HORIZONS,
+    days: int = FORECAST_LOOKBACK_DAYS,
+    symbols: Symbols = None,
 ) -> DataFrame:
     """Give each symbol's expected change at several horizons, and rank the symbols by it, greatest first."""
-    outlooks = forecasting.outlooks(_forecasts(spark, data_dir, run_date, max(horizons)), horizons)
+    outlooks = forecasting.outlooks(_forecasts(spark, data_dir, run_date, max(horizons), days, symbols), horizons)
     return with_rank(outlooks, "change_rank", -F.col("change_pct"), keys=["days_ahead"])
 
 

@@ -45,14 +45,27 @@ def size_in_bytes(spark: SparkSession, folder: str) -> int:
     return file_system.getContentSummary(location).getLength()
 
 
-def _touch(spark: SparkSession, path: str) -> None:
+def file_stamp(spark: SparkSession, uri: str) -> tuple[str, int, int]:
+    """The path, size and modification time of the file that ``DataFrame.inputFiles`` lists as ``uri``."""
+    file_system, location = _locate(spark, spark._jvm.java.net.URI(uri))
+    status = file_system.getFileStatus(location)
+    return location.toString(), status.getLen(), status.getModificationTime()
+
+
+def short_digest(*values: object) -> str:
+    """A name for a file or folder that stands for ``values``."""
+    return hashlib.sha256(repr(values).encode()).hexdigest()[:16]
+
+
+def touch(spark: SparkSession, path: str) -> None:
+    """Make an empty file."""
     file_system, location = _locate(spark, path)
     file_system.create(location).close()
 
 
 def mark_finished(spark: SparkSession, folder: str) -> None:
     """Record that ``folder`` is complete. The marker is an empty file, so it appears whole or not at all."""
-    _touch(spark, f"{folder}/_FINISHED")
+    touch(spark, f"{folder}/_FINISHED")
 
 
 def is_finished(spark: SparkSession, folder: str) -> bool:
@@ -70,7 +83,7 @@ def run_stage(spark: SparkSession, folder: str, fill: Callable[[str], object]) -
 
 def claim_folder(spark: SparkSession, folder: str, *parameters: object) -> None:
     """Tie ``folder`` to a run's parameters, so that a restart cannot mix in stages made with other ones."""
-    marker = f"_RUN-{hashlib.sha256(repr(parameters).encode()).hexdigest()[:16]}"
+    marker = f"_RUN-{short_digest(*parameters)}"
     if any(name.startswith("_RUN-") and name != marker for name in child_names(spark, folder)):
         raise ValueError(f"{folder} holds a run with other parameters: choose a new folder")
-    _touch(spark, f"{folder}/{marker}")
+    touch(spark, f"{folder}/{marker}")

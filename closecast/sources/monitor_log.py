@@ -62,9 +62,9 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     return split.select(*lines.columns, line_kind.alias("line_kind"), "sampled_at", *values)
 
 
-def logged_samples(lines: DataFrame) -> DataFrame:
+def logged_samples(lines: DataFrame, *keep: str) -> DataFrame:
     """The samples among raw log lines, batch or streaming. One that was written twice appears twice."""
-    return classify_lines(lines).where(F.col("line_kind") == "sample").select("service", *SAMPLE_FIELDS)
+    return classify_lines(lines).where(F.col("line_kind") == "sample").select("service", *SAMPLE_FIELDS, *keep)
 
 
 def _typed(name: str, cell: Column) -> Column:
@@ -85,6 +85,13 @@ def append_samples(samples: DataFrame, log_dir: str, batch_id: int | None = None
         write_csv(rows, f"{log_dir}/batch-{batch_id:08d}", "overwrite")
 
 
+def is_sample_log(spark: SparkSession, path: str) -> bool:
+    """Whether the files at ``path`` start with the header that ``append_samples`` writes."""
+    if path.endswith(".parquet") or not exists(spark, path):
+        return False
+    return spark.read.text(path, recursiveFileLookup=True).first() == (",".join(["service", *SAMPLE_FIELDS]),)
+
+
 def read_samples(spark: SparkSession, log_dir: str) -> DataFrame:
     """Everything that ``append_samples`` has written to ``log_dir``."""
     if not exists(spark, log_dir):

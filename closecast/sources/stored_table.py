@@ -9,11 +9,12 @@ A table has one writer at a time. Nothing is ever deleted; ``superseded_folders`
 
 import re
 from collections.abc import Sequence
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DateType, StringType, StructType, TimestampNTZType
 
 from closecast.operators.keyed import latest_versions
 from closecast.sources import folders
@@ -23,6 +24,12 @@ from closecast.sources.tables import no_rows
 # With more folders than this, the newest are merged into one.
 MAX_LIVE_FOLDERS = 16
 
+# Up to this many keys are broadcast, so that the stored rows need no shuffle. More are joined in the usual way.
+MAX_BROADCAST_KEYS = 500_000
+
+# The subfolders into which a table laid out by a name is hashed.
+N_BUCKETS = 16
+
 
 class _Span(NamedTuple):
     """The revisions whose changes one folder holds."""
@@ -31,10 +38,24 @@ class _Span(NamedTuple):
     last: int
 
 
+class _End(NamedTuple):
+    """One end of a range of keys."""
+
+    period: int
+    key: str
+    part: int
+
+
+def _any(conditions: list[Column]) -> Column:
+    half = len(conditions) // 2
+    return _any(conditions[:half]) | _any(conditions[half:]) if half else (conditions or [F.lit(False)])[0]
+
+
 class AppendTable:
     """A table that only gains rows. Rows are read with the ``revision`` that wrote them.
 
-    ``ordered_by`` names a key that grows with time. Files are sorted by it, and lookups skip those out of range.
+    ``ordered_by`` names the key by which files are sorted. A time also gets a subfolder per year, and a lookup reads
+    only the months that it touches. A name gets one per hash bucket, and a lookup reads only the buckets it touches.
     """
 
     def __init__(
@@ -56,7 +77,7 @@ class AppendTable:
 
     def read(self) -> DataFrame:
         """The whole table."""
-        return self._settle(self._scan(self._live), len(self._live))
+        return self.changed_after(-1)
 
     def changed_after(self, revision: int) -> DataFrame:
         """The rows written since ``revision``, for a table that is derived from this one to catch up with."""
@@ -71,17 +92,20 @@ class AppendTable:
     def matching(self, rows: DataFrame, on: Sequence[str] = ()) -> DataFrame:
         """The stored rows that agree with one of ``rows`` in their key, or in the part of it named by ``on``."""
         on = list(on or self.keys)
-        stored = self._scan(self._live)
+        stored, wanted = self._scan(self._live), rows.select(on).distinct()
         if self._live and self._ordered_by in on:
-            stored = stored.where(F.col(self._ordered_by).between(*self._bounds(rows)))
-        return self._settle(stored.join(rows.select(on).distinct(), on, "left_semi"), len(self._live))
-
-    def since(self, starts: DataFrame) -> DataFrame:
-        """The rows from given keys on. ``starts`` has one key for each value of those besides ``ordered_by``."""
-        order, groups = F.col(self._ordered_by), [key for key in self.keys if key != self._ordered_by]
-        stored = self._scan(self._live).where(order >= self._bounds(starts)[0])
-        paired = stored.join(starts.select(*groups, order.alias("since")), groups)
-        return self._settle(paired.where(order >= F.col("since")), len(self._live))
+            touched, n_rows = self._touched(rows, self._ordered_by, self._ordered_by)
+            stored = stored.where(touched)
+            wanted = F.broadcast(rows.select(on)) if n_rows <= MAX_BROADCAST_KEYS else wanted
+        return self._settle(stored.join(wanted, on, "left_semi"), len(self._live))
+
+    def within(self, periods: DataFrame) -> DataFrame:
+        """The rows from ``since`` through ``until``. ``periods`` has those for some values of the other keys."""
+        groups = [key for key in self.keys if key != self._ordered_by]
+        stored = self._scan(self._live).where(self._touched(periods, "since", "until")[0])
+        paired = stored.join(periods.select(*groups, "since", "until"), groups)
+        inside = F.col(self._ordered_by).between(F.col("since"), F.col("until"))
+        return self._settle(paired.where(inside), len(self._live))
 
     def unseen(self, rows: DataFrame) -> DataFrame:
         """One of ``rows`` for each key that is not stored yet."""
@@ -111,20 +135,48 @@ class AppendTable:
         self._write(self._newest(self._scan(self._live[start:])), _Span(self._live[start].first, self.revision))
 
     def _write(self, stamped: DataFrame, span: _Span) -> None:
-        ordered = stamped.sortWithinPartitions(self._ordered_by) if self._ordered_by else stamped
-        save_parquet(ordered, self._folder(span))
+        if self._ordered_by:
+            placed = stamped.withColumn("part", self._part(self._ordered_by)).hint("rebalance", "part")
+            save_parquet(placed.sortWithinPartitions("part", self._ordered_by), self._folder(span), "part")
+        else:
+            save_parquet(stamped, self._folder(span))
         folders.mark_finished(self._spark, self._folder(span))
         self._live = [*(older for older in self._live if older.last < span.first), span]
 
     def _scan(self, spans: Sequence[_Span]) -> DataFrame:
-        if not spans:
-            return no_rows(self._spark, self._schema)
-        return self._spark.read.schema(self._schema).parquet(*map(self._folder, spans))
-
-    def _bounds(self, rows: DataFrame) -> list[Column]:
-        """The least and greatest ``ordered_by`` of ``rows`` as literals, which unlike a join reach the Parquet scan."""
-        extremes = rows.agg(*(extreme(self._ordered_by).cast("string") for extreme in (F.min, F.max))).first()
-        return [F.lit(text).cast(self._schema[self._ordered_by].dataType) for text in extremes]
+        schema = StructType([*self._schema]).add("part", "integer") if self._ordered_by else self._schema
+        scans = [self._spark.read.schema(schema).parquet(self._folder(span)) for span in spans]
+        return reduce(DataFrame.unionByName, scans) if scans else no_rows(self._spark, schema)
+
+    def _is_ordered_by(self, *types: type) -> bool:
+        return isinstance(self._schema[self._ordered_by].dataType, types)
+
+    def _part(self, key: str) -> Column:
+        if self._is_ordered_by(StringType):
+            return F.pmod(F.xxhash64(key), F.lit(N_BUCKETS)).cast("int")
+        return F.year(key) if self._is_ordered_by(DateType, TimestampNTZType) else F.shiftright(key, 32).cast("int")
+
+    def _period(self, key: str) -> Column:
+        """Keys of the same or the next period are looked up as one range. For a time, that is its month."""
+        if self._is_ordered_by(DateType, TimestampNTZType):
+            return 12 * F.year(key) + F.month(key)
+        return 2 * self._part(key)
+
+    def _touched(self, rows: DataFrame, low: str, high: str) -> tuple[Column, int]:
+        """Literal ranges that cover those of ``rows``, and unlike a join reach the scan; and the number of rows."""
+        extremes = F.min(low).alias("low"), F.max(high).alias("high"), F.count("*").alias("n_rows")
+        ends = (F.struct(self._period(end), F.col(end).cast("string"), self._part(end)) for end in ("low", "high"))
+        found = rows.groupBy(self._period(low)).agg(*extremes).select(*ends, "n_rows").collect()
+        ranges = []
+        for first, last in sorted((_End(*row[0]), _End(*row[1])) for row in found if None not in row[0]):
+            if ranges and first.period <= ranges[-1][1].period + 1:
+                first, last = ranges[-1][0], max(ranges.pop()[1], last)
+            ranges.append((first, last))
+
+        key, kind = F.col(self._ordered_by), self._schema[self._ordered_by].dataType
+        keys = [key.between(F.lit(first.key).cast(kind), F.lit(last.key).cast(kind)) for first, last in ranges]
+        parts = [F.col("part").between(first.part, last.part) for first, last in ranges]
+        return _any(keys) & _any([F.isnull("part"), *parts]), sum(row.n_rows for row in found)
 
     def _newest(self, stored: DataFrame) -> DataFrame:
         """Each key's last version. Here no key has a second one."""
@@ -148,6 +200,15 @@ class AppendTable:
 class KeyedTable(AppendTable):
     """A table with one row per key, in which later changes replace or delete earlier rows."""
 
+    def read(self) -> DataFrame:
+        """The whole table. While later changes are few, the first folder is filtered by their keys, not regrouped."""
+        changed = self._scan(self._live[1:]).select(self.keys)
+        if len(self._live) < 2 or changed.count() > MAX_BROADCAST_KEYS:
+            return super().read()
+        base = self._scan(self._live[:1])
+        kept = base.join(F.broadcast(changed), [base[key].eqNullSafe(changed[key]) for key in self.keys], "left_anti")
+        return self._settle(kept, 1).union(self.changed_after(self._live[0].last))
+
     def upsert(self, rows: DataFrame, revision: int, delete_if: Column | None = None) -> None:
         """Store ``rows``, one per key, as change number ``revision``. Those meeting ``delete_if`` remove their key."""
         self._apply(rows, revision, F.lit(False) if delete_if is None else delete_if.eqNullSafe(True))

@@ -1,16 +1,22 @@
 """The input tables. Each is ``<data_dir>/<name>.parquet``, a file or a folder, and is read with a declared schema."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from closecast.sources.files import save_parquet
 
+# The symbols that a job is to work on; all of them if None.
+Symbols = Sequence[str] | None
+
 BAR_SCHEMA = (
     "symbol string, trade_date date, "
     "open_price double, high_price double, low_price double, close_price double, volume bigint"
 )
 FEATURE_SCHEMA = f"{BAR_SCHEMA}, daily_return double, price_range double, ma_7 double, ma_21 double, volatility double"
-NETWORK_SCHEMA = "saved_at timestamp_ntz, units_1 int, units_2 int, weights array<float>"
+NETWORK_SCHEMA = "saved_at timestamp_ntz, units_1 int, units_2 int, weights array<float>, window_rows int"
 BOUNDS_SCHEMA = "feature_min array<double>, feature_max array<double>"
 
 SCHEMAS = {
@@ -42,9 +48,10 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def read_table(spark: SparkSession, data_dir: str, name: str, symbols: Symbols = None) -> DataFrame:
     """One input table, as it is: repeated rows and bad values are left to the operators."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    rows = spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    return rows if symbols is None else rows.where(F.col("symbol").isin(list(symbols)))
 
 
 def save_table(rows: DataFrame, data_dir: str, name: str) -> None:
@@ -52,6 +59,6 @@ def save_table(rows: DataFrame, data_dir: str, name: str) -> None:
     save_parquet(rows.select(StructType.fromDDL(SCHEMAS[name]).names), table_path(data_dir, name))
 
 
-def read_serving_tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+def read_serving_tables(spark: SparkSession, data_dir: str, symbols: Symbols = None) -> tuple[DataFrame, ...]:
     """What every job with stored models reads: the bar downloads, the symbols' models and their scalers."""
-    return tuple(read_table(spark, data_dir, name) for name in ("daily_bars", "symbol_models", "scalers"))
+    return tuple(read_table(spark, data_dir, name, symbols) for name in ("daily_bars", "symbol_models", "scalers"))

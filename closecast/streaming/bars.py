@@ -6,15 +6,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from closecast.constants import BAR_FIELDS, BAR_KEY, FORECAST_LOOKBACK_DAYS, HISTORY_START
-from closecast.execution import checkpointed
 from closecast.functions.dates import weekday_after
 from closecast.operators.bars import current_bars
 from closecast.operators.forecasting import forecast_prices
-from closecast.operators.models import usable_pairs
 from closecast.plans import upkeep
 from closecast.sources.folders import output_folder
 from closecast.sources.stored_table import KeyedTable
-from closecast.sources.tables import SCHEMAS, read_serving_tables
+from closecast.sources.tables import SCHEMAS
 from closecast.streaming.runner import Follow, read_stream, run_stream
 
 _RECENT_SCHEMA = f"symbol string, bars array<struct<{SCHEMAS['daily_bars']}>>"
@@ -58,18 +56,18 @@ def stream_forecast(
     """Keep each symbol's next-day forecast in the table ``forecasts``, as of that symbol's own newest bar.
 
     A symbol's newest date never moves back, so the table ``recent`` needs to keep only the 150 days before it.
-    Models and scalers are read once, at the start.
+    Models and scalers are taken as they are at the start, and a batch reads only those of its own symbols.
     """
     out_dir = output_folder(spark, out_dir, "stream_forecast")
-    _, models, scalers = read_serving_tables(spark, data_dir)
-    pairs = checkpointed(usable_pairs(models, scalers))
-    recent = KeyedTable(spark, f"{out_dir}/recent", _RECENT_SCHEMA, ["symbol"])
+    pairs = upkeep.open_pairs(spark, data_dir, out_dir)
+    recent = KeyedTable(spark, f"{out_dir}/recent", _RECENT_SCHEMA, ["symbol"], ordered_by="symbol")
     forecasts = KeyedTable(spark, f"{out_dir}/forecasts", _FORECAST_SCHEMA, ["symbol"])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         known = recent.matching(batch).select(F.inline("bars"))
         recent.upsert(_recent_bars(batch.unionByName(known)), batch_id)
-        renewed = _next_day_forecasts(recent.changed_after(forecasts.revision), pairs)
+        changed = recent.changed_after(forecasts.revision)
+        renewed = _next_day_forecasts(changed, pairs.matching(changed))
         forecasts.upsert(renewed, recent.revision, delete_if=F.col("last_date").isNull())
 
     run_stream(read_stream(spark, data_dir, "daily_bars", out_dir, follow), handle, out_dir, follow)

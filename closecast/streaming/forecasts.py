@@ -3,17 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from closecast.execution import checkpointed
 from closecast.functions.metrics import confusion_cells
 from closecast.functions.numeric import is_finite
 from closecast.operators.bars import current_bars
 from closecast.operators.evaluation import with_grade, with_previous_close
 from closecast.operators.keyed import add_totals, latest_versions
-from closecast.operators.models import usable_pairs
 from closecast.operators.requests import ANSWER_SCHEMA, answer, answer_rows
+from closecast.plans.upkeep import open_pairs
 from closecast.sources.folders import output_folder
 from closecast.sources.stored_table import AppendTable, KeyedTable
-from closecast.sources.tables import SCHEMAS, read_serving_tables, read_table
+from closecast.sources.tables import SCHEMAS, read_table
 from closecast.streaming.runner import Follow, read_stream, run_stream
 
 _DAY_KEY = ["symbol", "target_date"]
@@ -29,15 +28,15 @@ def stream_requests(
 ) -> DataFrame:
     """Answer or refuse each request exactly once, however often it arrives, appending to the table ``answers``."""
     out_dir = output_folder(spark, out_dir, "stream_requests")
-    downloads, models, scalers = read_serving_tables(spark, data_dir)
-    pairs = checkpointed(usable_pairs(models, scalers))
+    downloads, pairs = read_table(spark, data_dir, "daily_bars"), open_pairs(spark, data_dir, out_dir)
     received = AppendTable(spark, f"{out_dir}/requests", SCHEMAS["forecast_requests"], ["request_id"], "request_id")
     answers = AppendTable(spark, f"{out_dir}/answers", ANSWER_SCHEMA, ["request_id", "step"])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         received.append(received.unseen(batch), batch_id)
         unanswered = received.changed_after(answers.revision)
-        answers.append(answer_rows(answer(unanswered, downloads, pairs, pairs)), received.revision)
+        asked = pairs.matching(unanswered)
+        answers.append(answer_rows(answer(unanswered, downloads, asked, asked)), received.revision)
 
     run_stream(read_stream(spark, data_dir, "forecast_requests", out_dir, follow), handle, out_dir, follow)
     return answers.read().drop("revision")

@@ -23,7 +23,7 @@ def all_finite(values) -> bool:
 def network_output(model: dict, windows) -> np.ndarray:
     """The scaled prediction for each of a list of windows."""
     weights = np.array(model["weights"], np.float64)
-    sequence = np.array(windows, np.float64).reshape(-1, 60, 10).swapaxes(0, 1)
+    sequence = np.array(windows, np.float64).reshape(-1, model.get("window_rows") or 60, 10).swapaxes(0, 1)
     for units in (model["units_1"], model["units_2"]):
         w, u, b, weights = np.split(weights, np.cumsum([sequence.shape[2], units, 1]) * 4 * units)
         cell = state = np.zeros((sequence.shape[1], units))
@@ -88,8 +88,8 @@ def split_targets(n_rows: int) -> dict[str, range]:
     return {"train": range(60, val_from), "val": range(val_from + 60, test_from), "test": range(test_from + 60, n_rows)}
 
 
-def windows_before(rows: np.ndarray, targets) -> np.ndarray:
-    return np.array([rows[target - 60 : target] for target in targets]).reshape(-1, 60, 10)
+def windows_before(rows: np.ndarray, targets, length: int = 60) -> np.ndarray:
+    return np.array([rows[target - length : target] for target in targets]).reshape(-1, length, 10)
 
 
 def recurse(model: dict, windows: np.ndarray, steps: int) -> np.ndarray:
@@ -97,7 +97,7 @@ def recurse(model: dict, windows: np.ndarray, steps: int) -> np.ndarray:
     outputs = []
     for _ in range(steps):
         outputs.append(network_output(model, windows))
-        windows = windows[:, [*range(1, 60), 59]]
+        windows = windows[:, [*range(1, windows.shape[1]), -1]]
         windows[:, -1, CLOSE] = outputs[-1]
     return np.array(outputs)
 

@@ -125,6 +125,20 @@ def plan_of(result: DataFrame) -> str:
     return text.getvalue()
 
 
+def executed_nodes(result: DataFrame) -> Iterator[tuple[str, str, dict[str, int]]]:
+    """Compute a result, and give the name, output columns and metrics of each node in the plan that ran."""
+    result.collect()
+    pending = [result._jdf.queryExecution().executedPlan()]
+    while pending:
+        node = pending.pop()
+        name, metrics, children = node.nodeName().strip(), node.metrics(), node.children()
+        if name == "AdaptiveSparkPlan" or name.endswith("QueryStage"):
+            pending.append(node.executedPlan() if name == "AdaptiveSparkPlan" else node.plan())
+        pending += [children.apply(index) for index in range(children.size())]
+        known = [key for key in ("numFiles", "numOutputRows", "shuffleRecordsWritten") if metrics.contains(key)]
+        yield name, node.output().toString(), {key: metrics.apply(key).value() for key in known}
+
+
 def rows_of(result: DataFrame | Iterable[dict]) -> list[dict]:
     return result.toArrow().to_pylist() if isinstance(result, DataFrame) else list(result)
 

@@ -8,13 +8,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from closecast.operators.bars import current_bars
+from closecast.operators.forecasting import forecast_prices
 from closecast.operators.keyed import lookup
 from closecast.operators.probes import outages
 from closecast.operators.requests import answer
-from closecast.plans import preparation, profiling, serving, track_record, validation
+from closecast.plans import preparation, profiling, serving, track_record, upkeep, validation
 from closecast.sources.tables import SCHEMAS, read_serving_tables, read_table
 from closecast.sources.vendor_csv import accepted_bars
-from tests.support import FETCHED, arrow_table, plan_of, session_conf
+from tests.support import FETCHED, arrow_table, executed_nodes, plan_of, session_conf
 
 
 def operators_of(result) -> Counter:
@@ -63,6 +64,17 @@ def test_requests_read_only_the_bars_of_their_period(spark, small_data_dir):
     assert operators_of(answers)["ArrowEvalPython"] == 1
 
 
+def test_a_batch_of_one_symbol_moves_only_that_symbols_weights(spark, data_dir, out_dir):
+    pairs = upkeep.open_pairs(spark, data_dir, out_dir)
+    symbol = serving.forecast_readiness(spark, data_dir).where("status = 'ok'").first().symbol
+    bars = current_bars(read_table(spark, data_dir, "daily_bars", [symbol]))
+    own = pairs.matching(bars)
+    forecast = forecast_prices(bars, own, own, days_ahead=1)
+    nodes = [metrics for _, columns, metrics in executed_nodes(forecast) if "weights" in columns]
+    assert max(metrics.get("shuffleRecordsWritten", 0) for metrics in nodes) == 1
+    assert max(metrics.get("numFiles", 0) for metrics in nodes) == 1 < len(pairs.read().inputFiles())
+
+
 @pytest.fixture
 def largest_share(spark):
     """The share of a result's rows that its fullest task made, when nothing is broadcast or merged for being small."""

@@ -90,6 +90,18 @@ def test_the_daily_report_takes_each_sample_once(spark, in_dir, out_dir):
         report = rows_of(monitoring.daily_service_report(spark, in_dir, out_dir))
         assert_same_rows(report, sql_rows(in_dir, monitoring_sql.DAILY_SERVICE_FIGURES), ["service"])
         assert report[0]["n_samples"] == n_samples
+    add_rows(in_dir, "probe_log", [{**line, "line_no": 2}, {**line, "log_id": 2}])
+    report = rows_of(monitoring.daily_service_report(spark, in_dir, out_dir))
+    assert_same_rows(report, sql_rows(in_dir, monitoring_sql.DAILY_SERVICE_FIGURES), ["service"])
+    assert report[0]["n_samples"] == 5
+
+
+def test_a_retry_logs_nothing_twice_and_the_report_reads_that_log(spark, in_dir, out_dir):
+    add_rows(in_dir, "probe_readings", sample(1) + sample(2)[:2])
+    for _ in range(2):
+        assert monitoring.log_probe_samples(spark, in_dir, out_dir).count() == 1
+        assert spark.read.parquet(f"{out_dir}/incomplete").count() == 2
+    assert monitoring.probe_report(spark, in_dir, log_path=f"{out_dir}/log").first().n_samples == 1
 
 
 def test_the_sample_log_keeps_earlier_lines_and_skips_empty_batches(spark, tmp_path, out_dir):

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from closecast.sources import stored_table
 from closecast.sources.stored_table import AppendTable, KeyedTable
-from tests.support import plan_of, stopped_at
+from tests.support import executed_nodes, plan_of, stopped_at
 
 SCHEMA = "name string, value int"
 
@@ -80,3 +80,28 @@ def test_a_lookup_reads_only_the_period_that_it_asks_about(spark, out_dir):
     assert sorted(row.day.day for row in table.unseen(days(3, 5, 5)).collect()) == [5]
     assert table.matching(days()).count() == 0
     assert "GreaterThanOrEqual(day,2024-01-03)" in plan_of(table.matching(days(3, 5)))
+
+
+@pytest.fixture
+def ten_years(spark, out_dir):
+    table = KeyedTable(spark, out_dir, "day date, value int", ["day"], "day")
+    table.upsert(spark.range(3653).selectExpr("date'2015-01-01' + int(id) AS day", "0 AS value"), 0)
+    return table, spark.createDataFrame([(date(2015, 3, 2), 1), (date(2024, 12, 31), 1)], "day date, value int")
+
+
+def test_an_old_revision_and_a_new_day_do_not_read_the_years_between(ten_years):
+    table, batch = ten_years
+    found = table.matching(batch)
+    assert sum(metrics.get("numFiles", 0) for _, _, metrics in executed_nodes(found)) == 2
+    assert "LessThanOrEqual(day,2015-03-02)" in plan_of(found) and found.count() == 2
+
+
+@pytest.mark.parametrize(("limit", "n_shuffled"), [(2, 0), (1, 3655)])
+def test_reading_after_a_small_change_shuffles_nothing(ten_years, monkeypatch, limit, n_shuffled):
+    monkeypatch.setattr(stored_table, "MAX_BROADCAST_KEYS", limit)
+    table, batch = ten_years
+    table.upsert(batch, 1)
+    rows = table.read()
+    assert sum(metrics.get("shuffleRecordsWritten", 0) for _, _, metrics in executed_nodes(rows)) == n_shuffled
+    assert rows.agg(F.count("*"), F.sum("value")).first() == (3653, 2)
+    assert table.matching(batch).count() == 2
