@@ -80,7 +80,7 @@ def minhash_classes(docs: DataFrame, family: MinHash = MinHash(), min_pct: int =
             bands = briefly.table(printed).select("holder", F.explode(family.band_keys(F.col("print"))).alias("list"))
             shared = bands.groupBy("list").agg((F.min("holder") != F.max("holder")).alias("shared")).where("shared")
             met = scratch.table(bands.join(briefly.table(shared), "list", "left_semi"))
-        suspects = met.select("holder", F.lit(_ANY_NUMBER).alias("n_shared")).distinct()
+        suspects = scratch.table(met.select("holder", F.lit(_ANY_NUMBER).alias("n_shared")).distinct())
         corpus = ShingledCorpus.of(docs, suspects, family.width, min_pct, scratch)
         entries = scratch.table(met.join(corpus.texts, "holder").select("list", "node", "size"))
         return corpus.classes(entries.withColumn("probes", F.lit(True)))

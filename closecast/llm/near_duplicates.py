@@ -20,6 +20,9 @@ from closecast.llm.scratch import Scratch, lasting_table
 from closecast.llm.similarity import overlap_suffices, sizes_allow, verified
 from closecast.llm.tokens import Texts, map_texts, shingle_sets
 
+# Up to this many suspects, of 16 bytes each, are broadcast. With more, the texts are shuffled to meet them.
+MAX_BROADCAST_SUSPECTS = 2_000_000
+
 # Each side of a tile has about this many tokens. A small set counts as a larger one, which bounds the sets too.
 TILE_TOKENS = 2**18
 _LEAST_SET_WEIGHT = 256
@@ -100,7 +103,7 @@ class ShingledCorpus:
     def of(cls, docs: DataFrame, suspects: DataFrame, width: int, min_pct: int, scratch: Scratch) -> "ShingledCorpus":
         """Measure every document's set, and keep those that can have a partner.
 
-        ``suspects`` gives, by ``holder``, the most tokens that a text can share: ``n_shared``. Others share none.
+        The table ``suspects`` gives, by ``holder``, the most tokens that a text can share: ``n_shared``.
         """
 
         def sets_of(texts: Texts, n_shared: pa.Array) -> pa.Array:
@@ -111,6 +114,8 @@ class ShingledCorpus:
             tokens = pa.ListArray.from_arrays(offsets, hashes[np.repeat(kept, sizes)].view(np.int64))
             return struct_of(size=sizes, tokens=tokens)
 
+        if suspects.count() <= MAX_BROADCAST_SUSPECTS:
+            suspects = F.broadcast(suspects)
         marked = docs.select("doc_id", "text", text_holder()).join(suspects, "holder", "left")
         sets = map_texts(sets_of, "struct<size: long, tokens: array<long>>", whole_text(), F.col("n_shared"))
         named = marked.withColumn("set", sets).select(

@@ -17,6 +17,7 @@ from tests.llm.corpora import bag, edited, frame, long_texts, odd_texts, words
 
 def test_join_on_odd_rows_and_a_large_group(spark, monkeypatch):
     monkeypatch.setattr(near_duplicates, "TILE_TOKENS", 2**15)
+    monkeypatch.setattr(near_duplicates, "MAX_BROADCAST_SUSPECTS", 0)
     rng = random.Random(4)
     original = words(rng, 70)
     group = [(3000 + number, " ".join(edited(rng, original, 1 + number % 4))) for number in range(700)]
