@@ -27,7 +27,7 @@ from closecast.llm.corpus import LAST_ID, document_key, document_order, text_byt
 from closecast.llm.exchange import CROWD, Parcels, Records, bucket_count, has_other_holder, meet_by_hash, select, spread
 from closecast.llm.scratch import Scratch, lasting_table
 from closecast.llm.spill import mapped, spill_file
-from closecast.llm.tokens import Texts
+from closecast.llm.tokens import Texts, mix
 
 SPANS = "array<struct<start: long, end: long>>"
 
@@ -95,7 +95,7 @@ def _anchor_runs(texts: Texts, holders: np.ndarray, matcher: Matcher, gram: int)
     whole = np.flatnonzero(cuts[:-1] + matcher.window <= units.bounds[rows + 1])
     first, last, rows = cuts[whole], cuts[whole + 1] + matcher.window - 2, rows[whole]
     return {
-        "hash": least[first] * np.uint64(2**32 + 1),
+        "hash": mix(least[first]),
         "holder": holders[rows],
         "start": (units.starts[first] - texts.bounds[rows]).astype(np.int32),
         "length": (units.ends[last] - units.starts[first]).astype(np.int32),
@@ -105,8 +105,8 @@ def _anchor_runs(texts: Texts, holders: np.ndarray, matcher: Matcher, gram: int)
 def _join_claims(bucket: pa.Table) -> pa.Table:
     """Unite each document's neighbouring runs that have the same owner, into excerpts of bounded length."""
     claims = _CLAIMS.unpack(bucket)
-    holders, owners = (np.unique(claims[name], return_inverse=True)[1] for name in ("holder", "owner"))
-    pairs = np.unique(holders << 32 | owners, return_inverse=True)[1]
+    names = mix(claims["holder"].view(np.uint64)) ^ claims["owner"].view(np.uint64)
+    pairs = pa.array(names).dictionary_encode().indices.to_numpy().astype(np.int64)
     claims = select(claims, np.argsort(pairs << 32 | claims["start"]))
     starts = claims["start"].astype(np.int64)
     groups = np.cumsum(opens_run(claims["holder"], claims["owner"], starts // _EXCERPT_BYTES))

@@ -16,7 +16,7 @@ from closecast.llm.arrays import bounds_of, ranges, struct_of
 from closecast.llm.induced_sorting import sort_suffixes
 from closecast.llm.passages import SPANS, Matcher, Shard, Units, Verdicts, cut_spans, with_repeated_spans
 from closecast.llm.spill import CHUNK, chunks, disk_array
-from closecast.llm.tokens import Texts, eight_bytes_at, gram_hashes, map_texts, mix
+from closecast.llm.tokens import GOLDEN, Texts, eight_bytes_at, map_texts
 
 WINDOW_BYTES = 50
 SHARD_BYTES = 4 * 2**20
@@ -60,10 +60,11 @@ class _ByteWindows(Matcher):
         self.window, self.gram = window, 8 * max(1, window // 12)
 
     def units(self, texts: Texts, gram: int) -> Units:
-        octets, edges = mix(eight_bytes_at(texts.data).copy()), np.arange(len(texts.data) + 1)
-        grams = gram_hashes(octets, gram // 8, step=8)
-        if gram % 8:
-            grams[: 8 - gram] ^= octets[gram - 8 :]
+        octets, edges = eight_bytes_at(texts.data).copy(), np.arange(len(texts.data) + 1)
+        grams = octets * GOLDEN
+        for offset in (min(start, gram - 8) for start in range(8, gram, 8)):
+            grams[:-offset] += octets[offset:]
+            grams *= GOLDEN
         return Units(edges[:-1], edges[1:], grams, texts.bounds)
 
     def judge(self, shard: Shard) -> Iterator[Verdicts]:

@@ -13,7 +13,7 @@ from closecast.llm.arrays import bounds_of, list_blocks, opens_run, owners_of, r
 BLOCK_BYTES = 2**19
 
 # The constants of the SplitMix64 generator.
-_GOLDEN, _MIX_1, _MIX_2 = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
+GOLDEN, _MIX_1, _MIX_2 = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 _LOW_BYTES = np.array([2 ** (8 * count) - 1 for count in range(9)], np.uint64)
 
 
@@ -84,7 +84,7 @@ class Words(NamedTuple):
             n_more = (lengths[long] - 1) // 8
             word, offset = np.repeat(long, n_more), 8 * ranges(np.ones_like(long), n_more)
             more = octets[self.starts[word] + offset] & _LOW_BYTES[np.minimum(lengths[word] - offset, 8)]
-            hashes[long] += np.add.reduceat(mix(more + offset.view(np.uint64) * _GOLDEN), bounds_of(n_more)[:-1])
+            hashes[long] += np.add.reduceat(mix(more + offset.view(np.uint64) * GOLDEN), bounds_of(n_more)[:-1])
         return hashes
 
 
@@ -114,11 +114,11 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values
 
 
-def gram_hashes(hashes: np.ndarray, width: int, step: int = 1) -> np.ndarray:
-    """For each position, a hash of ``width`` hashes from there on, ``step`` apart. It ignores where texts end."""
+def gram_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
+    """For each position, a hash of ``width`` hashes from there on. It ignores where texts end."""
     grams = hashes.copy()
-    for offset in range(step, width * step, step):
-        grams *= _GOLDEN
+    for offset in range(1, width):
+        grams *= GOLDEN
         grams[:-offset] += hashes[offset:]
     return mix(grams)
 
