@@ -27,15 +27,12 @@ def _lines(docs: DataFrame) -> DataFrame:
     """Each line that has a word, with its ``place`` in the corpus and 96 bits that stand for its text."""
     keyed = docs.select(document_order().alias("order"), document_key().alias("key"), F.col("text").cast("string"))
     lines = keyed.select(*_DOCUMENT, F.posexplode_outer(F.split("text", "\n")).alias("number", "text"))
-    spaced = F.col("text")
-    for space in "\t\v\f\r":
-        spaced = F.replace(spaced, F.lit(space), F.lit(" "))
     return lines.where(_has_word(F.col("text"))).select(
         F.xxhash64("text").alias("line"),
         F.crc32("text").alias("check"),
         F.struct(*_DOCUMENT, "number").alias("place"),
         F.lit(0).alias("n_private"),
-        spaced.alias("text"),
+        "text",
     )
 
 
@@ -45,7 +42,10 @@ def _once(value: Column) -> Column:
 
 
 def _with_words(lines: DataFrame) -> DataFrame:
-    return lines.withColumn("words", _once(F.array_remove(F.split(F.lower("text"), " "), ""))).drop("text")
+    spaced = F.lower("text")
+    for space in "\t\v\f\r":
+        spaced = F.replace(spaced, F.lit(space), F.lit(" "))
+    return lines.withColumn("words", _once(F.array_remove(F.split(spaced, " "), ""))).drop("text")
 
 
 def _starts(width: int) -> Column:
@@ -65,23 +65,26 @@ def _least_overlap(size: Column, min_pct: int) -> Column:
 def _screen(lines: DataFrame, eighths: range, width: int, min_pct: int, scratch: Scratch) -> DataFrame:
     """Count one part of the token universe, and blank the ``text`` of the lines that then cannot have a match.
 
-    Tokens that no other line has are the rarest of all, and ``n_private`` adds them up. In most lines they fill the
-    whole prefix, and a part of the universe is enough to show that.
+    Tokens that no other line has are the rarest of all, and ``n_private`` adds them up. Once there are more than a
+    line can ``spare``, they fill its whole prefix. For most lines a part of the universe is enough to show that.
     """
     start = F.col("start")
     eighth = F.hash(F.get("words", start), F.get("words", start + width // 2)).bitwiseAND(7)
-    starts = _with_words(lines.select("line", "text")).withColumn("start", F.explode_outer(_starts(width)))
-    holders = starts.where(eighth.isin(*eighths)).groupBy(_token(start, width))
-    private = holders.agg(F.min("line").alias("line"), F.max("line").alias("last")).where("line = last")
+    most_tokens = F.greatest(F.size("words") - width + 1, F.lit(1))
+    spare = (most_tokens - _least_overlap(most_tokens, min_pct)).cast("int")
+    words = _with_words(lines.select("line", "text")).withColumn("spare", spare)
+    holders = words.withColumn("start", F.explode_outer(_starts(width))).where(eighth.isin(*eighths))
+    holders = holders.groupBy(_token(start, width)).agg(
+        F.min("line").alias("line"), F.max("line").alias("last"), F.max("spare").alias("spare")
+    )
     # A line's tokens lie in as many different tasks, so counting before the shuffle would gain nothing.
-    counts = scratch.table(private.select("line").repartition("line").groupBy("line").count())
+    private = holders.where("line = last").select("line", "spare").repartition("line")
+    counts = scratch.table(private.groupBy("line").agg(F.count("*").alias("count"), F.max("spare").alias("spare")))
 
     n_private = F.col("n_private") + F.coalesce("count", F.lit(0))
-    n_spaces = F.octet_length("text") - F.octet_length(F.replace("text", F.lit(" ")))
-    most_tokens = F.greatest(n_spaces + 2 - width, F.lit(1))
-    text = F.when(n_private <= most_tokens - _least_overlap(most_tokens, min_pct), F.col("text"))
+    text = F.when(F.isnull("spare") | (n_private <= F.col("spare")), F.col("text"))
     counted = lines.join(counts.hint("shuffle_hash"), "line", "left")
-    return counted.withColumns({"n_private": n_private, "text": text}).drop("count")
+    return counted.withColumns({"n_private": n_private, "text": text}).drop("count", "spare")
 
 
 def _prefixes(sets: DataFrame, min_pct: int, scratch: Scratch) -> DataFrame:
