@@ -129,8 +129,8 @@ def _removed_lines(docs: DataFrame, width: int, min_pct: int) -> DataFrame:
 
         suspects = _screen(distinct.dropna(subset="text"), _OTHER_EIGHTHS, width, min_pct, scratch)
         tokens = F.array_distinct(F.transform(_starts(width), lambda start: _token(start, width)))
-        sets = scratch.table(_with_words(suspects.dropna(subset="text")).select("line", "place", tokens.alias("tokens")))
-        near = _near_copies(sets, min_pct, scratch).withColumn("is_near_copy", F.lit(True))
+        sets = _with_words(suspects.dropna(subset="text")).select("line", "place", tokens.alias("tokens"))
+        near = _near_copies(scratch.table(sets), min_pct, scratch).withColumn("is_near_copy", F.lit(True))
 
         verdicts = distinct.join(near, "line", "left").select(*_LINE, F.col("place").alias("first"), "is_near_copy")
         judged = lines.join(verdicts.hint("shuffle_hash"), _LINE)
