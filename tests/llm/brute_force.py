@@ -27,7 +27,7 @@ def shingle_set(words, width):
 
 
 def similar(one, other, min_pct):
-    return bool(one) and 100 * len(one & other) >= min_pct * len(one | other)
+    return not one.isdisjoint(other) and 100 * len(one & other) >= min_pct * len(one | other)
 
 
 def components(pairs, width=5, min_pct=75):
