@@ -8,7 +8,6 @@ from typing import NamedTuple
 
 import numpy as np
 
-from closecast.llm.arrays import bounds_of, ranges
 from closecast.llm.tokens import Texts
 
 SEGMENT_BYTES = 64
@@ -42,7 +41,8 @@ def cut_segments(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
     lengths = np.diff(texts.bounds)
     counts = -(-lengths // SEGMENT_BYTES)
     symbols = np.full(counts.sum() * SEGMENT_BYTES, PADDING, np.int16)
-    symbols[ranges(bounds_of(counts)[:-1] * SEGMENT_BYTES, lengths)] = texts.data
+    stretches = np.column_stack([lengths, counts * SEGMENT_BYTES - lengths]).ravel()
+    symbols[np.repeat(np.tile([True, False], len(lengths)), stretches)] = texts.data
     return symbols.reshape(-1, SEGMENT_BYTES).T, np.repeat(np.arange(len(counts)), counts)
 
 
