@@ -5,6 +5,8 @@ only if their prefixes in that order meet and the length and positional filters
 Everything here is a built-in Spark function.
 """
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -15,8 +17,8 @@ from closecast.llm.similarity import check_threshold, overlap_suffices, sizes_al
 _DOCUMENT = ["order", "key"]
 _LINE = ["line", "check"]
 
-# The token universe is counted in two parts. Where it is cut changes the work, never the result.
-_FIRST_EIGHTHS, _OTHER_EIGHTHS = range(3), range(3, 8)
+# How many shingles one counted core stands for, in the first and the second screen. This never changes the result.
+_COARSE_REACH, _FINE_REACH = 3, 2
 
 
 def _has_word(text: Column) -> Column:
@@ -31,7 +33,6 @@ def _lines(docs: DataFrame) -> DataFrame:
         F.xxhash64("text").alias("line"),
         F.crc32("text").alias("check"),
         F.struct(*_DOCUMENT, "number").alias("place"),
-        F.lit(0).alias("n_private"),
         "text",
     )
 
@@ -42,10 +43,12 @@ def _once(value: Column) -> Column:
 
 
 def _with_words(lines: DataFrame) -> DataFrame:
+    """Replace ``text`` by its lower-cased ``words``."""
     spaced = F.lower("text")
     for space in "\t\v\f\r":
         spaced = F.replace(spaced, F.lit(space), F.lit(" "))
-    return lines.withColumn("words", _once(F.array_remove(F.split(spaced, " "), ""))).drop("text")
+    words = F.array_remove(F.split(spaced, " "), "")
+    return lines.withColumn("words", _once(words)).drop("text")
 
 
 def _starts(width: int) -> Column:
@@ -62,29 +65,52 @@ def _least_overlap(size: Column, min_pct: int) -> Column:
     return F.ceil(size.cast("long") * min_pct / 100)
 
 
-def _screen(lines: DataFrame, eighths: range, width: int, min_pct: int, scratch: Scratch) -> DataFrame:
-    """Count one part of the token universe, and blank the ``text`` of the lines that then cannot have a match.
+def _cores(lines: DataFrame, reach: int, width: int, min_pct: int) -> DataFrame:
+    """Runs of words that ``reach`` neighbouring shingles contain, with the ``share`` of a prefix that those would fill.
 
-    Tokens that no other line has are the rarest of all, and ``n_private`` adds them up. Once there are more than a
-    line can ``spare``, they fill its whole prefix. For most lines a part of the universe is enough to show that.
+    A core starts at a word that its hash marks, if the next ``reach - 1`` words are unmarked. So a run is a core in
+    every line or in none, and no shingle contains two. Shares add up to more than 1 once they fill the whole prefix.
     """
-    start = F.col("start")
-    eighth = F.hash(F.get("words", start), F.get("words", start + width // 2)).bitwiseAND(7)
-    most_tokens = F.greatest(F.size("words") - width + 1, F.lit(1))
-    spare = (most_tokens - _least_overlap(most_tokens, min_pct)).cast("int")
-    words = _with_words(lines.select("line", "text")).withColumn("spare", spare)
-    holders = words.withColumn("start", F.explode_outer(_starts(width))).where(eighth.isin(*eighths))
-    holders = holders.groupBy(_token(start, width)).agg(
-        F.min("line").alias("line"), F.max("line").alias("last"), F.max("spare").alias("spare")
+    reach = min(reach, (width + 1) // 2)
+    core_words, start = width - reach + 1, F.col("start")
+    is_marked = [F.hash(F.get("words", start + step)) % reach == 0 for step in range(reach)]
+    is_core = reduce(lambda so_far, marked: so_far & ~marked, is_marked)
+
+    n_shingles = F.greatest(F.size("words") - width + 1, F.lit(1))
+    n_around = F.least(start + 1, n_shingles) - F.greatest(start + 1 - reach, F.lit(0))
+    share = n_around / ((n_shingles - _least_overlap(n_shingles, min_pct)) + 0.5)
+    runs = _with_words(lines.select("line", "text")).withColumn("start", F.explode_outer(_starts(core_words)))
+    return runs.where(is_core).select(_token(start, core_words).alias("core"), "line", share.alias("share"))
+
+
+def _cleared(lines: DataFrame, reach: int, width: int, min_pct: int, scratch: Scratch) -> DataFrame:
+    """Lines whose whole prefix is tokens of their own, so that only an exact copy can match. ``is_single``: none does.
+
+    Tokens that no other line has are the rarest of all, and every shingle around a core of one line is such a token.
+    """
+    cores = _cores(lines, reach, width, min_pct).groupBy("core")
+    holders = cores.agg(
+        F.min("line").alias("line"), F.max("line").alias("last"), F.max("share").alias("share"), F.count("*").alias("n")
     )
-    # A line's tokens lie in as many different tasks, so counting before the shuffle would gain nothing.
-    private = holders.where("line = last").select("line", "spare").repartition("line")
-    counts = scratch.table(private.groupBy("line").agg(F.count("*").alias("count"), F.max("spare").alias("spare")))
+    # A line's cores lie in as many different tasks, so adding up before the shuffle would gain nothing.
+    private = holders.where("line = last").select("line", "share", "n").repartition("line")
+    totals = private.groupBy("line").agg(F.sum("share").alias("share"), (F.min("n") == 1).alias("is_single"))
+    return scratch.table(totals.where("share > 1").drop("share")).hint("shuffle_hash")
+
+
+def _open_lines(docs: DataFrame, width: int, min_pct: int, scratch: Scratch) -> DataFrame:
+    """The lines that may have a match. Those that can only have exact copies come without their ``text``."""
+    lines = _lines(docs)
+    screened = lines.join(_cleared(lines, _COARSE_REACH, width, min_pct, scratch), "line", "left")
+    text = F.when(F.isnull("is_single"), F.col("text"))
+    return screened.where("is_single is not true").withColumn("text", text).drop("is_single")
+
 
-    n_private = F.col("n_private") + F.coalesce("count", F.lit(0))
-    text = F.when(F.isnull("spare") | (n_private <= F.col("spare")), F.col("text"))
-    counted = lines.join(counts.hint("shuffle_hash"), "line", "left")
-    return counted.withColumns({"n_private": n_private, "text": text}).drop("count", "spare")
+def _token_sets(lines: DataFrame, width: int) -> DataFrame:
+    # Lambda functions are interpreted, and there bytes are hashed much faster than strings.
+    words = _with_words(lines).withColumn("words", _once(F.col("words").cast("array<binary>")))
+    tokens = F.array_distinct(F.transform(_starts(width), lambda start: _token(start, width)))
+    return words.select("line", "place", tokens.alias("tokens"))
 
 
 def _prefixes(sets: DataFrame, min_pct: int, scratch: Scratch) -> DataFrame:
@@ -122,15 +148,13 @@ def _removed_lines(docs: DataFrame, width: int, min_pct: int) -> DataFrame:
     """For each document that loses lines, their numbers."""
     check_threshold(width, min_pct)
     with Scratch(docs.sparkSession, "line-dedup") as scratch:
-        lines = scratch.table(_screen(_lines(docs), _FIRST_EIGHTHS, width, min_pct, scratch))
-        firsts = (F.min(name).alias(name) for name in ("place", "n_private", "text"))
-        is_needed = (F.col("n") > 1) | F.isnotnull("text")
-        distinct = scratch.table(lines.groupBy(_LINE).agg(F.count("*").alias("n"), *firsts).where(is_needed))
+        lines = scratch.table(_open_lines(docs, width, min_pct, scratch))
+        distinct = scratch.table(lines.groupBy(_LINE).agg(*(F.min(name).alias(name) for name in ("place", "text"))))
 
-        suspects = _screen(distinct.dropna(subset="text"), _OTHER_EIGHTHS, width, min_pct, scratch)
-        tokens = F.array_distinct(F.transform(_starts(width), lambda start: _token(start, width)))
-        sets = _with_words(suspects.dropna(subset="text")).select("line", "place", tokens.alias("tokens"))
-        near = _near_copies(scratch.table(sets), min_pct, scratch).withColumn("is_near_copy", F.lit(True))
+        suspects = distinct.dropna(subset="text")
+        suspects = suspects.join(_cleared(suspects, _FINE_REACH, width, min_pct, scratch), "line", "left_anti")
+        sets = scratch.table(_token_sets(suspects, width))
+        near = _near_copies(sets, min_pct, scratch).withColumn("is_near_copy", F.lit(True))
 
         verdicts = distinct.join(near, "line", "left").select(*_LINE, F.col("place").alias("first"), "is_near_copy")
         judged = lines.join(verdicts.hint("shuffle_hash"), _LINE)
@@ -141,7 +165,8 @@ def _removed_lines(docs: DataFrame, width: int, min_pct: int) -> DataFrame:
 def _with_kept_text(docs: DataFrame, width: int, min_pct: int) -> DataFrame:
     """Boxed documents with the numbers of their ``removed`` lines, and the ``kept`` text."""
     names = {"order": document_order("row.doc_id"), "key": document_key("row.doc_id", "row.text")}
-    joined = boxed(docs).withColumns(names).join(_removed_lines(docs, width, min_pct), _DOCUMENT, "left")
+    removed = _removed_lines(docs, width, min_pct).hint("shuffle_hash")
+    joined = boxed(docs).withColumns(names).join(removed, _DOCUMENT, "left")
 
     def without_removed(lines: Column) -> Column:
         numbers = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "removed")
