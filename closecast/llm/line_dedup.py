@@ -44,10 +44,9 @@ def _once(value: Column) -> Column:
 
 def _with_words(lines: DataFrame) -> DataFrame:
     """Replace ``text`` by its lower-cased ``words``."""
-    spaced = F.lower("text")
-    for space in "\t\v\f\r":
-        spaced = F.replace(spaced, F.lit(space), F.lit(" "))
-    words = F.array_remove(F.split(spaced, " "), "")
+    text, other_space = F.col("text"), r"[\t-\r]"
+    spaced = F.when(text.rlike(other_space), F.regexp_replace(text, other_space, " ")).otherwise(text)
+    words = F.array_remove(F.split(F.lower(spaced), " "), "")
     return lines.withColumn("words", _once(words)).drop("text")
 
 
@@ -110,18 +109,32 @@ def _token_sets(lines: DataFrame, width: int) -> DataFrame:
     # Lambda functions are interpreted, and there bytes are hashed much faster than strings.
     words = _with_words(lines).withColumn("words", _once(F.col("words").cast("array<binary>")))
     tokens = F.array_distinct(F.transform(_starts(width), lambda start: _token(start, width)))
-    return words.select("line", "place", tokens.alias("tokens"))
+    sets = words.select("line", "place", _once(tokens).alias("tokens"))
+    return sets.withColumn("size", F.size("tokens").cast("long"))
+
+
+def _shared_tokens(sets: DataFrame, scratch: Scratch) -> DataFrame:
+    """Each line's tokens that other lines have too, with the ``count`` of their holders.
+
+    All tokens that just the same two lines hold are neighbours in the order, and travel as one of that ``weight``.
+    """
+    tokens = sets.select("line", F.explode("tokens").alias("token"))
+    ends = F.array(F.min("line"), F.max("line")).alias("ends")
+    holders = tokens.groupBy("token").agg(F.count("*").alias("count"), ends).where("count > 1")
+    merged = F.when(F.col("count") == 2, F.xxhash64("ends")).otherwise(F.col("token")).alias("token")
+    counts = scratch.table(holders.groupBy(merged, "count", "ends").agg(F.count("*").alias("weight")))
+    of_two = counts.where("count = 2").withColumn("line", F.explode("ends"))
+    of_more = tokens.join(counts.where("count > 2").hint("shuffle_hash"), "token")
+    return of_two.unionByName(of_more).drop("ends")
 
 
 def _prefixes(sets: DataFrame, min_pct: int, scratch: Scratch) -> DataFrame:
     """The tokens of each line's prefix that another line has too. ``left`` counts the tokens from this one on."""
-    sized = sets.withColumn("size", F.size("tokens").cast("long"))
-    tokens = sized.select("line", "size", F.explode("tokens").alias("token"))
-    counts = scratch.table(tokens.groupBy("token").count().where("count > 1"))
-    shared = tokens.join(counts.hint("shuffle_hash"), "token")
-    left = F.row_number().over(Window.partitionBy("line").orderBy(F.desc("count"), F.desc("token")))
-    prefixes = shared.withColumn("left", left).where(F.col("left") >= _least_overlap(F.col("size"), min_pct))
-    return prefixes.join(sets.select("line", "place"), "line").select("token", "place", "line", "size", "left")
+    commonest_first = Window.partitionBy("line").orderBy(F.desc("count"), F.desc("token"))
+    left = F.sum("weight").over(commonest_first.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    ranked = _shared_tokens(sets, scratch).withColumn("left", left).join(sets.drop("tokens"), "line")
+    prefixes = ranked.where(F.col("left") >= _least_overlap(F.col("size"), min_pct))
+    return prefixes.select("token", "place", "line", "size", "left")
 
 
 def _matched(probes: DataFrame, postings: DataFrame, sets: DataFrame, min_pct: int) -> DataFrame:
