@@ -1,4 +1,4 @@
-"""Ranks and percentiles over groups that are too large for one task."""
+"""Ranks, running totals and percentiles over groups that are too large for one task."""
 
 from collections.abc import Mapping, Sequence
 
@@ -16,6 +16,27 @@ _DOUBLINGS_BELOW_ONE = 1100
 # Sketched percentiles are off by at most one part in this many of the group's rows.
 SKETCH_ACCURACY = 5000
 
+# A shuffled order is cut into 2 ** _LOT_BITS lots.
+_LOT_BITS = 14
+
+
+def random_lot(*columns: Column | str) -> Column:
+    """One of 16,384 lots, chosen by a hash of the columns."""
+    return F.shiftright(F.xxhash64(*columns), 64 - _LOT_BITS)
+
+
+def end_to_end(rows: DataFrame, length: Column, lot: Column, order: Sequence[Column | str]) -> DataFrame:
+    """Add ``offset``, the total ``length`` of all rows before each one: by ``lot``, and within a lot by ``order``.
+
+    Every lot is sorted on its own. Only the lots' totals meet in one task, so their number must be bounded.
+    """
+    lotted = rows.withColumn("lot", lot)
+    sizes = lotted.groupBy("lot").agg(F.sum(length).alias("size"))
+    starts = sizes.select("lot", (F.sum("size").over(Window.orderBy("lot")) - F.col("size")).alias("offset"))
+    so_far = Window.partitionBy("lot").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    offset = F.col("offset") + F.sum(length).over(so_far) - length
+    return lotted.join(starts, "lot").select(*rows.columns, offset.alias("offset"))
+
 
 def _slice_of(value: Column) -> Column:
     """A number that never falls as ``value`` rises. It needs no sample of the data, so retries agree on it."""

@@ -8,6 +8,7 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager, redirect_stdout
 from datetime import date, datetime, timedelta
+from pathlib import Path
 from unittest import mock
 
 import duckdb
@@ -154,10 +155,8 @@ def by_key(result: DataFrame | Iterable[dict], *keys: str) -> dict:
 def sql_rows(data_dir: str, sql: str) -> list[dict]:
     """The result of a DuckDB query over the tables in ``data_dir``."""
     with duckdb.connect() as connection:
-        for name in SCHEMAS:
-            path = table_path(data_dir, name)
-            if os.path.exists(path):
-                connection.read_parquet(f"{path}/*.parquet" if os.path.isdir(path) else path).create_view(name)
+        for path in Path(data_dir).glob("*.parquet"):
+            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
         cursor = connection.execute(sql)
         names = [column[0] for column in cursor.description]
         return [dict(zip(names, row)) for row in cursor.fetchall()]
