@@ -22,6 +22,11 @@ def read_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, "benchmark"))
 
 
+def read_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The vectors: ``vec_id``, ``embedding`` and ``label``."""
+    return spark.read.parquet(table_path(data_dir, "embeddings"))
+
+
 def whole_text(text: str = "text") -> Column:
     """A text column with nulls read as empty."""
     return F.coalesce(F.col(text).cast("string"), F.lit(""))

@@ -6,10 +6,12 @@ Texts and lists appear as counts and SHA-256 digests, so that two runs can be co
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from closecast.llm.corpus import read_benchmark, read_documents
+from closecast.llm.corpus import read_benchmark, read_documents, read_embeddings
 from closecast.llm.decontamination import benchmark_hits
+from closecast.llm.graph_search import nearest_neighbours
 from closecast.llm.jaccard_join import jaccard_components
 from closecast.llm.language_id import fit_language_model, identify_languages
+from closecast.llm.lexical_search import search_documents
 from closecast.llm.licenses import scan_licenses
 from closecast.llm.line_dedup import dedup_lines
 from closecast.llm.mixing import mix_plan
@@ -18,6 +20,7 @@ from closecast.llm.substring_dedup import dedup_passages
 from closecast.llm.suffix_dedup import dedup_bytes
 
 _FOLDS = 5
+_QUERY_SPACING = 100
 
 
 def _count(values: Column | str) -> Column:
@@ -116,3 +119,14 @@ def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     numbers = F.array_join(F.col("removed").cast("array<string>"), ",")
     cleaned = dedup_lines(read_documents(spark, data_dir))
     return cleaned.select("doc_id", _count("removed").alias("n_removed"), numbers.alias("removed_lines"), "text")
+
+
+def similar_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the ten nearest of all embeddings for each one whose id is divisible by 100."""
+    embeddings = read_embeddings(spark, data_dir)
+    return nearest_neighbours(embeddings, embeddings.where(F.col("vec_id") % _QUERY_SPACING == 0))
+
+
+def benchmark_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the ten documents that match each benchmark item best, to show where reworded copies may lie."""
+    return search_documents(read_documents(spark, data_dir), read_benchmark(spark, data_dir))

@@ -44,19 +44,28 @@ class Scratch:
     def __init__(self, spark: SparkSession, job: str) -> None:
         self._spark = spark
         self._folder = output_folder(spark, None, job)
-        self._n_tables = 0
+        self._tables: list[DataFrame] = []
 
     def table(self, rows: DataFrame) -> DataFrame:
         """Compute ``rows`` once, and return them as read from their files.
 
         This also lets Spark split a hot key in a later join, which it does not do against a fresh aggregate.
         """
-        self._n_tables += 1
-        return _write_and_read(rows, f"{self._folder}/{self._n_tables}")
+        self._tables.append(_write_and_read(rows, f"{self._folder}/{len(self._tables)}"))
+        return self._tables[-1]
+
+    def release(self, *tables: DataFrame) -> None:
+        """Remove some of this block's tables early, once nothing will read them again."""
+        for number, own in enumerate(self._tables):
+            if any(own is table for table in tables):
+                self._remove(f"{self._folder}/{number}")
 
     def __enter__(self) -> "Scratch":
         return self
 
     def __exit__(self, *_) -> None:
-        folder = self._spark._jvm.org.apache.hadoop.fs.Path(self._folder)
+        self._remove(self._folder)
+
+    def _remove(self, path: str) -> None:
+        folder = self._spark._jvm.org.apache.hadoop.fs.Path(path)
         folder.getFileSystem(self._spark._jsc.hadoopConfiguration()).delete(folder, True)

@@ -1,6 +1,8 @@
 """What the operators must return, computed in the plainest way."""
 
+import math
 import re
+from collections import Counter
 from itertools import combinations
 
 
@@ -85,3 +87,38 @@ def benchmark_hits(pairs, items, window=13):
                     hit.update(range(start, start + width))
                     ids |= windows[run]
         yield doc_id, len(words), sorted(hit), sorted(ids), bool(hit) and 20 * len(hit) >= len(words)
+
+
+def best_documents(pairs, items, count=10):
+    """Item, rank, document and score, from scoring every document for every item."""
+    docs = [(doc_id, Counter(words), len(words)) for doc_id, text in pairs if (words := alphanumeric_words(text))]
+    n_terms, n_holders = sum(length for *_, length in docs), Counter(term for _, held, _ in docs for term in held)
+    for item_id, text in set(items):
+        terms, scored = alphanumeric_words(text), []
+        weights = {term: math.floor(1000 * math.log((2 * len(docs) + 2) / (2 * n_holders[term] + 1))) for term in terms}
+        for doc_id, held, length in docs:
+            damping = 8 * (25 + 75 * length * len(docs) // n_terms)
+            score = sum(weights[term] * (10**9 * held[term] // (1000 * held[term] + damping)) for term in terms)
+            scored += [(-score, doc_id is None, doc_id)] * (score > 0)
+        for rank, (score, _, doc_id) in enumerate(sorted(scored)[:count], 1):
+            yield item_id, rank, doc_id, -score
+
+
+def usable_vectors(rows):
+    """By id, the least vector and label among the rows that take part."""
+    complete = (row for row in rows if None not in row and all(x is not None and math.isfinite(x) for x in row[1]))
+    return {vec_id: (vector, label) for vec_id, vector, label in sorted(complete, reverse=True)}
+
+
+def triplets(rows, spacing, n_positives=5, n_negatives=3):
+    """Anchor, positive, rank, negative and both scores, from scoring every row against every anchor."""
+    usable = {key: ([math.floor(256 * x) for x in vector], label) for key, (vector, label) in usable_vectors(rows).items()}
+    for anchor_id in (vec_id for vec_id in usable if vec_id % spacing == 0):
+        anchor, own_label = usable[anchor_id]
+        scores = {vec_id: sum(x * y for x, y in zip(anchor, vector)) for vec_id, (vector, _) in usable.items()}
+        ranked = sorted(usable.keys() - {anchor_id}, key=lambda vec_id: (-scores[vec_id], vec_id))
+        others = [vec_id for vec_id in ranked if usable[vec_id][1] != own_label]
+        for positive in [vec_id for vec_id in ranked if usable[vec_id][1] == own_label][:n_positives]:
+            hard = [each for each in others if 50 * scores[positive] <= 100 * scores[each] <= 95 * scores[positive]]
+            for rank, negative in enumerate(hard[:n_negatives], 1):
+                yield anchor_id, positive, rank, negative, scores[positive], scores[negative]

@@ -71,3 +71,17 @@ def bag(rows):
     """Rows as a multiset of tuples."""
     rows = rows.collect() if hasattr(rows, "collect") else rows
     return Counter(tuple(tuple(cell) if isinstance(cell, list) else cell for cell in row) for row in rows)
+
+
+def vector_frame(spark, rows):
+    """Rows of id, vector and label in three partitions, with extra columns whose names clash with working ones."""
+    schema = pa.schema({"vec_id": pa.int64(), "embedding": pa.list_(pa.float64()), "label": pa.int32()})
+    table = spark.createDataFrame(pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema))
+    names = (*CLASHING, "vector", "rank", "low", "bucket", "offset", "query_id", "anchor_id")
+    return table.repartition(3).select("*", *(F.lit(f"extra {name}").alias(name) for name in names))
+
+
+def unusable_vectors(first_id, spacing):
+    """Rows that take no part in any search, although their ids would make them queries."""
+    vectors = [None, [None, 1.0], [float("nan"), 1.0], [1.0, float("inf")], [-float("inf")]]
+    return [*((first_id + spacing * at, vector, 0) for at, vector in enumerate(vectors)), (None, [1.0, 1.0], 0)]
