@@ -21,7 +21,10 @@ SCALED_FEATURES = (
     "volatility_scaled",
 )
 N_FEATURES = len(FEATURES)
-CLOSE_INDEX = FEATURES.index("close_price")
+
+# The feature that a network predicts, unless it was trained and saved with another target.
+DEFAULT_TARGET = "close_price"
+CLOSE_INDEX = FEATURES.index(DEFAULT_TARGET)
 
 # Feature rows from which a network predicts the next close, unless it was saved with another number.
 WINDOW_ROWS = 60

@@ -16,11 +16,16 @@ METRIC_NAMES = ("mae", "rmse", "mape")
 N_LAYERS = 5
 
 
+def weight_count() -> Column:
+    """How many weights a network's widths call for."""
+    p, q = F.col("units_1").cast("double"), F.col("units_2").cast("double")
+    return 4 * p * (N_FEATURES + p + 1) + 4 * q * (p + q + 1) + q + 1
+
+
 def model_is_usable() -> Column:
     """Whether widths and window are positive and the weights are exactly as many as the widths call for, all finite."""
-    p, q = F.col("units_1").cast("double"), F.col("units_2").cast("double")
-    n_weights = 4 * p * (N_FEATURES + p + 1) + 4 * q * (p + q + 1) + q + 1
-    return holds_finite("weights", n_weights) & (p > 0) & (q > 0) & (window_length() > 0)
+    positive = (F.col("units_1") > 0) & (F.col("units_2") > 0) & (window_length() > 0)
+    return holds_finite("weights", weight_count()) & positive
 
 
 def with_network(rows: DataFrame, models: DataFrame) -> DataFrame:

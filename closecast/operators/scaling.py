@@ -41,13 +41,17 @@ def scaler_is_usable() -> Column:
     return holds_finite("feature_min", N_FEATURES) & holds_finite("feature_max", N_FEATURES)
 
 
+def _range(low: Column, high: Column) -> Column:
+    return F.when(high == low, 1.0).otherwise(high - low)
+
+
 def scale(features: DataFrame, scalers: DataFrame, keep_unscaled: bool = False) -> DataFrame:
     """Add the ten scaled features, and ``close_min`` and ``close_range`` with which ``to_price`` undoes them.
 
     Nothing is clipped, and a range of zero divides by 1. Symbols without a usable scaler are dropped, or given
     nulls with ``keep_unscaled``. Scalers grow with the data, so they go to their symbol's partition, not to all.
     """
-    ranges = F.zip_with("feature_min", "feature_max", lambda low, high: F.when(high == low, 1.0).otherwise(high - low))
+    ranges = F.zip_with("feature_min", "feature_max", _range)
     usable = scalers.where(scaler_is_usable()).select("symbol", "feature_min", ranges.alias("feature_range"))
     bounded = features.join(usable.hint("shuffle_hash"), "symbol", "left" if keep_unscaled else "inner")
     return bounded.selectExpr(
@@ -66,6 +70,22 @@ def to_price(scaled_close: Column) -> Column:
     return scaled_close * F.col("close_range") + F.col("close_min")
 
 
+def scaled_rows(rows: Column | str) -> Column:
+    """An array of rows of ten features, scaled as by ``scale`` with the scaler that stands beside it."""
+
+    def scaled(value: Column, feature: Column) -> Column:
+        low, high = F.col("feature_min")[feature], F.col("feature_max")[feature]
+        return (value - low) / _range(low, high)
+
+    return F.transform(rows, lambda row: F.transform(row, scaled))
+
+
+def unscaled(value: Column, feature: Column | int) -> Column:
+    """A scaled value of the feature with that number in the feature's own units, by the scaler beside it."""
+    low, high = F.col("feature_min")[feature], F.col("feature_max")[feature]
+    return value * _range(low, high) + low
+
+
 def is_outside(scaled_value: Column) -> Column:
     """Whether a scaled value has left its scaler's range."""
     return ~scaled_value.between(-DRIFT_TOLERANCE, 1 + DRIFT_TOLERANCE)

@@ -42,9 +42,9 @@ def target_count() -> Column:
     return F.greatest(F.array_size("inputs") - window_length(), F.lit(0))
 
 
-def scaled_targets() -> Column:
-    """The scaled closes of those rows."""
-    return F.transform(F.slice("inputs", window_length() + 1, target_count()), lambda row: row[CLOSE_INDEX])
+def scaled_targets(feature: Column | int = CLOSE_INDEX) -> Column:
+    """The scaled values of one feature in those rows."""
+    return F.transform(F.slice("inputs", window_length() + 1, target_count()), lambda row: row[feature])
 
 
 def positions(count: Column, stride: int = 1) -> Column:

@@ -8,10 +8,10 @@ from closecast.constants import BAR_FIELDS, BAR_KEY, HISTORY_START, RUN_DATE
 from closecast.execution import run_together
 from closecast.operators.bars import history
 from closecast.plans import upkeep
+from closecast.plans.vendor_intake import VendorIntake
 from closecast.sources.arrivals import consume_new_files
 from closecast.sources.files import save_csv, save_parquet
 from closecast.sources.folders import output_folder
-from closecast.sources.stored_table import KeyedTable
 from closecast.sources.tables import Symbols, read_table
 from closecast.sources.vendor_csv import accepted_bars, read_vendor_folder, rejected_input
 
@@ -51,35 +51,41 @@ def import_vendor_files(
     return imported
 
 
-def load_and_merge(spark: SparkSession, data_dir: str, out_dir: str, features_from: date | None = None) -> KeyedTable:
-    """Merge the downloads that no earlier call has read into the bar table, and then the vendor files.
+def load_and_merge(spark: SparkSession, data_dir: str, out_dir: str, features_from: date | None = None) -> int:
+    """Merge the downloads that no earlier call has read into the bar table, and then such vendor files.
 
-    With ``features_from``, the feature table is loaded and then refreshed along with it.
+    With ``features_from``, the feature table is loaded and then refreshed along with it. Returns the revision that
+    the bars had between the two steps.
     """
     bars, features = upkeep.open_bars(spark, out_dir), upkeep.open_features(spark, out_dir)
+    vendor, ledger = VendorIntake(spark, data_dir, out_dir), f"{out_dir}/loaded_files"
 
-    def merge(downloads: DataFrame) -> None:
-        upkeep.merge_bars(bars, downloads, bars.revision + 1)
+    def catch_up() -> None:
         if features_from:
             upkeep.catch_up_features(features, bars, features_from)
 
-    imported, _ = run_together(
-        spark,
-        lambda: import_vendor_files(spark, data_dir, out_dir),
-        lambda: consume_new_files(spark, data_dir, "daily_bars", f"{out_dir}/loaded_files", merge),
+    def load(downloads: DataFrame) -> None:
+        upkeep.merge_bars(bars, downloads, bars.revision + 1)
+        catch_up()
+
+    run_together(
+        spark, vendor.parse_new_files, lambda: consume_new_files(spark, data_dir, "daily_bars", ledger, load)
     )
-    merge(upkeep.newest_imports(imported))
-    return bars
+    loaded = bars.revision
+    vendor.merge_into(bars)
+    catch_up()
+    return loaded
 
 
 def merge_downloads(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Upsert the vendor files into the table ``bars``, and return it with what this merge did to each bar.
 
-    New days are inserted and later versions replace stored ones, so merging the same files again changes nothing.
+    New days are inserted and later versions replace stored ones. A rerun with the same ``out_dir`` parses only the
+    files that are new or have changed.
     """
-    bars = load_and_merge(spark, data_dir, output_folder(spark, out_dir, "merge_downloads"))
-    action = upkeep.merge_action(bars.revision).alias("merge_action")
-    return bars.read().select(*BAR_KEY, *BAR_FIELDS, "fetched_at", action)
+    out_dir = output_folder(spark, out_dir, "merge_downloads")
+    action = upkeep.action_after(load_and_merge(spark, data_dir, out_dir)).alias("merge_action")
+    return upkeep.open_bars(spark, out_dir).read().select(*BAR_KEY, *BAR_FIELDS, "fetched_at", action)
 
 
 def refresh_features(

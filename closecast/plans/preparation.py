@@ -5,7 +5,15 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from closecast.constants import BAR_KEY, HISTORY_START, RUN_DATE, SCALED_FEATURES, TRAIN_SHARE, VAL_SHARE
+from closecast.constants import (
+    BAR_KEY,
+    DEFAULT_TARGET,
+    HISTORY_START,
+    RUN_DATE,
+    SCALED_FEATURES,
+    TRAIN_SHARE,
+    VAL_SHARE,
+)
 from closecast.execution import cached, run_together, spread_by_symbol
 from closecast.model.settings import Windowing
 from closecast.operators import profile
@@ -14,6 +22,7 @@ from closecast.operators.features import training_features
 from closecast.operators.scaling import bounds_by_feature, fit_bounds, scale
 from closecast.operators.series import SERIES_SCHEMA, pack_series
 from closecast.operators.splits import SPLITS, TRAIN, in_split, split_summary, with_split
+from closecast.operators.targets import check_targets
 from closecast.operators.windows import cut_windows, window_checksum
 from closecast.plans.ingest import read_history
 from closecast.sources.files import read_csv, save_csv, save_parquet
@@ -146,14 +155,18 @@ def read_series(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def store_windows(
-    spark: SparkSession, features_dir: str, out_dir: str, windowing: Windowing = Windowing()
+    spark: SparkSession,
+    features_dir: str,
+    out_dir: str,
+    windowing: Windowing = Windowing(),
+    target: str = DEFAULT_TARGET,
 ) -> DataFrame:
     """``store_series`` for a saved feature CSV, and then every window in full in ``windows``, by split."""
     series = store_series(spread_by_symbol(read_csv(spark, features_dir, FEATURE_SCHEMA)), out_dir, windowing)
 
     # A single partitioned write would sort the windows by split, and they are sixty times the size of the series.
     def store_split(name: str) -> None:
-        windows = cut_windows(spread_by_symbol(series.where(in_split(name))))
+        windows = cut_windows(spread_by_symbol(series.where(in_split(name))), target)
         windows.write.parquet(f"{out_dir}/windows/split_name={name}", mode="overwrite", compression="zstd")
 
     run_together(spark, *(partial(store_split, name) for name in SPLITS))
@@ -168,10 +181,12 @@ def training_windows(
     run_date: date = RUN_DATE,
     windowing: Windowing = Windowing(),
     symbols: Symbols = None,
+    target: str = DEFAULT_TARGET,
 ) -> DataFrame:
     """Save the features, store all windows with their targets, and list the stored windows with a checksum."""
+    check_targets([target])
     out_dir = output_folder(spark, out_dir, "training_windows")
     feature_table(spark, data_dir, out_dir, start, run_date, symbols)
-    windows = store_windows(spark, f"{out_dir}/features", out_dir, windowing)
+    windows = store_windows(spark, f"{out_dir}/features", out_dir, windowing, target)
     checksum = window_checksum("x", windowing.window_rows).alias("x_checksum")
     return windows.select("symbol", "target_date", "split_name", "window_start", "window_end", "y", checksum)

@@ -19,6 +19,11 @@ FEATURE_SCHEMA = f"{BAR_SCHEMA}, daily_return double, price_range double, ma_7 d
 NETWORK_SCHEMA = "saved_at timestamp_ntz, units_1 int, units_2 int, weights array<float>, window_rows int"
 BOUNDS_SCHEMA = "feature_min array<double>, feature_max array<double>"
 
+# A network for any one feature, with all that is needed to test and apply it.
+TARGET_MODEL_SCHEMA = (
+    f"symbol string, target_name string, {NETWORK_SCHEMA}, train_share double, val_share double, {BOUNDS_SCHEMA}"
+)
+
 SCHEMAS = {
     "daily_bars": f"{BAR_SCHEMA}, fetched_at timestamp_ntz",
     "vendor_files": "file_id bigint, symbol string, fetched_at timestamp_ntz, body string",

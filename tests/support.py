@@ -61,6 +61,13 @@ def add_rows(data_dir: str, name: str, rows: Iterable[dict]) -> None:
     os.rename(f"{folder}/.{file_name}", f"{folder}/{file_name}")
 
 
+def replace_rows(data_dir: str, name: str, rows: Iterable[dict]) -> None:
+    """Rewrite an input table that ``add_rows`` made, so that it holds these rows alone."""
+    for path in Path(table_path(data_dir, name)).iterdir():
+        pq.write_table(arrow_table([], SCHEMAS[name]), path)
+    add_rows(data_dir, name, rows)
+
+
 def table_rows(data_dir: str, name: str) -> list[dict]:
     return pq.read_table(table_path(data_dir, name)).to_pylist()
 
@@ -136,7 +143,7 @@ def executed_nodes(result: DataFrame) -> Iterator[tuple[str, str, dict[str, int]
         if name == "AdaptiveSparkPlan" or name.endswith("QueryStage"):
             pending.append(node.executedPlan() if name == "AdaptiveSparkPlan" else node.plan())
         pending += [children.apply(index) for index in range(children.size())]
-        known = [key for key in ("numFiles", "numOutputRows", "shuffleRecordsWritten") if metrics.contains(key)]
+        known = filter(metrics.contains, ("numFiles", "numOutputRows", "shuffleRecordsWritten", "pythonNumRowsReceived"))
         yield name, node.output().toString(), {key: metrics.apply(key).value() for key in known}
 
 
