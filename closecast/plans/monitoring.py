@@ -1,5 +1,7 @@
 """Monitoring the services that publish forecasts."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,6 +9,8 @@ from closecast.execution import cached, compacted, run_together
 from closecast.operators import probes, service_reports
 from closecast.plans.upkeep import catch_up_totals
 from closecast.sources import monitor_log
+from closecast.sources.arrivals import consume_new_files
+from closecast.sources.day_folders import Days, days_of
 from closecast.sources.files import save_parquet
 from closecast.sources.folders import exists, output_folder
 from closecast.sources.stored_table import AppendTable, KeyedTable
@@ -21,25 +25,51 @@ def _log_lines(spark: SparkSession, data_dir: str, log_path: str | None = None)
     return monitor_log.read_log_lines(spark, log_path or table_path(data_dir, "probe_log"))
 
 
+def _take_in_readings(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str,
+    stored_samples: Callable[[DataFrame, Days], DataFrame],
+    store: Callable[[DataFrame], None],
+) -> None:
+    """Give ``store`` the samples that readings from new files complete, at the cost of those readings' days.
+
+    ``stored_samples(readings, days)`` must include all stored samples that the readings can belong to. Readings whose
+    sample lacks another wait in ``incomplete``, where a later run finds them. Neither gets a row twice, so a run can be
+    stopped or repeated.
+    """
+    incomplete = f"{out_dir}/incomplete"
+
+    def take(readings: DataFrame) -> None:
+        days = days_of(readings, "sampled_at")
+        waiting = monitor_log.read_set_aside(spark, incomplete, days)
+        gathered = probes.gather_samples(readings.unionByName(waiting))
+        unstored = gathered.join(stored_samples(readings, days), list(probes.SAMPLE_KEY), "left_anti")
+        with cached(compacted(unstored)) as new:
+            strays = probes.stray_readings(readings, new).join(waiting, list(probes.READING_KEY), "left_anti")
+            run_together(
+                spark, lambda: store(probes.complete_samples(new)), lambda: monitor_log.set_aside(strays, incomplete)
+            )
+
+    consume_new_files(spark, data_dir, "probe_readings", f"{out_dir}/loaded_files", take)
+
+
 def log_probe_samples(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Join raw readings into samples, append those to the CSV ``log``, and return the whole log.
 
-    Readings whose sample lacks another are set aside in ``incomplete``. Neither takes a row that it already has, so
-    a run can be repeated.
+    The log has a folder per day. A rerun with the same ``out_dir`` reads only new files of readings, and only their
+    days of the log, to keep out samples that it has already. Readings whose sample lacks another are set aside in
+    ``incomplete``, and the sample is logged by the run that gets the last of them.
     """
     out_dir = output_folder(spark, out_dir, "log_probe_samples")
-    readings, log, incomplete = _readings(spark, data_dir), f"{out_dir}/log", f"{out_dir}/incomplete"
-    with cached(compacted(probes.gather_samples(readings))) as gathered:
-        logged = monitor_log.read_samples(spark, log)
-        samples = probes.complete_samples(gathered).join(logged, list(probes.SAMPLE_KEY), "left_anti")
-        strays = probes.stray_readings(readings, gathered)
-        if exists(spark, incomplete):
-            strays = strays.subtract(spark.read.schema(strays.schema).parquet(incomplete))
-        run_together(
-            spark,
-            lambda: monitor_log.append_samples(samples, log),
-            lambda: strays.write.parquet(incomplete, mode="append"),
-        )
+    log = f"{out_dir}/log"
+    _take_in_readings(
+        spark,
+        data_dir,
+        out_dir,
+        stored_samples=lambda _, days: monitor_log.read_samples(spark, log, days),
+        store=lambda samples: monitor_log.append_samples(samples, log),
+    )
     return monitor_log.read_samples(spark, log)
 
 
@@ -75,18 +105,33 @@ def probe_report(
 def daily_service_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep the table ``daily`` of availability, latency and resource peaks current, from both log and readings.
 
-    The table ``merged_samples`` remembers which log lines and readings were added, so each run adds only new ones.
+    The table is first written from the log, and then the days that the readings' samples touch are upserted. A rerun
+    with the same ``out_dir`` reads only new input files. The table ``merged_samples`` remembers which log lines and
+    readings were added, so none counts twice.
     """
     out_dir = output_folder(spark, out_dir, "daily_service_report")
-    daily = KeyedTable(spark, f"{out_dir}/daily", service_reports.DAILY_TOTALS_SCHEMA, service_reports.DAY_KEY)
+    totals = service_reports.DAILY_TOTALS_SCHEMA
+    daily = KeyedTable(spark, f"{out_dir}/daily", totals, service_reports.DAY_KEY, ordered_by="report_date")
     schema, line_key = f"{monitor_log.SAMPLE_SCHEMA}, log_id bigint, line_no bigint", ("log_id", "line_no")
     merged = AppendTable(spark, f"{out_dir}/merged_samples", schema, [*probes.SAMPLE_KEY, *line_key], "sampled_at")
-    logged = monitor_log.logged_samples(_log_lines(spark, data_dir), *line_key)
+
+    def add(samples: DataFrame) -> None:
+        merged.append(samples, merged.revision + 1)
+        catch_up_totals(daily, merged, service_reports.daily_totals)
+
+    def add_lines(lines: DataFrame) -> None:
+        add(merged.unseen(monitor_log.logged_samples(lines, *line_key)))
+
+    if exists(spark, table_path(data_dir, "probe_log")):
+        consume_new_files(spark, data_dir, "probe_log", f"{out_dir}/loaded_files", add_lines)
     # Lines are numbered from 1, so samples made from readings can all stand as line 0.
-    arrived = probes.complete_samples(probes.gather_samples(_readings(spark, data_dir)))
-    samples = logged.unionByName(arrived.withColumns(dict.fromkeys(line_key, F.lit(0))))
-    merged.append(merged.unseen(samples), merged.revision + 1)
-    catch_up_totals(daily, merged, service_reports.daily_totals)
+    _take_in_readings(
+        spark,
+        data_dir,
+        out_dir,
+        stored_samples=lambda readings, _: merged.matching(readings, on=probes.SAMPLE_KEY).where("line_no = 0"),
+        store=lambda samples: add(samples.withColumns(dict.fromkeys(line_key, F.lit(0)))),
+    )
     return service_reports.daily_figures(daily.read())
 
 

@@ -32,17 +32,18 @@ def save_parquet(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(rows.columns)
 
 
-def write_csv(rows: DataFrame, path: str, mode: str) -> None:
+def write_csv(rows: DataFrame, path: str, mode: str, *partition_by: str) -> None:
     """Write CSV files, each starting with a header."""
-    rows.write.mode(mode).options(**_CSV_OPTIONS, maxRecordsPerFile=_CSV_ROWS_PER_FILE).csv(path)
+    writer = rows.write.mode(mode).partitionBy(*partition_by)
+    writer.options(**_CSV_OPTIONS, maxRecordsPerFile=_CSV_ROWS_PER_FILE).csv(path)
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
-    """Read the files of ``write_csv`` under ``path``. Absent files, another header or a damaged row are errors.
+def read_csv(spark: SparkSession, path: str | list[str], schema: StructType | str) -> DataFrame:
+    """Read the files of ``write_csv`` under one or more paths. Absent files, another header or a damaged row are errors.
 
     Text cells are names and labels, so an empty one is read as an empty name and not as null.
     """
-    if not exists(spark, path):
+    if isinstance(path, str) and not exists(spark, path):
         raise FileNotFoundError(f"no CSV files at {path}: run the job that writes them first")
     reader = spark.read.schema(schema).options(**_CSV_OPTIONS)
     rows = reader.csv(path, mode="FAILFAST", enforceSchema=False, multiLine=True, recursiveFileLookup=True)

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from closecast.functions.cells import DECIMAL, TIMESTAMP, parsed_once
+from closecast.sources.day_folders import DAY, Days, by_day, paths_for
 from closecast.sources.files import read_csv, write_csv
 from closecast.sources.folders import exists
 from closecast.sources.tables import SCHEMAS, no_rows
@@ -72,15 +73,15 @@ def _typed(name: str, cell: Column) -> Column:
 
 
 def append_samples(samples: DataFrame, log_dir: str, batch_id: int | None = None) -> None:
-    """Add samples to the CSV log as new files. No samples write nothing, not even a header.
+    """Add samples to the CSV log as new files in the folders of their days. No samples write nothing, not even a header.
 
-    With a ``batch_id``, writing the same batch again replaces its files instead of doubling them.
+    With a ``batch_id`` they go to a folder of that batch instead, which writing the same batch again replaces.
     """
     if samples.isEmpty():
         return
     rows = samples.select("service", *SAMPLE_FIELDS)
     if batch_id is None:
-        write_csv(rows, log_dir, "append")
+        write_csv(by_day(rows, "sampled_at"), log_dir, "append", DAY)
     else:
         write_csv(rows, f"{log_dir}/batch-{batch_id:08d}", "overwrite")
 
@@ -92,8 +93,18 @@ def is_sample_log(spark: SparkSession, path: str) -> bool:
     return spark.read.text(path, recursiveFileLookup=True).first() == (",".join(["service", *SAMPLE_FIELDS]),)
 
 
-def read_samples(spark: SparkSession, log_dir: str) -> DataFrame:
-    """Everything that ``append_samples`` has written to ``log_dir``."""
-    if not exists(spark, log_dir):
-        return no_rows(spark, SAMPLE_SCHEMA)
-    return read_csv(spark, log_dir, SAMPLE_SCHEMA)
+def read_samples(spark: SparkSession, log_dir: str, days: Days = None) -> DataFrame:
+    """Everything that ``append_samples`` has written to ``log_dir``, or only the files that may hold some ``days``."""
+    paths = [log_dir] if days is None and exists(spark, log_dir) else paths_for(spark, log_dir, days)
+    return read_csv(spark, paths, SAMPLE_SCHEMA) if paths else no_rows(spark, SAMPLE_SCHEMA)
+
+
+def set_aside(readings: DataFrame, folder: str) -> None:
+    """Add readings to those that wait in ``folder`` for the rest of their sample."""
+    by_day(readings, "sampled_at").write.parquet(folder, mode="append", partitionBy=DAY)
+
+
+def read_set_aside(spark: SparkSession, folder: str, days: Days = None) -> DataFrame:
+    """The readings that were ever set aside on some ``days``."""
+    paths, schema = paths_for(spark, folder, days), SCHEMAS["probe_readings"]
+    return spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True) if paths else no_rows(spark, schema)

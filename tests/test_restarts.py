@@ -111,7 +111,7 @@ def test_the_sample_log_keeps_earlier_lines_and_skips_empty_batches(spark, tmp_p
         assert Path(out_dir, "log").exists() == bool(n_logged)
     assert monitoring.probe_report(spark, str(tmp_path), sample_log=f"{out_dir}/log").first().n_samples == 2
     assert spark.read.parquet(f"{out_dir}/incomplete").count() == 2
-    text = "".join(path.read_text() for path in Path(out_dir).glob("log/*.csv"))
+    text = "".join(path.read_text() for path in Path(out_dir).glob("log/day=2024-01-02/*.csv"))
     assert "front,2024-01-02T03:01:00.000000,up" in text
 
 
