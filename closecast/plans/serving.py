@@ -24,6 +24,8 @@ from closecast.operators.ordering import with_rank
 from closecast.operators.requests import ACCEPTED, answer, answer_rows, check_requests
 from closecast.operators.scaling import drift_by_feature, scale
 from closecast.operators.series import newest_window_rows
+from closecast.operators.sessions import date_by_sessions
+from closecast.plans.repair import market_calendar
 from closecast.sources.documents import read_documents, write_documents
 from closecast.sources.files import save_parquet
 from closecast.sources.folders import output_folder
@@ -95,6 +97,27 @@ def forecast_symbols(
     return forecasts
 
 
+def forecast_sessions(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    run_date: date = RUN_DATE,
+    days_ahead: int = MAX_DAYS_AHEAD,
+    days: int = FORECAST_LOOKBACK_DAYS,
+    symbols: Symbols = None,
+) -> DataFrame:
+    """Forecast every symbol's next closes into ``forecasts``, dating each step by the market's own sessions.
+
+    A network steps from bar to bar, so this is the date that a step really stands for. Sessions after the run date are
+    projected from the market's usual weekdays and recurring holidays.
+    """
+    out_dir = output_folder(spark, out_dir, "forecast_sessions")
+    steps = forecasting.forecast_rows(_forecasts(spark, data_dir, run_date, days_ahead, days, symbols))
+    calendar = save_parquet(market_calendar(spark, data_dir, out_dir, run_date), f"{out_dir}/sessions")
+    dated = date_by_sessions(steps.select("symbol", "step", "last_date", "predicted_price"), calendar)
+    return save_parquet(dated, f"{out_dir}/forecasts")
+
+
 def forecast_documents(
     spark: SparkSession,
     data_dir: str,

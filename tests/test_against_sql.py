@@ -11,6 +11,8 @@ from closecast.plans import (
     preparation_sql,
     profiling,
     profiling_sql,
+    repair,
+    repair_sql,
     run_history,
     run_history_sql,
     serving,
@@ -36,6 +38,10 @@ CASES = [
     (profiling.return_histogram, profiling_sql.RETURN_HISTOGRAM, "symbol bin_no"),
     (profiling.price_box_stats, profiling_sql.BOX_STATISTICS, "symbol field_name"),
     (profiling.chart_series, profiling_sql.CHART_POINTS, "symbol trade_date"),
+    (repair.market_calendar, repair_sql.PROJECTED_CALENDAR, "trade_date"),
+    (repair.session_coverage, repair_sql.SESSION_COVERAGE, "symbol"),
+    (repair.plan_backfill, repair_sql.MISSING_RANGES, "symbol gap_start"),
+    (repair.adjust_stock_splits, repair_sql.ADJUSTED_BARS, "symbol trade_date"),
     (preparation.filled_bars, preparation_sql.FILLED_BARS, "symbol trade_date"),
     (preparation.feature_table, preparation_sql.TRAINING_FEATURES, "symbol trade_date"),
     (preparation.fit_scalers, preparation_sql.SCALER_BOUNDS, "symbol feature_no"),
