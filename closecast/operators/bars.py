@@ -12,9 +12,9 @@ from closecast.functions.numeric import finite_or_null
 from closecast.operators.keyed import latest_versions
 
 
-def by_date() -> WindowSpec:
-    """A symbol's rows in date order."""
-    return Window.partitionBy("symbol").orderBy("trade_date")
+def by_date(*within: str) -> WindowSpec:
+    """A symbol's rows in date order, or those of each part of it named by ``within``."""
+    return Window.partitionBy("symbol", *within).orderBy("trade_date")
 
 
 def up_to_here(window: WindowSpec) -> WindowSpec:

@@ -15,24 +15,27 @@ SHORT_SPAN, LONG_SPAN = 7, 21
 WARM_UP_BARS = LONG_SPAN
 
 
-def with_features(bars: DataFrame) -> DataFrame:
-    """Add the five derived features to every bar. Spans count bars, and give null unless full and free of nulls."""
-    daily_return = F.try_divide("close_price", F.lag("close_price").over(by_date())) - 1
+def with_features(bars: DataFrame, *within: str) -> DataFrame:
+    """Add the five derived features to every bar. Spans count bars, and give null unless full and free of nulls.
+
+    ``within`` names further columns that tell apart several histories of one symbol.
+    """
+
+    def over_full_span(aggregate: Callable[[str], Column], column: str, span: int) -> Column:
+        frame = by_date(*within).rowsBetween(1 - span, 0)
+        return F.when(F.count(column).over(frame) == span, aggregate(column).over(frame))
+
+    daily_return = F.try_divide("close_price", F.lag("close_price").over(by_date(*within))) - 1
     return bars.withColumn("daily_return", daily_return).withColumns(
         {
             "price_range": F.col("high_price") - F.col("low_price"),
-            "ma_7": _over_full_span(F.avg, "close_price", SHORT_SPAN),
-            "ma_21": _over_full_span(F.avg, "close_price", LONG_SPAN),
-            "volatility": _over_full_span(F.stddev_samp, "daily_return", LONG_SPAN),
+            "ma_7": over_full_span(F.avg, "close_price", SHORT_SPAN),
+            "ma_21": over_full_span(F.avg, "close_price", LONG_SPAN),
+            "volatility": over_full_span(F.stddev_samp, "daily_return", LONG_SPAN),
         }
     )
 
 
-def _over_full_span(aggregate: Callable[[str], Column], column: str, span: int) -> Column:
-    frame = by_date().rowsBetween(1 - span, 0)
-    return F.when(F.count(column).over(frame) == span, aggregate(column).over(frame))
-
-
 def is_complete() -> Column:
     """Whether a row has all ten features, and none of them overflowed."""
     return F.expr(" AND ".join(f"abs(double({name})) < double('inf')" for name in FEATURES)).eqNullSafe(True)

@@ -43,12 +43,26 @@ def _horizon_is_valid() -> Column:
     return F.col("days_ahead").between(1, MAX_DAYS_AHEAD)
 
 
+def _known_symbols(downloads: DataFrame) -> DataFrame:
+    return downloads.select("symbol").distinct().withColumn("known", F.lit(True))
+
+
+def _status() -> Column:
+    status = F.when(~_horizon_is_valid(), "bad_horizon").when(F.col("known"), ACCEPTED).otherwise("unknown_symbol")
+    return status.alias("status")
+
+
 def check_requests(requests: DataFrame, downloads: DataFrame) -> DataFrame:
     """Mark each request ``accepted``, ``bad_horizon`` or ``unknown_symbol``. Nothing is trimmed or clamped."""
     asked = with_default_horizon(requests)
-    symbols = downloads.select("symbol").distinct().withColumn("known", F.lit(True))
-    status = F.when(~_horizon_is_valid(), "bad_horizon").when(F.col("known"), ACCEPTED).otherwise("unknown_symbol")
-    return lookup(asked, symbols, ["symbol"], spread_by="request_id").select(*asked.columns, status.alias("status"))
+    looked_up = lookup(asked, _known_symbols(downloads), ["symbol"], spread_by="request_id")
+    return looked_up.select(*asked.columns, _status())
+
+
+def requested_horizons(requests: DataFrame, downloads: DataFrame) -> DataFrame:
+    """The distinct pairs of ``symbol`` and ``days_ahead``, with the ``status`` that ``check_requests`` gives them."""
+    pairs = requests.select("symbol", "days_ahead").fillna(DEFAULT_DAYS_AHEAD).distinct()
+    return pairs.join(_known_symbols(downloads), "symbol", "left").select(*pairs.columns, _status())
 
 
 def answer(requests: DataFrame, downloads: DataFrame, models: DataFrame, scalers: DataFrame) -> DataFrame:

@@ -103,26 +103,54 @@ def scaled_errors(series: DataFrame, scorer: Scorer = own_network) -> DataFrame:
     return scored.select("symbol", (F.col("scaled_prediction") - target).alias("error"))
 
 
-def predict_horizons(series: DataFrame, horizons: Sequence[int]) -> DataFrame:
-    """For each window and horizon, two predictions of the close that far ahead: ``one_step`` and ``recursive``.
+def case_count(days_ahead: Column) -> Column:
+    """How many windows of a series have an outcome that far ahead. Its newest row, which may still change, is none."""
+    return F.array_size("closes") - window_length() - days_ahead
+
+
+def with_paths(series: DataFrame, horizons: Column) -> DataFrame:
+    """One row per series and ``days_ahead`` of its own ``horizons``, from which ``path_price`` reads predictions.
+
+    One recursion per window, as long as the series' longest horizon, serves all its horizons.
+    """
+    steps = F.array_max(horizons)
+    paths = own_network(positions(case_count(F.array_min(horizons))), steps)
+    return series.withColumns({"paths": paths, "steps": steps}).withColumn("days_ahead", F.explode(horizons))
+
+
+def path_price(start: Column, step: Column | int) -> Column:
+    """The price at a step, from 1, of the recursion that begins with the window at ``start``."""
+    return to_price(F.get("paths", start * F.col("steps") + step - 1))
+
 
-    The first holds the next day's prediction and the second feeds predictions back in. One recursion per window
-    serves all horizons. The series' newest row is never a target.
+def close_after(start: Column, step: Column | int) -> Column:
+    """The close ``step`` rows after the window at ``start``. Step 0 is the window's own last close."""
+    return F.get("closes", start + window_length() + step - 1)
+
+
+def horizon_cases(series: DataFrame, horizons: Column) -> DataFrame:
+    """For each window and horizon, two predictions of the close that far ahead, and whether each called its direction.
+
+    ``one_step`` holds the next day's prediction, and ``recursive`` feeds predictions back in.
     """
-    steps = max(horizons)
-    paths = own_network(positions(target_count() - min(horizons)), steps)
-    numbered = series.withColumn("paths", paths).withColumn("days_ahead", F.explode(F.lit(list(horizons))))
     start, ahead = F.col("start"), F.col("days_ahead")
-    methods = F.create_map(F.lit("one_step"), F.lit(0), F.lit("recursive"), ahead - 1)
-    return (
-        numbered.withColumn("start", F.explode(positions(F.array_size("closes") - window_length() - ahead)))
-        .select("*", F.explode(methods).alias("method", "step"))
-        .select(
-            "symbol",
-            "days_ahead",
-            "method",
-            F.get("closes", start + window_length() - 1).alias("current_price"),
-            to_price(F.get("paths", start * steps + F.col("step"))).alias("predicted_price"),
-            F.get("closes", start + window_length() + ahead - 1).alias("actual_price"),
-        )
+    current, actual = close_after(start, 0), close_after(start, ahead)
+    prices = {"one_step": path_price(start, 1), "recursive": path_price(start, ahead)}
+    return with_paths(series, horizons).withColumn("start", F.explode(positions(case_count(ahead)))).select(
+        "symbol",
+        "days_ahead",
+        F.get("dates", start + window_length() - 1).alias("origin_date"),
+        F.get("dates", start + window_length() + ahead - 1).alias("target_date"),
+        current.alias("current_price"),
+        actual.alias("actual_price"),
+        *(price.alias(f"{method}_price") for method, price in prices.items()),
+        *(((price > current) == (actual > current)).alias(f"{method}_hit") for method, price in prices.items()),
+    )
+
+
+def predict_horizons(series: DataFrame, horizons: Sequence[int]) -> DataFrame:
+    """The ``horizon_cases`` of the same horizons for all series, with one row per case and ``method``."""
+    prices = F.create_map(F.lit("one_step"), "one_step_price", F.lit("recursive"), "recursive_price")
+    return horizon_cases(series, F.lit(list(horizons))).select(
+        "symbol", "days_ahead", F.explode(prices).alias("method", "predicted_price"), "current_price", "actual_price"
     )

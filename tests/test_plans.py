@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from closecast.operators.bars import current_bars
 from closecast.operators.forecasting import forecast_prices
+from closecast.operators.hindsight import histories_as_known
 from closecast.operators.keyed import lookup
 from closecast.operators.probes import outages
 from closecast.operators.requests import answer
-from closecast.plans import preparation, profiling, serving, track_record, upkeep, validation
+from closecast.plans import diagnosis, preparation, profiling, serving, track_record, upkeep, validation
 from closecast.sources.tables import SCHEMAS, read_serving_tables, read_table
 from closecast.sources.vendor_csv import accepted_bars
 from tests.support import FETCHED, arrow_table, executed_nodes, plan_of, session_conf
@@ -116,3 +117,20 @@ def test_one_long_vendor_file_is_parsed_by_many_tasks(spark, largest_share):
     bars = accepted_bars(spark.createDataFrame([file], SCHEMAS["vendor_files"]))
     assert bars.count() == 100_000
     assert largest_share(bars) < 0.3
+
+
+def test_eleven_variants_are_scored_from_one_transfer_of_each_series(spark, small_data_dir):
+    result = diagnosis.feature_reliance(spark, small_data_dir)
+    (scored,) = (metrics for name, _, metrics in executed_nodes(result) if name == "ArrowEvalPython")
+    assert 10 * scored["pythonNumRowsReceived"] == result.count()
+
+
+def test_one_symbols_downloads_are_replayed_by_many_tasks(spark, largest_share):
+    downloads = spark.range(400).selectExpr(
+        "'HOT' AS symbol",
+        "date_add(DATE '2024-01-01', int(id % 5)) AS trade_date",
+        "timestampadd(SECOND, id, TIMESTAMP_NTZ '2024-02-01 00:00:00') AS fetched_at",
+        "id AS volume",
+        *(f"double(id) AS {field}_price" for field in ("open", "high", "low", "close")),
+    )
+    assert largest_share(histories_as_known(downloads, days=150)) < 2 / spark.sparkContext.defaultParallelism
