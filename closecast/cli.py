@@ -8,6 +8,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from closecast.constants import FEATURES
 from closecast.jobs import JOBS
 from closecast.model.lstm import Widths
 from closecast.model.settings import TrainingSettings, Windowing
@@ -18,6 +19,11 @@ def _widths(text: str) -> Widths:
     return Widths(*map(int, text.split("/")))
 
 
+def _pair(text: str) -> tuple[str, int]:
+    symbol, _, days_ahead = text.rpartition(":")
+    return symbol, int(days_ahead)
+
+
 _OPTIONS = {
     "out_dir": {"help": "where the job keeps its files; default: a new folder under spark.checkpoint.dir"},
     "start": {"type": date.fromisoformat, "help": "first day of the history"},
@@ -28,6 +34,11 @@ _OPTIONS = {
     "val_share": {"type": float, "help": "the part of each history that validates"},
     "days_ahead": {"type": int, "help": "steps to forecast"},
     "horizons": {"type": int, "nargs": "+", "help": "steps to report"},
+    "pairs": {"type": _pair, "nargs": "+", "help": "symbols with horizons, such as ABC:5; default: those requested"},
+    "target": {"choices": FEATURES, "help": "the feature to predict"},
+    "targets": {"choices": FEATURES, "nargs": "+", "help": "the features to predict"},
+    "nominal_pct": {"type": float, "help": "the percentage of errors that an interval is to hold"},
+    "min_jump": {"type": float, "help": "the factor between two closes from which they count as a split"},
     "count": {"type": int, "help": "rows per symbol"},
     "widths": {"type": _widths, "nargs": "+", "help": "layer widths to compare, such as 128/64"},
     "max_outside_pct": {"type": float, "help": "recent closes outside the scaler's range that call for retraining"},
@@ -52,8 +63,8 @@ def _add_job(parser: argparse.ArgumentParser, job: Callable[..., DataFrame]) ->
             parser.add_argument(_flag(name), default=parameter.default, **_OPTIONS[name])
         elif name in _GROUPS:
             for field in fields(_GROUPS[name]):
-                kind = float if field.type is float else int
-                parser.add_argument(_flag(field.name), type=kind, default=field.default, help="default: %(default)s")
+                kind, default = float if field.type is float else int, getattr(parameter.default, field.name)
+                parser.add_argument(_flag(field.name), type=kind, default=default, help="default: %(default)s")
         elif name == "follow":
             parser.add_argument("--follow", action="store_true", help="keep watching for new files")
             parser.add_argument("--interval", type=float, default=Follow.interval, help="seconds between looks")

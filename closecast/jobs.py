@@ -1,14 +1,17 @@
 """All jobs by name, for the command line and for schedulers."""
 
 from closecast.plans import (
+    diagnosis,
     ingest,
     monitoring,
     nightly,
     preparation,
     profiling,
+    repair,
     run_history,
     serving,
     shared_model,
+    target_models,
     track_record,
     training,
     validation,
@@ -30,6 +33,10 @@ _FUNCTIONS = (
     profiling.price_box_stats,
     profiling.chart_series,
     profiling.approx_market_profile,
+    repair.market_calendar,
+    repair.session_coverage,
+    repair.plan_backfill,
+    repair.adjust_stock_splits,
     preparation.filled_bars,
     preparation.feature_table,
     preparation.fit_scalers,
@@ -40,6 +47,7 @@ _FUNCTIONS = (
     training.train_symbol_models,
     training.train_end_to_end,
     training.retrain_stored_models,
+    target_models.forecast_high_low,
     shared_model.train_pooled_model,
     shared_model.tune_pooled_model,
     shared_model.walk_forward_validation,
@@ -53,6 +61,7 @@ _FUNCTIONS = (
     serving.latest_windows,
     serving.forecast_readiness,
     serving.forecast_symbols,
+    serving.forecast_sessions,
     serving.forecast_documents,
     serving.horizon_summary,
     serving.validate_requests,
@@ -66,6 +75,10 @@ _FUNCTIONS = (
     validation.model_vs_last_close,
     validation.backtest_horizons,
     validation.pooled_model_backtest,
+    diagnosis.backtest_requested,
+    diagnosis.calibrate_bands,
+    diagnosis.feature_reliance,
+    diagnosis.replay_as_known,
     track_record.grade_predictions,
     track_record.rolling_accuracy,
     track_record.error_histogram,
