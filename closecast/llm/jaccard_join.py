@@ -18,7 +18,7 @@ from closecast.llm.arrays import bounds_of, list_blocks, ranges
 from closecast.llm.corpus import MIN_SIMILARITY_PCT, SHINGLE_WORDS, text_bytes, whole_text
 from closecast.llm.exchange import Parcels, Records, bucket_count, has_other_holder, meet_by_hash, select, spread
 from closecast.llm.near_duplicates import ShingledCorpus, keep_first_of_each_class, text_holder
-from closecast.llm.scratch import Scratch
+from closecast.llm.scratch import Scratch, small_batches
 from closecast.llm.similarity import check_threshold, overlap_suffices
 from closecast.llm.tokens import Texts, mix, shingle_sets
 
@@ -153,11 +153,14 @@ def _cheapest_probes(index: DataFrame, scratch: Scratch) -> DataFrame:
 
 def _classes(docs: DataFrame, width: int, min_pct: int) -> DataFrame:
     check_threshold(width, min_pct)
-    with Scratch(docs.sparkSession, "jaccard-join") as scratch:
-        corpus = ShingledCorpus.of(docs, scratch.table(_suspects(docs, width, min_pct)), width, min_pct, scratch)
-        index = scratch.table(_index(corpus))
-        probes = scratch.table(_cheapest_probes(index, scratch)).withColumn("probes", F.lit(True))
-        return corpus.classes(probes.union(index.select("list", "node", "size", F.lit(False))))
+    spark = docs.sparkSession
+    with Scratch(spark, "jaccard-join") as scratch, small_batches(spark):
+        with Scratch(spark, "jaccard-index") as briefly:
+            corpus = ShingledCorpus.of(docs, briefly.table(_suspects(docs, width, min_pct)), width, min_pct, scratch)
+            index = briefly.table(_index(corpus))
+            probes = briefly.table(_cheapest_probes(index, briefly)).withColumn("probes", F.lit(True))
+            neighbourhoods = corpus.neighbourhoods(probes.union(index.select("list", "node", "size", F.lit(False))))
+        return corpus.classes(neighbourhoods)
 
 
 def jaccard_components(docs: DataFrame, width: int = SHINGLE_WORDS, min_pct: int = MIN_SIMILARITY_PCT) -> DataFrame:

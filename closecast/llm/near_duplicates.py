@@ -7,21 +7,22 @@ that return a spanning forest and never the pairs. The classes are exactly those
 """
 
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from closecast.llm.arrays import bounds_of, owners_of, struct_of
+from closecast.llm.arrays import bounds_of, opens_run, owners_of, struct_of
 from closecast.llm.components import connected_components, stars
 from closecast.llm.corpus import boxed, document_key, document_order, text_digest, whole_text
 from closecast.llm.scratch import Scratch, lasting_table
 from closecast.llm.similarity import overlap_suffices, sizes_allow, verified
 from closecast.llm.tokens import Texts, map_texts, shingle_sets
 
-# Up to this many suspects, of 16 bytes each, are broadcast. With more, the texts are shuffled to meet them.
-MAX_BROADCAST_SUSPECTS = 2_000_000
+# The texts are shuffled to meet the suspects in this many waves, so that only a part of them is on disk at a time.
+_WAVES = 2
 
 # Each side of a tile has about this many tokens. A small set counts as a larger one, which bounds the sets too.
 TILE_TOKENS = 2**18
@@ -101,33 +102,30 @@ class ShingledCorpus:
 
     @classmethod
     def of(cls, docs: DataFrame, suspects: DataFrame, width: int, min_pct: int, scratch: Scratch) -> "ShingledCorpus":
-        """Measure every document's set, and keep those that can have a partner.
+        """Measure every document's set, and keep those that can have a partner, once for a run of equal texts.
 
         The table ``suspects`` gives, by ``holder``, the most tokens that a text can share: ``n_shared``.
         """
 
-        def sets_of(texts: Texts, n_shared: pa.Array) -> pa.Array:
+        def sets_of(texts: Texts, n_shared: pa.Array, digests: pa.Array) -> pa.Array:
             hashes, bounds = shingle_sets(texts, width)
             sizes = np.diff(bounds)
-            kept = min_pct * sizes <= 100 * n_shared.fill_null(0).to_numpy()
+            is_first_copy = opens_run(digests.to_numpy(zero_copy_only=False))
+            kept = is_first_copy & (min_pct * sizes <= 100 * n_shared.fill_null(0).to_numpy())
             offsets = bounds_of(sizes * kept).astype(np.int32)
             tokens = pa.ListArray.from_arrays(offsets, hashes[np.repeat(kept, sizes)].view(np.int64))
             return struct_of(size=sizes, tokens=tokens)
 
-        if suspects.count() <= MAX_BROADCAST_SUSPECTS:
-            suspects = F.broadcast(suspects)
-        marked = docs.select("doc_id", "text", text_holder()).join(suspects, "holder", "left")
-        sets = map_texts(sets_of, "struct<size: long, tokens: array<long>>", whole_text(), F.col("n_shared"))
-        named = marked.withColumn("set", sets).select(
-            "doc_id",
-            "holder",
-            "n_shared",
-            document_key().alias("key"),
-            text_digest().alias("digest"),
-            F.monotonically_increasing_id().alias("node"),
-            "set.*",
-        )
-        rows = scratch.table(named)
+        def wave(number: int) -> DataFrame:
+            some = docs.select("doc_id", "text", text_holder()).where(F.pmod("holder", F.lit(_WAVES)) == number)
+            kind = "struct<size: long, tokens: array<long>>"
+            sets = map_texts(sets_of, kind, whole_text(), F.col("n_shared"), F.col("digest"))
+            marked = some.join(suspects, "holder", "left").withColumn("digest", text_digest()).withColumn("set", sets)
+            node = (_WAVES * F.monotonically_increasing_id() + number).alias("node")
+            key = document_key().alias("key")
+            return scratch.table(marked.select("doc_id", "holder", "n_shared", key, "digest", node, "set.*"))
+
+        rows = reduce(DataFrame.union, map(wave, range(_WAVES)))
         first = F.min(F.struct(document_order().alias("order"), "key", "doc_id")).alias("first")
         texts = rows.where(F.col("size") > 0).groupBy("digest", "holder", "size", "n_shared")
         return cls(rows, scratch.table(texts.agg(F.min("node").alias("node"), first)), min_pct, scratch)
@@ -136,18 +134,24 @@ class ShingledCorpus:
         """``node`` and ``tokens`` of the sets that were kept."""
         return self.rows.where(F.size("tokens") > 0).select("node", "tokens")
 
-    def _neighbourhoods(self, entries: DataFrame) -> DataFrame:
-        """``head`` and ``node`` of each member that probes, or that shares enough to match a node that does."""
+    def neighbourhoods(self, entries: DataFrame) -> DataFrame:
+        """Store ``head`` and ``node`` of each member that probes, or that shares enough to match a node that does.
+
+        ``entries`` has ``list``, ``node``, ``size`` and ``probes``. A probing entry's candidates are all in its list.
+        The entries are not read again.
+        """
         head = F.min("node").alias("head"), F.min_by("size", "node").alias("other_size"), F.min("size").alias("least")
-        headed = entries.join(self.scratch.table(entries.where("probes").groupBy("list").agg(*head)), "list")
-        members = headed.where("node != head").groupBy("head", "other_size", "node", "size")
+        heads = self.scratch.table(entries.where("probes").groupBy("list").agg(*head))
+        members = entries.join(heads, "list").where("node != head").groupBy("head", "other_size", "node", "size")
         members = members.agg(F.max("probes").alias("probes"), F.min("least").alias("least"))
         shares_enough = overlap_suffices(F.col("n_shared"), F.col("size") + F.col("least"), self.min_pct)
-        return members.join(self.texts.select("node", "n_shared"), "node").where(F.col("probes") | shares_enough)
+        useful = members.join(self.texts.select("node", "n_shared"), "node").where(F.col("probes") | shares_enough)
+        stored = self.scratch.table(useful)
+        self.scratch.release(heads)
+        return stored
 
-    def _components(self, entries: DataFrame) -> DataFrame:
+    def _components(self, members: DataFrame) -> DataFrame:
         scratch, min_pct, sets = self.scratch, self.min_pct, self.kept_sets()
-        members = scratch.table(self._neighbourhoods(entries))
         with_head = verified(members.where(sizes_allow(min_pct)).select("node", "head"), sets, min_pct)
         roots = connected_components(scratch.table(with_head), scratch)
 
@@ -158,12 +162,9 @@ class ShingledCorpus:
         more = tiles.applyInArrow(lambda tile: _tile_links(tile, min_pct), "node long, root long")
         return connected_components(scratch.table(more.union(roots)), scratch)
 
-    def classes(self, entries: DataFrame) -> DataFrame:
-        """``doc_id``, ``key``, ``n_shingles``, ``class_id`` and ``is_first`` for each document, as a lasting table.
-
-        ``entries`` has ``list``, ``node``, ``size`` and ``probes``. A probing entry's candidates are all in its list.
-        """
-        members = self.texts.join(self._components(entries), "node", "left")
+    def classes(self, neighbourhoods: DataFrame) -> DataFrame:
+        """``doc_id``, ``key``, ``n_shingles``, ``class_id`` and ``is_first`` for each document, as a lasting table."""
+        members = self.texts.join(self._components(neighbourhoods), "node", "left")
         members = members.select("digest", "first", F.coalesce("root", "node").alias("root"))
         firsts = self.scratch.table(members.groupBy("root").agg(F.min("first").alias("first")))
         classes = self.rows.join(members.drop("first").join(firsts, "root"), "digest", "left").select(

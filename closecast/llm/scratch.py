@@ -1,7 +1,7 @@
 """Intermediate tables in the shared folder. They cut lineage, and they outlive any executor."""
 
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,12 +13,15 @@ _WRITE_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 
+# An Arrow batch lies outside the heap several times over, in the executor and in its Python worker.
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "2m"}
+
 
 @contextmanager
-def _write_settings(spark: SparkSession) -> Iterator[None]:
-    before = {name: spark.conf.get(name) for name in _WRITE_SETTINGS}
+def _settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    before = {name: spark.conf.get(name) for name in settings}
     try:
-        for name, value in _WRITE_SETTINGS.items():
+        for name, value in settings.items():
             spark.conf.set(name, value)
         yield
     finally:
@@ -26,9 +29,14 @@ def _write_settings(spark: SparkSession) -> Iterator[None]:
             spark.conf.set(name, value)
 
 
+def small_batches(spark: SparkSession) -> AbstractContextManager[None]:
+    """Hand Python only a little at a time inside the block, for work that fills the executors' heaps as well."""
+    return _settings(spark, _SMALL_BATCHES)
+
+
 def _write_and_read(rows: DataFrame, path: str) -> DataFrame:
     spark = rows.sparkSession
-    with _write_settings(spark):
+    with _settings(spark, _WRITE_SETTINGS):
         rows.write.parquet(path, compression="zstd")
     return spark.read.schema(rows.schema).parquet(path)
 

@@ -13,16 +13,17 @@ from closecast.llm.minhash import MinHash, fingerprints, likeness, minhash_class
 from closecast.llm.scratch import Scratch
 from tests.llm import brute_force
 from tests.llm.corpora import bag, edited, frame, long_texts, odd_texts, words
+from tests.support import session_conf
 
 
 def test_join_on_odd_rows_and_a_large_group(spark, monkeypatch):
     monkeypatch.setattr(near_duplicates, "TILE_TOKENS", 2**15)
-    monkeypatch.setattr(near_duplicates, "MAX_BROADCAST_SUSPECTS", 0)
     rng = random.Random(4)
     original = words(rng, 70)
     group = [(3000 + number, " ".join(edited(rng, original, 1 + number % 4))) for number in range(700)]
     pairs = odd_texts() + long_texts() + group
-    assert bag(jaccard_components(frame(spark, pairs))) == bag(brute_force.components(pairs))
+    with session_conf(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        assert bag(jaccard_components(frame(spark, pairs))) == bag(brute_force.components(pairs))
 
 
 @pytest.mark.parametrize("min_pct", [50, 75])
