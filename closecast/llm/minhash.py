@@ -7,9 +7,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from closecast.llm.corpus import MIN_SIMILARITY_PCT, SHINGLE_WORDS, whole_text
+from closecast.llm.arrays import bounds_of
+from closecast.llm.corpus import MIN_SIMILARITY_PCT, SHINGLE_WORDS, document_key, whole_text
 from closecast.llm.near_duplicates import ShingledCorpus, text_holder
-from closecast.llm.scratch import Scratch
+from closecast.llm.scratch import Scratch, small_batches
 from closecast.llm.similarity import check_threshold
 from closecast.llm.tokens import Texts, map_texts, mix, shingles
 
@@ -52,35 +53,60 @@ class MinHash:
 
 
 def likeness(one: Column, other: Column) -> Column:
-    """The share of equal values in two fingerprints, which estimates the Jaccard similarity of their texts."""
+    """The share of equal values in two fingerprints, which estimates the Jaccard similarity of their texts.
 
-    def share(ones: Texts, others: pa.Array) -> pa.Array:
-        equal = ones.data.view(_VALUE) == Texts.of(others).data.view(_VALUE)
-        return pa.array(equal.reshape(ones.n_texts, -1).mean(axis=1))
+    It is null if a fingerprint is null or empty, or if the two differ in length. Texts without words are all alike.
+    """
+
+    def share(ones: Texts, column: pa.Array) -> pa.Array:
+        others, lengths = Texts.of(column), np.diff(ones.bounds)
+        fits = (lengths > 0) & (lengths == np.diff(others.bounds))
+        left, right = (texts.data[np.repeat(fits, np.diff(texts.bounds))].view(_VALUE) for texts in (ones, others))
+        shares, n_values = np.zeros(len(fits)), lengths[fits] // _VALUE.itemsize
+        shares[fits] = np.add.reduceat(left == right, bounds_of(n_values)[:-1]) / n_values
+        return pa.array(shares, mask=~fits)
 
     return map_texts(share, "double", one, other)
 
 
 def fingerprints(docs: DataFrame, family: MinHash = MinHash()) -> DataFrame:
     """``doc_id`` and ``fingerprint`` for each row. It depends on the text alone, so equal texts get equal ones."""
-    return docs.select("doc_id", family.fingerprint(whole_text()).alias("fingerprint"))
+    return keyed_fingerprints(docs, family).select("doc_id", "fingerprint")
+
+
+def keyed_fingerprints(docs: DataFrame, family: MinHash = MinHash()) -> DataFrame:
+    """The ``fingerprints`` with each row's ``key`` and its text's ``holder``: the form in which to store them."""
+    fingerprint = family.fingerprint(whole_text()).alias("fingerprint")
+    return docs.select("doc_id", document_key().alias("key"), text_holder(), fingerprint)
+
+
+def _shared_bands(printed: DataFrame, family: MinHash, scratch: Scratch) -> DataFrame:
+    """``holder`` and ``list`` of the bands that two different texts have."""
+    distinct = scratch.table(printed.select("holder", "fingerprint").distinct())
+    bands = distinct.select("holder", F.explode(family.band_keys(F.col("fingerprint"))).alias("list"))
+    shared = scratch.table(bands.groupBy("list").agg((F.min("holder") != F.max("holder")).alias("many")).where("many"))
+    met = scratch.table(bands.join(shared, "list", "left_semi"))
+    scratch.release(distinct, shared)
+    return met
 
 
-def minhash_classes(docs: DataFrame, family: MinHash = MinHash(), min_pct: int = MIN_SIMILARITY_PCT) -> DataFrame:
+def minhash_classes(
+    docs: DataFrame, family: MinHash = MinHash(), min_pct: int = MIN_SIMILARITY_PCT, printed: DataFrame | None = None
+) -> DataFrame:
     """``doc_id``, ``key``, ``n_shingles``, ``class_id`` and ``is_first`` for each row.
 
     Documents are linked if their fingerprints share a band and their shingle sets really have a Jaccard similarity of
     ``min_pct`` percent. ``class_id`` is the smallest id that links reach, and ``key`` is ``corpus.document_key``. A
-    null or empty text has no links, and rows that share an id are documents of their own.
+    null or empty text has no links, and rows that share an id are documents of their own. ``printed`` takes the
+    documents' stored ``keyed_fingerprints``, which then are not computed again.
     """
     check_threshold(family.width, min_pct)
-    with Scratch(docs.sparkSession, "minhash") as scratch:
-        with Scratch(docs.sparkSession, "minhash-bands") as briefly:
-            printed = docs.select(text_holder(), family.fingerprint(whole_text()).alias("print")).distinct()
-            bands = briefly.table(printed).select("holder", F.explode(family.band_keys(F.col("print"))).alias("list"))
-            shared = bands.groupBy("list").agg((F.min("holder") != F.max("holder")).alias("shared")).where("shared")
-            met = scratch.table(bands.join(briefly.table(shared), "list", "left_semi"))
-        suspects = scratch.table(met.select("holder", F.lit(_ANY_NUMBER).alias("n_shared")).distinct())
-        corpus = ShingledCorpus.of(docs, suspects, family.width, min_pct, scratch)
-        entries = scratch.table(met.join(corpus.texts, "holder").select("list", "node", "size"))
-        return corpus.classes(entries.withColumn("probes", F.lit(True)))
+    spark = docs.sparkSession
+    with Scratch(spark, "minhash") as scratch, small_batches(spark):
+        with Scratch(spark, "minhash-bands") as briefly:
+            met = _shared_bands(keyed_fingerprints(docs, family) if printed is None else printed, family, briefly)
+            suspects = briefly.table(met.select("holder", F.lit(_ANY_NUMBER).alias("n_shared")).distinct())
+            corpus = ShingledCorpus.of(docs, suspects, family.width, min_pct, scratch)
+            entries = briefly.table(met.join(corpus.texts, "holder").select("list", "node", "size"))
+            neighbourhoods = corpus.neighbourhoods(entries.withColumn("probes", F.lit(True)))
+        return corpus.classes(neighbourhoods)
