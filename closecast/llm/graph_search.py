@@ -167,7 +167,7 @@ def _scan(graph: NeighbourGraph, block: pa.Table, targets: Broadcast, count: int
 def _nearest_nodes(
     graph: NeighbourGraph, block: pa.Table, count: int, find: Callable[..., DataFrame], scratch: Scratch
 ) -> DataFrame:
-    """``key`` and ``node`` of the ``count`` nearest nodes that ``find`` gives each query of a block, and their equals."""
+    """``key`` and ``node`` of the ``count`` nearest nodes that ``find`` gives each query, and of their equals."""
     spark, keys = graph.blocks.sparkSession, block["key"].to_numpy()
 
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -39,7 +39,7 @@ class Mining:
 
 
 def _quantised(embeddings: DataFrame, resolution: int) -> DataFrame:
-    """The rows that take part, spread evenly and with equal labels side by side. A label of any type becomes a number."""
+    """The rows that take part, spread evenly and with equal labels side by side. Any label becomes a number."""
     rows = finite_vectors(embeddings, "label").select(
         "vec_id",
         F.xxhash64("label").alias("label"),

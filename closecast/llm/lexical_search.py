@@ -62,7 +62,7 @@ def _tally(owners: np.ndarray, terms: np.ndarray) -> tuple[np.ndarray, np.ndarra
 
 
 def _term_counts(docs: DataFrame, vocabulary: Broadcast) -> DataFrame:
-    """For each document with a term: its ``length``, and the ``terms`` of the vocabulary in it with their ``counts``."""
+    """Per document with a term: its ``length``, and the ``terms`` of the vocabulary in it with their ``counts``."""
 
     def count(texts: Texts) -> pa.Array:
         words = split_words(texts, ALPHANUMERIC_LOWER)

@@ -1,4 +1,4 @@
-"""Find the rows whose inner product with an anchor lies in a window, in the manner of L2AP (Anastasiu and Karypis 2014).
+"""Find the rows whose inner product with an anchor lies in a window, as in L2AP (Anastasiu and Karypis 2014).
 
 The anchors are indexed and the rows stream past them. An anchor's last dimensions stay out of the index as far as
 their norm shows that they alone cannot reach its threshold. Rows accumulate partial scores over the lists, the norms
@@ -85,7 +85,7 @@ class PrefixIndex:
 def threshold_join(
     anchors: np.ndarray, rows: np.ndarray, low: np.ndarray, high: np.ndarray, allowed: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Anchor, row and score of the ``allowed`` pairs of integer vectors that score from the anchor's low to its high."""
+    """Anchor, row and score of the ``allowed`` pairs of integer vectors that lie in their anchor's range."""
     probes = rows.astype(float)
     index = PrefixIndex(anchors.astype(float), low, np.linalg.norm(probes, axis=1).max())
     anchor, row = np.nonzero(index.may_score(probes, low, high) & allowed)

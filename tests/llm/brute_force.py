@@ -112,7 +112,8 @@ def usable_vectors(rows):
 
 def triplets(rows, spacing, n_positives=5, n_negatives=3):
     """Anchor, positive, rank, negative and both scores, from scoring every row against every anchor."""
-    usable = {key: ([math.floor(256 * x) for x in vector], label) for key, (vector, label) in usable_vectors(rows).items()}
+    given = usable_vectors(rows)
+    usable = {vec_id: ([math.floor(256 * x) for x in vector], label) for vec_id, (vector, label) in given.items()}
     for anchor_id in (vec_id for vec_id in usable if vec_id % spacing == 0):
         anchor, own_label = usable[anchor_id]
         scores = {vec_id: sum(x * y for x, y in zip(anchor, vector)) for vec_id, (vector, _) in usable.items()}

@@ -42,9 +42,9 @@ def test_odd_rows_ties_and_a_flood_of_copies(spark, monkeypatch):
     vectors = [*rng.normal(size=(300, 12)).tolist(), *(rng.integers(-1, 2, (100, 12)) / 256).tolist()]
     vectors += [vectors[0]] * 200
     rows = [(number - 100, vector, int(rng.integers(4))) for number, vector in enumerate(vectors)]
-    rows += [(1000, [0.0] * 12, 1), (1010, [], 2), (1020, [1.0, -2.0], 3), (1030, [1e3] * 13, 0), (1040, vectors[1], 77)]
+    rows += [(1000, [0.0] * 12, 1), (1010, [], 2), (1020, [1.0, -2.0], 3), (1030, [1e3] * 13, 0)]
     rows += [(1050, [1.0], 88), (1051, [-1.0], 88), (1060, vectors[2], None), (0, vectors[3], 2), *rows[:15]]
-    rows += unusable_vectors(2000, 10)
+    rows += [(1040, vectors[1], 77), *unusable_vectors(2000, 10)]
     expected = list(brute_force.triplets(rows, spacing=10))
     anchors = {triplet[0] for triplet in expected}
     assert len(expected) > 700 and {1000, 1010, 1020, 1030} <= anchors and max(anchors) == 1030
