@@ -37,8 +37,8 @@ def _score_variants(weights: pa.Array, inputs: pa.Array, means: pa.Array, *numbe
     arrays, sizes = map(numpy_lists, (weights, inputs, means)), (column.to_pylist() for column in numbers)
     for own_weights, values, own_means, units_1, units_2, window_rows in zip(*arrays, *sizes):
         variants = np.where(_HIDDEN, own_means, values.reshape(-1, N_FEATURES))
-        starts = np.arange(variants.shape[1] - window_rows)
-        workloads += [Workload(Widths(units_1, units_2), own_weights, rows, starts, 1, window_rows) for rows in variants]
+        widths, starts = Widths(units_1, units_2), np.arange(variants.shape[1] - window_rows)
+        workloads += [Workload(widths, own_weights, rows, starts, 1, window_rows) for rows in variants]
     outputs = predict(workloads)
     return arrow_lists([np.stack(outputs[at : at + len(_HIDDEN)]) for at in range(0, len(outputs), len(_HIDDEN))])
 

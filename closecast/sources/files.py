@@ -39,7 +39,7 @@ def write_csv(rows: DataFrame, path: str, mode: str, *partition_by: str) -> None
 
 
 def read_csv(spark: SparkSession, path: str | list[str], schema: StructType | str) -> DataFrame:
-    """Read the files of ``write_csv`` under one or more paths. Absent files, another header or a damaged row are errors.
+    """Read the files of ``write_csv`` under the paths. Absent files, another header or a damaged row are errors.
 
     Text cells are names and labels, so an empty one is read as an empty name and not as null.
     """

@@ -73,7 +73,7 @@ def _typed(name: str, cell: Column) -> Column:
 
 
 def append_samples(samples: DataFrame, log_dir: str, batch_id: int | None = None) -> None:
-    """Add samples to the CSV log as new files in the folders of their days. No samples write nothing, not even a header.
+    """Add samples to the CSV log as new files in their days' folders. No samples write nothing, not even a header.
 
     With a ``batch_id`` they go to a folder of that batch instead, which writing the same batch again replaces.
     """

@@ -143,7 +143,8 @@ def executed_nodes(result: DataFrame) -> Iterator[tuple[str, str, dict[str, int]
         if name == "AdaptiveSparkPlan" or name.endswith("QueryStage"):
             pending.append(node.executedPlan() if name == "AdaptiveSparkPlan" else node.plan())
         pending += [children.apply(index) for index in range(children.size())]
-        known = filter(metrics.contains, ("numFiles", "numOutputRows", "shuffleRecordsWritten", "pythonNumRowsReceived"))
+        wanted = "numFiles", "numOutputRows", "shuffleRecordsWritten", "pythonNumRowsReceived"
+        known = filter(metrics.contains, wanted)
         yield name, node.output().toString(), {key: metrics.apply(key).value() for key in known}
 
 
