@@ -1,11 +1,12 @@
 """Find benchmark text in training documents, with a suffix array over each shard of the documents.
 
 A shard is a few megabytes of documents, indexed in the task that reads them, so the corpus is never shuffled. Every
-suffix of every benchmark item is binary-searched in every shard. Words are runs of ASCII letters, digits and
-non-ASCII characters, with A to Z lower-cased, and they are compared exactly.
+suffix of every benchmark item is binary-searched in every shard, for as long as it matches. Words are runs of ASCII
+letters, digits and non-ASCII characters, with A to Z lower-cased, and they are compared exactly.
 """
 
 from collections.abc import Iterator
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -15,9 +16,10 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from closecast.llm.arrays import lists_by_owner, ranges, struct_of
-from closecast.llm.corpus import boxed, document_order, whole_text
-from closecast.llm.scratch import lasting_table
+from closecast.llm.arrays import bounds_of, lists_by_owner, ranges, struct_of
+from closecast.llm.corpus import boxed, document_key, document_order, whole_text
+from closecast.llm.query_blocks import query_blocks
+from closecast.llm.scratch import Scratch, lasting_table
 from closecast.llm.suffix_array import SEPARATOR, WordSequence, sort_suffixes
 from closecast.llm.tokens import ALPHANUMERIC_LOWER, Texts, map_texts, split_words
 
@@ -28,7 +30,8 @@ BENCHMARK_BLOCK_BYTES = 16 * 2**20
 
 _UNKNOWN = -1
 _ITEM_OVERHEAD_BYTES = 32
-_HITS = "struct<n_words: long, hit_words: array<long>, item_ids: array<string>>"
+_MATCH = "struct<n_words: long, doc_word: long, item_id: string, item_word: long>"
+_HITS = f"struct<n_words: long, hit_words: array<long>, item_ids: array<string>, longest: {_MATCH}>"
 
 
 class _Items(NamedTuple):
@@ -64,52 +67,71 @@ class _Shard:
             pending = pending[low[pending] < high[pending]]
         return low
 
-    def search(self, items: WordSequence) -> Iterator[_Matches]:
-        """Narrow the interval of every item suffix one word at a time, for as long as any of them occurs."""
+    def search(self, items: WordSequence, all_up_to: int) -> Iterator[_Matches]:
+        """Narrow the interval of every item suffix one word at a time, for as long as any of them occurs.
+
+        Beyond ``all_up_to`` words, a suffix is given up if it only ever occurs as the tail of the suffix before it.
+        That one is longer in each place, so a long quotation is followed once and not from each of its words.
+        """
         known = pc.index_in(items.vocabulary, self.sequence.vocabulary)
         query = np.append(_UNKNOWN, pc.add(known, 1).fill_null(_UNKNOWN).to_numpy())[items.symbols]
-        starts = np.flatnonzero(query != _UNKNOWN)
-        low, high, depth = np.zeros_like(starts), np.full_like(starts, len(self.suffixes)), 0
-        while len(starts):
+        starts, by_first_word = np.flatnonzero(query != _UNKNOWN), bounds_of(np.bincount(self.sequence.symbols))
+        found = _Matches(1, starts, by_first_word[query[starts]], by_first_word[query[starts] + 1])
+        while len(found.suffixes):
+            yield found
+            depth, starts, low, high = found
             words = query[starts + depth]
-            low = self._first_at_least(words, depth, low, high)
+            low = self._first_at_least(words, depth, np.where(words == _UNKNOWN, high, low), high)
             high = self._first_at_least(words + 1, depth, low, high)
-            found = low < high
-            starts, low, high, depth = starts[found], low[found], high[found], depth + 1
-            yield _Matches(depth, starts, low, high)
+            goes_on = low < high
+            if depth >= all_up_to:
+                goes_on[1:] &= (np.diff(starts) > 1) | ((found.high - found.low)[1:] > (high - low)[:-1])
+            found = _Matches(depth + 1, starts[goes_on], low[goes_on], high[goes_on])
+
+
+def _longest_per_document(shard: _Shard, items: _Items, lengths: np.ndarray, sources: np.ndarray) -> pa.Array:
+    """Each document's first longest match, from the length and the item suffix of the longest at each of its words."""
+    firsts, size = shard.sequence.bounds[:-1], len(lengths)
+    places = np.minimum.reduceat(np.arange(size) - lengths * size, firsts) % size
+    (item, item_word), is_absent = items.sequence.locate(sources[places]), lengths[places] == 0
+    fields = lengths[places], places - firsts, items.ids.take(pa.array(item, mask=is_absent)), item_word
+    return pa.StructArray.from_arrays(fields, ["n_words", "doc_word", "item_id", "item_word"], mask=pa.array(is_absent))
 
 
 def _window_hits(texts: Texts, items: _Items, window: int) -> pa.Array:
     shard, sequence = _Shard(texts), items.sequence
-    covered = np.zeros(len(shard.suffixes), bool)
+    covered, (lengths, sources) = np.zeros(len(shard.suffixes), bool), np.zeros((2, len(shard.suffixes)), np.int64)
     pairs = [np.empty(0, np.int64)]
-    for length, starts, low, high in shard.search(sequence):
+    for length, starts, low, high in shard.search(sequence, window):
+        _, first = np.unique(low, return_index=True)
+        places = shard.suffixes[ranges(low[first], (high - low)[first])]
+        lengths[places], sources[places] = length, np.repeat(starts[first], (high - low)[first])
         is_whole_item = (sequence.symbols[starts - 1] == SEPARATOR) & (sequence.symbols[starts + length] == SEPARATOR)
         chosen = is_whole_item | (length == window)
-        if chosen.any():
+        if length <= window and chosen.any():
             item, low, high = np.unique([sequence.locate(starts[chosen])[0], low[chosen], high[chosen]], axis=1)
             places = shard.suffixes[ranges(low, high - low)]
             covered[np.unique(places)[:, None] + np.arange(length)] = True
             pairs.append(shard.sequence.locate(places)[0] << 32 | np.repeat(item, high - low))
-        if length == window:
-            break
     docs, item = np.divmod(np.unique(np.concatenate(pairs)), 2**32)
     hit_docs, hit_words = shard.sequence.locate(np.flatnonzero(covered))
     return struct_of(
         n_words=np.diff(shard.sequence.bounds) - 1,
         hit_words=lists_by_owner(hit_docs, pa.array(hit_words), texts.n_texts),
         item_ids=lists_by_owner(docs, items.ids.take(item), texts.n_texts),
+        longest=_longest_per_document(shard, items, lengths, sources),
     )
 
 
 def _benchmark_blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[Broadcast]:
-    """The items in broadcasts of about ``block_bytes`` at most. Each of them costs one pass over the documents."""
-    items = benchmark.select(F.col("item_id").cast("string"), whole_text().alias("text")).distinct()
-    size = items.agg(F.sum(F.octet_length("text") + _ITEM_OVERHEAD_BYTES)).first()[0] or 0
-    n_blocks = size // block_bytes + 1
-    for block in range(n_blocks):
-        table = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks)) == block).toArrow()
-        ids, texts = (column.combine_chunks() for column in table.columns)
+    """The items in broadcasts of ``block_bytes`` at most. Each of them costs one pass over the documents.
+
+    An item without words is added, so that even an empty benchmark has a block.
+    """
+    blank = benchmark.sparkSession.range(1, numPartitions=1).select(F.lit(""), F.lit(""))
+    items = benchmark.select(F.col("item_id").cast("string"), whole_text().alias("text")).union(blank).distinct()
+    for block in query_blocks(items, items.columns, F.octet_length("text") + _ITEM_OVERHEAD_BYTES, block_bytes):
+        ids, texts = (column.chunk(0) for column in block.columns)
         sequence = WordSequence.of(split_words(Texts.of(texts), ALPHANUMERIC_LOWER))
         yield benchmark.sparkSession.sparkContext.broadcast((ids, tuple(sequence)))
 
@@ -119,22 +141,44 @@ def _items_of(block: Broadcast) -> _Items:
     return _Items(ids, WordSequence(*sequence))
 
 
+def _united(hits: Column, more: Column) -> Column:
+    """One document's hits in two blocks of the benchmark."""
+
+    def preference(match: Column) -> Column:
+        parts = -F.coalesce(match.n_words, F.lit(0)), match.doc_word, match.item_id.isNull(), match
+        return F.struct(*(part.alias(f"part_{number}") for number, part in enumerate(parts)))
+
+    longest = F.when(preference(more.longest) < preference(hits.longest), more.longest).otherwise(hits.longest)
+    lists = (F.array_union(hits[name], more[name]).alias(name) for name in ("hit_words", "item_ids"))
+    return F.struct(hits.n_words.alias("n_words"), *lists, longest.alias("longest"))
+
+
 def _with_hits(docs: DataFrame, benchmark: DataFrame, window: int, block_bytes: int) -> DataFrame:
-    """Each boxed document with the words that windows cover and the items that those windows belong to."""
+    """Each boxed document with the words that windows cover, the items that those belong to, and its longest match.
+
+    The last block is searched as the result is read. Of any earlier ones, only keys and hits are stored.
+    """
 
     def hits_of(block: Broadcast) -> Column:
         def find(texts: Texts) -> pa.Array:
             return _window_hits(texts, _items_of(block), window)
 
-        return map_texts(find, _HITS, whole_text("row.text"), max_bytes=SHARD_BYTES)
+        return map_texts(find, _HITS, whole_text("row.text"), max_bytes=SHARD_BYTES).alias("hits")
 
-    blocks = _benchmark_blocks(benchmark, block_bytes)
-    found = boxed(docs).withColumn("new", hits_of(next(blocks))).select("row", "new.*")
-    for block in blocks:
-        found = lasting_table(found, "benchmark-hits").withColumn("new", hits_of(block))
-        merged = {name: F.array_union(name, f"new.{name}") for name in ("hit_words", "item_ids")}
-        found = found.withColumns(merged).drop("new")
-    return found
+    keyed = boxed(docs).withColumn("key", document_key("row.doc_id", "row.text"))
+    blocks, stored = _benchmark_blocks(benchmark, block_bytes), []
+    with Scratch(docs.sparkSession, "benchmark-blocks") as scratch:
+        block = next(blocks)
+        for following in blocks:
+            stored.append(scratch.table(keyed.select("key", hits_of(block)).dropDuplicates(["key"])))
+            block.destroy()
+            block = following
+        found = keyed.select("*", hits_of(block))
+        if stored:
+            earlier = reduce(DataFrame.union, stored).groupBy("key").agg(F.collect_list("hits").alias("earlier"))
+            found = found.join(lasting_table(earlier, "benchmark-hits"), "key")
+            found = found.withColumn("hits", F.aggregate("earlier", "hits", _united))
+    return found.select("row", "hits.*")
 
 
 def _is_contaminated(max_hit_pct: int) -> Column:
@@ -149,12 +193,16 @@ def benchmark_hits(
     max_hit_pct: int = MAX_HIT_PCT,
     block_bytes: int = BENCHMARK_BLOCK_BYTES,
 ) -> DataFrame:
-    """``doc_id``, ``n_words``, ``hit_words``, ``item_ids`` and ``contaminated`` for each row.
+    """``doc_id``, ``n_words``, ``hit_words``, ``item_ids``, ``contaminated`` and ``longest`` for each row.
 
     A window is ``window`` consecutive words of an item, or all words of a shorter item. ``hit_words`` numbers, from
     0, the words inside any occurrence of a window. A document is contaminated once they make up ``max_hit_pct``
     percent of it. Rows are judged one by one. Null and empty texts and items match nothing, items that share an id
     count as one, and an item without an id still hits words but is not listed.
+
+    ``longest`` is the document's longest verbatim match, shorter or longer than a window: its ``n_words``, its
+    ``item_id``, and its first word in both texts, ``doc_word`` and ``item_word``. Ties go to the first place in the
+    document, and then to the first item by its id as a string. It is null if the document shares no word with any item.
     """
     return _with_hits(docs, benchmark, window, block_bytes).select(
         "row.doc_id",
@@ -162,13 +210,17 @@ def benchmark_hits(
         F.sort_array("hit_words").alias("hit_words"),
         F.sort_array(F.array_distinct(F.array_compact("item_ids"))).alias("item_ids"),
         _is_contaminated(max_hit_pct).alias("contaminated"),
+        "longest",
     )
 
 
 def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS, max_hit_pct: int = MAX_HIT_PCT
 ) -> DataFrame:
-    """The rows that ``benchmark_hits`` does not call contaminated."""
+    """The rows that ``benchmark_hits`` does not call contaminated, with all their columns.
+
+    Repeated rows stay or go together. Null and empty texts stay, and so does everything if the benchmark is empty.
+    """
     found = _with_hits(docs, benchmark, window, BENCHMARK_BLOCK_BYTES)
     return found.where(~_is_contaminated(max_hit_pct)).select("row.*")
 
@@ -177,7 +229,7 @@ def _longest_in_shard(texts: Texts, doc_ids: pa.Array, items: _Items) -> pa.Reco
     """Every place in the shard where an item's longest match there occurs."""
     shard = _Shard(texts)
     length, low, high = np.zeros((3, len(items.sequence.symbols)), np.int64)
-    for found in shard.search(items.sequence):
+    for found in shard.search(items.sequence, all_up_to=1):
         length[found.suffixes], low[found.suffixes], high[found.suffixes] = found.length, found.low, found.high
     item, item_word = items.sequence.locate(np.arange(len(length)))
     longest = np.zeros(len(items.ids), np.int64)

@@ -51,7 +51,7 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def contamination(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how much of each document is benchmark text, and from how many items."""
+    """Measure how much of each document is benchmark text, from how many items, and where its longest match is."""
     return benchmark_hits(read_documents(spark, data_dir), read_benchmark(spark, data_dir)).select(
         "doc_id",
         "n_words",
@@ -59,6 +59,8 @@ def contamination(spark: SparkSession, data_dir: str) -> DataFrame:
         _count("item_ids").alias("n_items"),
         F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
         "contaminated",
+        F.coalesce("longest.n_words", F.lit(0)).alias("longest_match"),
+        *(F.col(f"longest.{name}").alias(f"match_{name}") for name in ("doc_word", "item_id", "item_word")),
     )
 
 

@@ -2,7 +2,7 @@
 
 import math
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from itertools import combinations
 
 
@@ -123,3 +123,22 @@ def triplets(rows, spacing, n_positives=5, n_negatives=3):
             hard = [each for each in others if 50 * scores[positive] <= 100 * scores[each] <= 95 * scores[positive]]
             for rank, negative in enumerate(hard[:n_negatives], 1):
                 yield anchor_id, positive, rank, negative, scores[positive], scores[negative]
+
+
+def longest_match(text, items):
+    """Length, first word, item id and item's first word of a text's longest run of words that an item has too."""
+    places = defaultdict(list)
+    for number, (_, item) in enumerate(items):
+        for place, word in enumerate(alphanumeric_words(item)):
+            places[word].append((number, place))
+    ending, matches = {}, []
+    for end, word in enumerate(alphanumeric_words(text)):
+        ending = {(number, place): ending.get((number, place - 1), 0) + 1 for number, place in places[word]}
+        matches += [
+            (-length, end + 1 - length, items[number][0] is None, str(items[number][0]), place + 1 - length)
+            for (number, place), length in ending.items()
+        ]
+    if not matches:
+        return None
+    length, start, is_unnamed, item_id, item_start = min(matches)
+    return -length, start, None if is_unnamed else item_id, item_start
