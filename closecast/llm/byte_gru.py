@@ -129,17 +129,29 @@ def gradients(weights: Weights, symbols: np.ndarray, labels: np.ndarray) -> Weig
     return result
 
 
+def balanced_batches(targets: np.ndarray, steps: int, batch_size: int, random: np.random.Generator) -> list[np.ndarray]:
+    """At least ``steps`` batches of at least ``batch_size`` segments, which hold every segment and all labels equally.
+
+    The segments of rarer labels are repeated. More text first makes the batches larger, and then more.
+    """
+    counts = np.bincount(targets)
+    per_label = max(counts.max(), -(-steps * batch_size // len(counts)))
+    turns = [np.resize(random.permutation(np.flatnonzero(targets == label)), per_label) for label in range(len(counts))]
+    order = np.column_stack(turns).ravel()
+    return np.array_split(order, max(steps, len(order) // max(batch_size, _LANES)))
+
+
 def fit(texts: Texts, labels: np.ndarray, units: int, steps: int, batch_size: int, rate: float, seed: int) -> Weights:
-    """Train with Adam and a falling rate, on batches of segments in which all labels are equally likely."""
+    """Train with Adam and a falling rate, on ``balanced_batches`` of all segments of the texts."""
     random = np.random.default_rng(seed)
     symbols, owners = cut_segments(texts)
     targets = labels[owners]
-    chances = 1 / np.bincount(targets)[targets]
     weights = Weights.initial(units, labels.max() + 1, random)
     means, squares = ([np.zeros_like(array) for array in weights] for _ in range(2))
-    for step, batch in enumerate(random.choice(len(targets), (steps, batch_size), p=chances / chances.sum()), 1):
+    batches = balanced_batches(targets, steps, batch_size, random)
+    for step, batch in enumerate(batches, 1):
         slopes = gradients(weights, symbols[:, batch], targets[batch])
-        size = rate * min(1, 2 * (1 - (step - 1) / steps)) * (1 - 0.99**step) ** 0.5 / (1 - 0.9**step)
+        size = rate * min(1, 2 * (1 - (step - 1) / len(batches))) * (1 - 0.99**step) ** 0.5 / (1 - 0.9**step)
         for array, slope, mean, square in zip(weights, slopes, means, squares):
             mean += 0.1 * (slope - mean)
             square += 0.01 * (slope * slope - square)

@@ -24,13 +24,12 @@ MIN_SCORE = 0.5
 class LanguageTraining:
     """How the network is fitted.
 
-    The sample has at most ``max_rows`` rows, shared equally among the languages as far as they have rows. Each row
-    gives one passage of up to ``passage_chars`` from a place chosen by hash. Raise ``units`` and ``steps`` for more
-    than a handful of languages.
+    The sample has at most ``max_rows`` rows, shared equally among the languages as far as they have rows. Training
+    reads every byte of their texts, so ``steps`` and ``batch_size`` are the least that it uses. Raise ``units`` and
+    ``steps`` for more than a handful of languages.
     """
 
-    max_rows: int = 8000
-    passage_chars: int = 1024
+    max_rows: int = 1000
     units: int = 8
     steps: int = 200
     batch_size: int = 96
@@ -56,12 +55,11 @@ def _sample(docs: DataFrame, training: LanguageTraining) -> pa.Table:
     counts = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(training.max_rows).toArrow()
     quota = training.max_rows / max(counts.num_rows, 1)
     key = F.xxhash64(document_key(), F.lit(training.seed))
-    start = F.pmod(F.hash(key), F.greatest(F.length(text) - training.passage_chars + 1, F.lit(1)))
     drawn = (
         labelled.join(F.broadcast(docs.sparkSession.createDataFrame(counts)), "lang")
         .withColumn("draw", F.pmod(key, F.lit(2**52)) / 2**52 * F.col("count"))
         .where(F.col("draw") < quota)
-        .select("draw", "lang", F.substring(text, start + 1, training.passage_chars).alias("passage"))
+        .select("draw", "lang", text.alias("text"))
     )
     return drawn.orderBy(drawn.columns).limit(training.max_rows).toArrow()
 
@@ -72,9 +70,9 @@ def fit_language_model(docs: DataFrame, training: LanguageTraining = LanguageTra
     if not sample.num_rows:
         return LanguageModel()
     languages, labels = np.unique(sample["lang"].to_numpy(), return_inverse=True)
-    passages = Texts.of(sample["passage"].combine_chunks())
+    texts = Texts.of(sample["text"].combine_chunks())
     weights = byte_gru.fit(
-        passages, labels, training.units, training.steps, training.batch_size, training.learning_rate, training.seed
+        texts, labels, training.units, training.steps, training.batch_size, training.learning_rate, training.seed
     )
     return LanguageModel(tuple(languages), weights)
 
@@ -106,7 +104,8 @@ def keep_identified(
 ) -> DataFrame:
     """The rows that are in one of ``languages``, by default any that the model knows, with ``min_score`` or more.
 
-    A model that knows no language has no grounds to reject a text, so then only those without letters go.
+    Rows are judged one by one and keep all their columns. A text that is null, empty or without a letter always goes.
+    A model that knows no language has no grounds to reject any other.
     """
     if not model.languages:
         return docs.where(_has_letter(whole_text()))

@@ -6,7 +6,13 @@ import numpy as np
 import pytest
 
 from closecast.llm import byte_gru
-from closecast.llm.language_id import LanguageTraining, fit_language_model, identify_languages, keep_identified
+from closecast.llm.language_id import (
+    LanguageModel,
+    LanguageTraining,
+    fit_language_model,
+    identify_languages,
+    keep_identified,
+)
 from closecast.llm.tokens import Texts
 from tests.llm.corpora import bag, frame, words
 
@@ -28,6 +34,34 @@ def test_gradients_equal_finite_differences():
         assert (slope * shifts[number]).sum() == pytest.approx((loss(shifts, 1e-6) - loss(shifts, -1e-6)) / 2e-6, 1e-4)
 
 
+def test_labels_equal_a_plain_recurrence_in_both_directions():
+    weights, data = byte_gru.Weights.initial(3, 2, np.random.default_rng(1)), "a é b".encode()
+    logits = np.zeros((len(data), 2))
+    for inputs, recurrent, outputs, times in zip(*weights[:3], (range(len(data)), reversed(range(len(data))))):
+        state = np.zeros(3)
+        for time in times:
+            update, reset = 1 / (1 + np.exp(-inputs[:2, data[time]] - state @ recurrent[:2]))
+            state = (1 - update) * state + update * np.tanh(inputs[2, data[time]] + reset * (state @ recurrent[2]))
+            logits[time] += outputs @ state
+    expected = (np.exp(logits) / np.exp(logits).sum(axis=1, keepdims=True)).mean(axis=0)
+    np.testing.assert_allclose(byte_gru.label_texts(weights, Texts.of([data.decode()]))[0], expected, rtol=1e-5)
+
+
+@pytest.mark.parametrize("n_segments", [30, 50_000])
+def test_training_reads_every_segment_and_all_labels_equally(n_segments):
+    targets = (np.arange(n_segments) % 10 == 0).astype(int)
+    batches = byte_gru.balanced_batches(targets, 20, 16, np.random.default_rng(0))
+    used = np.concatenate(batches)
+    assert set(used) == set(range(n_segments)) and targets[used].mean() == 0.5
+    assert len(batches) >= 20 and all(16 <= len(batch) < 2048 for batch in batches)
+
+
+def test_a_tie_goes_to_the_first_language(spark):
+    undecided = byte_gru.Weights(*map(np.zeros_like, byte_gru.Weights.initial(3, 2, np.random.default_rng(0))))
+    found = identify_languages(frame(spark, [(1, "text")]), LanguageModel(("aa", "bb"), undecided))
+    assert found.collect() == [(1, "aa", 0.5)]
+
+
 def labelled(spark, seed):
     rng = random.Random(seed)
     langs = rng.choices(["aa", "bb", None], [8, 2, 1], k=300)
