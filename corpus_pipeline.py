@@ -1,7 +1,8 @@
 """From raw documents to a training mix, in five stages. Part of ``closecast.llm``.
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of input tables, and works on all that the
-stage before it kept. All but the last return the columns that they were given.
+stage before it kept. All but the last return the columns that they were given, whatever their names. Every stage
+reads whole texts, takes a null ``doc_id`` as the latest, and returns an empty table for an empty one.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,31 +13,49 @@ from closecast.llm.jaccard_join import drop_near_duplicates
 from closecast.llm.language_id import fit_language_model, keep_identified
 from closecast.llm.line_dedup import drop_repeated_lines
 from closecast.llm.mixing import mix_sources
-from closecast.sources.folders import claim_folder, is_finished, mark_finished, output_folder
+from closecast.sources.folders import claim_folder, file_stamp, is_finished, mark_finished, output_folder
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the languages of the labelled documents, and drop the documents that are clearly in none of them."""
+    """Learn the languages of the labelled documents, and drop the documents that are clearly in none of them.
+
+    Null and empty texts and those without a letter go. A null ``lang`` only keeps a row out of the training. Repeated
+    rows stay or go together.
+    """
     return keep_identified(docs, fit_language_model(docs))
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove lines that repeat an earlier line exactly or nearly, and the documents that had no others."""
+    """Remove lines that repeat an earlier line exactly or nearly, and the documents that had no others.
+
+    Blank lines and null or empty texts stay. Rows with the same id and text are one document and keep the same lines.
+    A near copy with several lines leaves this stage as just the lines in which it differs.
+    """
     return drop_repeated_lines(docs)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the earliest document of each group of near duplicates."""
+    """Keep the earliest document of each group of near duplicates.
+
+    Of repeated rows one stays, and a hash of the text decides between equal ids. Texts without words match nothing.
+    """
     return drop_near_duplicates(docs)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents of which a twentieth or more is benchmark text."""
+    """Drop the documents of which a twentieth or more is benchmark text.
+
+    Null and empty texts stay, null and empty items match nothing, and repeated rows stay or go together.
+    """
     return drop_contaminated(docs, read_benchmark(spark, sf_dir))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or leave out documents until each source has its share of the words. ``copy`` numbers the repeats."""
+    """Repeat or leave out documents until each source has its share of the words. ``copy`` numbers the repeats.
+
+    It replaces an input column of that name. A null source is a source of its own, repeated rows count separately, and
+    a text without words keeps its one copy.
+    """
     return mix_sources(docs)
 
 
@@ -53,11 +72,13 @@ def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFra
     """Apply all stages to the table ``documents``, and return the mix.
 
     Each stage is written as Parquet to a folder of its name under ``out_dir``, and the next stage reads it from
-    there. Give the same ``out_dir`` again to resume a run after its last finished stage.
+    there. Give the same ``out_dir`` again to resume a run after its last finished stage. That is refused if a file of
+    either input table has changed since.
     """
     folder = output_folder(spark, out_dir, "corpus-pipeline")
     docs = read_documents(spark, sf_dir)
-    claim_folder(spark, folder, sorted(docs.inputFiles()), sorted(read_benchmark(spark, sf_dir).inputFiles()))
+    files = [*docs.inputFiles(), *read_benchmark(spark, sf_dir).inputFiles()]
+    claim_folder(spark, folder, sorted(file_stamp(spark, uri) for uri in files))
     for name, stage in STAGES:
         path = f"{folder}/{name}"
         if not is_finished(spark, path):
