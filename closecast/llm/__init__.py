@@ -1,6 +1,7 @@
 """Operators that prepare a text corpus for training language models. Nothing else in closecast imports them.
 
-They read ``doc_id`` and ``text``, and where stated ``lang`` or ``source``. These rules hold for all of them:
+They read ``doc_id`` and ``text``, and where stated ``lang`` or ``source``. Those for vectors read ``vec_id``,
+``embedding`` and ``label``. A search returns ranked rows for each query. These rules hold throughout:
 
 - A report has one row for each input row, and a filter returns the input's own columns, whatever their names.
 - A null text counts as an empty one, and texts of any length are processed whole.

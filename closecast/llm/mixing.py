@@ -4,6 +4,8 @@ Among all sampling rates that give each source its target number of words, those
 "every document once" are ``min(max_copies, exp(tilt * size))``, with one tilt per source. The tilts minimise the
 convex dual, whose gradient is the gap between expected and target words. Each Newton step is one Spark aggregate over
 the counts of documents by source and size. The rates are then rounded into whole copies.
+
+The tilt acts on length: a source that is cut loses mostly its long documents, and one that grows repeats mostly those.
 """
 
 from collections.abc import Callable, Mapping, Sequence

@@ -11,6 +11,7 @@ from closecast.llm.components import connected_components
 from closecast.llm.jaccard_join import drop_near_duplicates, jaccard_components
 from closecast.llm.minhash import MinHash, fingerprints, likeness, minhash_classes
 from closecast.llm.scratch import Scratch
+from closecast.llm.tokens import Texts, mix, shingles
 from tests.llm import brute_force
 from tests.llm.corpora import bag, edited, frame, long_texts, odd_texts, words
 from tests.support import session_conf
@@ -70,6 +71,21 @@ def test_likeness_estimates_jaccard_similarity(spark):
     assert np.abs(errors).max() < 0.15
 
 
+def test_a_signature_holds_the_least_value_of_each_permutation(spark):
+    text, family = "one two three four five six seven eight", MinHash(bands=2, band_size=3, seed=9)
+    values = [int(value) % 2**32 for value in shingles(Texts.of([text]), family.width)[0]]
+    draws = mix(mix(np.arange(1, 7, dtype=np.uint64)) + np.uint64(family.seed)).tolist()
+    least = [min(((draw | 1) * value + (draw >> 32)) % 2**32 for value in values) for draw in draws]
+    expected = b"".join(((value ^ value >> 16) % 2**16).to_bytes(2, "little") for value in least)
+    assert len(values) == 4 and fingerprints(frame(spark, [(1, text)]), family).first().fingerprint == expected
+
+
+def test_likeness_is_null_where_fingerprints_cannot_be_compared(spark):
+    rows = [(None, b"ab"), (b"ab", None), (b"", b""), (b"abcd", b"ab"), (b"abcd", b"abxx"), (None, None)]
+    found = spark.createDataFrame(rows, "one binary, other binary").select(likeness(F.col("one"), F.col("other")))
+    assert [row[0] for row in found.collect()] == [None, None, None, None, 0.5, None]
+
+
 def test_components_that_span_many_tasks(spark):
     order = random.Random(6).sample(range(120), 120)
     edges = [*zip(order, order[1:]), *((200, leaf) for leaf in range(201, 260)), (301, 300), (300, 301)]

@@ -1,5 +1,6 @@
 """The stages in a row: each takes effect, clean documents pass, and a stopped run resumes."""
 
+import os
 import random
 from pathlib import Path
 
@@ -48,6 +49,11 @@ def test_each_stage_takes_effect(spark, in_dir, out_dir):
     assert bag(corpus_pipeline.run(spark, in_dir, out_dir)) == expected
     assert all(path.exists() for path in earlier)
 
+    file = next(Path(in_dir).glob("documents.parquet/part-*"))
+    os.utime(file, (0, file.stat().st_mtime + 60))
+    with pytest.raises(ValueError, match="choose a new folder"):
+        corpus_pipeline.run(spark, in_dir, out_dir)
+
 
 def test_empty_tables(spark, in_dir):
     docs = frame(spark, [])
