@@ -17,6 +17,9 @@ CONTEXT_BONUS = 0.3
 DOUBT_PENALTY = 0.1
 DOUBT_WORDS = ("order", "invoice", "isbn", "serial", "version", "tracking", "checksum")
 
+# A fold copies its result at every step. So finds are folded in runs of this many, and only then put together.
+_RUN_LENGTH = 128
+
 _SPANS = "array<struct<kind: string, start: int, end: int, score: double>>"
 
 
@@ -25,6 +28,11 @@ def _let(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: use(bound))[0]
 
 
+def _in_runs(values: Column) -> Column:
+    firsts = F.sequence(F.lit(1), F.greatest(F.size(values), F.lit(1)), F.lit(_RUN_LENGTH))
+    return F.transform(firsts, lambda first: F.slice(values, first, _RUN_LENGTH))
+
+
 def _digits(span: Column) -> Column:
     return F.regexp_extract_all(span, F.lit("[0-9]"), 0)
 
@@ -154,8 +162,15 @@ def _confirmed_spans(text: Column, recognizer: Recognizer) -> Column:
             spans = F.when(recognizer.confirm(match), F.concat(state.spans, span.cast(_SPANS))).otherwise(state.spans)
             return F.struct((state.seen + 1).alias("seen"), end.alias("offset"), spans.alias("spans"))
 
-        begin = F.struct(F.lit(0).alias("seen"), F.lit(0).alias("offset"), F.array().cast(_SPANS).alias("spans"))
-        return F.aggregate(parts.matches, begin, step).spans
+        def take_run(done: Column, matches: Column) -> Column:
+            def finish(state: Column) -> Column:
+                return state.withField("spans", F.array_append(done.spans, state.spans))
+
+            return F.aggregate(matches, done.withField("spans", F.array().cast(_SPANS)), step, finish)
+
+        no_runs = F.array().cast(f"array<{_SPANS}>")
+        begin = F.struct(F.lit(0).alias("seen"), F.lit(0).alias("offset"), no_runs.alias("spans"))
+        return F.flatten(F.aggregate(_in_runs(parts.matches), begin, take_run).spans)
 
     matches = F.regexp_extract_all(text, F.lit(recognizer.pattern), 0)
 
@@ -189,15 +204,27 @@ def mask_pii(
     """Replace each find by its kind, as in ``<EMAIL>``. Overlapping finds share one mask. A null text stays null."""
     text = F.col("text")
 
-    def step(state: Column, span: Column) -> Column:
-        gap = F.substring(text, state.offset + 1, span.start - state.offset)
-        mask = F.when(span.start >= state.offset, F.concat(gap, F.lit("<"), F.upper(span.kind), F.lit(">")))
-        offset = F.greatest(state.offset, span.end)
-        return F.struct(offset.alias("offset"), F.concat_ws("", state.masked, mask).alias("masked"))
+    def mask_run(done: Column, spans: Column, piece: Column) -> Column:
+        """Go on over some spans. ``piece`` is the text from where the last run ended to the last of their starts."""
+
+        def step(state: Column, span: Column) -> Column:
+            gap = F.substring(piece, state.offset - done.offset + 1, span.start - state.offset)
+            mask = F.when(span.start >= state.offset, F.concat(gap, F.lit("<"), F.upper(span.kind), F.lit(">")))
+            offset = F.greatest(state.offset, span.end)
+            return F.struct(offset.alias("offset"), F.concat_ws("", state.masked, mask).alias("masked"))
+
+        def after_done(state: Column) -> Column:
+            return state.withField("masked", F.concat(done.masked, state.masked))
+
+        return F.aggregate(spans, done.withField("masked", F.lit("")), step, after_done)
+
+    def take_run(done: Column, spans: Column) -> Column:
+        piece = F.substring(text, done.offset + 1, F.array_max(spans.start) - done.offset)
+        return _let(piece, lambda bound: mask_run(done, spans, bound))
 
     def finish(state: Column) -> Column:
         return F.concat(state.masked, F.substr(text, state.offset + 1))
 
     spans = F.array_sort(pii_spans(whole_text(), recognizers, min_score), lambda one, other: one.start - other.start)
     begin = F.struct(F.lit(0).alias("offset"), F.lit("").alias("masked"))
-    return docs.withColumn("text", F.aggregate(spans, begin, step, finish))
+    return docs.withColumn("text", F.aggregate(_let(spans, _in_runs), begin, take_run, finish))

@@ -78,5 +78,11 @@ def test_masking_keeps_the_other_columns_and_uses_no_python(spark):
     assert dict(masked.select("doc_id", "text").collect()) == {1: "é <EMAIL>, <EMAIL> or <IP>!", 2: None, 3: ""}
 
 
+def test_a_hundred_thousand_finds_in_one_text(spark):
+    docs = frame(spark, [(1, "é x@y.z " * 100_000)])
+    assert [span.start for span in find_pii(docs).first().spans] == list(range(2, 800_000, 8))
+    assert mask_pii(docs).first().text == "é <EMAIL> " * 100_000
+
+
 def test_empty_table(spark):
     assert find_pii(frame(spark, [])).collect() == []
