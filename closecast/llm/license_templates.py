@@ -1,10 +1,10 @@
-"""The wording by which common licenses are recognised: their names, and sentences of their standard notices."""
+"""The wording by which common licenses are recognised: their names, their tags and their standard notices."""
 
 # Names that count wherever their words stand in a row, with their labels.
 PHRASES = (("mit", "mit license"), ("apache", "apache license"), ("gpl", "general public license"))
 
-# Sentences that count where a block of text contains most of them, with their labels.
-TEMPLATES = (
+# Single sentences by which a text states its license, with their labels.
+_SENTENCES = (
     ("agpl", "under the terms of the GNU Affero General Public License"),
     ("apache-2.0", "Licensed under the Apache License, Version 2.0"),
     ("apache-2.0", "SPDX-License-Identifier: Apache-2.0"),
@@ -43,3 +43,86 @@ TEMPLATES = (
     ("rights-reserved", "All rights reserved"),
     ("unlicense", "This is free and unencumbered software released into the public domain"),
 )
+
+# SPDX identifiers, whose labels are the same in lower case. The GNU ones also match with "-only" and "-or-later".
+_SPDX_IDS = (
+    "0BSD", "AGPL-3.0", "Artistic-2.0", "BSD-2-Clause", "BSD-3-Clause", "BSD-4-Clause", "BSL-1.0", "BUSL-1.1",
+    "CDDL-1.0", "EPL-1.0", "EPL-2.0", "EUPL-1.2", "GFDL-1.2", "GFDL-1.3", "GPL-1.0", "GPL-2.0", "GPL-3.0", "ISC",
+    "LGPL-2.0", "LGPL-2.1", "LGPL-3.0", "MPL-1.1", "MPL-2.0", "MS-PL", "OFL-1.1", "SSPL-1.0", "Unlicense", "Zlib",
+)
+
+# The Creative Commons labels, which have no version, with their SPDX identifiers.
+_COMMONS_IDS = (
+    ("cc-by", "CC-BY-3.0"),
+    ("cc-by", "CC-BY-4.0"),
+    ("cc-by-nc-nd", "CC-BY-NC-ND-4.0"),
+    ("cc-by-nc-sa", "CC-BY-NC-SA-4.0"),
+    ("cc0", "CC0-1.0"),
+)
+
+_TAGS = tuple(
+    (label, f"SPDX-License-Identifier: {name}")
+    for label, name in (*((name.lower(), name) for name in _SPDX_IDS), *_COMMONS_IDS)
+)
+
+# The grant of the GNU licenses' standard header, and the label, name and version of each license that uses it.
+_GNU_GRANT = (
+    "is free software: you can redistribute it and/or modify it under the terms of the GNU {name} Public License as "
+    "published by the Free Software Foundation, either version {version} of the License, or (at your option) any "
+    "later version."
+)
+_GNU_LICENSES = (
+    ("agpl-3.0", "Affero General", "3"),
+    ("gpl-2.0", "General", "2"),
+    ("gpl-3.0", "General", "3"),
+    ("lgpl-2.0", "Library General", "2"),
+    ("lgpl-2.1", "Lesser General", "2.1"),
+    ("lgpl-3.0", "Lesser General", "3"),
+)
+
+# The notice of the GNU Free Documentation License.
+_GFDL_GRANT = (
+    "Permission is granted to copy, distribute and/or modify this document under the terms of the GNU Free "
+    "Documentation License, Version {version} or any later version published by the Free Software Foundation"
+)
+
+# The conditions that the BSD licenses share, and the third clause.
+_BSD_CONDITIONS = (
+    "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
+    "following conditions are met: 1. Redistributions of source code must retain the above copyright notice, this "
+    "list of conditions and the following disclaimer. 2. Redistributions in binary form must reproduce the above "
+    "copyright notice, this list of conditions and the following disclaimer in the documentation and/or other "
+    "materials provided with the distribution."
+)
+_BSD_NO_ENDORSEMENT = (
+    "3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote "
+    "products derived from this software without specific prior written permission."
+)
+
+# Standard notices as they stand at the head of a file, with their labels.
+_NOTICES = (
+    *((label, _GNU_GRANT.format(name=name, version=version)) for label, name, version in _GNU_LICENSES),
+    *((f"gfdl-{version}", _GFDL_GRANT.format(version=version)) for version in ("1.2", "1.3")),
+    (
+        "apache-2.0",
+        'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in '
+        "compliance with the License. You may obtain a copy of the License at",
+    ),
+    ("bsd-2-clause", _BSD_CONDITIONS),
+    ("bsd-3-clause", f"{_BSD_CONDITIONS} {_BSD_NO_ENDORSEMENT}"),
+    ("bsl-1.0", "Distributed under the Boost Software License, Version 1.0."),
+    (
+        "mpl-1.1",
+        'The contents of this file are subject to the Mozilla Public License Version 1.1 (the "License"); you may not '
+        "use this file except in compliance with the License.",
+    ),
+    (
+        "zlib",
+        "Permission is granted to anyone to use this software for any purpose, including commercial applications, and "
+        "to alter it and redistribute it freely, subject to the following restrictions: 1. The origin of this "
+        "software must not be misrepresented; you must not claim that you wrote the original software.",
+    ),
+)
+
+# The wordings that count where a block of text contains most of one, with their labels.
+TEMPLATES = (*_SENTENCES, *_TAGS, *_NOTICES)

@@ -4,6 +4,9 @@ Tokens are word trigrams. Blocks overlap by half and are at least twice as long
 wholly in one of them wherever it stands and however it is wrapped. A first pass counts the templates' tokens over
 the whole corpus. The second orders them from rare to common, and verifies only those pairs of block and template
 that pass the prefix, length and positional filters. The corpus is never shuffled.
+
+Notices of related licenses differ in a few words, so one block often meets several templates. A text is labelled by
+the closest of them.
 """
 
 from collections.abc import Sequence
@@ -28,7 +31,7 @@ _MIN_STRIDE_WORDS = 64
 _SIEVE_BITS = 18
 _FINDS = (
     "struct<n_words: long, phrases: array<struct<label: string, word: long>>, "
-    "blocks: array<struct<label: string, word: long, containment: double>>>"
+    "blocks: array<struct<label: string, word: long, containment: double>>, licenses: array<string>>"
 )
 
 
@@ -93,8 +96,8 @@ class _PrefixIndex:
         early_enough = bounds[block + 1] - entry >= self.needed[template]
         return np.unique([block[early_enough], template[early_enough]], axis=1)
 
-    def join(self, hashes: np.ndarray, word_bounds: np.ndarray) -> pa.ListArray:
-        """For each text, the blocks that contain enough of a template."""
+    def join(self, hashes: np.ndarray, word_bounds: np.ndarray) -> tuple[pa.ListArray, pa.ListArray]:
+        """For each text, the blocks that contain enough of a template, and the labels of its closest matches."""
         texts, words, tokens = self.templates.occurrences(hashes, word_bounds)
         half = words // self.templates.stride
         entries = [np.tile(texts, 2), np.concatenate([half, np.maximum(half - 1, 0)]), np.tile(self.rank[tokens], 2)]
@@ -104,8 +107,9 @@ class _PrefixIndex:
 
         sizes = self.sizes[template]
         pair = np.repeat(np.arange(len(block)), sizes)
-        wanted = block[pair] << 32 | self.members[ranges(self.bounds[template], sizes)]
-        overlap = np.bincount(pair[np.isin(wanted, owners_of(bounds) << 32 | ranks)], minlength=len(block))
+        wanted = self.members[ranges(self.bounds[template], sizes)]
+        is_held = np.isin(block[pair] << 32 | wanted, owners_of(bounds) << 32 | ranks)
+        overlap = np.bincount(pair[is_held], minlength=len(block))
         met = overlap >= self.needed[template]
         first = bounds[block[met]]
         found = struct_of(
@@ -113,7 +117,18 @@ class _PrefixIndex:
             word=numbers[first] * self.templates.stride,
             containment=(overlap / sizes)[met],
         )
-        return lists_by_owner(texts[first], found, len(word_bounds) - 1)
+        owners, shared, n_texts = texts[bounds[block]], is_held & met[pair], len(word_bounds) - 1
+        closest = _closest(pair[shared], (owners[pair] << 32 | wanted)[shared], overlap + overlap / sizes)
+        labels = lists_by_owner(owners[closest], self.templates.labels.take(template[closest]), n_texts)
+        return lists_by_owner(owners[met], found, n_texts), labels
+
+
+def _closest(matches: np.ndarray, tokens: np.ndarray, merits: np.ndarray) -> np.ndarray:
+    """The matches that hold a token which no match of greater merit holds. Each entry is one token of one match."""
+    distinct, numbers = np.unique(tokens, return_inverse=True)
+    best = np.zeros(len(distinct))
+    np.maximum.at(best, numbers, merits[matches])
+    return np.unique(matches[merits[matches] == best[numbers]])
 
 
 def _phrase_places(phrases: Labelled, hashes: np.ndarray, bounds: np.ndarray) -> pa.ListArray:
@@ -146,12 +161,15 @@ def _token_frequencies(docs: DataFrame, templates: _Templates) -> np.ndarray:
 def scan_licenses(
     docs: DataFrame, templates: Labelled = TEMPLATES, phrases: Labelled = PHRASES, min_pct: int = MIN_CONTAINMENT_PCT
 ) -> DataFrame:
-    """``doc_id``, ``n_words``, ``phrases`` and ``blocks`` for each row.
+    """``doc_id``, ``n_words``, ``phrases``, ``blocks`` and ``licenses`` for each row.
 
     ``phrases`` lists the ``(label, word)`` of each place where a phrase's words stand in a row. ``blocks`` lists the
     ``(label, word, containment)`` of each block that has ``min_pct`` percent of a template's tokens. ``word`` is the
     number, from 0, of the first word. Case and punctuation are ignored. Rows are judged one by one, and a null or
     empty text has no words and no finds.
+
+    ``licenses`` has the sorted labels of the blocks, without those whose every token is explained by a better match in
+    the same text: one with more tokens, or as many from a shorter template. Matches that tie both count.
     """
     sets = _Templates(templates)
     index = _PrefixIndex(sets, _token_frequencies(docs, sets), min_pct)
@@ -159,6 +177,8 @@ def scan_licenses(
     def scan(texts: Texts) -> pa.Array:
         hashes, bounds = _hashed_words(texts)
         places = _phrase_places(phrases, hashes, bounds)
-        return struct_of(n_words=np.diff(bounds), phrases=places, blocks=index.join(hashes, bounds))
+        blocks, licenses = index.join(hashes, bounds)
+        return struct_of(n_words=np.diff(bounds), phrases=places, blocks=blocks, licenses=licenses)
 
-    return docs.select("doc_id", map_texts(scan, _FINDS, whole_text()).alias("finds")).select("doc_id", "finds.*")
+    finds = docs.select("doc_id", map_texts(scan, _FINDS, whole_text()).alias("finds")).select("doc_id", "finds.*")
+    return finds.withColumn("licenses", F.sort_array(F.array_distinct("licenses")))

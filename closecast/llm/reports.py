@@ -80,7 +80,7 @@ def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
         F.array_min("phrases.word").alias("first_word"),
         F.array_max("phrases.word").alias("last_word"),
         _label_list(F.col("phrases.label")).alias("base_labels"),
-        _label_list(F.concat("phrases.label", "blocks.label")).alias("labels"),
+        _label_list(F.concat("phrases.label", "licenses")).alias("labels"),
         F.coalesce(F.array_max("blocks.containment"), F.lit(0.0)).alias("score"),
     )
 

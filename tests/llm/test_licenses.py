@@ -10,18 +10,26 @@ from tests.llm.brute_force import alphanumeric_words, runs
 from tests.llm.corpora import bag, edited, frame, long_texts, odd_texts, words
 
 TEMPLATE_SETS = [(label, set(runs(alphanumeric_words(text), 3))) for label, text in TEMPLATES]
+STRIDE = max(len(alphanumeric_words(text)) for _, text in TEMPLATES)
 
 
 def plain_scan(text, min_pct):
-    found, phrases, blocks = alphanumeric_words(text), [], []
+    found, phrases, matches = alphanumeric_words(text), [], []
     for label, phrase in PHRASES:
         wanted = tuple(alphanumeric_words(phrase))
         phrases += [(label, start) for start, run in enumerate(runs(found, len(wanted))) if run == wanted]
-    for start in range(0, len(found), 64):
-        block = set(runs(found[start : start + 130], 3))
-        overlaps = ((label, len(tokens & block), len(tokens)) for label, tokens in TEMPLATE_SETS)
-        blocks += [(label, start, shared / size) for label, shared, size in overlaps if 100 * shared >= min_pct * size]
-    return len(found), sorted(phrases), sorted(blocks)
+    for start in range(0, len(found), STRIDE):
+        block = set(runs(found[start : start + 2 * STRIDE + 2], 3))
+        for label, tokens in TEMPLATE_SETS:
+            if 100 * len(shared := tokens & block) >= min_pct * len(tokens):
+                matches.append((label, start, shared, (len(shared), len(shared) / len(tokens))))
+    blocks = [(label, start, containment) for label, start, _, (_, containment) in matches]
+    licenses = {
+        label
+        for label, _, shared, merit in matches
+        if shared.difference(*(tokens for _, _, tokens, other in matches if other > merit))
+    }
+    return len(found), sorted(phrases), sorted(blocks), sorted(licenses)
 
 
 @pytest.mark.parametrize("min_pct", [80, 50])
@@ -31,13 +39,52 @@ def test_every_block_that_meets_the_threshold_is_found(spark, min_pct):
     texts = ["\n".join(words(rng, rng.randrange(200)) + notice + words(rng, rng.randrange(3))) for notice in notices]
     pairs = odd_texts() + list(enumerate([*texts, "the mit", "license", f"{long_texts()[0][1]} MIT-License"], 1000))
     rows = scan_licenses(frame(spark, pairs), min_pct=min_pct).collect()
-    found = bag((row.doc_id, row.n_words, sorted(row.phrases), sorted(row.blocks)) for row in rows)
+    found = bag((row.doc_id, row.n_words, sorted(row.phrases), sorted(row.blocks), row.licenses) for row in rows)
     assert found == bag((doc_id, *plain_scan(text, min_pct)) for doc_id, text in pairs)
 
 
 def test_related_licenses_are_told_apart(spark):
     rows = scan_licenses(frame(spark, enumerate(text for _, text in TEMPLATES))).collect()
-    assert all({block.label for block in row.blocks} == {TEMPLATES[row.doc_id][0]} for row in rows)
+    assert {row.doc_id: row.licenses for row in rows} == {at: [label] for at, (label, _) in enumerate(TEMPLATES)}
+
+
+def gnu_header(name, version):
+    return f"""/* Quillmoor is free software; you can redistribute it and/or modify
+ * it under the terms of the GNU {name} Public License as published by
+ * the Free Software Foundation; either version {version} of the License, or
+ * (at your option) any later version.
+ *
+ * Quillmoor is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied
+ * warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU {name} Public License for more
+ * details. */"""
+
+
+def test_headers_as_they_stand_in_source_files(spark):
+    # The project and the company in these headers are made up for the test.
+    two_clauses = """// Redistribution and use in source and binary forms, with or without
+// modification, are permitted provided that the following conditions are met:
+//   * Redistributions of source code must retain the above copyright notice, this list of conditions and the
+//     following disclaimer.
+//   * Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the
+//     following disclaimer in the documentation and/or other materials provided with the distribution.
+"""
+    third_clause = """//   * Neither the name of Quillmoor Ltd. nor the names of its contributors may be used to endorse or
+//     promote products derived from this software without specific prior written permission."""
+    cases = {
+        "// SPDX-License-Identifier: BSD-3-Clause\nint main;": ["bsd-3-clause"],
+        "# SPDX-License-Identifier: GPL-2.0-only": ["gpl-2.0"],
+        "# SPDX-License-Identifier: LGPL-2.1-or-later": ["lgpl-2.1"],
+        gnu_header("General", "3"): ["gpl-3.0"],
+        gnu_header("General", "2"): ["gpl-2.0"],
+        gnu_header("Lesser General", "2.1"): ["lgpl-2.1"],
+        gnu_header("Affero General", "3"): ["agpl-3.0"],
+        gnu_header("General", "2") + gnu_header("General", "3"): ["gpl-2.0", "gpl-3.0"],
+        two_clauses: ["bsd-2-clause"],
+        two_clauses + third_clause: ["bsd-3-clause"],
+        "The foundation published version 3 of its free software, and the general public may license it.": [],
+    }
+    rows = sorted(scan_licenses(frame(spark, enumerate(cases))).collect())
+    assert [row.licenses for row in rows] == list(cases.values())
 
 
 def test_empty_table(spark):
