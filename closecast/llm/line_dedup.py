@@ -2,7 +2,7 @@
 
 A line's tokens are its lower-cased word shingles. They are ordered from rare to common, and two lines are compared
 only if their prefixes in that order meet and the length and positional filters pass. Equal lines are joined as one.
-Everything here is a built-in Spark function.
+``prefix_lists`` keeps the tokens that many lines share from pairing them all. Everything is a built-in Spark function.
 """
 
 from functools import reduce
@@ -10,9 +10,10 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from closecast.llm import prefix_lists
 from closecast.llm.corpus import MIN_SIMILARITY_PCT, SHINGLE_WORDS, boxed, document_key, document_order
 from closecast.llm.scratch import Scratch, lasting_table
-from closecast.llm.similarity import check_threshold, overlap_suffices, sizes_allow, verified
+from closecast.llm.similarity import check_threshold, least_overlap, verified
 
 _DOCUMENT = ["order", "key"]
 _LINE = ["line", "check"]
@@ -59,11 +60,6 @@ def _token(start: Column, width: int) -> Column:
     return F.xxhash64(*(F.get("words", start + step) for step in range(width)))
 
 
-def _least_overlap(size: Column, min_pct: int) -> Column:
-    """How many tokens a line shares, at least, with any similar line."""
-    return F.ceil(size.cast("long") * min_pct / 100)
-
-
 def _cores(lines: DataFrame, reach: int, width: int, min_pct: int) -> DataFrame:
     """Runs of words that ``reach`` neighbouring shingles contain, with the ``share`` of a prefix that those would fill.
 
@@ -77,7 +73,7 @@ def _cores(lines: DataFrame, reach: int, width: int, min_pct: int) -> DataFrame:
 
     n_shingles = F.greatest(F.size("words") - width + 1, F.lit(1))
     n_around = F.least(start + 1, n_shingles) - F.greatest(start + 1 - reach, F.lit(0))
-    share = n_around / ((n_shingles - _least_overlap(n_shingles, min_pct)) + 0.5)
+    share = n_around / ((n_shingles - least_overlap(n_shingles, min_pct)) + 0.5)
     runs = _with_words(lines.select("line", "text")).withColumn("start", F.explode_outer(_starts(core_words)))
     return runs.where(is_core).select(_token(start, core_words).alias("core"), "line", share.alias("share"))
 
@@ -113,36 +109,33 @@ def _token_sets(lines: DataFrame, width: int) -> DataFrame:
     return sets.withColumn("size", F.size("tokens").cast("long"))
 
 
-def _shared_tokens(sets: DataFrame, scratch: Scratch) -> DataFrame:
-    """Each line's tokens that other lines have too, with the ``count`` of their holders.
+def _token_counts(sets: DataFrame) -> DataFrame:
+    """The tokens that several lines have, with their holders' ``count``, ``first`` name and the ``mark`` of all names.
 
-    All tokens that just the same two lines hold are neighbours in the order, and travel as one of that ``weight``.
+    Tokens that just the same lines hold are neighbours in the order. The least stands for all, with that ``weight``.
     """
-    tokens = sets.select("line", F.explode("tokens").alias("token"))
-    ends = F.array(F.min("line"), F.max("line")).alias("ends")
-    holders = tokens.groupBy("token").agg(F.count("*").alias("count"), ends).where("count > 1")
-    merged = F.when(F.col("count") == 2, F.xxhash64("ends")).otherwise(F.col("token")).alias("token")
-    counts = scratch.table(holders.groupBy(merged, "count", "ends").agg(F.count("*").alias("weight")))
-    of_two = counts.where("count = 2").withColumn("line", F.explode("ends"))
-    of_more = tokens.join(counts.where("count > 2").hint("shuffle_hash"), "token")
-    return of_two.unionByName(of_more).drop("ends")
+    tokens = sets.select("line", F.explode("tokens").alias("token")).groupBy("token")
+    holders = tokens.agg(F.count("*").alias("count"), F.min("line").alias("first"), F.bit_xor("line").alias("mark"))
+    alike = holders.where("count > 1").groupBy("count", "first", "mark")
+    return alike.agg(F.min("token").alias("token"), F.count("*").alias("weight"))
 
 
-def _prefixes(sets: DataFrame, min_pct: int, scratch: Scratch) -> DataFrame:
-    """The tokens of each line's prefix that another line has too. ``left`` counts the tokens from this one on."""
+def _ordered_tokens(sets: DataFrame, counts: DataFrame) -> DataFrame:
+    """Each line's counted tokens. ``left`` is the weight of its tokens from this one on, going from rare to common."""
+    both = F.array("first", F.col("first").bitwiseXOR(F.col("mark")))
+    of_two = counts.where("count = 2").withColumn("line", F.explode(both))
+    tokens = sets.select("line", F.explode("tokens").alias("token"))
+    of_more = tokens.join(counts.where("count > 2").hint("shuffle_hash"), "token")
     commonest_first = Window.partitionBy("line").orderBy(F.desc("count"), F.desc("token"))
     left = F.sum("weight").over(commonest_first.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    ranked = _shared_tokens(sets, scratch).withColumn("left", left).join(sets.drop("tokens"), "line")
-    prefixes = ranked.where(F.col("left") >= _least_overlap(F.col("size"), min_pct))
-    return prefixes.select("token", "place", "line", "size", "left")
+    return of_two.unionByName(of_more).select("line", "token", "weight", left.alias("left"))
 
 
-def _matched(probes: DataFrame, postings: DataFrame, sets: DataFrame, min_pct: int) -> DataFrame:
-    """The probing lines that are similar to an earlier line among the postings."""
-    met = probes.join(postings.toDF("token", "other_place", "other", "other_size", "other_left"), "token")
-    positions_allow = overlap_suffices(F.least("left", "other_left"), F.col("size") + F.col("other_size"), min_pct)
-    pairs = met.where("other_place < place").where(sizes_allow(min_pct) & positions_allow).select("line", "other")
-    return verified(pairs, sets.select("line", "tokens"), min_pct).select("line").distinct()
+def _prefixes(sets: DataFrame, counts: DataFrame, min_pct: int) -> DataFrame:
+    """An entry of ``prefix_lists`` for each token of a line's prefix that another line has too."""
+    ranked = _ordered_tokens(sets, counts).join(sets.drop("tokens"), "line")
+    prefixes = ranked.where(F.col("left") >= least_overlap(F.col("size"), min_pct))
+    return prefixes.selectExpr("token AS list", "place", "line", "size", "left AS bound", "weight AS shared")
 
 
 def _near_copies(sets: DataFrame, min_pct: int, scratch: Scratch) -> DataFrame:
@@ -151,10 +144,18 @@ def _near_copies(sets: DataFrame, min_pct: int, scratch: Scratch) -> DataFrame:
     One partner is proof enough. Each line first tries the earliest holder of each token, and only those left over
     try all holders, so a large group of near copies is never paired with itself.
     """
-    prefixes = scratch.table(_prefixes(sets, min_pct, scratch))
-    earliest = prefixes.groupBy("token").agg(F.min(F.struct("place", "line", "size", "left")).alias("holder"))
-    settled = scratch.table(_matched(prefixes, earliest.select("token", "holder.*"), sets, min_pct))
-    return settled.union(_matched(prefixes.join(settled, "line", "left_anti"), prefixes, sets, min_pct))
+
+    def matched(pairs: DataFrame) -> DataFrame:
+        return verified(pairs, sets.select("line", "tokens"), min_pct).select("line").distinct()
+
+    def common_tokens(lines: DataFrame) -> DataFrame:
+        return _ordered_tokens(sets.join(lines, "line", "left_semi"), counts.where("count > 2"))
+
+    counts = scratch.table(_token_counts(sets))
+    prefixes = scratch.table(_prefixes(sets, counts, min_pct))
+    settled = scratch.table(matched(prefix_lists.pairs_with_earliest(prefixes, min_pct)))
+    entries = prefixes.join(settled.withColumn("probes", F.lit(False)), "line", "left").fillna(True, "probes")
+    return settled.union(matched(prefix_lists.candidate_pairs(entries, common_tokens, min_pct, scratch)))
 
 
 def _removed_lines(docs: DataFrame, width: int, min_pct: int) -> DataFrame:

@@ -12,6 +12,11 @@ def check_threshold(width: int, min_pct: int) -> None:
         raise ValueError("shingles need at least one word, and the similarity must be from 1 to 100 percent")
 
 
+def least_overlap(size: Column, min_pct: int) -> Column:
+    """How many tokens a set of this size shares, at least, with any similar set."""
+    return F.ceil(size.cast("long") * min_pct / 100)
+
+
 def sizes_allow(min_pct: int) -> Column:
     """The length filter: the smaller set is large enough."""
     return 100 * F.least("size", "other_size") >= min_pct * F.greatest("size", "other_size")
