@@ -8,6 +8,7 @@ calendar has one row per date, however many symbols there are, so one task can p
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from closecast.functions.dates import easter_sunday
 from closecast.functions.numeric import percent
 from closecast.operators.bars import by_date, up_to_here
 
@@ -17,6 +18,9 @@ PROJECTED_DAYS = 366
 # A day of the year is taken for a holiday only after the market was closed on it this often.
 MIN_HOLIDAY_CLOSURES = 2
 
+# The feasts that move with Easter lie this many days after it, from Carnival Monday to Corpus Christi.
+EASTER_SEASON = -48, 60
+
 
 def _in_date_order() -> WindowSpec:
     return Window.orderBy("trade_date")
@@ -50,26 +54,44 @@ def observed_calendar(bars: DataFrame) -> DataFrame:
     return _numbered(days.withColumn("is_session", F.expr("n_bars > 0 AND 2 * n_bars >= n_listed")))
 
 
+def _without_holidays(days: DataFrame) -> DataFrame:
+    """Clear ``is_usual`` on the dates that follow a rule of the past. Each kind of rule learns from what is left."""
+    day = F.col("trade_date")
+    month, weekday, after_easter = F.month(day), F.weekday(day), F.datediff(day, easter_sunday(F.year(day)))
+
+    def closes(*rule: Column, always: bool = True) -> Column:
+        n_open, n_closed = (
+            F.count_if(F.col("is_usual") & (F.col("is_session") == was_open)).over(Window.partitionBy(*rule))
+            for was_open in (True, False)
+        )
+        return (n_closed >= MIN_HOLIDAY_CLOSURES) & (n_open < (1 if always else n_closed))
+
+    in_last_week = F.datediff(F.last_day(day), day) < 7
+    for is_holiday in (
+        closes(month, F.day(day), always=False),
+        closes(after_easter) & after_easter.between(*EASTER_SEASON),
+        closes(month, weekday, F.ceil(F.day(day) / 7)) | closes(month, weekday, in_last_week) & in_last_week,
+    ):
+        days = days.withColumn("is_usual", F.col("is_usual") & ~is_holiday)
+    return days
+
+
 def with_projection(calendar: DataFrame, days: int = PROJECTED_DAYS) -> DataFrame:
     """The calendar with ``days`` more dates, marked ``is_projected``, that follow its habits.
 
     A weekday is usual if it was a session at least half of the time. A coming date is a session if its weekday is
-    usual, unless it is a holiday: a day of the year that, when it fell on a usual weekday, was closed repeatedly and
-    more often than not. Holidays that move from year to year cannot be foreseen in this way.
+    usual, unless it is a holiday. That is a day of the year that, on usual weekdays, was closed repeatedly and more
+    often than not. It is also a day that moves, if it was closed repeatedly and never open: one at a fixed distance
+    from Easter, or a month's n-th or last weekday of a kind. Days off in lieu of a weekend holiday are not foreseen.
     """
-    parts = {"weekday": F.weekday("trade_date"), "month": F.month("trade_date"), "day": F.day("trade_date")}
-    past, n_open, n_closed = calendar.withColumns(parts), F.count_if("is_session"), F.count_if(~F.col("is_session"))
-    usual = past.groupBy("weekday").agg((n_open >= n_closed).alias("is_usual")).where("is_usual")
-    is_holiday = (n_closed > n_open) & (n_closed >= MIN_HOLIDAY_CLOSURES)
-    holidays = past.join(usual, "weekday").groupBy("month", "day").agg(is_holiday.alias("is_holiday"))
-
     offsets = F.explode(F.sequence(F.lit(1), F.lit(days)))
     coming = calendar.agg(F.max("trade_date").alias("end")).dropna().withColumn("later", offsets)
-    dated = coming.select(F.date_add("end", "later").alias("trade_date")).withColumns(parts)
-    judged = dated.join(usual, "weekday", "left").join(holidays, ["month", "day"], "left")
-    projected = judged.selectExpr("trade_date", "is_usual IS TRUE AND is_holiday IS NOT TRUE AS is_session")
-    whole = calendar.unionByName(projected, allowMissingColumns=True)
-    return _numbered(whole).withColumn("is_projected", F.isnull("n_listed"))
+    dated = coming.select(F.date_add("end", "later").alias("trade_date"))
+    share_open = F.avg(F.col("is_session").cast("int")).over(Window.partitionBy(F.weekday("trade_date")))
+    whole = calendar.unionByName(dated, allowMissingColumns=True).repartition(1)
+    judged = _without_holidays(whole.withColumn("is_usual", F.coalesce(share_open >= 0.5, F.lit(False))))
+    projected = judged.withColumn("is_session", F.coalesce("is_session", "is_usual")).drop("is_usual")
+    return _numbered(projected).withColumn("is_projected", F.isnull("n_listed"))
 
 
 def with_session_date(rows: DataFrame, calendar: DataFrame, number: Column, name: str, *keep: str) -> DataFrame:

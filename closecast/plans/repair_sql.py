@@ -25,6 +25,10 @@ def _with_calendar(bars: str) -> str:
     """
 
 
+def _always_closed(rule: str, days: str) -> str:
+    return f"SELECT {rule} FROM {days} GROUP BY ALL HAVING NOT bool_or(is_session) AND count(is_session) >= 2"
+
+
 PROJECTED_CALENDAR = f"""
 {_with_calendar(f"SELECT * FROM ({CURRENT_BARS}) WHERE trade_date <= DATE '2024-12-31'")}, usual AS (
     SELECT isodow(trade_date) FROM calendar GROUP BY ALL HAVING avg(is_session::INTEGER) >= 0.5
@@ -34,9 +38,28 @@ PROJECTED_CALENDAR = f"""
     WHERE isodow(trade_date) IN (FROM usual)
     GROUP BY ALL
     HAVING avg(is_session::INTEGER) < 0.5 AND count(*) FILTER (NOT is_session) >= 2
+), described AS (
+    SELECT *, year(trade_date) // 100 AS century, year(trade_date) % 19 AS golden,
+           (19 * golden + 15 + (3 * century + 3) // 4 - (8 * century + 13) // 25) % 30 AS epact,
+           make_date(year(trade_date), 3, 21) + (epact - (epact + golden // 11) // 29)::INTEGER AS full_moon,
+           trade_date - full_moon - 7 + dayofweek(full_moon) AS after_easter,
+           strftime(trade_date, '%m %a ') || (day(trade_date) + 6) // 7 AS nth_weekday,
+           strftime(trade_date, '%m %a ') || (month(trade_date + 7) != month(trade_date)) AS last_weekday
+    FROM (
+        SELECT trade_date, is_session FROM calendar
+        UNION ALL SELECT max(trade_date) + unnest(generate_series(1, 366))::INTEGER, NULL FROM calendar
+    )
+    WHERE isodow(trade_date) IN (FROM usual) AND strftime(trade_date, '%m-%d') NOT IN (FROM holidays)
+), no_feasts AS (
+    FROM described
+    WHERE after_easter NOT BETWEEN -48 AND 60 OR after_easter NOT IN ({_always_closed("after_easter", "described")})
+), ordinary AS (
+    SELECT trade_date
+    FROM no_feasts
+    WHERE nth_weekday NOT IN ({_always_closed("nth_weekday", "no_feasts")})
+      AND (last_weekday LIKE '%false' OR last_weekday NOT IN ({_always_closed("last_weekday", "no_feasts")}))
 ), coming AS (
-    SELECT trade_date,
-           isodow(trade_date) IN (FROM usual) AND strftime(trade_date, '%m-%d') NOT IN (FROM holidays) AS is_session
+    SELECT trade_date, trade_date IN (FROM ordinary) AS is_session
     FROM (SELECT max(trade_date) + unnest(generate_series(1, 366))::INTEGER AS trade_date FROM calendar)
 )
 SELECT *, count(*) FILTER (is_session) OVER (ORDER BY trade_date) AS session_no, n_listed IS NULL AS is_projected

@@ -4,11 +4,15 @@ import math
 from datetime import date, timedelta
 
 import pytest
+from dateutil.easter import easter
+from dateutil.relativedelta import MO, TH, relativedelta
+from pyspark.sql import functions as F
 
+from closecast.functions.dates import easter_sunday
 from closecast.operators import sessions
-from closecast.plans import repair, serving
+from closecast.plans import repair, repair_sql, serving
 from tests.odd_tables import network, scaler
-from tests.support import FETCHED, add_rows, bar, by_key, executed_nodes, wave
+from tests.support import FETCHED, add_rows, assert_same_rows, bar, by_key, executed_nodes, rows_of, sql_rows, wave
 
 
 def january(day: int) -> date:
@@ -56,6 +60,25 @@ def test_long_holes_cost_no_more_rows_than_the_bars_around_them(spark):
         assert max(metrics.get("numOutputRows", 0) for *_, metrics in executed_nodes(result)) <= 3000
 
 
+def test_easter_in_every_year(spark):
+    found = spark.range(1583, 4100).select("id", easter_sunday(F.col("id").cast("int"))).collect()
+    assert dict(found) == {year: easter(year) for year in range(1583, 4100)}
+
+
+def test_holidays_that_move_are_learned_and_projected(spark, in_dir, out_dir):
+    def holidays(year: int) -> set[date]:
+        feasts = {easter(year) + timedelta(days) for days in (-48, -47, -2, 60)}
+        by_weekday = date(year, 5, 31) + relativedelta(weekday=MO(-1)), date(year, 11, 1) + relativedelta(weekday=TH(4))
+        return {*feasts, *by_weekday, date(year, 4, 21), date(year, 12, 24), date(year, 12, 25)}
+
+    closed = {date(2022, 8, 9)}.union(*map(holidays, range(2017, 2026)))
+    add_rows(in_dir, "daily_bars", [row for row in wave("A", 2000) if row["trade_date"] not in closed])
+    calendar = rows_of(repair.market_calendar(spark, in_dir, out_dir))
+    projected = {row["trade_date"]: row["is_session"] for row in calendar if row["is_projected"]}
+    assert len(projected) == 366 and projected == {day: day.weekday() < 5 and day not in closed for day in projected}
+    assert_same_rows(calendar, sql_rows(in_dir, repair_sql.PROJECTED_CALENDAR), ["trade_date"])
+
+
 def test_forecast_steps_skip_known_closures_and_recurring_holidays(spark, in_dir, out_dir):
     holidays = {date(year, 1, 3) for year in (2022, 2023, 2024)}
     closed = holidays | {date(2023, 1, 6), date(2024, 12, 23)}
