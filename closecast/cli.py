@@ -38,6 +38,8 @@ _OPTIONS = {
     "target": {"choices": FEATURES, "help": "the feature to predict"},
     "targets": {"choices": FEATURES, "nargs": "+", "help": "the features to predict"},
     "nominal_pct": {"type": float, "help": "the percentage of errors that an interval is to hold"},
+    "span": {"type": int, "help": "the most earlier errors behind an interval"},
+    "drop_withdrawn": {"action": "store_true", "help": "delete bars that a corrected vendor file no longer has"},
     "min_jump": {"type": float, "help": "the factor between two closes from which they count as a split"},
     "count": {"type": int, "help": "rows per symbol"},
     "widths": {"type": _widths, "nargs": "+", "help": "layer widths to compare, such as 128/64"},

@@ -23,6 +23,7 @@ from closecast.streaming import monitoring as monitoring_streams
 _FUNCTIONS = (
     ingest.collect_bars,
     ingest.import_vendor_files,
+    ingest.preview_merge,
     ingest.merge_downloads,
     ingest.refresh_features,
     profiling.bar_quality_audit,
@@ -85,6 +86,8 @@ _FUNCTIONS = (
     track_record.recent_predictions,
     track_record.monthly_accuracy,
     track_record.approx_error_quantiles,
+    track_record.rolling_bands,
+    track_record.band_coverage,
     track_record.unpack_responses,
     track_record.response_trends,
     track_record.served_forecast_accuracy,

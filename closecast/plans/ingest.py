@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from closecast.constants import BAR_FIELDS, BAR_KEY, HISTORY_START, RUN_DATE
 from closecast.execution import run_together
-from closecast.operators.bars import history
+from closecast.operators.bars import current_bars, history
+from closecast.operators.revisions import file_effects
 from closecast.plans import upkeep
 from closecast.plans.vendor_intake import VendorIntake
 from closecast.sources.arrivals import consume_new_files
@@ -51,7 +52,15 @@ def import_vendor_files(
     return imported
 
 
-def load_and_merge(spark: SparkSession, data_dir: str, out_dir: str, features_from: date | None = None) -> int:
+def preview_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell what each vendor file would do to the price history, so that a faulty one can be held back from a merge."""
+    files, downloads = (read_table(spark, data_dir, name) for name in ("vendor_files", "daily_bars"))
+    return file_effects(files, accepted_bars(files), current_bars(downloads))
+
+
+def load_and_merge(
+    spark: SparkSession, data_dir: str, out_dir: str, features_from: date | None = None, drop_withdrawn: bool = False
+) -> int:
     """Merge the downloads that no earlier call has read into the bar table, and then such vendor files.
 
     With ``features_from``, the feature table is loaded and then refreshed along with it. Returns the revision that
@@ -73,25 +82,35 @@ def load_and_merge(spark: SparkSession, data_dir: str, out_dir: str, features_fr
     )
     loaded = bars.revision
     vendor.merge_into(bars)
+    if drop_withdrawn:
+        vendor.drop_withdrawn(bars)
     catch_up()
     return loaded
 
 
-def merge_downloads(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def merge_downloads(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, drop_withdrawn: bool = False
+) -> DataFrame:
     """Upsert the vendor files into the table ``bars``, and return it with what this merge did to each bar.
 
     New days are inserted and later versions replace stored ones. A rerun with the same ``out_dir`` parses only the
-    files that are new or have changed.
+    files that are new or have changed. Nothing is deleted, unless ``drop_withdrawn`` asks for the bars to go that a
+    corrected file no longer has and no other source supplies. The table then always equals that of a fresh run.
     """
     out_dir = output_folder(spark, out_dir, "merge_downloads")
-    action = upkeep.action_after(load_and_merge(spark, data_dir, out_dir)).alias("merge_action")
+    loaded = load_and_merge(spark, data_dir, out_dir, drop_withdrawn=drop_withdrawn)
+    action = upkeep.action_after(loaded).alias("merge_action")
     return upkeep.open_bars(spark, out_dir).read().select(*BAR_KEY, *BAR_FIELDS, "fetched_at", action)
 
 
 def refresh_features(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, start: date = HISTORY_START
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    start: date = HISTORY_START,
+    drop_withdrawn: bool = False,
 ) -> DataFrame:
     """Merge the vendor files, and rewrite only those rows of the table ``features`` that the new bars affect."""
     out_dir = output_folder(spark, out_dir, "refresh_features")
-    load_and_merge(spark, data_dir, out_dir, features_from=start)
+    load_and_merge(spark, data_dir, out_dir, start, drop_withdrawn)
     return upkeep.open_features(spark, out_dir).read().drop("revision")

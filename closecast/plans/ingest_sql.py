@@ -96,3 +96,23 @@ QUALIFY row_number() OVER (PARTITION BY symbol, trade_date ORDER BY fetched_at D
 """
 
 REFRESHED_FEATURES = features(filled(f"SELECT * FROM ({MERGED_BARS}) WHERE trade_date >= DATE '2015-01-01'"))
+
+FILE_EFFECTS = f"""
+WITH judged AS (
+    SELECT file_id, abs(100 * (offered.close_price - held.close_price) / nullif(held.close_price, 0)) AS moved,
+           CASE WHEN row_number() OVER (
+                    PARTITION BY symbol, trade_date ORDER BY offered.fetched_at DESC, file_id DESC) > 1 THEN 'outdone'
+                WHEN held.fetched_at IS NULL THEN 'inserted'
+                WHEN offered.fetched_at <= held.fetched_at THEN 'stale'
+                WHEN (offered.open_price, offered.high_price, offered.low_price, offered.close_price, offered.volume)
+                     IS DISTINCT FROM (held.open_price, held.high_price, held.low_price, held.close_price, held.volume)
+                THEN 'revised' ELSE 'confirmed' END AS effect
+    FROM ({IMPORTED_BARS}) offered LEFT JOIN ({CURRENT_BARS}) held USING (symbol, trade_date)
+)
+SELECT file_id, fetched_at, count(effect) AS n_bars, count(*) FILTER (effect = 'inserted') AS n_inserted,
+       count(*) FILTER (effect = 'revised') AS n_revised, count(*) FILTER (effect = 'confirmed') AS n_confirmed,
+       count(*) FILTER (effect = 'stale') AS n_stale, count(*) FILTER (effect = 'outdone') AS n_outdone,
+       max(moved) FILTER (effect = 'revised') AS largest_revision_pct
+FROM vendor_files LEFT JOIN judged USING (file_id)
+GROUP BY ALL
+"""

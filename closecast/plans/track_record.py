@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from closecast.execution import cached, checkpointed, compacted, run_together
 from closecast.functions.numeric import percent_change
-from closecast.operators import evaluation
+from closecast.operators import conformal, evaluation
 from closecast.operators.bars import current_bars
+from closecast.operators.calibration import NOMINAL_PCT
 from closecast.operators.forecasting import outlook_columns, with_steps
 from closecast.sources.documents import DOCUMENT_KEYS, parse_responses
 from closecast.sources.files import save_parquet
@@ -49,6 +50,20 @@ def approx_error_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.error_range_by_month(_settled(spark, data_dir))
 
 
+def rolling_bands(
+    spark: SparkSession, data_dir: str, nominal_pct: float = NOMINAL_PCT, span: int = conformal.ERROR_SPAN
+) -> DataFrame:
+    """Give each logged prediction the interval that its model's earlier errors implied, and tell whether it held."""
+    return conformal.with_rolling_band(_settled(spark, data_dir), nominal_pct, span)
+
+
+def band_coverage(
+    spark: SparkSession, data_dir: str, nominal_pct: float = NOMINAL_PCT, span: int = conformal.ERROR_SPAN
+) -> DataFrame:
+    """Find the symbols whose rolling intervals held clearly less often, or more often, than they promised."""
+    return conformal.coverage_tests(rolling_bands(spark, data_dir, nominal_pct, span))
+
+
 def _responses(spark: SparkSession, data_dir: str) -> DataFrame:
     return parse_responses(read_table(spark, data_dir, "forecast_responses"))
 

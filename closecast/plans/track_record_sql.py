@@ -36,6 +36,36 @@ WINDOW earlier AS (PARTITION BY symbol ORDER BY target_date ROWS BETWEEN 30 PREC
 QUALIFY count(*) OVER earlier = 30
 """
 
+ROLLING_BANDS = f"""
+WITH gathered AS (
+    SELECT *, actual_price - predicted_price AS miss, (count(*) OVER earlier)::INT AS n_errors,
+           list_sort(list(actual_price - predicted_price) OVER earlier) AS misses
+    FROM ({GRADED_PREDICTIONS})
+    WINDOW earlier AS (PARTITION BY symbol ORDER BY target_date ROWS BETWEEN 119 PRECEDING AND 1 PRECEDING)
+)
+SELECT symbol, target_date, predicted_price, actual_price, n_errors, 100 - 200 * k / (n_errors + 1) AS promised_pct,
+       predicted_price + misses[k] AS lower_price, predicted_price + misses[-k] AS upper_price,
+       CASE WHEN miss < misses[k] THEN 'below' WHEN miss > misses[-k] THEN 'above' WHEN k > 0 THEN 'inside' END
+           AS outcome
+FROM (SELECT *, nullif((n_errors + 1) // 40, 0) AS k FROM gathered)
+"""
+
+BAND_COVERAGE = f"""
+WITH counted AS (
+    SELECT symbol, count(outcome) AS n_banded, count(*) FILTER (outcome = 'below') AS n_below,
+           count(*) FILTER (outcome = 'above') AS n_above, avg(promised_pct) / 100 AS promised,
+           avg((outcome = 'inside')::INT) AS held, avg(upper_price - lower_price) AS mean_width
+    FROM ({ROLLING_BANDS})
+    GROUP BY symbol
+)
+SELECT symbol, n_banded, n_below, n_above, 100 * promised AS promised_pct, 100 * held AS coverage_pct, mean_width,
+       2 * n_banded * (if(held = 0, 0, held * ln(held / promised))
+                       + if(held = 1, 0, (1 - held) * ln((1 - held) / (1 - promised)))) AS likelihood_ratio,
+       CASE WHEN n_banded = 0 THEN 'untested' WHEN likelihood_ratio <= 3.841 THEN 'holds'
+            WHEN held < promised THEN 'too_narrow' ELSE 'too_wide' END AS verdict
+FROM counted
+"""
+
 ERROR_HISTOGRAM = histogram(f"SELECT symbol, price_error AS x FROM ({GRADED_PREDICTIONS})", "n_errors")
 
 RECENT_PREDICTIONS = f"""

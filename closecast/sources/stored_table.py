@@ -213,5 +213,10 @@ class KeyedTable(AppendTable):
         """Store ``rows``, one per key, as change number ``revision``. Those meeting ``delete_if`` remove their key."""
         self._apply(rows, revision, F.lit(False) if delete_if is None else delete_if.eqNullSafe(True))
 
+    def deleted_after(self, revision: int) -> DataFrame:
+        """The keys that were removed since ``revision``. Some may have been stored again."""
+        later = self._scan([span for span in self._live if span.last > revision])
+        return later.where(F.col("deleted") & (F.col("revision") > revision)).select(self.keys)
+
     def _newest(self, stored: DataFrame) -> DataFrame:
         return latest_versions(stored, self.keys, "revision")

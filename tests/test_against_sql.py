@@ -29,6 +29,7 @@ from tests.support import assert_same_rows, run_job, sql_rows
 CASES = [
     (ingest.collect_bars, ingest_sql.PRICE_HISTORY, "symbol trade_date"),
     (ingest.import_vendor_files, ingest_sql.IMPORTED_BARS, "file_id symbol trade_date"),
+    (ingest.preview_merge, ingest_sql.FILE_EFFECTS, "file_id"),
     (ingest.merge_downloads, ingest_sql.MERGED_BARS, "symbol trade_date"),
     (ingest.refresh_features, ingest_sql.REFRESHED_FEATURES, "symbol trade_date"),
     (profiling.bar_quality_audit, profiling_sql.DOWNLOAD_AUDIT, "symbol"),
@@ -63,6 +64,8 @@ CASES = [
     (track_record.error_histogram, track_record_sql.ERROR_HISTOGRAM, "symbol bin_no"),
     (track_record.recent_predictions, track_record_sql.RECENT_PREDICTIONS, "symbol recency"),
     (track_record.monthly_accuracy, track_record_sql.MONTHLY_ACCURACY, "month_start"),
+    (track_record.rolling_bands, track_record_sql.ROLLING_BANDS, "symbol target_date"),
+    (track_record.band_coverage, track_record_sql.BAND_COVERAGE, "symbol"),
     (track_record.unpack_responses, track_record_sql.SERVED_STEPS, "response_id step"),
     (track_record.response_trends, track_record_sql.RESPONSE_TRENDS, "response_id"),
     (track_record.served_forecast_accuracy, track_record_sql.SERVED_ACCURACY, "symbol step"),
