@@ -153,7 +153,7 @@ def _near_copies(sets: DataFrame, min_pct: int, scratch: Scratch) -> DataFrame:
 
     counts = scratch.table(_token_counts(sets))
     prefixes = scratch.table(_prefixes(sets, counts, min_pct))
-    settled = scratch.table(matched(prefix_lists.pairs_with_earliest(prefixes, min_pct)))
+    settled = scratch.table(matched(prefix_lists.pairs_with_earliest(prefixes, min_pct, scratch)))
     entries = prefixes.join(settled.withColumn("probes", F.lit(False)), "line", "left").fillna(True, "probes")
     return settled.union(matched(prefix_lists.candidate_pairs(entries, common_tokens, min_pct, scratch)))
 

@@ -20,6 +20,9 @@ from closecast.llm.similarity import least_overlap, overlap_suffices, sizes_allo
 # A list is split if it gives this many pairs, and this many for each entry of its parts. Neither changes the result.
 CROWDED_PAIRS, PAIRS_PER_ENTRY = 2**10, 2
 
+# Splitting takes a pass over all token sets, which pays only if all lists together give this many pairs an entry.
+MEAN_PAIRS = 16
+
 # Each side of a tile has about this many entries at most.
 TILE_ENTRIES = 2**10
 
@@ -35,10 +38,10 @@ def _meet(probes: DataFrame, postings: DataFrame, min_pct: int) -> DataFrame:
     return met.where("other_place < place").where(sizes_allow(min_pct) & positions_allow).select("line", "other")
 
 
-def pairs_with_earliest(entries: DataFrame, min_pct: int) -> DataFrame:
-    """The candidate pairs of each line with the earliest line of each of its lists."""
-    earliest = entries.groupBy("list").agg(F.min(F.struct(*_POSTING)).alias("holder"))
-    return _meet(entries, earliest.select("list", "holder.*"), min_pct)
+def pairs_with_earliest(entries: DataFrame, min_pct: int, scratch: Scratch) -> DataFrame:
+    """The candidate pairs of each line with the earliest of each of its lists, in a join that Spark can split."""
+    earliest = entries.groupBy("list").agg(F.min(F.struct(*_POSTING)).alias("holder"), F.count("*").alias("n_entries"))
+    return _meet(entries, scratch.table(earliest.where("n_entries > 1").select("list", "holder.*")), min_pct)
 
 
 def _leads(min_pct: int) -> Column:
@@ -102,7 +105,8 @@ def _split_crowded(
     """The entries of the final lists, with their ``_loads``. A split counts only if it halves a list's pairs."""
     is_crowded = F.col("n_pairs") >= F.greatest(F.lit(CROWDED_PAIRS), PAIRS_PER_ENTRY * F.col("n_split"))
     loads, tails, final = scratch.table(_loads(entries, min_pct)), None, []
-    while not (crowded := loads.where(is_crowded & (F.col("n_entries") > 2))).isEmpty():
+    pays = loads.agg(F.sum("n_pairs") >= MEAN_PAIRS * F.sum("n_entries")).first()[0]
+    while pays and not (crowded := loads.where(is_crowded & (F.col("n_entries") > 2))).isEmpty():
         members = _live(entries, crowded, min_pct)
         if tails is None:
             tails = scratch.table(_tails(tokens_of(members.select("line").distinct())))
