@@ -7,6 +7,7 @@ from closecast.llm import graph_search
 from closecast.llm.graph_search import Search, nearest_neighbours, search_graph
 from closecast.llm.nn_descent import Descent, build_graph, keep_nearest
 from closecast.llm.scratch import Scratch
+from closecast.llm.stored_graph import load_graph, store_graph
 from tests.llm.corpora import bag, unusable_vectors, vector_frame
 
 RNG = np.random.default_rng(0)
@@ -68,6 +69,17 @@ def test_the_beam_widens_until_the_recall_is_reached_and_says_if_it_is_not(spark
     assert beams == [20, 30] and found.first().recall == 0.5
 
 
+def test_a_stored_graph_answers_later_searches(spark, out_dir):
+    vectors = SPREAD[:150]
+    with pytest.raises(FileNotFoundError):
+        load_graph(spark, out_dir)
+    store_graph(table(spark, vectors), out_dir)
+    with pytest.raises(FileExistsError):
+        store_graph(table(spark, vectors), out_dir)
+    found = search_graph(load_graph(spark, out_dir), table(spark, SPREAD[150:151], 150)).orderBy("rank").collect()
+    assert [row.vec_id for row in found] == np.argsort(np.linalg.norm(vectors - SPREAD[150], axis=1))[:10].tolist()
+
+
 def test_odd_rows_and_fewer_candidates_than_asked_for(spark):
     rows = [(0, [1.0, 0.0], 0), (0, [1.0, 0.0], 0), (1, [1.0], None), (2, [1.0, 2.0], 0), (2, [9.0, 9.0], 0)]
     rows += [(3, [1.0, -2.0], 0), (4, [1e100, 0.0], 0), (10, [0.0, -0.0], 0), (20, [], 0), *unusable_vectors(30, 10)]
