@@ -55,8 +55,8 @@ def gnu_header(name, version):
  * (at your option) any later version.
  *
  * Quillmoor is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied
- * warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU {name} Public License for more
- * details. */"""
+ * warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU {name} Public License for
+ * more details. */"""
 
 
 def test_headers_as_they_stand_in_source_files(spark):
@@ -68,8 +68,8 @@ def test_headers_as_they_stand_in_source_files(spark):
 //   * Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the
 //     following disclaimer in the documentation and/or other materials provided with the distribution.
 """
-    third_clause = """//   * Neither the name of Quillmoor Ltd. nor the names of its contributors may be used to endorse or
-//     promote products derived from this software without specific prior written permission."""
+    third_clause = """//   * Neither the name of Quillmoor Ltd. nor the names of its contributors may be used to
+//     endorse or promote products derived from this software without specific prior written permission."""
     cases = {
         "// SPDX-License-Identifier: BSD-3-Clause\nint main;": ["bsd-3-clause"],
         "# SPDX-License-Identifier: GPL-2.0-only": ["gpl-2.0"],
