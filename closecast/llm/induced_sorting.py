@@ -5,219 +5,265 @@ suffix after a large one. Given the order of the seeds, an ascending sweep over
 the large suffixes, and a descending sweep that of the small ones. The order of the seeds comes from sorting, in the
 same way, a text of at most half the length that names the substrings between them.
 
-The text, the queues and everything else that grows with the text are disk arrays. Memory holds one chunk at a time.
+A queued tuple carries what induction needs: its ``suffix``, the ``codes`` of the symbols that lead up to it, and a
+``note`` on how far it agrees with its neighbour. The text is looked up again only where a long substring has used up
+those codes, and where the queue moves on to another code. Memory holds a few chunks, whatever the size of the text.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from functools import partial
 
 import numpy as np
 
 from closecast.llm import spill
 from closecast.llm.arrays import opens_run, run_bounds
 from closecast.llm.spill import chunks, disk_array
+from closecast.llm.suffix_queue import SuffixQueue
+from closecast.llm.tapes import Tape, histogram, in_key_order, regrouped, sorted_with_rows, windows
 
-_EMPTY = -1
-_UNKNOWN = -1
-_LOOK_AHEAD = 4096
-
-
-def _index_type(size: int) -> type:
-    return np.int32 if size < 2**30 else np.int64
+_N_BYTES = 256
 
+# A tuple carries this many codes, its own last. Two values stand for no code: there is none to induce, or none left.
+_CARRIED = 10
+_NOTHING, _UNREAD = -1, -2
 
-class _Prefixes:
-    """Common-prefix lengths up to ``limit``: the values that travel with the queues' tuples, and direct comparison."""
-
-    def __init__(self, text: np.ndarray, limit: int) -> None:
-        width = 8 * (limit // 8 + 1)
-        padded = disk_array(len(text) + width, np.uint8)
-        padded[: len(text)] = text
-        self._heads = np.ndarray(len(text) + 1, f"V{width}", padded, strides=(1,))
-        self.limit = limit
-        self.values = disk_array(len(text) + 1, np.int16)
+_UNKNOWN = -1
 
-    def compare(self, ones: np.ndarray, others: np.ndarray) -> np.ndarray:
-        """Compare suffixes eight bytes at a time."""
-        bits = (self._heads[ones].view("<i8") ^ self._heads[others].view("<i8")).reshape(-1, self._heads.itemsize // 8)
-        bits[:, -1] |= 1 << 8 * (self.limit % 8)
-        octets = (bits != 0).argmax(axis=1)
-        first = bits[np.arange(len(bits)), octets]
-        lengths = 8 * octets + (np.bitwise_count(~first & (first - 1)) >> 3)
-        return np.minimum(lengths, len(self._heads) - 1 - np.maximum(ones, others))
+# A seed takes at most this many bytes along when it is put in order, to be compared with its neighbour's.
+_HEAD_BYTES = 64
 
+RankedSeeds = Iterable[tuple[np.ndarray, np.ndarray]]
 
-class _SuffixQueue:
-    """A monotone priority queue on disk, of tuples (suffix, common prefix with the tuple before it).
 
-    The priority is the suffix's first symbol, and then the order of arrival. The number of tuples for each symbol is
-    known, so each gets a stretch of the file, from ``starts`` to ``ends``, that is written and read front to back.
-    """
-
-    def __init__(self, suffixes: np.ndarray, prefixes: np.ndarray | None, starts: np.ndarray, ends: np.ndarray) -> None:
-        self.suffixes, self.prefixes, self.starts, self._ends = suffixes, prefixes, starts, ends
-        self.tails = disk_array(len(starts), starts.dtype)
-        self.tails[:] = starts
-
-    def push(self, symbols: np.ndarray, suffixes: np.ndarray, prefixes: np.ndarray | int) -> None:
-        """Append tuples that are sorted by symbol."""
-        bounds = run_bounds(symbols)
-        distinct, counts = symbols[bounds[:-1]], bounds[1:] - bounds[:-1]
-        tails = self.tails[distinct]
-        self.tails[distinct] = tails + counts
-        slots = np.arange(len(symbols)) + (tails - bounds[:-1]).repeat(counts)
-        self.suffixes[slots] = suffixes
-        if self.prefixes is not None:
-            self.prefixes[slots] = prefixes
-
-    def drain(self, push_runs: Callable[["_SuffixQueue", int], None]) -> Iterator[slice]:
-        """Pop in bulk: all tuples before the first symbol that still waits for one are final.
-
-        Once nothing is left before that symbol, it waits only for its own runs, which ``push_runs`` must supply.
-        """
-        head = symbol = 0
-        while head < len(self.suffixes):
-            ahead = slice(symbol, symbol + _LOOK_AHEAD)
-            waiting = self.tails[ahead] < self._ends[ahead]
-            first = int(waiting.argmax())
-            symbol += first if waiting[first] else len(waiting)
-            final = int(self.starts[symbol]) if symbol < len(self.starts) else len(self.suffixes)
-            if waiting[first] and final == head:
-                push_runs(self, symbol)
-            yield from chunks(final, head)
-            head = final
+def _index_type(size: int) -> type:
+    return np.int32 if size < 2**30 else np.int64
 
 
-def _by_symbol(symbols: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    keys = np.sort(symbols.astype(np.int64) << 24 | rows)
-    return keys >> 24, keys & (2**24 - 1)
+class _Groups:
+    """Notes that number the tuples of one sweep, so that neighbours agree if they are equal up to the next seed."""
+
+    lag = 0
+
+    def __init__(self) -> None:
+        self._last, self._count = (_NOTHING, 0), 0
+
+    def in_order(self, ranked: RankedSeeds, n_seeds: int, kind: np.dtype) -> Iterator[np.ndarray]:
+        """The seeds by rank."""
+        return (seeds for (seeds,) in in_key_order(ranked, n_seeds, kind["suffix"], kind))
+
+    def pass_on(self, popped: np.ndarray, rows: np.ndarray, priorities: np.ndarray) -> np.ndarray:
+        """Settle the notes of popped tuples, and return those for the tuples that their ``rows`` induce."""
+        codes, notes = popped["codes"][:, -1], popped["note"]
+        opens = opens_run(codes, notes)
+        opens[0], self._last = (codes[0], notes[0]) != self._last, (codes[-1], notes[-1])
+        notes[:] = self._count + opens.cumsum()
+        self._count = int(notes[-1])
+        return notes[rows]
+
+    def along_runs(self, notes: np.ndarray, steps: np.ndarray) -> np.ndarray | int:
+        """The notes of tuples that put ``steps`` more of the same symbol before those with ``notes``."""
+        return np.where(steps % 2, ~notes, notes)
+
+
+class _Prefixes(_Groups):
+    """Notes that give a tuple's common prefix, up to ``limit`` bytes, with the one popped before it."""
+
+    # When the direction turns, a note belongs to the tuple before.
+    lag = 1
+
+    def __init__(self, text: Tape | np.ndarray, limit: int) -> None:
+        self._text, self._limit, self._last = text, limit, (_NOTHING, len(text))
+        self._least_since_push = np.zeros(2 * _N_BYTES, np.int16)
+
+    def in_order(self, ranked: RankedSeeds, n_seeds: int, kind: np.dtype) -> Iterator[np.ndarray]:
+        width = min(self._limit, _HEAD_BYTES)
+        head = np.dtype(f"V{width}")
+        loaded = ((*both, windows(self._text, both[1]["suffix"], width).view(head).ravel()) for both in ranked)
+        for seeds, heads in in_key_order(loaded, n_seeds, kind["suffix"], kind, head):
+            suffixes, heads = seeds["suffix"], heads.view(np.uint8).reshape(-1, width)
+            common = self._common(suffixes[:-1], suffixes[1:], heads[:-1] != heads[1:])
+            seeds["note"] = np.append(_UNKNOWN, np.where((common == width) & (width < self._limit), _UNKNOWN, common))
+            yield seeds
+
+    def pass_on(self, popped: np.ndarray, rows: np.ndarray, priorities: np.ndarray) -> np.ndarray:
+        """Two suffixes pushed in a row for one code share one more byte than the least prefix popped between them."""
+        codes, suffixes = map(np.append, self._last, (popped["codes"][:, -1], popped["suffix"]))
+        self._last = codes[-1], suffixes[-1]
+        unknown = np.flatnonzero((popped["note"] == _UNKNOWN) | (codes[1:] != codes[:-1]))
+        pairs = suffixes[unknown], suffixes[unknown + 1]
+        ones, others = (windows(self._text, starts, self._limit) for starts in pairs)
+        popped["note"][unknown] = self._common(*pairs, ones != others)
+
+        common, least = np.append(popped["note"], self._limit).astype(np.int16), self._least_since_push
+        up_to, from_on = np.minimum.accumulate(common), np.minimum.accumulate(common[::-1])[::-1]
+        between, bounds = np.roll(np.minimum.reduceat(common, rows + 1), 1), run_bounds(priorities)
+        first, last = bounds[:-1], bounds[1:] - 1
+        between[first] = np.minimum(least[priorities[first]], up_to[rows[first]])
+        np.minimum(least, up_to[-1], out=least)
+        least[priorities[last]] = from_on[rows[last] + 1]
+        return np.minimum(between + 1, self._limit)
+
+    def along_runs(self, notes: np.ndarray, steps: np.ndarray) -> np.ndarray | int:
+        self._least_since_push[:] = _UNKNOWN - 1
+        return _UNKNOWN
+
+    def _common(self, ones: np.ndarray, others: np.ndarray, differ: np.ndarray) -> np.ndarray:
+        """The common prefixes of pairs of suffixes, given which of their first bytes differ."""
+        first = differ.argmax(axis=1)
+        lengths = np.where(differ[np.arange(len(first)), first], first, differ.shape[1])
+        return np.minimum(lengths, len(self._text) - np.maximum(ones, others))
+
+
+def _one_longer(tuples: np.ndarray, notes: np.ndarray) -> np.ndarray:
+    """Turn tuples into those of the suffixes that start a symbol earlier."""
+    suffixes, cells = tuples["suffix"] - 1, tuples.view(tuples["codes"].dtype)
+    cells[1:] = cells[:-1]
+    tuples["suffix"], tuples["note"], tuples["codes"][:, 0] = suffixes, notes, _UNREAD
+    return tuples
 
 
 class _Level:
-    """One level of the recursion. ``codes`` holds twice each symbol, plus one where a small suffix starts."""
+    """One level of the recursion. ``codes`` holds twice each symbol, plus one where a small suffix starts.
 
-    def __init__(self, text: np.ndarray, n_symbols: int) -> None:
-        self.size, self.n_codes, self.index = len(text), 2 * n_symbols, _index_type(len(text))
-        self.codes = disk_array(self.size, np.int16 if n_symbols <= 2**14 else self.index)
-        self.bounds = disk_array(self.n_codes + 1, self.index)
-        small_follows = False
+    The codes are padded in front, so that those which a suffix carries start at its own position.
+    """
+
+    def __init__(self, text: Tape | np.ndarray, n_symbols: int) -> None:
+        self.size, self.index = len(text), _index_type(len(text))
+        code = np.int16 if n_symbols <= 2**14 else self.index
+        self.kind = np.dtype([("suffix", self.index), ("note", self.index), ("codes", code, _CARRIED)])
+        self.codes, small_follows = Tape(self.size + _CARRIED - 1, code), False
+        self.codes.write(0, np.full(_CARRIED - 1, _NOTHING))
         for part in reversed(list(chunks(self.size))):
-            here, following = text[part], text[part.start + 1 : part.stop + 1]
+            read = text[part.start : part.stop + 1]
+            here, following = read[: part.stop - part.start], read[1:]
             small, decided = np.zeros(len(here) + 1, bool), np.ones(len(here) + 1, bool)
             small[: len(following)], small[-1] = here[: len(following)] < following, small_follows
             decided[: len(following)] = here[: len(following)] != following
             ties = np.flatnonzero(~decided)
             small[ties] = small[np.flatnonzero(decided)[ties - np.arange(len(ties))]]
-            self.codes[part], small_follows = 2 * here.astype(self.codes.dtype) + small[:-1], small[0]
-            np.add.at(self.bounds[1:], self.codes[part], self.index(1))
-        np.cumsum(self.bounds, dtype=self.index, out=self.bounds)
-
-    def _seeds_among(self, suffixes: np.ndarray) -> np.ndarray:
-        return suffixes.compress(self.codes.take(suffixes) & 1 > self.codes.take(suffixes - 1, mode="clip") & 1)
-
-    def _push_runs(self, queue: _SuffixQueue, symbol: int) -> None:
-        """Push the suffixes that put more of ``symbol`` before its queued ones: fewest first, many steps at a time."""
-        first, stop, n_steps = int(queue.starts[symbol]), int(queue.tails[symbol]), 1
-        while first < stop:
-            n_steps, n_longest = max(1, min(4 * n_steps, spill.CHUNK // (stop - first))), 0
-            for part in chunks(stop, first):
-                longer = queue.suffixes[part] - np.arange(1, n_steps + 1)[:, None]
-                repeats = self.codes.take(longer, mode="clip") == self.codes[queue.suffixes[first]]
-                in_run = np.logical_and.accumulate(repeats & (longer >= 0))
-                queue.push(np.full(in_run.sum(), symbol), longer[in_run], _UNKNOWN)
-                n_longest += int(in_run[-1].sum())
-            stop = int(queue.tails[symbol])
-            first = stop - n_longest
-
-    def _sweep(self, queue: _SuffixQueue, descending: bool, prefixes: _Prefixes | None) -> None:
+            self.codes.write(part.start + _CARRIED - 1, 2 * here.astype(code) + small[:-1])
+            small_follows = small[0]
+        self.counts = histogram(self.codes, _CARRIED - 1, 2 * n_symbols)
+
+    def _tuples(self, suffixes: np.ndarray, note: int) -> np.ndarray:
+        tuples = np.empty(len(suffixes), self.kind)
+        tuples["suffix"], tuples["note"], tuples["codes"] = suffixes, note, windows(self.codes, suffixes, _CARRIED)
+        return tuples
+
+    def _seeds(self) -> Iterator[np.ndarray]:
+        """The seeds in the order of the text."""
+        for part in chunks(self.size):
+            small = self.codes[part.start + _CARRIED - 2 : part.stop + _CARRIED - 1] & 1
+            yield self._tuples(part.start + np.flatnonzero(small[1:] > small[:-1]), 0)
+
+    def _along_runs(self, tuples: np.ndarray, reach: int, notes: _Groups) -> np.ndarray:
+        """Tuples of one code, and all that they induce for as long as each stays in a run of it, within ``reach``."""
+        reach = min(reach, int(tuples["suffix"].min()))
+        read = windows(self.codes, tuples["suffix"] - reach, reach + _CARRIED)
+        in_runs = (read[:, _CARRIED - 1 :] == read[0, -1]).all(axis=0)
+        steps = np.flatnonzero(np.logical_and.accumulate(in_runs[::-1]))[:, None]
+        longer = np.tile(tuples, (len(steps), 1))
+        longer["suffix"], longer["note"] = tuples["suffix"] - steps, notes.along_runs(tuples["note"], steps)
+        longer["codes"][:-1, :, -2], longer["codes"][-1] = _NOTHING, read[:, reach + 1 - len(steps) :][:, :_CARRIED]
+        return longer.ravel()
+
+    def _sweep(self, queue: SuffixQueue, notes: _Groups) -> Iterator[np.ndarray]:
         """Pop every suffix, and push the one that starts a symbol earlier if it is of the kind being induced.
 
-        Two suffixes pushed in a row for one symbol share one more symbol than the least common prefix popped between
-        them. Only the first pushed from each bulk, the seeds and the runs are compared directly.
+        Runs of one symbol would take a bulk for each step. While the same runs keep coming back, the steps grow.
         """
-        previous = self.size
-        for part in queue.drain(self._push_runs):
-            suffixes = queue.suffixes[part].astype(np.intp)
-            codes = self.codes.take(suffixes - 1, mode="clip")
-            rows = np.flatnonzero((codes & 1 == descending) & (codes != self.codes.take(suffixes, mode="clip")))
-            symbols, rows = _by_symbol((self.n_codes - 1 - codes[rows] if descending else codes[rows]) >> 1, rows)
-            induced = _UNKNOWN
-            if prefixes:
-                common, held = queue.prefixes[part], np.flatnonzero(suffixes != _EMPTY)
-                popped, unknown = np.append(previous, suffixes[held]), np.flatnonzero(common[held] == _UNKNOWN)
-                common[held[unknown]], previous = prefixes.compare(popped[unknown], popped[unknown + 1]), popped[-1]
-                between = np.roll(np.minimum.reduceat(np.append(common, common[:1]), rows + 1), 1)
-                induced = np.where(opens_run(symbols), _UNKNOWN, np.minimum(between + 1, prefixes.limit))
-            queue.push(symbols, suffixes[rows] - 1, induced)
-
-    def _induce(self, seeds: np.ndarray, prefixes: _Prefixes | None = None) -> np.ndarray:
-        """Order all suffixes, given the seeds in order. Unordered seeds order them up to the next seed only."""
-        suffixes, bounds = disk_array(self.size, self.index), self.bounds
-        suffixes[:] = _EMPTY
-        common = prefixes.values if prefixes else None
-        if prefixes:
-            common[:] = prefixes.limit
-        seeding = _SuffixQueue(suffixes, common, bounds[1::2], bounds[2::2])
-        for part in chunks(len(seeds)):
-            symbols, rows = _by_symbol(self.codes[seeds[part]] >> 1, np.arange(part.stop - part.start))
-            seeding.push(symbols, seeds[part][rows], _UNKNOWN)
-
-        ascending = _SuffixQueue(suffixes, common, bounds[:-1:2], bounds[1::2])
-        ascending.push(self.codes[-1:] >> 1, np.array([self.size - 1]), _UNKNOWN)
-        self._sweep(ascending, False, prefixes)
-
-        mirrored = np.subtract(self.size, bounds[::-1], out=disk_array(len(bounds), self.index))
-        if prefixes:
-            common[bounds], common[0] = _UNKNOWN, 0
-            common = common[::-1]
-        self._sweep(_SuffixQueue(suffixes[::-1], common, mirrored[:-1:2], mirrored[1::2]), True, prefixes)
-        return suffixes
-
-    def _differ(self, seeds: np.ndarray, numbers: np.ndarray) -> np.ndarray:
-        """Whether each seed's substring, up to the next seed, differs from the one before. The last equals no other."""
-        starts = seeds.take(numbers).astype(np.intp)
-        lengths = seeds.take(numbers + 1, mode="clip") - starts
-        differ = lengths[1:] != lengths[:-1]
-        differ |= lengths[1:] == 0
-        rows, offset = np.flatnonzero(~differ), 0
-        while len(rows):
-            codes = self.codes[offset:]
-            differ[rows] = unequal = codes[starts[rows]] != codes[starts[1:][rows]]
-            rows, offset = rows.compress(~unequal & (lengths[rows] > offset)), offset + 1
-        return differ
-
-    def _sorted_seeds(self) -> np.ndarray:
-        seeds, numbers, n_seeds = *(disk_array(self.size // 2 + 1, self.index) for _ in range(2)), 0
-        for part in chunks(self.size):
-            found = self._seeds_among(np.arange(part.start, part.stop))
-            seeds[n_seeds : n_seeds + len(found)], numbers[found >> 1] = found, n_seeds + np.arange(len(found))
-            n_seeds += len(found)
-        seeds = seeds[:n_seeds]
-        if n_seeds < 2:
-            return seeds
-
-        names, n_names, previous = disk_array(n_seeds, self.index), 0, n_seeds - 1
-        roughly = self._induce(seeds)
-        for part in chunks(self.size):
-            found = np.append(previous, numbers.take(self._seeds_among(roughly[part]) >> 1))
-            is_new = self._differ(seeds, found)
-            names[found[1:]] = n_names + np.cumsum(is_new) - 1
-            n_names, previous = n_names + int(is_new.sum()), found[-1]
-        del roughly, numbers
-
-        ordered = disk_array(n_seeds, self.index)
-        order = _Level(names, n_names).sort() if n_names < n_seeds else None
-        for part in chunks(n_seeds):
-            if order is None:
-                ordered[names[part]] = seeds[part]
-            else:
-                ordered[part] = seeds[order[part]]
-        return ordered
-
-    def sort(self, prefixes: _Prefixes | None = None) -> np.ndarray:
-        return self._induce(self._sorted_seeds(), prefixes)
-
-
-def sort_suffixes(text: np.ndarray, limit: int) -> tuple[np.ndarray, np.ndarray]:
+        pushed, reach = None, 1
+        for popped in queue.drain():
+            codes, suffixes = popped["codes"], popped["suffix"]
+            before = codes[:, -2].copy()
+            if len(unread := np.flatnonzero(before == _UNREAD)):
+                codes[unread] = windows(self.codes, suffixes[unread], _CARRIED)
+                before[unread] = codes[unread, -2]
+            rows = np.flatnonzero((before & 1 == queue.descending) & (before != _NOTHING))
+            priorities, rows = sorted_with_rows(queue.priority(before[rows]), rows)
+            passed = notes.pass_on(popped, rows, priorities)
+            if len(rows):
+                induced = _one_longer(popped.take(rows), passed)
+                came_back = pushed == (len(rows), suffixes[-1]) and before[rows[-1]] == codes[-1, -1]
+                reach = min(4 * reach, spill.CHUNK // len(rows)) if came_back else 1
+                if reach > _CARRIED:
+                    induced = self._along_runs(induced, reach, notes)
+                    priorities = np.full(len(induced), priorities[0])
+                queue.push(priorities, induced)
+                pushed = len(rows), induced["suffix"][-1]
+            yield popped
+
+    def _induce(self, seeds: Iterable[np.ndarray], new_notes: Callable[[], _Groups]) -> Iterator[np.ndarray]:
+        """All suffixes from the greatest down, given the seeds in order. Unordered seeds order them up to the next."""
+        queue = SuffixQueue(self.counts, self.kind, descending=False)
+        queue.fill(self._tuples(np.array([self.size - 1]), _UNKNOWN))
+        for tuples in seeds:
+            queue.fill(tuples)
+        popped = regrouped(self._sweep(queue, new_notes()), self.kind)
+        large = Tape.of((tuples.compress(tuples["codes"][:, -1] & 1 == 0) for tuples in popped), self.size, self.kind)
+
+        queue, notes = SuffixQueue(self.counts, self.kind, descending=True), new_notes()
+        for part in reversed(list(chunks(len(large)))):
+            tuples = large[part.start : part.stop + 1]
+            tuples["note"] = np.roll(tuples["note"], -notes.lag)
+            queue.fill(tuples.take(np.arange(part.stop - part.start)[::-1]))
+        return regrouped(self._sweep(queue, notes), self.kind)
+
+    def _seed_ranks(self) -> Tape:
+        """The rank of each seed among the seeds, in the order of the text."""
+        n_names = 0
+
+        def numbered_downwards() -> Iterator[tuple[np.ndarray, np.ndarray]]:
+            nonlocal n_names
+            groups = np.zeros(1, self.index)
+            for tuples in self._induce(self._seeds(), _Groups):
+                seeds = tuples.compress(tuples["codes"][:, -1] & 1 > tuples["codes"][:, -2] & 1)
+                groups = np.append(groups[-1], seeds["note"])
+                is_new = groups[1:] != groups[:-1]
+                yield seeds["suffix"], n_names + is_new.cumsum()
+                n_names += int(is_new.sum())
+
+        in_text_order = in_key_order(numbered_downwards(), self.size, self.index, self.index)
+        names = Tape.of((n_names - numbers for (numbers,) in in_text_order), self.size // 2, self.index)
+        return names if n_names == len(names) else _Level(names, n_names).ranks()
+
+    def descending(self, new_notes: Callable[[], _Groups]) -> Iterator[np.ndarray]:
+        """The tuples of all suffixes, from the greatest down."""
+        ranks = self._seed_ranks()
+
+        def ranked() -> RankedSeeds:
+            first = 0
+            for seeds in self._seeds():
+                yield ranks[first : first + len(seeds)], seeds
+                first += len(seeds)
+
+        return self._induce(new_notes().in_order(ranked(), len(ranks), self.kind), new_notes)
+
+    def ranks(self) -> Tape:
+        """The rank of each suffix, in the order of the text."""
+
+        def ranked(descending: Iterable[np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+            last = self.size - 1
+            for tuples in descending:
+                yield tuples["suffix"], last - np.arange(len(tuples))
+                last -= len(tuples)
+
+        in_text_order = in_key_order(ranked(self.descending(_Groups)), self.size, self.index, self.index)
+        return Tape.of((ranks for (ranks,) in in_text_order), self.size, self.index)
+
+
+def descending_suffixes(text: Tape | np.ndarray, limit: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The suffixes of one or more bytes from the greatest down, each with its common prefix with the one before."""
+    for tuples in _Level(text, _N_BYTES).descending(partial(_Prefixes, text, limit)):
+        yield tuples["suffix"], tuples["note"]
+
+
+def sort_suffixes(text: Tape | np.ndarray, limit: int) -> tuple[np.ndarray, np.ndarray]:
     """The suffix array of one or more bytes, and each suffix's common prefix with the one before, up to ``limit``."""
-    prefixes = _Prefixes(text, limit)
-    return _Level(text, 256).sort(prefixes), prefixes.values[:-1]
+    stop = len(text)
+    suffixes, common = disk_array(stop, _index_type(stop)), disk_array(stop + 1, np.int16)
+    for some, shared in descending_suffixes(text, limit):
+        start = stop - len(some)
+        suffixes[start:stop], common[start + 1 : stop + 1], stop = some[::-1], shared[::-1], start
+    return suffixes, common[:-1]

@@ -16,37 +16,52 @@ from closecast.llm.arrays import bounds_of, ranges, struct_of
 from closecast.llm.induced_sorting import sort_suffixes
 from closecast.llm.passages import SPANS, Matcher, Shard, Units, Verdicts, cut_spans, with_repeated_spans
 from closecast.llm.spill import CHUNK, chunks, disk_array
+from closecast.llm.tapes import Tape, in_key_order
 from closecast.llm.tokens import GOLDEN, Texts, eight_bytes_at, map_texts
 
 WINDOW_BYTES = 50
 SHARD_BYTES = 4 * 2**20
 
-_NO_WINDOW = 0
+_COPY = np.dtype([("position", np.int64), ("rank", np.int64), ("group", np.int64)])
+
 # UTF-8 never has this byte.
 _SEPARATOR = 0xFF
 
 
-def _later_copies(text: np.ndarray, ranks: np.ndarray, window: int) -> np.ndarray:
-    """For each position, whether the same window starts at a position of smaller rank."""
+def _later_copies(text: Tape, slots: np.ndarray, ranks: np.ndarray, window: int) -> np.ndarray:
+    """For each position, whether the same window starts in an excerpt of smaller rank.
+
+    ``slots`` has the bounds of the excerpts in ``text``, each of which ends with a separator.
+    """
     suffixes, common = sort_suffixes(text, window)
 
-    def copies() -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """The position and rank of each window that has a copy, and a number that equal windows share."""
+    def copies() -> Iterator[np.ndarray]:
+        """The windows that have a copy, in the order of the suffix array. Equal ones share a ``group``."""
         group = 0
         for part in chunks(len(text)):
             opens = np.append(common[part.start : part.stop + 1] < window, True)[: part.stop - part.start + 1]
             paired = np.flatnonzero(~(opens[:-1] & opens[1:]))
-            positions, groups = suffixes[part][paired].astype(np.intp), group + np.cumsum(opens[paired])
-            group, own = group + opens[paired].sum(), ranks[positions]
-            valid = np.flatnonzero(own != _NO_WINDOW)
-            yield positions[valid], own[valid], groups[valid]
-
-    earliest, later = disk_array(len(text) + 1, ranks.dtype), disk_array(len(text), bool)
-    earliest[:] = np.iinfo(ranks.dtype).max
-    for _, own, groups in copies():
-        np.minimum.at(earliest, groups, own)
-    for positions, own, groups in copies():
-        later[positions] = own > earliest[groups]
+            found, positions = np.empty(len(paired), _COPY), suffixes[part][paired]
+            excerpts = slots.searchsorted(positions, "right") - 1
+            found["position"], found["rank"] = positions, ranks[excerpts]
+            found["group"], group = group + opens[paired].cumsum(), group + opens[paired].sum()
+            yield found.compress(positions + window < slots[excerpts + 1])
+
+    found, earliest = Tape.of(copies(), len(text), _COPY), disk_array(len(text) // 2 + 1, _COPY["rank"])
+    earliest[:] = ranks.max()
+    for part in chunks(len(found)):
+        some = found[part]
+        np.minimum.at(earliest, some["group"], some["rank"])
+
+    def later_positions() -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        for part in chunks(len(found)):
+            some = found[part]
+            positions = some["position"][some["rank"] > earliest[some["group"]]]
+            yield positions, positions
+
+    later = disk_array(len(text), bool)
+    for (positions,) in in_key_order(later_positions(), len(text), suffixes.dtype, suffixes.dtype):
+        later[positions] = True
     return later
 
 
@@ -73,14 +88,13 @@ class _ByteWindows(Matcher):
         by_rank = np.argsort(shard.ranks)
         digests = [hashlib.sha256(data[bounds[row] : bounds[row + 1]]).digest() for row in by_rank]
         _, first, kinds = np.unique(np.array(digests, "S32"), return_index=True, return_inverse=True)
-        distinct, kinds = by_rank[first], kinds[np.argsort(by_rank)]
+        distinct, kinds = np.unique(by_rank[first][kinds[np.argsort(by_rank)]], return_inverse=True)
         slots = bounds_of(np.diff(bounds)[distinct] + 1)
-        text, ranks = disk_array(slots[-1], np.uint8), disk_array(slots[-1], np.int32)
-        for row, start, gap in zip(distinct, slots, slots[1:] - 1):
-            text[start:gap], text[gap] = data[bounds[row] : bounds[row + 1]], _SEPARATOR
-            ranks[start : gap - self.window + 1] = shard.ranks[row]
+        separator = np.array([_SEPARATOR], np.uint8)
+        parts = (part for row in distinct for part in (data[bounds[row] : bounds[row + 1]], separator))
 
-        later, is_copy = _later_copies(text, ranks, self.window), shard.ranks > shard.ranks[distinct][kinds]
+        later = _later_copies(Tape.of(parts, slots[-1], np.uint8), slots, shard.ranks[distinct], self.window)
+        is_copy = shard.ranks > shard.ranks[distinct][kinds]
         for rows, block in shard.texts.blocks(CHUNK):
             counts = np.diff(block.bounds) - self.window + 1
             excerpts, starts = np.repeat(np.arange(rows.start, rows.stop), counts), ranges(0 * counts, counts)

@@ -1,5 +1,6 @@
 """The text indexes that tasks build, against sorting and searching by hand."""
 
+import random
 import tracemalloc
 
 import numpy as np
@@ -7,11 +8,13 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from closecast.llm import induced_sorting, spill, suffix_array
+from closecast.llm import induced_sorting, spill, suffix_array, suffix_queue
 from closecast.llm.fm_index import FmIndex, WaveletTree
 from closecast.llm.suffix_array import WordSequence
+from closecast.llm.tapes import Tape, histogram, in_key_order, windows
 from closecast.llm.tokens import ALPHANUMERIC_LOWER, SPACED, Texts, shingle_sets, split_words
 from tests.llm.brute_force import alphanumeric_words, runs, shingle_set, spaced_words
+from tests.llm.corpora import words as invented_words
 
 quickly = settings(max_examples=150, deadline=None, database=None)
 sentences = st.lists(st.lists(st.sampled_from("abc"), max_size=70).map(" ".join), min_size=1, max_size=5)
@@ -49,10 +52,52 @@ def test_induced_sorting(text, repeats):
 def test_induced_sorting_with_everything_on_disk(monkeypatch, text):
     monkeypatch.setattr(spill, "MEMORY_BYTES", 0)
     monkeypatch.setattr(spill, "CHUNK", 7)
-    monkeypatch.setattr(induced_sorting, "_LOOK_AHEAD", 3)
+    monkeypatch.setattr(suffix_queue, "_LOOK_AHEAD", 3)
     assert_sorted_by_induction(text, 50)
 
 
+@quickly
+@given(
+    st.lists(st.tuples(st.sampled_from(b"\0abc"), st.sampled_from([1, 1, 2, 12, 45])), min_size=1, max_size=8),
+    st.sampled_from([5, 64, 2**16]),
+    st.sampled_from([8, 70]),
+)
+def test_induced_sorting_of_runs_and_slopes_that_outlast_what_a_tuple_carries(stretches, chunk, limit):
+    text = b"".join(bytes([symbol]) * length for symbol, length in stretches) + bytes(range(30, 0, -1))
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(spill, "CHUNK", chunk)
+        assert_sorted_by_induction(2 * text, limit)
+
+
+def test_induced_sorting_reads_its_files_in_long_stretches(monkeypatch):
+    text = np.frombuffer(" ".join(invented_words(random.Random(0), 100_000)).encode(), np.uint8)
+    n_reads, read = [0], Tape.__getitem__
+
+    def counted(tape, part):
+        n_reads[0] += 1
+        return read(tape, part)
+
+    monkeypatch.setattr(Tape, "__getitem__", counted)
+    suffixes, common = induced_sorting.sort_suffixes(Tape.of([text], len(text), np.uint8), 50)
+    assert n_reads[0] < len(text) / 100
+    heads = windows(text, suffixes, 50)
+    assert (np.diff(np.unique(heads.view("S50"), return_inverse=True)[1].ravel()) >= 0).all()
+    assert (np.logical_and.accumulate(heads[1:] == heads[:-1], axis=1).sum(axis=1) == common[1:]).all()
+
+
+def test_counting_and_ordering_on_tapes(monkeypatch):
+    monkeypatch.setattr(spill, "MEMORY_BYTES", 0)
+    monkeypatch.setattr(spill, "CHUNK", 16)
+    rng = np.random.default_rng(0)
+    keys, values = rng.permutation(500)[:300], rng.zipf(1.3, 300) % 100
+    tape = Tape.of(np.array_split(values, 7), 1000, np.int32)
+    assert histogram(tape, 5, 100)[:].tolist() == np.bincount(values[5:], minlength=100).tolist()
+    ordered = in_key_order(zip(np.array_split(keys, 9), np.array_split(values, 9)), 500, np.int32, np.int16)
+    assert np.concatenate([part for (part,) in ordered]).tolist() == values[keys.argsort()].tolist()
+    starts, padded = [298, 7, 150, 8, 7, 300], [*values, 0, 0, 0, 0]
+    assert windows(tape, np.array(starts), 4).tolist() == [padded[start : start + 4] for start in starts]
+
+
 def test_induced_sorting_needs_less_memory_than_its_text(monkeypatch):
     monkeypatch.setattr(spill, "MEMORY_BYTES", 2**12)
     monkeypatch.setattr(spill, "CHUNK", 2**10)
