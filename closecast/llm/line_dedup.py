@@ -21,19 +21,29 @@ _LINE = ["line", "check"]
 # How many shingles one counted core stands for, in the first and the second screen. This never changes the result.
 _COARSE_REACH, _FINE_REACH = 3, 2
 
+# A document that loses this percentage of its bytes is compared, as a whole, with those whose lines it repeats.
+MIN_LOST_PCT = 20
+
 
 def _has_word(text: Column) -> Column:
     return (F.ascii(text) > ord(" ")) | text.rlike(r"\S")
 
 
 def _lines(docs: DataFrame) -> DataFrame:
-    """Each line that has a word, with its ``place`` in the corpus and 96 bits that stand for its text."""
+    """Each line that has a word, with its ``place`` in the corpus and 96 bits that stand for its text.
+
+    ``n_bytes`` is its size and ``total_bytes`` that of its document, with an end counted for every line.
+    """
+    n_bytes = F.octet_length("text") + 1
     keyed = docs.select(document_order().alias("order"), document_key().alias("key"), F.col("text").cast("string"))
-    lines = keyed.select(*_DOCUMENT, F.posexplode_outer(F.split("text", "\n")).alias("number", "text"))
+    sized = keyed.withColumn("total_bytes", n_bytes)
+    lines = sized.select(*_DOCUMENT, "total_bytes", F.posexplode_outer(F.split("text", "\n")).alias("number", "text"))
     return lines.where(_has_word(F.col("text"))).select(
         F.xxhash64("text").alias("line"),
         F.crc32("text").alias("check"),
         F.struct(*_DOCUMENT, "number").alias("place"),
+        n_bytes.alias("n_bytes"),
+        "total_bytes",
         "text",
     )
 
@@ -139,14 +149,15 @@ def _prefixes(sets: DataFrame, counts: DataFrame, min_pct: int) -> DataFrame:
 
 
 def _near_copies(sets: DataFrame, min_pct: int, scratch: Scratch) -> DataFrame:
-    """The lines that are similar to an earlier one.
+    """The lines that are similar to an earlier one, each with one such ``other``.
 
     One partner is proof enough. Each line first tries the earliest holder of each token, and only those left over
     try all holders, so a large group of near copies is never paired with itself.
     """
 
     def matched(pairs: DataFrame) -> DataFrame:
-        return verified(pairs, sets.select("line", "tokens"), min_pct).select("line").distinct()
+        similar = verified(pairs, sets.select("line", "tokens"), min_pct)
+        return similar.groupBy("line").agg(F.min("other").alias("other"))
 
     def common_tokens(lines: DataFrame) -> DataFrame:
         return _ordered_tokens(sets.join(lines, "line", "left_semi"), counts.where("count > 2"))
@@ -158,29 +169,51 @@ def _near_copies(sets: DataFrame, min_pct: int, scratch: Scratch) -> DataFrame:
     return settled.union(matched(prefix_lists.candidate_pairs(entries, common_tokens, min_pct, scratch)))
 
 
-def _removed_lines(docs: DataFrame, width: int, min_pct: int) -> DataFrame:
+def _repeats(lines: DataFrame, width: int, min_pct: int, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
+    """The open ``lines`` that go, and the first place of each distinct one.
+
+    A line that goes comes with the ``first`` place of its text, and any ``other`` earlier line that is similar.
+    """
+    lines = scratch.table(lines)
+    distinct = scratch.table(lines.groupBy(_LINE).agg(*(F.min(name).alias(name) for name in ("place", "text"))))
+
+    suspects = distinct.dropna(subset="text")
+    suspects = suspects.join(_cleared(suspects, _FINE_REACH, width, min_pct, scratch), "line", "left_anti")
+    sets = scratch.table(_token_sets(suspects, width))
+    near = _near_copies(sets, min_pct, scratch)
+
+    verdicts = distinct.join(near, "line", "left").select(*_LINE, F.col("place").alias("first"), "other")
+    judged = lines.join(verdicts.hint("shuffle_hash"), _LINE)
+    return judged.where("place > first or other is not null").drop("text"), distinct.select("line", "place")
+
+
+def _removed_numbers(repeats: DataFrame) -> DataFrame:
     """For each document that loses lines, their numbers."""
-    check_threshold(width, min_pct)
-    with Scratch(docs.sparkSession, "line-dedup") as scratch:
-        lines = scratch.table(_open_lines(docs, width, min_pct, scratch))
-        distinct = scratch.table(lines.groupBy(_LINE).agg(*(F.min(name).alias(name) for name in ("place", "text"))))
+    return repeats.select("place.*").groupBy(_DOCUMENT).agg(F.sort_array(F.collect_set("number")).alias("removed"))
+
+
+def _remnants(
+    docs: DataFrame, repeats: DataFrame, places: DataFrame, width: int, min_pct: int, lost_pct: int, scratch: Scratch
+) -> DataFrame:
+    """The ``key`` of each near copy that loses ``lost_pct`` of its bytes or more, but not all, as its ``repeats``."""
+    losses = repeats.groupBy(F.col("place.key").alias("key"), "total_bytes").agg(F.sum("n_bytes").alias("lost"))
+    lost, total = F.col("lost"), F.col("total_bytes").cast("long")
+    cut = losses.where((lost < total) & (100 * lost >= lost_pct * total))
 
-        suspects = distinct.dropna(subset="text")
-        suspects = suspects.join(_cleared(suspects, _FINE_REACH, width, min_pct, scratch), "line", "left_anti")
-        sets = scratch.table(_token_sets(suspects, width))
-        near = _near_copies(sets, min_pct, scratch).withColumn("is_near_copy", F.lit(True))
+    origins = repeats.join(places.toDF("other", "other_place"), "other", "left")
+    sources = origins.select("place.key", F.explode(F.array("first.key", "other_place.key")).alias("source"))
+    pairs = scratch.table(sources.where("key != source").join(cut, "key", "left_semi").distinct())
 
-        verdicts = distinct.join(near, "line", "left").select(*_LINE, F.col("place").alias("first"), "is_near_copy")
-        judged = lines.join(verdicts.hint("shuffle_hash"), _LINE)
-        removed = judged.where("place > first or is_near_copy").select("place.*").groupBy(_DOCUMENT)
-        return lasting_table(removed.agg(F.sort_array(F.collect_set("number")).alias("removed")), "removed-lines")
+    compared = pairs.select(F.explode(F.array("key", "source")).alias("line")).distinct()
+    whole = docs.select(document_key().alias("line"), document_order().alias("place"), F.col("text").cast("string"))
+    sets = _token_sets(whole.join(scratch.table(compared), "line", "left_semi").dropDuplicates(["line"]), width)
+    return verified(pairs, scratch.table(sets.select("line", "tokens")), min_pct).select("key").distinct()
 
 
-def _with_kept_text(docs: DataFrame, width: int, min_pct: int) -> DataFrame:
-    """Boxed documents with the numbers of their ``removed`` lines, and the ``kept`` text."""
+def _with_kept_text(docs: DataFrame, removed: DataFrame) -> DataFrame:
+    """Boxed documents with their row of the table of ``removed`` lines, and the ``kept`` text."""
     names = {"order": document_order("row.doc_id"), "key": document_key("row.doc_id", "row.text")}
-    removed = _removed_lines(docs, width, min_pct).hint("shuffle_hash")
-    joined = boxed(docs).withColumns(names).join(removed, _DOCUMENT, "left")
+    joined = boxed(docs).withColumns(names).join(removed.hint("shuffle_hash"), _DOCUMENT, "left")
 
     def without_removed(lines: Column) -> Column:
         numbers = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "removed")
@@ -188,7 +221,7 @@ def _with_kept_text(docs: DataFrame, width: int, min_pct: int) -> DataFrame:
 
     text = F.col("row.text").cast("string")
     kept = F.when(F.isnull("removed"), text).otherwise(F.transform(F.array(F.split(text, "\n")), without_removed)[0])
-    return joined.select("row", F.coalesce("removed", F.array()).alias("removed"), kept.alias("kept"))
+    return joined.withColumns({"kept": kept, "removed": F.coalesce("removed", F.array())})
 
 
 def dedup_lines(docs: DataFrame, width: int = SHINGLE_WORDS, min_pct: int = MIN_SIMILARITY_PCT) -> DataFrame:
@@ -199,14 +232,33 @@ def dedup_lines(docs: DataFrame, width: int = SHINGLE_WORDS, min_pct: int = MIN_
     stay, and so do null and empty texts. Rows with the same id and text are one document and get the same result.
     Other rows that share an id are ordered by a hash of their text.
     """
-    judged = _with_kept_text(docs.select("doc_id", "text"), width, min_pct)
+    check_threshold(width, min_pct)
+    with Scratch(docs.sparkSession, "line-dedup") as scratch:
+        lines = _open_lines(docs, width, min_pct, scratch).drop("n_bytes", "total_bytes")
+        repeats, _ = _repeats(lines, width, min_pct, scratch)
+        removed = lasting_table(_removed_numbers(repeats), "removed-lines")
+    judged = _with_kept_text(docs.select("doc_id", "text"), removed)
     return judged.select("row.doc_id", "removed", F.col("kept").alias("text"))
 
 
-def drop_repeated_lines(docs: DataFrame, width: int = SHINGLE_WORDS, min_pct: int = MIN_SIMILARITY_PCT) -> DataFrame:
-    """The rows with the text that ``dedup_lines`` leaves, and any ``n_chars`` to match. Rows that lose all words go."""
-    judged = _with_kept_text(docs, width, min_pct)
-    judged = judged.select("row", "removed", _once(F.col("kept")).alias("kept"))
+def drop_repeated_lines(
+    docs: DataFrame, width: int = SHINGLE_WORDS, min_pct: int = MIN_SIMILARITY_PCT, min_lost_pct: int = MIN_LOST_PCT
+) -> DataFrame:
+    """The rows with the text that ``dedup_lines`` leaves, and any ``n_chars`` to match. Rows that lose all words go.
+
+    Of a near copy, only the edited lines would be left, and those no longer resemble the original. So a row that loses
+    ``min_lost_pct`` percent of its bytes also goes if its whole text is as similar as ``min_pct`` to that of a document
+    in which one of its lines was matched. With ``min_lost_pct=100`` such remnants stay.
+    """
+    check_threshold(width, min_pct)
+    with Scratch(docs.sparkSession, "line-dedup") as scratch:
+        with Scratch(docs.sparkSession, "line-join") as briefly:
+            repeats, places = _repeats(_open_lines(docs, width, min_pct, briefly), width, min_pct, briefly)
+            repeats, places = scratch.table(repeats.drop(*_LINE).distinct()), scratch.table(places)
+        remnants = _remnants(docs, repeats, places, width, min_pct, min_lost_pct, scratch)
+        removed = _removed_numbers(repeats).join(remnants.withColumn("is_remnant", F.lit(True)), "key", "left")
+        judged = _with_kept_text(docs, lasting_table(removed, "removed-lines"))
+    judged = judged.where(F.isnull("is_remnant")).select("row", "removed", _once(F.col("kept")).alias("kept"))
     rows = judged.where((F.size("removed") == 0) | _has_word(F.col("kept")))
     cleaned = F.col("row").withField("text", F.col("kept"))
     if "n_chars" in docs.columns:

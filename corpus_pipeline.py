@@ -29,7 +29,7 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     """Remove lines that repeat an earlier line exactly or nearly, and the documents that had no others.
 
     Blank lines and null or empty texts stay. Rows with the same id and text are one document and keep the same lines.
-    A near copy with several lines leaves this stage as just the lines in which it differs.
+    A near copy that would be cut down to its edited lines goes whole, since the next stage could not recognise those.
     """
     return drop_repeated_lines(docs)
 

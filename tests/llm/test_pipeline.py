@@ -27,6 +27,7 @@ def test_each_stage_takes_effect(spark, in_dir, out_dir):
         (103, f"{' '.join(clean[2])}\n{own_line}"),
         (104, f"{' '.join(clean[4][:40])}\n{' '.join(clean[4][40:])}"),
         (105, f"{' '.join(words(rng, 50))} {item}"),
+        (106, f"{' '.join(clean[8])}\nwith one more line"),
         (6, " ".join(clean[6])),
         (None, " ".join(words(rng, 20_000))),
     ]
@@ -36,7 +37,7 @@ def test_each_stage_takes_effect(spark, in_dir, out_dir):
     mixed = corpus_pipeline.run(spark, in_dir, out_dir)
 
     ids = {doc_id for doc_id, _ in pairs}
-    for (name, _), dropped in zip(corpus_pipeline.STAGES, [{100, 101}, {102}, {104}, {105}]):
+    for (name, _), dropped in zip(corpus_pipeline.STAGES, [{100, 101}, {102, 106}, {104}, {105}]):
         kept = spark.read.parquet(f"{out_dir}/{name}")
         texts, ids = dict(kept.select("doc_id", "text").collect()), ids - dropped
         assert kept.dtypes == docs.dtypes and texts.keys() == ids
