@@ -39,33 +39,52 @@ def _index_type(size: int) -> type:
     return np.int32 if size < 2**30 else np.int64
 
 
-class _Groups:
-    """Notes that number the tuples of one sweep, so that neighbours agree if they are equal up to the next seed."""
+class _Notes:
+    """What the tuples of one sweep tell each other. Where only their order is wanted, that is nothing."""
 
     lag = 0
 
-    def __init__(self) -> None:
-        self._last, self._count = (_NOTHING, 0), 0
-
     def in_order(self, ranked: RankedSeeds, n_seeds: int, kind: np.dtype) -> Iterator[np.ndarray]:
         """The seeds by rank."""
         return (seeds for (seeds,) in in_key_order(ranked, n_seeds, kind["suffix"], kind))
 
-    def pass_on(self, popped: np.ndarray, rows: np.ndarray, priorities: np.ndarray) -> np.ndarray:
+    def pass_on(self, popped: np.ndarray, rows: np.ndarray, priorities: np.ndarray) -> np.ndarray | int:
         """Settle the notes of popped tuples, and return those for the tuples that their ``rows`` induce."""
-        codes, notes = popped["codes"][:, -1], popped["note"]
+        return _UNKNOWN
+
+    def along_runs(self, notes: np.ndarray, steps: np.ndarray) -> np.ndarray | int:
+        """The notes of tuples that put ``steps`` more of the same symbol before those with ``notes``."""
+        return _UNKNOWN
+
+    def to_descend(self, popped: np.ndarray) -> np.ndarray:
+        """Those tuples of an ascending sweep from which the descending one starts."""
+        is_large = popped["codes"][:, -1] & 1 == 0
+        return popped if is_large.all() else popped.compress(is_large)
+
+
+class _Groups(_Notes):
+    """Notes that number the tuples, so that neighbours agree if they are equal up to the next seed."""
+
+    def __init__(self) -> None:
+        self._last, self._count = (_NOTHING, 0), 0
+
+    def pass_on(self, popped: np.ndarray, rows: np.ndarray, priorities: np.ndarray) -> np.ndarray:
+        codes, notes = popped["codes"][:, -1].copy(), popped["note"].copy()
         opens = opens_run(codes, notes)
         opens[0], self._last = (codes[0], notes[0]) != self._last, (codes[-1], notes[-1])
-        notes[:] = self._count + opens.cumsum()
+        popped["note"] = notes = self._count + opens.astype(notes.dtype).cumsum(dtype=notes.dtype)
         self._count = int(notes[-1])
         return notes[rows]
 
     def along_runs(self, notes: np.ndarray, steps: np.ndarray) -> np.ndarray | int:
-        """The notes of tuples that put ``steps`` more of the same symbol before those with ``notes``."""
         return np.where(steps % 2, ~notes, notes)
 
+    def to_descend(self, popped: np.ndarray) -> np.ndarray:
+        """Only seeds are named, and only a suffix that follows a small one leads to a seed."""
+        return popped.compress(popped["codes"][:, -2] & 1 == 1)
+
 
-class _Prefixes(_Groups):
+class _Prefixes(_Notes):
     """Notes that give a tuple's common prefix, up to ``limit`` bytes, with the one popped before it."""
 
     # When the direction turns, a note belongs to the tuple before.
@@ -157,7 +176,7 @@ class _Level:
             small = self.codes[part.start + _CARRIED - 2 : part.stop + _CARRIED - 1] & 1
             yield self._tuples(part.start + np.flatnonzero(small[1:] > small[:-1]), 0)
 
-    def _along_runs(self, tuples: np.ndarray, reach: int, notes: _Groups) -> np.ndarray:
+    def _along_runs(self, tuples: np.ndarray, reach: int, notes: _Notes) -> np.ndarray:
         """Tuples of one code, and all that they induce for as long as each stays in a run of it, within ``reach``."""
         reach = min(reach, int(tuples["suffix"].min()))
         read = windows(self.codes, tuples["suffix"] - reach, reach + _CARRIED)
@@ -168,7 +187,7 @@ class _Level:
         longer["codes"][:-1, :, -2], longer["codes"][-1] = _NOTHING, read[:, reach + 1 - len(steps) :][:, :_CARRIED]
         return longer.ravel()
 
-    def _sweep(self, queue: SuffixQueue, notes: _Groups) -> Iterator[np.ndarray]:
+    def _sweep(self, queue: SuffixQueue, notes: _Notes) -> Iterator[np.ndarray]:
         """Pop every suffix, and push the one that starts a symbol earlier if it is of the kind being induced.
 
         Runs of one symbol would take a bulk for each step. While the same runs keep coming back, the steps grow.
@@ -177,10 +196,11 @@ class _Level:
         for popped in queue.drain():
             codes, suffixes = popped["codes"], popped["suffix"]
             before = codes[:, -2].copy()
-            if len(unread := np.flatnonzero(before == _UNREAD)):
+            if before.min() == _UNREAD:
+                unread = np.flatnonzero(before == _UNREAD)
                 codes[unread] = windows(self.codes, suffixes[unread], _CARRIED)
                 before[unread] = codes[unread, -2]
-            rows = np.flatnonzero((before & 1 == queue.descending) & (before != _NOTHING))
+            (rows,) = ((before & 1 == queue.descending) & (before != _NOTHING)).nonzero()
             priorities, rows = sorted_with_rows(queue.priority(before[rows]), rows)
             passed = notes.pass_on(popped, rows, priorities)
             if len(rows):
@@ -194,20 +214,20 @@ class _Level:
                 pushed = len(rows), induced["suffix"][-1]
             yield popped
 
-    def _induce(self, seeds: Iterable[np.ndarray], new_notes: Callable[[], _Groups]) -> Iterator[np.ndarray]:
+    def _induce(self, seeds: Iterable[np.ndarray], new_notes: Callable[[], _Notes]) -> Iterator[np.ndarray]:
         """All suffixes from the greatest down, given the seeds in order. Unordered seeds order them up to the next."""
-        queue = SuffixQueue(self.counts, self.kind, descending=False)
+        queue, notes = SuffixQueue(self.counts, self.kind, descending=False), new_notes()
         queue.fill(self._tuples(np.array([self.size - 1]), _UNKNOWN))
         for tuples in seeds:
             queue.fill(tuples)
-        popped = regrouped(self._sweep(queue, new_notes()), self.kind)
-        large = Tape.of((tuples.compress(tuples["codes"][:, -1] & 1 == 0) for tuples in popped), self.size, self.kind)
+        large = Tape.of(map(notes.to_descend, regrouped(self._sweep(queue, notes), self.kind)), self.size, self.kind)
 
         queue, notes = SuffixQueue(self.counts, self.kind, descending=True), new_notes()
         for part in reversed(list(chunks(len(large)))):
             tuples = large[part.start : part.stop + 1]
-            tuples["note"] = np.roll(tuples["note"], -notes.lag)
-            queue.fill(tuples.take(np.arange(part.stop - part.start)[::-1]))
+            if notes.lag:
+                tuples["note"] = np.roll(tuples["note"], -notes.lag)
+            queue.fill(tuples.take(np.arange(part.stop - part.start - 1, -1, -1)))
         return regrouped(self._sweep(queue, notes), self.kind)
 
     def _seed_ranks(self) -> Tape:
@@ -228,7 +248,7 @@ class _Level:
         names = Tape.of((n_names - numbers for (numbers,) in in_text_order), self.size // 2, self.index)
         return names if n_names == len(names) else _Level(names, n_names).ranks()
 
-    def descending(self, new_notes: Callable[[], _Groups]) -> Iterator[np.ndarray]:
+    def descending(self, new_notes: Callable[[], _Notes]) -> Iterator[np.ndarray]:
         """The tuples of all suffixes, from the greatest down."""
         ranks = self._seed_ranks()
 
@@ -249,7 +269,7 @@ class _Level:
                 yield tuples["suffix"], last - np.arange(len(tuples))
                 last -= len(tuples)
 
-        in_text_order = in_key_order(ranked(self.descending(_Groups)), self.size, self.index, self.index)
+        in_text_order = in_key_order(ranked(self.descending(_Notes)), self.size, self.index, self.index)
         return Tape.of((ranks for (ranks,) in in_text_order), self.size, self.index)
 
 

@@ -16,14 +16,12 @@ from closecast.llm.arrays import bounds_of, ranges, struct_of
 from closecast.llm.induced_sorting import sort_suffixes
 from closecast.llm.passages import SPANS, Matcher, Shard, Units, Verdicts, cut_spans, with_repeated_spans
 from closecast.llm.spill import CHUNK, chunks, disk_array
-from closecast.llm.tapes import Tape, in_key_order
+from closecast.llm.tapes import Tape, in_key_order, range_finder
 from closecast.llm.tokens import GOLDEN, Texts, eight_bytes_at, map_texts
 
 WINDOW_BYTES = 50
 SHARD_BYTES = 4 * 2**20
 
-_COPY = np.dtype([("position", np.int64), ("rank", np.int64), ("group", np.int64)])
-
 # UTF-8 never has this byte.
 _SEPARATOR = 0xFF
 
@@ -34,6 +32,8 @@ def _later_copies(text: Tape, slots: np.ndarray, ranks: np.ndarray, window: int)
     ``slots`` has the bounds of the excerpts in ``text``, each of which ends with a separator.
     """
     suffixes, common = sort_suffixes(text, window)
+    kind = np.dtype([(name, suffixes.dtype) for name in ("position", "rank", "group")])
+    excerpt_of, stops = range_finder(slots[1:]), slots[1:] - window
 
     def copies() -> Iterator[np.ndarray]:
         """The windows that have a copy, in the order of the suffix array. Equal ones share a ``group``."""
@@ -41,13 +41,13 @@ def _later_copies(text: Tape, slots: np.ndarray, ranks: np.ndarray, window: int)
         for part in chunks(len(text)):
             opens = np.append(common[part.start : part.stop + 1] < window, True)[: part.stop - part.start + 1]
             paired = np.flatnonzero(~(opens[:-1] & opens[1:]))
-            found, positions = np.empty(len(paired), _COPY), suffixes[part][paired]
-            excerpts = slots.searchsorted(positions, "right") - 1
+            found, positions = np.empty(len(paired), kind), suffixes[part][paired]
+            excerpts = excerpt_of(positions)
             found["position"], found["rank"] = positions, ranks[excerpts]
             found["group"], group = group + opens[paired].cumsum(), group + opens[paired].sum()
-            yield found.compress(positions + window < slots[excerpts + 1])
+            yield found.compress(positions < stops[excerpts])
 
-    found, earliest = Tape.of(copies(), len(text), _COPY), disk_array(len(text) // 2 + 1, _COPY["rank"])
+    found, earliest = Tape.of(copies(), len(text), kind), disk_array(len(text) // 2 + 1, kind["rank"])
     earliest[:] = ranks.max()
     for part in chunks(len(found)):
         some = found[part]
@@ -56,7 +56,7 @@ def _later_copies(text: Tape, slots: np.ndarray, ranks: np.ndarray, window: int)
     def later_positions() -> Iterator[tuple[np.ndarray, np.ndarray]]:
         for part in chunks(len(found)):
             some = found[part]
-            positions = some["position"][some["rank"] > earliest[some["group"]]]
+            positions = some["position"].compress(some["rank"] > earliest.take(some["group"]))
             yield positions, positions
 
     later = disk_array(len(text), bool)

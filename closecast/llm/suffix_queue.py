@@ -6,9 +6,9 @@ from itertools import pairwise
 import numpy as np
 
 from closecast.llm import spill
-from closecast.llm.arrays import bounds_of, list_blocks, run_bounds
+from closecast.llm.arrays import bounds_of, list_blocks
 from closecast.llm.spill import chunks
-from closecast.llm.tapes import Bins, Tape, opaque, sorted_with_rows
+from closecast.llm.tapes import Bins, Tape, opaque, range_finder, sorted_with_rows
 
 _LOOK_AHEAD = 4096
 
@@ -35,8 +35,8 @@ class SuffixQueue:
             for page in list_blocks(bounds, spill.CHUNK):
                 stops.append(part.start + page.stop)
                 capacities.append(bounds[page.stop] - bounds[page.start])
-        self._edges, stops = [0, *stops], np.array(stops)
-        self._on_disk = Bins(capacities, kind, lambda some: stops.searchsorted(priority(some["codes"][:, -1]), "right"))
+        self._edges, page_of = [0, *stops], range_finder(np.array(stops))
+        self._on_disk = Bins(capacities, kind, lambda tuples: page_of(priority(tuples["codes"][:, -1])))
         self._low, self._high, self._page, self._tails = 0, 0, np.empty(0, kind), np.empty(0, np.int64)
 
     def fill(self, tuples: np.ndarray) -> None:
@@ -46,7 +46,9 @@ class SuffixQueue:
     def push(self, priorities: np.ndarray, tuples: np.ndarray) -> None:
         """Add tuples that are sorted by priority."""
         if n_near := priorities.searchsorted(self._high):
-            bounds = run_bounds(priorities[:n_near])
+            opens = np.ones(n_near + 1, bool)
+            np.not_equal(priorities[1:n_near], priorities[: n_near - 1], out=opens[1:-1])
+            (bounds,) = opens.nonzero()
             distinct, counts = priorities[bounds[:-1]] - self._low, bounds[1:] - bounds[:-1]
             tails = self._tails[distinct]
             self._tails[distinct] = tails + counts

@@ -12,8 +12,6 @@ from closecast.llm import spill
 from closecast.llm.arrays import bounds_of, run_bounds
 from closecast.llm.spill import chunks
 
-_ROW_BITS = 24
-
 
 class Tape:
     """An array of zeros that lives in a spill file, unless it is small. It takes slices and no other index."""
@@ -27,7 +25,7 @@ class Tape:
     def of(cls, parts: Iterable[np.ndarray], max_size: int, kind: DTypeLike) -> "Tape":
         """The parts end to end."""
         tape, size = cls(max_size, kind), 0
-        for part in parts:
+        for part in regrouped((part.astype(kind, copy=False) for part in parts), tape.dtype):
             tape.write(size, part)
             size += len(part)
         tape._size = size
@@ -54,19 +52,49 @@ def opaque(records: np.ndarray) -> np.ndarray:
 
 
 def sorted_with_rows(values: np.ndarray, rows: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
-    """A stable sort of a chunk of natural numbers, and the row that each came from."""
-    keys = np.sort(values.astype(np.int64) << _ROW_BITS | (np.arange(len(values)) if rows is None else rows))
-    return keys >> _ROW_BITS, keys & (2**_ROW_BITS - 1)
+    """A stable sort of a chunk of natural numbers, and which of the ascending ``rows`` each came from."""
+    rows = np.arange(len(values)) if rows is None else rows
+    is_narrow = values.itemsize <= 2 and (rows[-1:] < 2**16).all()
+    kind, row_bits = (np.int32, 16) if is_narrow else (np.int64, 24)
+    keys = np.left_shift(values, row_bits, dtype=kind)
+    keys |= rows.astype(kind, copy=False)
+    keys.sort()
+    return keys >> row_bits, np.bitwise_and(keys, 2**row_bits - 1, dtype=np.intp)
+
+
+def range_finder(stops: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:
+    """Tells in which of consecutive ranges from 0 each number lies. A table of one chunk spares most searches."""
+    shift = (int(stops[-1]) // spill.CHUNK).bit_length()
+    table = stops.searchsorted(np.arange(0, stops[-1], 1 << shift), "right")
+
+    def range_of(values: np.ndarray) -> np.ndarray:
+        values = values.astype(np.intp)
+        if not shift:
+            return table.take(values)
+        found = table.take(values >> shift)
+        beyond = np.flatnonzero(values >= stops.take(found))
+        found[beyond] = stops.searchsorted(values[beyond], "right")
+        return found
+
+    return range_of
+
+
+def _is_large(records: np.ndarray) -> bool:
+    """Whether records are worth passing on by themselves."""
+    return 8 * len(records) >= spill.CHUNK
 
 
 def regrouped(parts: Iterable[np.ndarray], kind: np.dtype) -> Iterator[np.ndarray]:
     """Join small parts until they fill a chunk."""
     held = bytearray()
     for part in parts:
-        held += part.view(np.uint8).data
-        if len(held) >= spill.CHUNK * kind.itemsize:
+        if held and (_is_large(part) or len(held) >= spill.CHUNK * kind.itemsize):
             yield np.frombuffer(held, kind)
             held = bytearray()
+        if _is_large(part):
+            yield part
+        else:
+            held += part.view(np.uint8).data
     if held:
         yield np.frombuffer(held, kind)
 
@@ -97,9 +125,13 @@ class Bins:
         self._heads, self._tails = bounds[:-1], bounds[:-1]
 
     def add(self, records: np.ndarray) -> None:
-        self._held += records.view(np.uint8).data
-        if len(self._held) >= spill.CHUNK * records.itemsize:
+        if _is_large(records):
             self._flush()
+            self._distribute(records)
+        elif len(records):
+            self._held += records.view(np.uint8).data
+            if len(self._held) >= spill.CHUNK * records.itemsize:
+                self._flush()
 
     def take(self, number: int) -> Iterator[np.ndarray]:
         """Empty a bin by chunks. What is added to it meanwhile follows, in chunks of its own."""
@@ -111,11 +143,16 @@ class Bins:
             self._flush()
 
     def _flush(self) -> None:
-        if not self._held:
-            return
-        records, self._held = np.frombuffer(self._held, self._tape.dtype), bytearray()
-        numbers, rows = sorted_with_rows(self._bin_of(records))
-        records, bounds = records.take(rows), run_bounds(numbers)
+        if self._held:
+            self._distribute(np.frombuffer(self._held, self._tape.dtype))
+            self._held = bytearray()
+
+    def _distribute(self, records: np.ndarray) -> None:
+        numbers = self._bin_of(records).astype(np.min_scalar_type(-len(self._tails)))
+        if (numbers[1:] < numbers[:-1]).any():
+            numbers, rows = sorted_with_rows(numbers)
+            records = records.take(rows)
+        bounds = run_bounds(numbers)
         for number, (first, stop) in zip(numbers[bounds[:-1]].tolist(), pairwise(bounds.tolist())):
             self._tape.write(self._tails[number], records[first:stop])
             self._tails[number] += stop - first
