@@ -9,7 +9,8 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import functions as F
 
 from closecast.llm.arrays import opens_run, run_bounds
 from closecast.llm.tokens import Texts
@@ -101,6 +102,12 @@ def bucket_count(rows: DataFrame, n_records: float) -> int:
     return max(rows.sparkSession.sparkContext.defaultParallelism, int(n_records // BUCKET_RECORDS) + 1)
 
 
+def by_bucket(parcels: DataFrame, n_buckets: int) -> GroupedData:
+    """Parcels grouped by bucket, with a task for each, so that no task grows with the number of records."""
+    numbered = parcels.withColumn("bucket", F.col("bucket").cast("int"))
+    return numbered.repartitionById(n_buckets, "bucket").groupBy("bucket")
+
+
 def meet_by_hash(
     rows: DataFrame,
     records_of: Callable[[pa.RecordBatch], Iterator[Records]],
@@ -133,7 +140,7 @@ def meet_by_hash(
 
     # The sort makes a task that is run again form the same batches, and so choose the same buckets.
     sent = rows.sortWithinPartitions("holder").mapInArrow(send, parcels.schema)
-    return sent.groupBy("bucket").applyInArrow(receive, schema)
+    return by_bucket(sent, n_buckets).applyInArrow(receive, schema)
 
 
 def spread(operation: np.ufunc, values: np.ndarray, bounds: np.ndarray) -> np.ndarray:

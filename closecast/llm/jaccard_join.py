@@ -16,7 +16,16 @@ from pyspark.sql import functions as F
 
 from closecast.llm.arrays import bounds_of, list_blocks, ranges
 from closecast.llm.corpus import MIN_SIMILARITY_PCT, SHINGLE_WORDS, text_bytes, whole_text
-from closecast.llm.exchange import Parcels, Records, bucket_count, has_other_holder, meet_by_hash, select, spread
+from closecast.llm.exchange import (
+    Parcels,
+    Records,
+    bucket_count,
+    by_bucket,
+    has_other_holder,
+    meet_by_hash,
+    select,
+    spread,
+)
 from closecast.llm.near_duplicates import ShingledCorpus, keep_first_of_each_class, text_holder
 from closecast.llm.scratch import Scratch, small_batches
 from closecast.llm.similarity import check_threshold, overlap_suffices
@@ -50,7 +59,7 @@ def _suspects(docs: DataFrame, width: int, min_pct: int) -> DataFrame:
     texts = docs.select(text_holder(), whole_text().alias("text"))
     n_buckets = bucket_count(docs, text_bytes(docs) / _BYTES_PER_SHINGLE)
     counts = meet_by_hash(texts, records_of, {}, n_buckets, count_shared, _COUNTS.schema)
-    return counts.groupBy("bucket").applyInArrow(add_up, "holder long, count_sum long").toDF("holder", "n_shared")
+    return by_bucket(counts, n_buckets).applyInArrow(add_up, "holder long, count_sum long").toDF("holder", "n_shared")
 
 
 def _proofs_needed(sizes: np.ndarray, min_pct: int) -> np.ndarray:

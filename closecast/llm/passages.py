@@ -24,7 +24,17 @@ from pyspark.sql import functions as F
 
 from closecast.llm.arrays import bounds_of, lists_by_owner, merge_spans, opens_run, struct_of
 from closecast.llm.corpus import LAST_ID, document_key, document_order, text_bytes, whole_text
-from closecast.llm.exchange import CROWD, Parcels, Records, bucket_count, has_other_holder, meet_by_hash, select, spread
+from closecast.llm.exchange import (
+    CROWD,
+    Parcels,
+    Records,
+    bucket_count,
+    by_bucket,
+    has_other_holder,
+    meet_by_hash,
+    select,
+    spread,
+)
 from closecast.llm.scratch import Scratch, lasting_table
 from closecast.llm.spill import mapped, spill_file
 from closecast.llm.tokens import Texts, mix
@@ -135,7 +145,7 @@ def _excerpt_ranges(pieces: DataFrame, matcher: Matcher, is_last: bool) -> DataF
 
     fields = {"start": np.int32, "length": np.int32}
     claims = meet_by_hash(pieces.select("holder", "text"), records_of, fields, n_buckets, name_owners, _CLAIMS.schema)
-    return claims.groupBy("bucket").applyInArrow(_join_claims, "holder long, owner long, start long, end long")
+    return by_bucket(claims, n_buckets).applyInArrow(_join_claims, "holder long, owner long, start long, end long")
 
 
 def _spool(batches: Iterator[pa.RecordBatch]) -> tuple[Texts, pa.Table] | None:
