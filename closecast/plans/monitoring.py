@@ -10,7 +10,7 @@ from closecast.operators import probes, service_reports
 from closecast.plans.upkeep import catch_up_totals
 from closecast.sources import monitor_log
 from closecast.sources.arrivals import consume_new_files
-from closecast.sources.day_folders import Days, days_of
+from closecast.sources.day_folders import Days, DaysOf
 from closecast.sources.files import save_parquet
 from closecast.sources.folders import exists, output_folder
 from closecast.sources.stored_table import AppendTable, KeyedTable
@@ -41,7 +41,7 @@ def _take_in_readings(
     incomplete = f"{out_dir}/incomplete"
 
     def take(readings: DataFrame) -> None:
-        days = days_of(readings, "sampled_at")
+        days = DaysOf(readings, "sampled_at")
         waiting = monitor_log.read_set_aside(spark, incomplete, days)
         gathered = probes.gather_samples(readings.unionByName(waiting))
         unstored = gathered.join(stored_samples(readings, days), list(probes.SAMPLE_KEY), "left_anti")

@@ -1,6 +1,7 @@
 """Append-only files with a folder for each day, so that a batch reads only the days that it touches."""
 
-from collections.abc import Collection
+from collections.abc import Container
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,16 +11,28 @@ from closecast.sources.folders import child_names
 DAY = "day"
 
 # Days as yyyy-MM-dd; all of them if None.
-Days = Collection[str] | None
+Days = Container[str] | None
 
 
 def _day_of(moment: str) -> Column:
     return F.col(moment).cast("date").cast("string").alias(DAY)
 
 
-def days_of(rows: DataFrame, moment: str) -> set[str]:
-    """The days on which the zoneless times in a column fall. The calendar bounds their number."""
-    return {row[DAY] for row in rows.select(_day_of(moment)).distinct().collect()}
+class DaysOf:
+    """The days on which the zoneless times in a column fall. The calendar bounds their number.
+
+    The rows are read only when a day is first asked about, so a batch that meets no stored day costs no extra pass.
+    """
+
+    def __init__(self, rows: DataFrame, moment: str):
+        self._rows = rows.select(_day_of(moment)).distinct()
+
+    @cached_property
+    def _days(self) -> set[str]:
+        return {row[DAY] for row in self._rows.collect()}
+
+    def __contains__(self, day: str) -> bool:
+        return day in self._days
 
 
 def by_day(rows: DataFrame, moment: str) -> DataFrame:
