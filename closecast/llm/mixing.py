@@ -133,13 +133,27 @@ def _plan_lots(docs: DataFrame, weights: Weights, share: float, max_copies: int)
         return lasting_table(plan.select(*_CELL, "lot", "source_size", "target", "rate", "n_up"), "mix-plan")
 
 
-def _with_copies(docs: DataFrame, weights: Weights, share: float, max_copies: int, carried: str) -> DataFrame:
+def _with_copies(docs: DataFrame, weights: Weights, share: float, max_copies: int) -> DataFrame:
+    """Each row's ``doc_id`` and ``key`` with its lot's plan and its ``copies``. No text is carried."""
     plan = _plan_lots(docs, weights, share, max_copies)
     place = F.row_number().over(Window.partitionBy(*_CELL, "lot").orderBy("key"))
-    placed = _sized(docs).select(carried, *_CELL, "lot", "key").join(plan, [*_CELL, "lot"], "left")
+    placed = _sized(docs).select("row.doc_id", *_CELL, "lot", "key").join(plan, [*_CELL, "lot"], "left")
     return placed.withColumn("copies", F.floor("rate") + (place <= F.col("n_up")).cast("long"))
 
 
+def _cuts(planned: DataFrame) -> DataFrame:
+    """For each source and size: the ``least`` copies, and the ``last`` lot and key that get one more, if any do.
+
+    Repeated rows share a key. Where the cut falls among them, ``last.n_up`` tells how many round up, and else is null.
+    """
+    least, n_up = F.floor("rate").alias("least"), F.col("n_up")
+    by_key = planned.groupBy(*_CELL, "lot", "key", least).agg(
+        F.count_if(F.col("copies") > F.col("rate")).alias("n_up"), F.count("*").alias("n_rows")
+    )
+    last = F.when(n_up > 0, F.struct("lot", "key", F.nullif(n_up, F.col("n_rows")).alias("n_up")))
+    return by_key.groupBy(*_CELL, "least").agg(F.max(last).alias("last"))
+
+
 def mix_plan(
     docs: DataFrame, weights: Weights = cycling_weights, share: float = 1.0, max_copies: int = MAX_COPIES
 ) -> DataFrame:
@@ -150,14 +164,27 @@ def mix_plan(
     of its own that sorts last. ``copies`` is ``rate`` rounded up or down, the same on every run and partitioning.
     Repeated rows count separately. A document without words has size 0 and keeps its one copy.
     """
-    planned = _with_copies(docs, weights, share, max_copies, "row.doc_id")
+    planned = _with_copies(docs, weights, share, max_copies)
     return planned.select("doc_id", "size", "source_size", "target", "rate", "copies")
 
 
 def mix_sources(
     docs: DataFrame, weights: Weights = cycling_weights, share: float = 1.0, max_copies: int = MAX_COPIES
 ) -> DataFrame:
-    """Each row as often as ``mix_plan`` says, numbered from 1 in ``copy``, which replaces a column of that name."""
-    taken = _with_copies(docs, weights, share, max_copies, "row").where(F.col("copies") > 0)
-    copies = taken.select("row", F.explode(F.sequence(F.lit(1), "copies")).alias("copy"))
+    """Each row as often as ``mix_plan`` says, numbered from 1 in ``copy``, which replaces a column of that name.
+
+    Only keys are ranked. A text then finds its copies in a table with one row for each source and size.
+    """
+    cuts = lasting_table(_cuts(_with_copies(docs, weights, share, max_copies)), "mix-cuts")
+    own, last = F.struct("lot", "key"), F.struct("last.lot", "last.key")
+    placed, is_tied = _sized(docs).join(cuts, _CELL, "left"), F.isnotnull("last.n_up") & (own == last)
+
+    def counted(rows: DataFrame, rounds_up: Column) -> DataFrame:
+        return rows.select("row", (F.col("least") + F.when(rounds_up, 1).otherwise(0)).alias("copies"))
+
+    taken = counted(placed.where(~is_tied), own <= last)
+    if not cuts.where(F.isnotnull("last.n_up")).isEmpty():
+        place = F.row_number().over(Window.partitionBy(*_CELL, "key").orderBy("lot"))
+        taken = taken.union(counted(placed.where(is_tied), place <= F.col("last.n_up")))
+    copies = taken.select("row", F.explode(F.when(F.col("copies") > 0, F.sequence(F.lit(1), "copies"))).alias("copy"))
     return copies.select(F.col("row").withField("copy", F.col("copy")).alias("row")).select("row.*")

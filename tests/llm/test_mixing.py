@@ -43,5 +43,15 @@ def test_odd_rows_are_repeated_as_planned(spark):
     assert copies.pop(1) + copies.pop(None) == 62 and copies == {2: 1, 3: 1, 5: 1}
 
 
+def test_rows_are_copied_as_planned_without_being_ranked(spark):
+    rng = random.Random(1)
+    pairs = [(number, "w " * rng.randint(1, 12)) for number in range(900)]
+    docs = frame(spark, pairs, sources=rng.choices(["a", "b", None], [6, 2, 1], k=len(pairs)))
+    mixed = mix_sources(docs.withColumnRenamed("score", "copy"))
+    assert "Window" not in mixed._jdf.queryExecution().executedPlan().toString()
+    planned = [(row.doc_id, copy + 1) for row in mix_plan(docs).collect() for copy in range(row.copies)]
+    assert bag(mixed.select("doc_id", "copy")) == bag(planned)
+
+
 def test_empty_table(spark):
     assert mix_plan(frame(spark, [])).collect() == []
