@@ -178,8 +178,16 @@ class ShingledCorpus:
 
 
 def keep_first_of_each_class(docs: DataFrame, classes: DataFrame) -> DataFrame:
-    """The first row of each class. Of rows with the same id and text, the least by its other columns stays."""
-    others = F.col("row").dropFields("text").cast("string")
+    """The first row of each class. Of rows with the same id and text, the least by its other columns stays.
+
+    Only such repeated rows are ranked. All others merely meet the keys of the rows that do not simply stay.
+    """
+    by_key = classes.groupBy("key").agg(F.bool_and("is_first").alias("is_first"), F.count("*").alias("n_rows"))
+    exceptions = lasting_table(by_key.where("n_rows > 1 or not is_first").drop("n_rows"), "duplicate-keys")
     keyed = boxed(docs).withColumn("key", document_key("row.doc_id", "row.text"))
-    once = keyed.withColumn("place", F.row_number().over(Window.partitionBy("key").orderBy(others))).where("place = 1")
-    return once.join(classes.where(~F.col("is_first")), "key", "left_anti").select("row.*")
+    kept, repeated = keyed.join(exceptions, "key", "left_anti").select("row.*"), exceptions.where("is_first")
+    if repeated.isEmpty():
+        return kept
+    place = F.row_number().over(Window.partitionBy("key").orderBy(F.col("row").dropFields("text").cast("string")))
+    ranked = keyed.join(repeated, "key", "left_semi").withColumn("place", place)
+    return kept.union(ranked.where("place = 1").select("row.*"))
