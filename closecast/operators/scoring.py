@@ -1,6 +1,6 @@
 """Scoring the windows of packed series. Python receives each series once and returns only the predictions."""
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 
 import numpy as np
@@ -21,16 +21,33 @@ Scorer = Callable[[Column], Column]
 # The most weights in a network that is sent to every task: 64 MB, or 139 times the default network.
 MAX_SHARED_WEIGHTS = 2**24
 
+# Predictions that a task computes before it hands them back to Spark: 8 MB.
+PREDICTIONS_AT_ONCE = 2**20
+
+
+def predict_in_parts(workloads: Iterable[Workload]) -> Iterator[list[np.ndarray]]:
+    """``predict`` for a few workloads at a time, so that memory does not grow with their number."""
+    part, n_predictions = [], 0
+    for load in workloads:
+        part.append(load)
+        n_predictions += len(load.starts) * load.steps
+        if n_predictions >= PREDICTIONS_AT_ONCE:
+            yield predict(part)
+            part, n_predictions = [], 0
+    if part:
+        yield predict(part)
+
 
 def own_network(starts: Column, steps: Column | int = 1) -> Column:
     """The scorer for series that carry their own network: ``steps`` recursive predictions for each start in turn."""
 
-    def score(weights: pa.Array, inputs: pa.Array, starts: pa.Array, *numbers: pa.Array) -> pa.Array:
-        units_1, units_2, steps, window_rows = (column.to_pylist() for column in numbers)
-        widths = map(Widths, units_1, units_2)
-        rows = (values.reshape(-1, N_FEATURES) for values in numpy_lists(inputs))
-        workloads = map(Workload, widths, numpy_lists(weights), rows, numpy_lists(starts), steps, window_rows)
-        return arrow_lists(predict(list(workloads)))
+    def score(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
+        for weights, inputs, starts, *numbers in batches:
+            units_1, units_2, steps, window_rows = (column.to_pylist() for column in numbers)
+            widths = map(Widths, units_1, units_2)
+            rows = (values.reshape(-1, N_FEATURES) for values in numpy_lists(inputs))
+            workloads = map(Workload, widths, numpy_lists(weights), rows, numpy_lists(starts), steps, window_rows)
+            yield from map(arrow_lists, predict_in_parts(workloads))
 
     numbers = "units_1", "units_2", F.lit(steps), window_length()
     return F.arrow_udf(score, "array<double>")("weights", F.flatten("inputs"), starts, *numbers)
