@@ -38,8 +38,11 @@ def spread_evenly(rows: DataFrame) -> DataFrame:
 
 
 def compacted(rows: DataFrame) -> DataFrame:
-    """Merge needlessly small partitions before caching, where adaptive execution does not do so."""
-    return rows.coalesce(task_count(rows))
+    """Merge needlessly small partitions before caching, where adaptive execution does not do so.
+
+    This takes a shuffle. Without one, a task would also run the joins and aggregates of all partitions that it merges.
+    """
+    return spread_evenly(rows)
 
 
 @contextmanager

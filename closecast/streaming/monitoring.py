@@ -21,7 +21,7 @@ def stream_probe_log(
 ) -> DataFrame:
     """Append each sample to the CSV ``log`` exactly once, in the batch that brings the last of its three readings."""
     out_dir = output_folder(spark, out_dir, "stream_probe_log")
-    seen = AppendTable(spark, f"{out_dir}/readings", _READING_SCHEMA, probes.READING_KEY, ordered_by="sampled_at")
+    seen = AppendTable(spark, f"{out_dir}/readings", _READING_SCHEMA, probes.READING_KEY, "sampled_at", rebalance=False)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         seen.append(seen.unseen(batch), batch_id)
@@ -39,7 +39,7 @@ def stream_hourly_health(
 ) -> DataFrame:
     """Keep each endpoint's hourly availability and latency current in the table ``hourly``."""
     out_dir = output_folder(spark, out_dir, "stream_hourly_health")
-    seen = AppendTable(spark, f"{out_dir}/readings", _PROBE_SCHEMA, probes.READING_KEY, ordered_by="sampled_at")
+    seen = AppendTable(spark, f"{out_dir}/readings", _PROBE_SCHEMA, probes.READING_KEY, "sampled_at", rebalance=False)
     hourly = KeyedTable(
         spark, f"{out_dir}/hourly", service_reports.HOURLY_TOTALS_SCHEMA, service_reports.HOUR_KEY, "hour_start"
     )
