@@ -2,12 +2,15 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # With several salts for each shuffle partition, one hot key's rows fill all partitions about evenly.
 _SALTS_PER_PARTITION = 8
 
+# The most rows that ``sieve`` broadcasts, each two numbers.
+SIEVE_SLOTS = 2**19
+
 # The most keys that are treated as hot. Any other has at most one in so many of the rows.
 _MAX_HOT_KEYS = 10_000
 
@@ -39,6 +42,20 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: st
     return salted.join(repeated, [*keys, "salt"], "left").drop("salt")
 
 
+def sieve(rows: DataFrame, marked: DataFrame, keys: Sequence[str], period: Column) -> tuple[DataFrame, DataFrame]:
+    """The rows that may share their keys and numbered ``period`` with a ``marked`` one, and those that surely do not.
+
+    Neither part is shuffled. Marks are bits in a broadcast table of bounded size, so more of them only put more rows
+    into the first part. The keys must have the same types on both sides.
+    """
+    number = F.coalesce(period, F.lit(0))
+    slot = F.pmod(F.xxhash64(*keys, F.floor(number / 64)), F.lit(SIEVE_SLOTS))
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(number, F.lit(64)))
+    marks = F.broadcast(marked.groupBy(slot.alias("slot")).agg(F.bit_or(bit).alias("marks")))
+    is_marked = (F.col("slot") == slot) & (F.col("marks").bitwiseAND(bit) != 0)
+    return rows.join(marks, is_marked, "left_semi"), rows.join(marks, is_marked, "left_anti")
+
+
 def add_totals(new: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Combine two sets of totals by key. Columns ending in ``_max`` keep the greater value; the others add up."""
     combined = ((F.max if name.endswith("_max") else F.sum)(name).alias(name) for name in new.drop(*keys).columns)

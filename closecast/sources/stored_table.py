@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StringType, StructType, TimestampNTZType
 
-from closecast.operators.keyed import latest_versions
+from closecast.operators.keyed import latest_versions, sieve
 from closecast.sources import folders
 from closecast.sources.files import save_parquet
 from closecast.sources.tables import no_rows
@@ -103,7 +103,10 @@ class AppendTable:
         if self._live and self._ordered_by in on:
             touched, n_rows = self._touched(rows, self._ordered_by, self._ordered_by)
             stored = stored.where(touched)
-            wanted = F.broadcast(rows.select(on)) if n_rows <= MAX_BROADCAST_KEYS else wanted
+            if n_rows <= MAX_BROADCAST_KEYS:
+                wanted = F.broadcast(rows.select(on))
+            elif self._has_histories(on):
+                stored, _ = self._sieve_months(stored, rows, on)
         return self._settle(stored.join(wanted, on, "left_semi"), len(self._live))
 
     def within(self, periods: DataFrame) -> DataFrame:
@@ -163,6 +166,15 @@ class AppendTable:
     def _groups(self, keys: Sequence[str]) -> list[str]:
         return [key for key in keys if key != self._ordered_by]
 
+    def _has_histories(self, keys: Sequence[str]) -> bool:
+        """Whether ``keys`` are the table's time and others, which tell one history from the next."""
+        return len(keys) > 1 and self._ordered_by in keys and self._is_ordered_by(DateType, TimestampNTZType)
+
+    def _sieve_months(self, stored: DataFrame, rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+        """``sieve`` for the months that ``rows`` touch in each history."""
+        typed = rows.select([F.col(key).cast(self._schema[key].dataType) for key in keys])
+        return sieve(stored, typed, self._groups(keys), self._period(self._ordered_by))
+
     def _is_ordered_by(self, *types: type) -> bool:
         return isinstance(self._schema[self._ordered_by].dataType, types)
 
@@ -218,8 +230,10 @@ class KeyedTable(AppendTable):
     def read(self) -> DataFrame:
         """The whole table. While later changes are few, the first folder is filtered by their keys, not regrouped."""
         changed = self._scan(self._live[1:]).select(self.keys)
-        if len(self._live) < 2 or changed.count() > MAX_BROADCAST_KEYS:
+        if len(self._live) < 2:
             return super().read()
+        if changed.count() > MAX_BROADCAST_KEYS:
+            return self._read_histories() if self._has_histories(self.keys) else super().read()
         base = self._scan(self._live[:1])
         kept = base.join(F.broadcast(changed), [base[key].eqNullSafe(changed[key]) for key in self.keys], "left_anti")
         return self._settle(kept, 1).union(self.changed_after(self._live[0].last))
@@ -233,5 +247,14 @@ class KeyedTable(AppendTable):
         later = self._scan([span for span in self._live if span.last > revision])
         return later.where(F.col("deleted") & (F.col("revision") > revision)).select(self.keys)
 
+    def _read_histories(self) -> DataFrame:
+        """The whole table, regrouping only those months of each history that lie in several folders."""
+        time, folder = self._ordered_by, F.col("folder")
+        placed = (self._scan([span]).select(*self.keys, F.lit(span.first).alias("folder")) for span in self._live)
+        months = reduce(DataFrame.union, placed).groupBy(*self._groups(self.keys), self._period(time))
+        spread = months.agg(F.min(time).alias(time), (F.min(folder) < F.max(folder)).alias("is_spread"))
+        contested, settled = self._sieve_months(self._scan(self._live), spread.where("is_spread"), self.keys)
+        return self._settle(settled, 1).union(self._settle(contested, len(self._live)))
+
     def _newest(self, stored: DataFrame) -> DataFrame:
         return latest_versions(stored, self.keys, "revision")
