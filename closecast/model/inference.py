@@ -11,6 +11,9 @@ import numpy as np
 from closecast.constants import CLOSE_INDEX, N_FEATURES, WINDOW_ROWS
 from closecast.model.lstm import GATE_BUDGET, Widths
 
+# A wide network's weights outgrow the cache themselves, so each pass over them should serve this many windows.
+_MIN_WINDOWS_AT_ONCE = 256
+
 
 class Workload(NamedTuple):
     """One network, and the windows of ``window_rows`` from each start, from which it is to predict ``steps`` closes."""
@@ -44,7 +47,7 @@ def predict(workloads: Sequence[Workload]) -> list[np.ndarray]:
 
 
 def _capacity(widths: Widths) -> int:
-    return GATE_BUDGET // (4 * max(widths))
+    return max(_MIN_WINDOWS_AT_ONCE, GATE_BUDGET // (4 * max(widths)))
 
 
 def _padded(positions: np.ndarray) -> np.ndarray:

@@ -1,8 +1,11 @@
 """A task holds a bounded number of predictions, however many series it scores."""
 
+from unittest import mock
+
 import numpy as np
 
 from closecast.constants import N_FEATURES
+from closecast.model import inference
 from closecast.model.inference import Workload, predict
 from closecast.model.lstm import Widths, initial_weights
 from closecast.operators import scoring
@@ -18,3 +21,13 @@ def test_predictions_are_handed_over_before_more_series_are_read(monkeypatch):
     first = next(parts)
     assert (len(first), unread.__length_hint__()) == (2, 5)
     np.testing.assert_array_equal(sum(parts, first), predict(workloads))
+
+
+def test_one_pass_over_a_wide_networks_weights_serves_many_windows():
+    rng, widths = np.random.default_rng(0), Widths(128, 64)
+    load = Workload(widths, initial_weights(widths, rng), rng.random((260, N_FEATURES)), np.arange(256), window_rows=5)
+    with mock.patch.object(inference, "_unroll", wraps=inference._unroll) as unroll:
+        (closes,) = predict([load])
+    assert unroll.call_count == 1
+    apart = [predict([load._replace(starts=starts)])[0] for starts in np.split(load.starts, 4)]
+    np.testing.assert_allclose(closes, np.concatenate(apart), atol=1e-14, rtol=0)
