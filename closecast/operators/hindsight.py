@@ -11,7 +11,7 @@ from closecast.constants import BAR_FIELDS, BAR_KEY, CLOSE_INDEX, FEATURES
 from closecast.execution import task_count
 from closecast.operators.bars import null_bad_prices, up_to_here
 from closecast.operators.features import is_complete, with_features
-from closecast.operators.keyed import lookup
+from closecast.operators.keyed import hot_keys, lookup
 from closecast.operators.scaling import scaled_rows, unscaled
 from closecast.operators.scoring import own_network
 from closecast.operators.series import window_length
@@ -19,17 +19,21 @@ from closecast.operators.series import window_length
 DOWNLOAD_KEY = ("symbol", "fetched_at")
 VIEWS = ("known", "final")
 
+# A symbol with this many downloads is scored by many tasks, each of which needs a copy of its network.
+_HOT_SYMBOL_DOWNLOADS = 256
+
 
 def _versions_by_download(downloads: DataFrame, days: int) -> DataFrame:
     """Per download and bar of its last ``days``: the version ``known`` by then, if any, and the ``final`` one.
 
     This is an as-of join. Each download asks for each of its dates, and the questions are sorted in among the bar's
-    versions. The period that any of them asks for is looked up first, so that it reaches the scan.
+    versions, where a repeated one does no harm. The period that any of them asks for is looked up first, so that it
+    reaches the scan.
     """
     fetch_date = F.col("fetched_at").cast("date")
     period = downloads.agg(F.min(F.unix_date(fetch_date)) - days, F.max(F.unix_date(fetch_date))).first()
     in_period = F.col("trade_date").between(*(F.date_from_unix_date(F.lit(bound)) for bound in period))
-    versions = null_bad_prices(downloads.where(in_period).dropDuplicates([*BAR_KEY, "fetched_at"]))
+    versions = null_bad_prices(downloads.where(in_period))
     answers = versions.select(*BAR_KEY, "fetched_at", F.struct(*BAR_FIELDS).alias("bar"))
 
     ages = downloads.select(*DOWNLOAD_KEY).distinct().withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(days))))
@@ -66,6 +70,19 @@ def histories_as_known(downloads: DataFrame, days: int) -> DataFrame:
     )
 
 
+def _with_pairs(histories: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The histories that have a network and scaler, with them. Only the rows that a network can read are moved."""
+    longest = pairs.agg(F.max(window_length())).first()[0] or 0
+
+    def newest(rows: str) -> Column:
+        return F.slice(rows, F.greatest(F.array_size(rows) - longest, F.lit(0)) + 1, F.array_size(rows))
+
+    hot = hot_keys(histories, "symbol", _HOT_SYMBOL_DOWNLOADS).withColumn("is_hot", F.lit(True))
+    trimmed = histories.withColumns({f"{view}_rows": newest(f"{view}_rows") for view in VIEWS})
+    marked = trimmed.join(hot, "symbol", "left").withColumn("hot_at", F.when(F.col("is_hot"), F.col("fetched_at")))
+    return lookup(marked, pairs, ["symbol"], spread_by="hot_at").where(F.isnotnull("weights"))
+
+
 def forecast_both_views(histories: DataFrame, pairs: DataFrame) -> DataFrame:
     """The next close as forecast from each view of stored ``histories_as_known``; null from one without a window.
 
@@ -76,8 +93,7 @@ def forecast_both_views(histories: DataFrame, pairs: DataFrame) -> DataFrame:
     has_window = {view: n_rows[view] >= window_length() for view in VIEWS}
     ends = {"known": n_rows["known"], "final": n_rows["known"] + n_rows["final"]}
     starts = F.array_compact(F.array(*(F.when(has_window[view], ends[view] - window_length()) for view in VIEWS)))
-    served = lookup(histories, pairs, ["symbol"], spread_by="fetched_at").where(F.isnotnull("weights"))
-    scaled = served.withColumn("inputs", scaled_rows(F.concat("known_rows", "final_rows")))
+    scaled = _with_pairs(histories, pairs).withColumn("inputs", scaled_rows(F.concat("known_rows", "final_rows")))
     prices = {
         f"{view}_price": F.when(has_window[view], unscaled(F.element_at("outputs", place), CLOSE_INDEX))
         for view, place in zip(VIEWS, (1, -1))

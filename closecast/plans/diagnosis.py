@@ -129,6 +129,6 @@ def replay_as_known(
     """
     out_dir = output_folder(spark, out_dir, "replay_as_known")
     downloads, models, scalers = tables = read_serving_tables(spark, data_dir, symbols)
-    histories = save_parquet(hindsight.histories_as_known(downloads, days), f"{out_dir}/histories")
+    histories = save_parquet(hindsight.histories_as_known(downloads, days), f"{out_dir}/histories", compression="zstd")
     replay = hindsight.forecast_both_views(histories, usable_pairs(models, scalers))
     return _save_with_unserved(replay, "replay", tables, out_dir)

@@ -27,11 +27,11 @@ _GZIP_OPTIONS = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED"}
 _WIDE_ROW_OPTIONS = {"parquet.block.size": 16 * 2**20}
 
 
-def save_parquet(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
-    """Overwrite ``path`` with a Parquet table."""
+def save_parquet(rows: DataFrame, path: str, *partition_by: str, compression: str | None = None) -> DataFrame:
+    """Overwrite ``path`` with a Parquet table, by default with the session's ``compression``."""
     is_wide = any(isinstance(field.dataType, ArrayType) for field in rows.schema)
     writer = rows.write.options(**_WIDE_ROW_OPTIONS) if is_wide else rows.write
-    writer.parquet(path, mode="overwrite", partitionBy=list(partition_by) or None)
+    writer.parquet(path, mode="overwrite", partitionBy=list(partition_by) or None, compression=compression)
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(rows.columns)
 
 
