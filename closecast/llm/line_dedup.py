@@ -6,6 +6,7 @@ only if their prefixes in that order meet and the length and positional filters
 """
 
 from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -14,9 +15,14 @@ from closecast.llm import prefix_lists
 from closecast.llm.corpus import MIN_SIMILARITY_PCT, SHINGLE_WORDS, boxed, document_key, document_order
 from closecast.llm.scratch import Scratch, lasting_table
 from closecast.llm.similarity import check_threshold, least_overlap, verified
+from closecast.operators.keyed import sieve
 
 _DOCUMENT = ["order", "key"]
 _LINE = ["line", "check"]
+_OTHER_SPACES = "\t\n\v\f\r"
+
+# The working tables hold hashes and texts that seldom repeat, and are read only a few times.
+_TABLE_OPTIONS = {"parquet.enable.dictionary": "false", "parquet.compression.codec.zstd.level": "1"}
 
 # How many shingles one counted core stands for, in the first and the second screen. This never changes the result.
 _COARSE_REACH, _FINE_REACH = 3, 2
@@ -55,8 +61,10 @@ def _once(value: Column) -> Column:
 
 def _with_words(lines: DataFrame) -> DataFrame:
     """Replace ``text`` by its lower-cased ``words``."""
-    text, other_space = F.col("text"), r"[\t-\r]"
-    spaced = F.when(text.rlike(other_space), F.regexp_replace(text, other_space, " ")).otherwise(text)
+    # Unlike a pattern, ``contains`` searches the bytes without decoding them.
+    text = F.col("text")
+    has_other_space = reduce(or_, map(text.contains, _OTHER_SPACES))
+    spaced = F.when(has_other_space, F.regexp_replace(text, f"[{_OTHER_SPACES}]", " ")).otherwise(text)
     words = F.array_remove(F.split(F.lower(spaced), " "), "")
     return lines.withColumn("words", _once(words)).drop("text")
 
@@ -134,8 +142,10 @@ def _ordered_tokens(sets: DataFrame, counts: DataFrame) -> DataFrame:
     """Each line's counted tokens. ``left`` is the weight of its tokens from this one on, going from rare to common."""
     both = F.array("first", F.col("first").bitwiseXOR(F.col("mark")))
     of_two = counts.where("count = 2").withColumn("line", F.explode(both))
-    tokens = sets.select("line", F.explode("tokens").alias("token"))
-    of_more = tokens.join(counts.where("count > 2").hint("shuffle_hash"), "token")
+    # Few tokens stand for others, so nearly all can be ruled out before the shuffle.
+    common = counts.where("count > 2")
+    tokens, _ = sieve(sets.select("line", F.explode("tokens").alias("token")), common, ["token"], F.col("token"))
+    of_more = tokens.join(common.hint("shuffle_hash"), "token")
     commonest_first = Window.partitionBy("line").orderBy(F.desc("count"), F.desc("token"))
     left = F.sum("weight").over(commonest_first.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     return of_two.unionByName(of_more).select("line", "token", "weight", left.alias("left"))
@@ -233,7 +243,7 @@ def dedup_lines(docs: DataFrame, width: int = SHINGLE_WORDS, min_pct: int = MIN_
     Other rows that share an id are ordered by a hash of their text.
     """
     check_threshold(width, min_pct)
-    with Scratch(docs.sparkSession, "line-dedup") as scratch:
+    with Scratch(docs.sparkSession, "line-dedup", **_TABLE_OPTIONS) as scratch:
         lines = _open_lines(docs, width, min_pct, scratch).drop("n_bytes", "total_bytes")
         repeats, _ = _repeats(lines, width, min_pct, scratch)
         removed = lasting_table(_removed_numbers(repeats), "removed-lines")
@@ -252,7 +262,7 @@ def drop_repeated_lines(
     """
     check_threshold(width, min_pct)
     with Scratch(docs.sparkSession, "line-dedup") as scratch:
-        with Scratch(docs.sparkSession, "line-join") as briefly:
+        with Scratch(docs.sparkSession, "line-join", **_TABLE_OPTIONS) as briefly:
             repeats, places = _repeats(_open_lines(docs, width, min_pct, briefly), width, min_pct, briefly)
             repeats, places = scratch.table(repeats.drop(*_LINE).distinct()), scratch.table(places)
         remnants = _remnants(docs, repeats, places, width, min_pct, min_lost_pct, scratch)

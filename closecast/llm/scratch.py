@@ -34,10 +34,10 @@ def small_batches(spark: SparkSession) -> AbstractContextManager[None]:
     return _settings(spark, _SMALL_BATCHES)
 
 
-def _write_and_read(rows: DataFrame, path: str) -> DataFrame:
+def _write_and_read(rows: DataFrame, path: str, **options: str) -> DataFrame:
     spark = rows.sparkSession
     with _settings(spark, _WRITE_SETTINGS):
-        rows.write.parquet(path, compression="zstd")
+        rows.write.options(**options).parquet(path, compression="zstd")
     return spark.read.schema(rows.schema).parquet(path)
 
 
@@ -47,10 +47,13 @@ def lasting_table(rows: DataFrame, job: str) -> DataFrame:
 
 
 class Scratch:
-    """A new folder for the working tables of one ``with`` block, which is removed when the block ends."""
+    """A new folder for the working tables of one ``with`` block, which is removed when the block ends.
 
-    def __init__(self, spark: SparkSession, job: str) -> None:
-        self._spark = spark
+    ``options`` go to the Parquet writer.
+    """
+
+    def __init__(self, spark: SparkSession, job: str, **options: str) -> None:
+        self._spark, self._options = spark, options
         self._folder = output_folder(spark, None, job)
         self._tables: list[DataFrame] = []
 
@@ -59,7 +62,7 @@ class Scratch:
 
         This also lets Spark split a hot key in a later join, which it does not do against a fresh aggregate.
         """
-        self._tables.append(_write_and_read(rows, f"{self._folder}/{len(self._tables)}"))
+        self._tables.append(_write_and_read(rows, f"{self._folder}/{len(self._tables)}", **self._options))
         return self._tables[-1]
 
     def release(self, *tables: DataFrame) -> None:
